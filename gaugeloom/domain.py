@@ -66,6 +66,9 @@ SENSORS = (TEMPERATURE, VIBRATION)
 SERIES_KEY = ("machine_id", "type_capteur")
 READING_KEY = (*SERIES_KEY, "ts", "valeur")
 
+# Column of the model's probability of a fault.
+SCORE = "score_anomalie"
+
 # Scenario of a machine without a fault, and of a fault report that names none.
 NORMAL_SCENARIO = "NORMAL"
 UNKNOWN_SCENARIO = "UNKNOWN"

@@ -1,77 +1,95 @@
-"""Strict JSON decoding and encoding of sensor payloads. No payload makes these expressions fail."""
+"""Strict JSON decoding and encoding of sensor payloads. No payload makes these expressions fail.
 
+Healthy devices all send the same layout, whose fields can be cut out by position at a fraction of the cost of
+``from_json``. Every other payload is parsed. Both ways give the same reading.
+"""
+
+import re
+from collections.abc import Callable
 from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeloom.functions.clock import format_time
+from gaugeloom.functions.clock import format_time, parse_time
 
 # ``valeur`` is read as a variant so that a number can be told from a quoted number.
-MESSAGE_SCHEMA = "machine_id string, valeur variant, timestamp string, type_capteur string"
+MESSAGE_SCHEMA = "struct<machine_id: string, valeur: variant, timestamp: string, type_capteur: string>"
 
-_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 
-# The exact layout that healthy devices send.
-_PLAIN_TEXT = r'"[^"\\\x00-\x1f]*+"'
+# The usual layout: the fixed text around the four values, and what the values may look like.
+_BEFORE_ID = '{"machine_id": "'
+_BEFORE_VALUE = '", "valeur": '
+_BEFORE_TIME = ', "timestamp": "'
+_BEFORE_TYPE = '", "type_capteur": "'
+_END = '"}'
+_PLAIN_ASCII = r"[\]-~#-\[ !]*+"
 _PLAIN_NUMBER = r"(?:0|[1-9]\d{0,8})(?:\.\d{1,9})?"
+_PLAIN_TIME = r"[1-9]\d\d\d-\d\d-\d\dT\d\d:\d\d:\d\dZ"
+_TIME_LENGTH = len("2025-01-31T23:59:58Z")
 _USUAL_LAYOUT = (
-    rf'^\{{"machine_id": {_PLAIN_TEXT}, "valeur": {_PLAIN_NUMBER}, '
-    rf'"timestamp": {_PLAIN_TEXT}, "type_capteur": {_PLAIN_TEXT}\}}\z'
+    rf"^{re.escape(_BEFORE_ID)}{_PLAIN_ASCII}{_BEFORE_VALUE}{_PLAIN_NUMBER}"
+    rf"{_BEFORE_TIME}{_PLAIN_TIME}{_BEFORE_TYPE}{_PLAIN_ASCII}{re.escape(_END)}\z"
 )
 
 
-class Fields(NamedTuple):
-    """The fields of a message; ``valeur`` is a float and ``timestamp`` still text."""
+class Reading(NamedTuple):
+    """The decoded fields of a message."""
 
     machine_id: Column
     valeur: Column
-    timestamp: Column
+    ts: Column
     type_capteur: Column
 
 
-def payload_text(payload: Column) -> Column:
-    """The payload as text; null unless it is valid UTF-8."""
-    return F.try_validate_utf8(payload.cast("string"))
-
-
-def has_usual_layout(text: Column) -> Column:
-    """Whether ``text`` is a message without escapes, extra fields or unusual spacing."""
-    return text.rlike(_USUAL_LAYOUT)
+def has_usual_layout(payload: Column) -> Column:
+    """Whether the payload is an ASCII message without escapes, extra fields or unusual spacing; null for null."""
+    return payload.cast("string").rlike(_USUAL_LAYOUT)
 
 
-def cut_fields(text: Column) -> Fields:
-    """Fields of a message in the usual layout, found by counting quotes, which is much faster than parsing."""
+def cut_reading(payload: Column) -> Reading:
+    """The reading in a payload of the usual layout. Bytes are cut, as Spark finds a character only by counting."""
 
-    def before_quote(number: int) -> Column:
-        return F.substring_index(F.substring_index(text, '"', number), '"', -1)
+    def between(start: Column, end: Column) -> Column:
+        return F.substring(payload, start, end - start).cast("string")
 
-    digits = F.substring_index(F.substring_index(before_quote(7), ",", 1), " ", -1)
-    return Fields(before_quote(4), digits.try_cast("float"), before_quote(10), before_quote(14))
+    id_start, type_end = F.lit(len(_BEFORE_ID) + 1), F.length(payload) + 1 - len(_END)
+    id_end = F.position(F.lit('"'), payload.cast("string"), id_start)
+    sensor = F.substring_index(between(id_start, type_end), '"', -1)
+    time_end = type_end - F.octet_length(sensor) - len(_BEFORE_TYPE)
+    time_start = time_end - _TIME_LENGTH
+    return Reading(
+        machine_id=between(id_start, id_end),
+        valeur=between(id_end + len(_BEFORE_VALUE), time_start - len(_BEFORE_TIME)).try_cast("float"),
+        ts=between(time_start, time_end).try_cast("timestamp"),
+        type_capteur=sensor,
+    )
 
 
-def parse_object(text: Column) -> Column:
-    """``text`` as a struct of :data:`MESSAGE_SCHEMA`; without any field unless it is one complete JSON object."""
-    return F.when(_is_one_value(text), F.from_json(text, MESSAGE_SCHEMA, _STANDARD_JSON))
+def parse_message(payload: Column) -> Column:
+    """The payload as a struct of :data:`MESSAGE_SCHEMA`; null unless it is exactly one standard JSON object."""
+    return F.get(_sealed(payload, MESSAGE_SCHEMA, '{"machine_id":"%s"}', lambda seal: seal.machine_id), 1)
 
 
-def parsed_fields(parsed: Column) -> Fields:
-    """Fields of a result of :func:`parse_object`. A value that is not a JSON number becomes null."""
-    is_number = F.schema_of_variant(parsed.valeur).rlike("^(BIGINT|DOUBLE|DECIMAL)")
+def parsed_reading(message: Column) -> Reading:
+    """The reading in a result of :func:`parse_message`. Each field that is unusable becomes null."""
+    is_number = F.schema_of_variant(message.valeur).rlike("^(BIGINT|DOUBLE|DECIMAL)")
     # Adding zero turns minus zero into zero, so that the two are one key in a state store.
-    number = F.try_variant_get(parsed.valeur, "$", "float") + F.lit(0).cast("float")
-    return Fields(parsed.machine_id, F.when(is_number, number), parsed.timestamp, parsed.type_capteur)
+    number = F.try_variant_get(message.valeur, "$", "float") + F.lit(0).cast("float")
+    return Reading(message.machine_id, F.when(is_number, number), parse_time(message.timestamp), message.type_capteur)
 
 
-def is_json(text: Column) -> Column:
-    """Whether ``text`` is exactly one standard JSON value; never null."""
-    return F.coalesce(has_usual_layout(text) | _is_one_value(text), F.lit(False))
+def is_json(payload: Column) -> Column:
+    """Whether the payload is exactly one standard JSON value, of any kind, in UTF-8; never null."""
+    is_one_value = _sealed(payload, "string", '"%s"', lambda seal: seal).isNotNull()
+    return F.coalesce(has_usual_layout(payload) | is_one_value, F.lit(False))
 
 
-def has_text_id(text: Column) -> Column:
+def has_text_id(payload: Column) -> Column:
     """Whether the ``machine_id`` of a JSON object is a string, rather than a number that reads the same."""
-    machine_id = F.from_json(text, "machine_id variant", _STANDARD_JSON).machine_id
-    return has_usual_layout(text) | (F.schema_of_variant(machine_id) == "STRING")
+    machine_id = F.from_json(payload.cast("string"), "machine_id variant").machine_id
+    return has_usual_layout(payload) | (F.schema_of_variant(machine_id) == "STRING")
 
 
 def reading_message() -> Column:
@@ -79,8 +97,19 @@ def reading_message() -> Column:
     return F.to_json(F.struct("machine_id", "valeur", format_time("ts").alias("timestamp"), "type_capteur"))
 
 
-def _is_one_value(text: Column) -> Column:
-    """Spark's JSON functions ignore what follows the first value; only a lone value fits both brackets and braces."""
-    in_array = F.concat(F.lit("["), text, F.lit("]"))
-    in_object = F.concat(F.lit('{"value":'), text, F.lit(',"closed":true}'))
-    return (F.json_array_length(in_array) == 1) & F.from_json(in_object, "closed boolean", _STANDARD_JSON).closed
+def _sealed(payload: Column, value_type: str, seal: str, hash_in: Callable[[Column], Column]) -> Column:
+    """The list ``[seal, payload, seal]``, parsed; null unless the payload is exactly one complete value.
+
+    ``from_json`` ignores whatever follows the first value. A seal holds the payload's own hash, which the payload
+    cannot imitate, so only a lone value leaves the seals in first and third place.
+    """
+    digest, text = F.xxhash64(payload).cast("string"), F.try_validate_utf8(payload.cast("string"))
+    stamp = F.replace(F.lit(seal), F.lit("%s"), digest)
+    document = F.concat(F.lit('{"list":['), stamp, F.lit(","), text, F.lit(","), stamp, F.lit("]}"))
+
+    def is_intact(parsed: Column) -> Column:
+        first, third = (hash_in(F.get(parsed.list, index)) for index in (0, 2))
+        return parsed.bad.isNull() & (first == digest) & (third == digest)
+
+    parsed = F.from_json(document, f"list array<{value_type}>, bad string", _STANDARD_JSON)
+    return F.get(F.filter(F.array(parsed), is_intact), 0).list

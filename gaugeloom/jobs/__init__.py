@@ -1 +1,4 @@
-"""Batch jobs that write tables or models. Each can be run again after a stop."""
+"""Batch jobs that write tables or models.
+
+A job that was stopped is finished by running it again, before any other job rewrites its tables.
+"""

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.domain import SERIES_KEY
+from gaugeloom.functions import clock
 from gaugeloom.functions.sensors import is_identified
 from gaugeloom.operators import features, forest, history, ingest, kpi
 from gaugeloom.sources.models import load_model
@@ -24,6 +25,17 @@ def repair_kpi(readings: DataFrame, table: Table) -> None:
     table.upsert(kpi.minutes_with_late_readings(readings))
 
 
+def repair_kpi_from_archive(archive: DataFrame, table: Table, since: datetime | None = None) -> None:
+    """Repair all minutes, or those from the one that holds ``since``, from the raw archive."""
+    if since is None:
+        repair_kpi(ingest.timed_readings(archive), table)
+        return
+    first_minute = clock.period_start(F.lit(since), clock.MINUTE)
+    # A clock that runs ahead can put a reading into the folder of the day before.
+    days = archive.where(F.col("archive_day") >= F.date_sub(clock.utc_day(first_minute), 1))
+    repair_kpi(ingest.timed_readings(days).where(F.col("ts") >= first_minute), table)
+
+
 def compact_scores(scores: DataFrame, compacted: Table, unidentified: Table) -> None:
     """Store one prediction per reading. Rows without a machine or a time cannot be told apart and are set aside."""
     unidentified.replace(scores.where(~is_identified()))
@@ -62,18 +74,18 @@ def backfill_scores(readings: DataFrame, predictions: Table, model_path: str) ->
     tables = {"stored": readings.where(is_identified()), "scored": predictions.read().where(is_identified())}
     distinct = materialise(history.presence(tables).where("stored"))
     unscored = features.reading_features(distinct).where(~F.col("scored"))
-    scored = forest.with_predictions(unscored, model).withColumns({"msg_id": F.lit(None), "model_version": F.lit(version)})
-    label = f"backfill-{uuid.uuid4().hex}"
-    predictions.append(scored, label)
+    scored, label = forest.with_predictions(unscored, model), f"backfill-{uuid.uuid4().hex}"
+    predictions.append(scored.withColumns({"msg_id": F.lit(None), "model_version": F.lit(version)}), label)
     return predictions.read(F.col(BATCH_COLUMN) == label)
 
 
 def _not_yet_counted(means: DataFrame, stored: DataFrame) -> DataFrame:
     """What remains of each minute when the readings behind the ``stored`` means are taken out."""
     count = F.col("reading_count")
+    mean = F.try_divide(F.sum(F.col("valeur") * count), F.sum(count))
     return (
         means.unionByName(stored.withColumn("reading_count", -count))
         .groupBy(*SERIES_KEY, "ts")
-        .agg(F.try_divide(F.sum(F.col("valeur") * count), F.sum(count)).alias("valeur"), F.sum(count).alias("reading_count"))
+        .agg(mean.alias("valeur"), F.sum(count).alias("reading_count"))
         .where(count > 0)
     )

@@ -5,10 +5,9 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.domain import SENSORS, SERIES_KEY, TICK_SECONDS
+from gaugeloom.domain import SCORE, SENSORS, SERIES_KEY, TICK_SECONDS
 from gaugeloom.functions import clock
 from gaugeloom.functions.sensors import is_known_sensor, per_sensor
-from gaugeloom.operators.alerts import SCORE
 from gaugeloom.operators.faults import mark_faults
 from gaugeloom.sources.workspace import materialise
 
@@ -23,7 +22,7 @@ def series_inertia(readings: DataFrame, reports: DataFrame, least_pairs: int = 3
     settles the level of a moment and pairs it with its predecessor.
     """
     normal = mark_faults(readings, reports).where(~F.col("faulty"))
-    value, ticks_back = F.col("valeur").cast("double"), F.col("ticks_back")
+    later, earlier = (F.max(F.when(F.col("ticks_back") == ticks, F.col("valeur").cast("double"))) for ticks in (0, 1))
     pairs = (
         normal.select(
             *SERIES_KEY,
@@ -31,7 +30,7 @@ def series_inertia(readings: DataFrame, reports: DataFrame, least_pairs: int = 3
             F.posexplode(F.array("ts", clock.plus_seconds("ts", TICK_SECONDS))).alias("ticks_back", "tick"),
         )
         .groupBy(*SERIES_KEY, "tick")
-        .agg(F.max(F.when(ticks_back == 0, value)).alias("later"), F.max(F.when(ticks_back == 1, value)).alias("earlier"))
+        .agg(later.alias("later"), earlier.alias("earlier"))
         .dropna()
     )
     slope = F.when(F.min("earlier") < F.max("earlier"), F.regr_slope("later", "earlier"))

@@ -36,8 +36,8 @@ def mark_faults(rows: DataFrame, reports: DataFrame) -> DataFrame:
     size = (last_minute - first_minute + 1.0) * row_bytes(reports)
     count, crowd, total_bytes = (
         reports.groupBy("machine_id", last_minute)
-        .agg(F.count("*").alias("reports"), F.sum(size).alias("bytes"))
-        .agg(F.sum("reports"), F.max("reports"), F.sum("bytes"))
+        .agg(F.count("*").alias("reports"), F.count_distinct("ended_at").alias("spans"), F.sum(size).alias("bytes"))
+        .agg(F.sum("reports"), F.max("spans"), F.sum("bytes"))
         .fillna(0)
         .first()
     )

@@ -7,7 +7,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeloom.domain import LAGS, READING_KEY, SERIES_KEY, TICK_SECONDS
+from gaugeloom.domain import LAGS, READING_KEY, SCORE, SERIES_KEY, TICK_SECONDS
 from gaugeloom.functions import clock
 from gaugeloom.functions.sensors import is_identified
 from gaugeloom.operators.temporal import present_time
@@ -26,8 +26,12 @@ def presence(tables: Mapping[str, DataFrame]) -> DataFrame:
 def missing_readings(arrived: DataFrame, stored: DataFrame) -> DataFrame:
     """Each distinct reading of ``arrived`` that ``stored`` lacks, with its first ``msg_id``. Null equals null."""
     both = arrived.select(*READING_KEY, "msg_id").unionByName(stored.select(*READING_KEY), allowMissingColumns=True)
-    folded = both.groupBy(*READING_KEY).agg(F.min("msg_id").alias("msg_id"), F.every(F.isnotnull("msg_id")).alias("new"))
-    return folded.where("new").drop("new")
+    return (
+        both.groupBy(*READING_KEY)
+        .agg(F.min("msg_id").alias("msg_id"), F.every(F.isnotnull("msg_id")).alias("new"))
+        .where("new")
+        .drop("new")
+    )
 
 
 def reconcile(readings: DataFrame, scores: DataFrame) -> DataFrame:
@@ -47,11 +51,11 @@ def reconcile(readings: DataFrame, scores: DataFrame) -> DataFrame:
 
 def one_score_per_reading(scores: DataFrame) -> DataFrame:
     """Fold the copies of each reading into the one with the greatest score, so that no alert is lost."""
-    worst = F.max("score_anomalie")
-    worst_called_fault = F.max(F.when(F.col("prediction") == 1, F.col("score_anomalie")))
+    worst = F.max(SCORE)
+    worst_called_fault = F.max(F.when(F.col("prediction") == 1, F.col(SCORE)))
     return scores.groupBy(*READING_KEY).agg(
         F.when(worst_called_fault == worst, 1.0).otherwise(0.0).alias("prediction"),
-        worst.alias("score_anomalie"),
+        worst.alias(SCORE),
         F.count("*").alias("copies"),
     )
 

@@ -55,7 +55,8 @@ def inertial_response(
 
 def smooth(readings: DataFrame, register: DataFrame) -> DataFrame:
     """Damp spikes by passing each series through its machine's inertia, or its sensor type's if that is unusable."""
-    rows = look_up(readings.where(is_identified() & is_known_sensor()), register.select("machine_id", *ALPHAS), "machine_id")
+    usable = readings.where(is_identified() & is_known_sensor())
+    rows = look_up(usable, register.select("machine_id", *ALPHAS), "machine_id")
     own = registered("alpha")
     alpha = F.when((own > 0) & (own <= 1), own).otherwise(per_sensor(lambda sensor: sensor.alpha))
     rows = rows.select(*SERIES_KEY, "ts", "valeur", alpha.alias("alpha"))

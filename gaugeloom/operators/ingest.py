@@ -19,21 +19,16 @@ from gaugeloom.sources.workspace import materialise
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``machine_id``, ``valeur``, ``ts`` and ``type_capteur`` from the ``payload``; no row is dropped."""
-    text, usual = F.col("_text"), F.col("_usual")
-    staged = (
-        messages.withColumn("_text", payloads.payload_text(F.col("payload")))
-        .withColumn("_usual", F.when(payloads.has_usual_layout(text), text))
-        .withColumn("_parsed", F.when(usual.isNull(), payloads.parse_object(text)))
-    )
-    found = payloads.Fields(*map(F.coalesce, payloads.cut_fields(usual), payloads.parsed_fields(F.col("_parsed"))))
-    reading = F.struct(
-        found.machine_id.alias("machine_id"),
-        found.valeur.alias("valeur"),
-        clock.parse_time(F.col("_time")).alias("ts"),
-        found.type_capteur.alias("type_capteur"),
-    )
+    payload, usual = F.col("payload"), F.col("_usual")
+    found = map(F.coalesce, payloads.cut_reading(usual), payloads.parsed_reading(F.col("_parsed")))
+    fields = {f"_{name}": value for name, value in zip(payloads.Reading._fields, found)}
     # Filters cannot be pushed through a generator. Through a projection they would, each decoding the payload again.
-    return staged.withColumn("_time", found.timestamp).select(*messages.columns, F.inline(F.array(reading)))
+    return (
+        messages.withColumn("_usual", F.when(payloads.has_usual_layout(payload), payload))
+        .withColumn("_parsed", F.when(usual.isNull(), payloads.parse_message(payload)))
+        .withColumns(fields)
+        .select(*messages.columns, F.inline(F.array(F.struct(*fields))).alias(*payloads.Reading._fields))
+    )
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:
@@ -95,13 +90,18 @@ def hourly_latency(readings: DataFrame) -> DataFrame:
 def too_late(readings: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame:
     """Readings whose minute a live KPI stream had closed when they arrived.
 
-    The ``frontier`` is the greatest time among earlier arrivals. Simultaneous arrivals are taken oldest first, so
-    none of them can push the frontier past another.
+    The ``frontier`` is the greatest time among earlier arrivals. Only two small sets are put in order of arrival: the
+    first arrival of each distinct time, which alone can move the frontier, and the readings that even the fastest
+    clock could have overtaken. Simultaneous arrivals are taken oldest first, so none of them makes another late.
     """
     arrivals = materialise(readings.select("msg_id", *SERIES_KEY, "ts", "received_at"))
-    swept = in_series(arrivals, [], ["received_at", "ts"]).running_max({"frontier": F.col("ts")}).rows
+    greatest_lead = arrivals.agg(F.max(clock.micros_between("received_at", "ts"))).first()[0] or 0
     closed_at = clock.plus_seconds(clock.period_start("ts", clock.MINUTE), clock.MINUTE + lateness)
-    return swept.where(closed_at <= F.col("frontier")).select(
+    suspects = arrivals.where(clock.micros_between("received_at", closed_at) <= greatest_lead)
+    firsts = arrivals.groupBy("ts").agg(F.min("received_at").alias("received_at"))
+    merged = suspects.withColumn("closed_at", closed_at).unionByName(firsts, allowMissingColumns=True)
+    swept = in_series(merged, [], ["received_at", "ts"]).running_max({"frontier": F.col("ts")}).rows
+    return swept.where(F.col("closed_at") <= F.col("frontier")).select(
         "msg_id", *SERIES_KEY, "ts", "frontier", clock.seconds_between("ts", "frontier").alias("seconds_behind")
     )
 
@@ -109,18 +109,16 @@ def too_late(readings: DataFrame, lateness: int = LATENESS_SECONDS) -> DataFrame
 def route(publishes: DataFrame, root: str = TOPIC_ROOT) -> DataFrame:
     """Describe each publish as the bridge sees it.
 
-    Adds ``subscribed`` (the topic is ``<root>/<machine>/<channel>``), the levels ``msg_key`` and ``channel``,
-    the payload's text as ``message``, and ``readable`` (that text is JSON).
+    Adds ``subscribed`` (the topic is ``<root>/<machine>/<channel>``), the levels ``msg_key`` and ``channel``, and
+    ``readable`` (the payload is JSON).
     """
     channels = "|".join(sensor.channel for sensor in SENSORS)
-    text = payloads.payload_text(F.col("payload"))
     return publishes.withColumns(
         {
             "subscribed": F.col("topic").rlike(rf"^{re.escape(root)}/[^/]*/({channels})\z"),
             "msg_key": F.split_part("topic", F.lit("/"), F.lit(-2)),
             "channel": F.substring_index("topic", "/", -1),
-            "message": text,
-            "readable": payloads.is_json(text),
+            "readable": payloads.is_json(F.col("payload")),
         }
     )
 
@@ -130,7 +128,7 @@ def routing_audit(publishes: DataFrame, root: str = TOPIC_ROOT) -> DataFrame:
     agrees_with_topic = (
         (F.col("machine_id") == F.col("msg_key"))
         & (per_sensor(lambda sensor: sensor.channel) == F.col("channel"))
-        & payloads.has_text_id(F.col("message"))
+        & payloads.has_text_id(F.col("payload"))
     )
     outcome = (
         F.when(F.col("topic").isin([f"{root}/{sensor.channel}" for sensor in SENSORS]), "legacy_topic")

@@ -22,6 +22,8 @@ _AXES = ("valeur", *LAGS)
 _CELLS_PER_UNIT = 10_000
 _MIDDLE_CELL = 2**31
 
+_CANDIDATES = "id bigint, neighbour bigint, distance double"
+
 
 def nearest_neighbours(
     rows: DataFrame, count: int = 5, curves: int = 3, block_rows: int = 512, seed: int = SEED
@@ -49,9 +51,10 @@ def nearest_neighbours(
     seen_in = F.sequence(floor_div(rank - margin, block_rows), floor_div(rank + margin, block_rows))
     candidates = (
         ranked.withColumn("block", F.explode(seen_in))
-        .select("type_capteur", "curve", "block", "id", "point", (F.col("block") == floor_div(rank, block_rows)).alias("own"))
+        .withColumn("own", F.col("block") == floor_div(rank, block_rows))
+        .drop("key", "rank")
         .groupBy("type_capteur", "curve", "block")
-        .applyInArrow(lambda block: kernels.nearest_in_block(block, count), "id bigint, neighbour bigint, distance double")
+        .applyInArrow(lambda block: kernels.nearest_in_block(block, count), _CANDIDATES)
     )
     nearest = F.slice(F.sort_array(F.collect_set(F.struct("distance", "neighbour"))), 1, count).neighbour
     return candidates.groupBy(F.col("id").alias("line_no")).agg(nearest.alias("neighbours"))
@@ -59,7 +62,7 @@ def nearest_neighbours(
 
 def synthetic_faults(features: DataFrame, neighbours: int = 5, seed: int = SEED) -> DataFrame:
     """One new fault row per fault row, at a random point on the line to one of its nearest ``neighbours``."""
-    faults = materialise(features.where(F.col("label") == 1).select("line_no", "type_capteur", "label", *NUMERIC_INPUTS))
+    faults = materialise(features.where("label = 1").select("line_no", "type_capteur", "label", *NUMERIC_INPUTS))
     drawn = F.col("neighbours")[F.floor(neighbours * uniform("neighbour", seed, "line_no")).cast("int")]
     links = nearest_neighbours(faults, neighbours, seed=seed).select("line_no", drawn.alias("neighbour_line_no"))
     far_ends = faults.select(F.col("line_no").alias("neighbour_line_no"), F.struct(*NUMERIC_INPUTS).alias("far"))

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.domain import SENSORS, SERIES_KEY
+from gaugeloom.domain import SCORE, SENSORS, SERIES_KEY
 from gaugeloom.functions import clock
 from gaugeloom.functions.quantiles import tail_quantiles
 from gaugeloom.functions.scores import BANDS, band, is_high
@@ -31,8 +31,8 @@ def score_curves(scores: DataFrame, points: int = 1_000) -> DataFrame:
         scores.groupBy(*SERIES_KEY, bucket_start.alias("bucket_start"))
         .agg(
             F.count("*").alias("row_count"),
-            F.avg("score_anomalie").alias("mean_score"),
-            F.max("score_anomalie").alias("max_score"),
+            F.avg(SCORE).alias("mean_score"),
+            F.max(SCORE).alias("max_score"),
         )
         .withColumn("over_threshold", is_high("max_score"))
     )
@@ -44,8 +44,8 @@ def band_shares(scores: DataFrame) -> DataFrame:
         scores.where(is_identified())
         .groupBy("machine_id", clock.utc_day("ts").alias("score_day"))
         .agg(
-            *(F.count_if(band("score_anomalie") == colour).alias(f"{colour}_count") for colour in BANDS),
-            (F.count_if(is_high("score_anomalie")) / F.count("*")).alias("red_share"),
+            *(F.count_if(band(SCORE) == colour).alias(f"{colour}_count") for colour in BANDS),
+            (F.count_if(is_high(SCORE)) / F.count("*")).alias("red_share"),
         )
     )
 
@@ -55,7 +55,7 @@ def score_quantiles(scores: DataFrame) -> DataFrame:
     return (
         scores.where(F.col("ts").isNotNull())
         .groupBy("type_capteur", clock.utc_day("ts").alias("score_day"))
-        .agg(F.count("*").alias("row_count"), tail_quantiles(F.col("score_anomalie")).alias("quantiles"))
+        .agg(F.count("*").alias("row_count"), tail_quantiles(F.col(SCORE)).alias("quantiles"))
         .select("type_capteur", "score_day", "row_count", "quantiles.*")
     )
 
@@ -65,9 +65,9 @@ def gauges(scores: DataFrame) -> DataFrame:
     return (
         scores.where(is_identified())
         .groupBy(*SERIES_KEY)
-        .agg(F.max(F.struct("ts", "score_anomalie", "valeur")).alias("latest"))
-        .select(*SERIES_KEY, "latest.ts", "latest.valeur", "latest.score_anomalie")
-        .withColumn("band", band("score_anomalie"))
+        .agg(F.max(F.struct("ts", SCORE, "valeur")).alias("latest"))
+        .select(*SERIES_KEY, "latest.ts", "latest.valeur", f"latest.{SCORE}")
+        .withColumn("band", band(SCORE))
     )
 
 

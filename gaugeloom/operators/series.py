@@ -164,8 +164,9 @@ def in_series(
     order: Sequence[str],
     descending: bool = False,
     longest: int | None = None,
+    costly: bool = False,
 ) -> Series:
-    """Arrange rows in series. They are read more than once, so materialise them first if they are costly.
+    """Arrange rows in series.
 
     Args:
         rows: The rows; null is a key like any other.
@@ -173,11 +174,14 @@ def in_series(
         order: Columns that order a series, nulls first.
         descending: Walk each series from its end to its start.
         longest: An upper bound on the rows of a series, if the caller has one. A low one saves counting them.
+        costly: The rows take more than a scan to compute; materialise them if they must be read more than once.
     """
     spark = rows.sparkSession
     sorting = [F.desc(name) if descending else F.asc(name) for name in order]
     if longest is not None and longest <= small_group_rows(spark):
         return Series(keys, sorting, rows, None)
+    if costly:
+        rows = materialise(rows)
     if not keys:
         return Series(keys, sorting, None, _slice(rows, sorting, shuffle_tasks(spark)))
     hot = find_hot_keys(rows, keys)

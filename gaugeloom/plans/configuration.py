@@ -14,7 +14,8 @@ def init_config_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both configuration tables after their default rows have been added where absent."""
     machines, rules = _working_copy(spark, data_dir, "machine_config"), _working_copy(spark, data_dir, "alert_config")
     configuration.initialise(machines, rules)
-    machine_rows = machines.read().select(F.lit("machine_config").alias("config_table"), "machine_id", *register.TARGETS)
+    machine_columns = ["machine_id", *register.TARGETS]
+    machine_rows = machines.read().select(F.lit("machine_config").alias("config_table"), *machine_columns)
     rule_rows = rules.read().select(F.lit("alert_config").alias("config_table"), *SERIES_KEY, "seuil_anomalie")
     return machine_rows.unionByName(rule_rows, allowMissingColumns=True)
 

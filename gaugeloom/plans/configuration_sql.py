@@ -43,7 +43,8 @@ WITH RECURSIVE {_WALK} SELECT change_id, machine_id, outcome, enabled AS enabled
 READINGS_WHILE_DISABLED = f"""
 WITH RECURSIVE {_WALK}, {READINGS},
 states AS (
-    SELECT machine_id, since, CASE WHEN NOT present THEN 'absent' WHEN enabled THEN 'enabled' ELSE 'disabled' END AS state,
+    SELECT machine_id, since,
+           CASE WHEN NOT present THEN 'absent' WHEN enabled THEN 'enabled' ELSE 'disabled' END AS state,
            lead(since, 1, 'infinity'::TIMESTAMP) OVER (PARTITION BY machine_id ORDER BY step) AS until
     FROM walk)
 SELECT r.machine_id, coalesce(s.state, 'absent') AS machine_state, count(*) AS reading_count, min(ts) AS first_ts,
@@ -62,7 +63,8 @@ adds AS (
            last(coalesce(target_vib, 1.2) ORDER BY changed_at, change_id) AS new_vib, min(changed_at) AS first_at
     FROM changes WHERE op = 'add' AND machine_id <> '' GROUP BY 1),
 merged AS (
-    SELECT *, machine_type IS NULL AS is_new, first_at IS NULL AS is_kept FROM machines FULL JOIN adds USING (machine_id))
+    SELECT *, machine_type IS NULL AS is_new, first_at IS NULL AS is_kept
+    FROM machines FULL JOIN adds USING (machine_id))
 SELECT machine_id, if(is_new, new_type, machine_type) AS machine_type, if(is_kept, enabled, true) AS enabled,
        if(is_kept, target_temp, new_temp) AS target_temp, if(is_kept, target_vib, new_vib) AS target_vib,
        if(is_new, 0.05, alpha_temp) AS alpha_temp, if(is_new, 0.2, alpha_vib) AS alpha_vib,

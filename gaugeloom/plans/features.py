@@ -44,7 +44,8 @@ def synthetic_fault_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 def inference_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lags and slopes of every stored reading, with its own value standing in for missing history."""
     rows = features.reading_features(plant_table(spark, data_dir, "reading_history"))
-    return rows.withColumn("valeur", F.col("valeur").cast("double")).select(*SERIES_KEY, "seq_no", "ts", *NUMERIC_INPUTS)
+    widened = rows.withColumn("valeur", F.col("valeur").cast("double"))
+    return widened.select(*SERIES_KEY, "seq_no", "ts", *NUMERIC_INPUTS)
 
 
 def stream_lag_features(spark: SparkSession, data_dir: str) -> DataFrame:

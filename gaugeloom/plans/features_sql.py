@@ -52,7 +52,8 @@ SELECT *, {_SLOPES} FROM lagged
 
 MICROBATCH_FEATURE_SKEW = f"""
 WITH {VALID},
-widened AS (SELECT * REPLACE (valeur::DOUBLE AS valeur), unnest([1, 3]) AS lag_rows FROM timed WHERE machine_id IS NOT NULL),
+widened AS (
+    SELECT * REPLACE (valeur::DOUBLE AS valeur), unnest([1, 3]) AS lag_rows FROM timed WHERE machine_id IS NOT NULL),
 slopes AS (
     SELECT type_capteur, lag_rows, (valeur - lag(valeur, lag_rows, valeur) OVER series) / lag_rows AS in_full,
            (valeur - lag(valeur, lag_rows, valeur) OVER batch) / lag_rows AS in_batch

@@ -13,7 +13,7 @@ from gaugeloom.jobs import maintenance
 from gaugeloom.operators import ingest
 from gaugeloom.plans.backlog import work_off
 from gaugeloom.sources.tables import Table, plant_table
-from gaugeloom.sources.topics import FolderTopic, plant_messages, plant_stream
+from gaugeloom.sources.topics import FolderTopic, plant_messages, plant_stream, read_archive
 from gaugeloom.sources.workspace import fresh_path
 from gaugeloom.streaming import ingest as streams
 from gaugeloom.streaming.runner import StreamSettings
@@ -46,8 +46,7 @@ def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic archived byte for byte in one folder per day, from which it can be replayed."""
     path = fresh_path(spark, "archive")
     streams.start_archive(plant_stream(spark, data_dir), path, StreamSettings.for_backlog(spark)).awaitTermination()
-    archive = spark.read.schema(f"{schemas.SENSOR_MESSAGES.ddl}, archive_day date").parquet(path)
-    return archive.select("msg_id", "archive_day", "msg_key", "payload", "received_at")
+    return read_archive(spark, path)
 
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -78,7 +78,9 @@ FROM decoded d LEFT JOIN valid v ON d.msg_id = v.msg_id GROUP BY 1, 2
 LATE_READINGS = f"""
 WITH {VALID},
 swept AS (
-    SELECT *, max(ts) OVER (ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS frontier
+    SELECT *,
+           max(ts) OVER (ORDER BY epoch_us(received_at) RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)
+           AS frontier
     FROM timed)
 SELECT msg_id, machine_id, type_capteur, ts, frontier, {seconds("ts", "frontier")} AS seconds_behind
 FROM swept WHERE date_trunc('minute', ts) + INTERVAL 1 MINUTE <= frontier - INTERVAL 30 SECOND

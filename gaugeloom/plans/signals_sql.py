@@ -35,7 +35,8 @@ stored AS (
     SELECT type_capteur, ts::DATE AS reading_day, round(valeur::DOUBLE * 100) AS x, count(*) AS in_day, 0 AS in_training
     FROM readings WHERE ts IS NOT NULL GROUP BY 1, 2, 3),
 trained AS (
-    SELECT type_capteur, round(valeur * 100) AS x, count(*) AS n FROM training_records WHERE isfinite(valeur) GROUP BY 1, 2),
+    SELECT type_capteur, round(valeur * 100) AS x, count(*) AS n
+    FROM training_records WHERE isfinite(valeur) GROUP BY 1, 2),
 pooled AS (
     SELECT * FROM stored
     UNION ALL

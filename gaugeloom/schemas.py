@@ -34,6 +34,7 @@ class Layout:
 DEVICE_PUBLISHES = Layout("topic string, payload binary, received_at timestamp")
 SENSOR_MESSAGES = Layout("msg_id bigint, msg_key string, payload binary, received_at timestamp")
 OUTGOING_MESSAGES = Layout("key binary, value binary, timestamp timestamp")
+ARCHIVE = Layout("msg_id bigint, archive_day date, msg_key string, payload binary, received_at timestamp")
 QUARANTINE = Layout("msg_id bigint, reason string, dropped boolean, payload binary")
 
 # Readings

@@ -5,11 +5,15 @@ Nothing here overwrites or removes what an earlier run wrote. Output that replac
 """
 
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import SparkSession
 
 _VERSION = "version="
+ANY_VERSION = f"{_VERSION}*"
+
+# Spark ignores names that start with an underscore or a dot.
+_NOT_HIDDEN = "[^_.]*"
 
 
 class Folder:
@@ -41,17 +45,17 @@ class Folder:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._location)
 
-    def names(self, prefix: str = "") -> list[str]:
-        """Names of the entries that start with ``prefix``, without those that Spark treats as hidden."""
-        return [entry.getPath().getName() for entry in self._entries(prefix)]
+    def names(self, pattern: str = _NOT_HIDDEN) -> list[str]:
+        """Names of the entries that match a glob pattern."""
+        return [entry.getPath().getName() for entry in self._entries(pattern)]
 
-    def count(self, prefix: str = "") -> int:
-        """Number of such entries."""
-        return len(self._entries(prefix))
+    def count(self, pattern: str = _NOT_HIDDEN) -> int:
+        """Number of the entries that match a glob pattern."""
+        return len(self._entries(pattern))
 
     def numbers(self, prefix: str) -> list[int]:
         """The numbers in the entries named ``<prefix><number>``, rising."""
-        return sorted(int(name.removeprefix(prefix)) for name in self.names(prefix))
+        return sorted(int(name.removeprefix(prefix)) for name in self.names(f"{prefix}*"))
 
     def publish(self, name: str, write: Callable[[str], None]) -> bool:
         """Let ``write`` fill a hidden draft, then rename the draft to ``name``; return whether that happened.
@@ -91,6 +95,5 @@ class Folder:
             raise OSError(f"Version {number} of {self.path} was not published: is another job writing there?")
         return number
 
-    def _entries(self, prefix: str):
-        pattern = self / (f"{prefix}*" if prefix else "[^_.]*")
-        return self._files.globStatus(pattern._location) or []
+    def _entries(self, pattern: str) -> Sequence:
+        return self._files.globStatus((self / pattern)._location) or []

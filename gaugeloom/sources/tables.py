@@ -7,20 +7,23 @@ from pyspark.sql import functions as F
 
 from gaugeloom.functions.clock import utc_day
 from gaugeloom.schemas import PLANT_TABLES, Layout
-from gaugeloom.sources.folders import Folder
+from gaugeloom.sources.folders import ANY_VERSION, Folder
 from gaugeloom.sources.workspace import fresh_path
 
 # Columns that stand for a table's folders.
 BATCH_COLUMN = "batch"
 DAY_COLUMN = "day"
 
+# The labels of the batches that streams append start with this.
+STREAM_LABEL = "stream-"
+
 _BATCH = f"{BATCH_COLUMN}="
 _REVISION = "revision"
 
 
 def read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     """Read a Parquet file or folder, or the current content of a :class:`Table`."""
-    if Folder(spark, path).count("version="):
+    if Folder(spark, path).count(ANY_VERSION):
         return Table(spark, path, layout).read()
     return spark.read.schema(layout.ddl).parquet(path).select(*layout.columns)
 
@@ -46,6 +49,8 @@ class Table:
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, path)
+        if self.folder.is_file() or self.folder.count() > self.folder.count(ANY_VERSION):
+            raise ValueError(f"{path} holds files that are not a table's; load them into a table in another folder")
 
     @classmethod
     def fresh(cls, spark: SparkSession, layout: Layout) -> "Table":
@@ -68,9 +73,13 @@ class Table:
         """Whether anything has been written."""
         return self._current().exists()
 
+    def batch_count(self) -> int:
+        """Number of the batches that make up the content."""
+        return self._current().count()
+
     def has_batch(self, label_prefix: str) -> bool:
         """Whether rows have been appended under a label that starts like this."""
-        return self._current().count(f"{_BATCH}{label_prefix}") > 0
+        return self._current().count(f"{_BATCH}{label_prefix}*") > 0
 
     def read(self, folders: Column | None = None) -> DataFrame:
         """The rows stored now. ``folders``, a condition on the batch and day columns, limits what is opened."""
@@ -81,16 +90,26 @@ class Table:
         rows = self.spark.read.schema(schema).parquet(current.path)
         if folders is not None:
             rows = rows.where(folders)
-        if layout.key and current.count(_BATCH) > 1:
+        if layout.key and current.count() > 1:
             newest_first = Window.partitionBy(*layout.key).orderBy(F.desc(_REVISION))
             rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
         return rows.select(*layout.columns)
 
+    def stream(self) -> DataFrame:
+        """Follow what streams append to the table, from their first batch on. A rewrite is not delivered again."""
+        reader = self.spark.readStream.schema(self.layout.ddl).option("recursiveFileLookup", True)
+        return reader.parquet(f"{self.folder.path}/{ANY_VERSION}/{_BATCH}{STREAM_LABEL}*")
+
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. Of several appends under one ``label`` only the first counts, so a batch can be retried."""
+        batch = f"{_BATCH}{label or uuid.uuid4()}"
+        if self.folder.count(f"{ANY_VERSION}/{batch}"):
+            # A stream's state moves on only if its batch is computed.
+            rows.write.format("noop").mode("append").save()
+            return
         current = self._current()
-        revision = current.count(_BATCH) if self.layout.key else 0
-        current.publish(f"{_BATCH}{label or uuid.uuid4()}", lambda draft: self._write(rows, draft, revision))
+        revision = current.count() if self.layout.key else 0
+        current.publish(batch, lambda draft: self._write(rows, draft, revision))
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or update rows by the layout's key. Only ``rows`` are written, however large the table is."""
@@ -100,10 +119,23 @@ class Table:
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows``, which may be derived from the table itself, its whole content."""
-        self.folder.publish_version(lambda draft: self._write(rows, f"{draft}/{_BATCH}base", revision=0))
+        superseded = self._current()
+        batches = superseded.count()
+
+        def write(draft: str) -> None:
+            self._write(rows, f"{draft}/{_BATCH}base", revision=0)
+            if superseded.count() != batches:
+                raise OSError(f"Rows were appended to {self.folder.path} while it was rewritten; stop that job first")
+
+        self.folder.publish_version(write)
 
     def compact(self) -> None:
         """Rewrite the many small batches of a stream as one batch of well-sized files."""
+        if self.batch_count() < 2:
+            return
+        stored = self.spark.read.option("recursiveFileLookup", True).parquet(self._current().path)
+        if lost := set(stored.columns) - {*self.layout.columns, _REVISION}:
+            raise ValueError(f"{self.folder.path} has another layout; compacting would lose {sorted(lost)}")
         by_day = [utc_day(self.layout.day_of)] if self.layout.day_of else []
         self.replace(self.read().hint("rebalance", *by_day))
 

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from gaugeloom.schemas import OUTGOING_MESSAGES, PLANT_TABLES, SENSOR_MESSAGES, Layout
+from gaugeloom.schemas import ARCHIVE, OUTGOING_MESSAGES, PLANT_TABLES, SENSOR_MESSAGES, Layout
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.tables import plant_table
 
@@ -99,16 +99,21 @@ class FolderTopic:
 Topic = KafkaTopic | FolderTopic
 
 
-def open_topic(location: str, max_per_batch: int | None = None) -> Topic:
+def open_topic(topic: str, max_per_batch: int | None = None) -> Topic:
     """The topic at ``kafka://<servers>/<name>``, or the folder at any other location."""
-    if not location.startswith("kafka://"):
-        return FolderTopic(location, max_per_batch)
-    servers, _, name = location.removeprefix("kafka://").partition("/")
+    if not topic.startswith("kafka://"):
+        return FolderTopic(topic, max_per_batch)
+    servers, _, name = topic.removeprefix("kafka://").partition("/")
     if not servers or not name:
-        raise ValueError(f"Expected kafka://<servers>/<name>, got {location}")
+        raise ValueError(f"Expected kafka://<servers>/<name>, got {topic}")
     return KafkaTopic(servers, name, max_per_batch)
 
 
+def read_archive(spark: SparkSession, path: str) -> DataFrame:
+    """The archived messages. A filter on their ``archive_day`` opens only those days' folders."""
+    return spark.read.schema(ARCHIVE.ddl).parquet(path).select(*ARCHIVE.columns)
+
+
 def from_kafka_records(records: DataFrame) -> DataFrame:
     """Kafka records as messages. Offset and partition together make the ``msg_id``, so it grows with time."""
     return records.select(

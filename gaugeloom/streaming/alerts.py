@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeloom.domain import ALERT_THRESHOLD, SERIES_KEY
+from gaugeloom.domain import ALERT_THRESHOLD, SCORE, SERIES_KEY
 from gaugeloom.functions.scores import count_above, is_rising_edge, severity
 from gaugeloom.functions.sensors import is_identified
 from gaugeloom.operators import panels
-from gaugeloom.operators.alerts import SCORE, SCORE_ORDER, earlier_scores
+from gaugeloom.operators.alerts import SCORE_ORDER, earlier_scores
 from gaugeloom.operators.thresholds import with_threshold_in_force
 from gaugeloom.sources.tables import Table
 from gaugeloom.streaming.memory import start_with_lags
-from gaugeloom.streaming.runner import Batch, Output, StreamSettings, for_each_batch, state_on_disk, write_to
+from gaugeloom.streaming.runner import Batch, Output, StreamSettings, for_each_batch, state_on_disk
 
 
 def start_notices(
@@ -67,10 +67,19 @@ def start_alerts(
     return for_each_batch(timed, raise_alerts, settings)
 
 
-def start_gauges(scores: DataFrame, table: Table, settings: StreamSettings) -> StreamingQuery:
-    """Upsert the latest score and colour of every sensor that reports."""
+def start_gauges(scores: DataFrame, table: Table, settings: StreamSettings, most_batches: int = 100) -> StreamingQuery:
+    """Upsert the latest score and colour of every sensor that reports.
+
+    Nearly every row is soon superseded, so the table is compacted whenever it has more than ``most_batches``.
+    """
+
+    def upsert(rows: DataFrame, batch: Batch) -> None:
+        table.upsert(rows, batch.label)
+        if table.batch_count() > most_batches:
+            table.compact()
+
     with state_on_disk(scores.sparkSession):
-        return write_to(panels.gauges(scores), table, settings, "update")
+        return for_each_batch(panels.gauges(scores), upsert, settings, "update")
 
 
 def _series_rows(scores: DataFrame) -> DataFrame:

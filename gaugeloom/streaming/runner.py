@@ -11,6 +11,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeloom.domain import TICK_SECONDS
 from gaugeloom.sources.folders import Folder
+from gaugeloom.sources.tables import STREAM_LABEL
 from gaugeloom.sources.workspace import fresh_path
 
 _STATE_ON_DISK = {
@@ -102,5 +103,5 @@ def _stream_name(spark: SparkSession, settings: StreamSettings) -> str:
     """
     names = Folder(spark, settings.progress) / "name"
     if not names.count():
-        (names / f"stream-{uuid.uuid4().hex[:12]}").create()
+        (names / f"{STREAM_LABEL}{uuid.uuid4().hex[:12]}").create()
     return names.names()[0]

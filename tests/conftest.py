@@ -7,8 +7,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
+from gaugeloom.jobs.training import fit_standard_model
+from gaugeloom.operators.forest import Forest
 from gaugeloom.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING
+from gaugeloom.sources.tables import plant_table
+from gaugeloom.streaming.runner import StreamSettings
 from tests.awkward_plant import write_awkward_plant
+from tests.learnable_plant import write_learnable_plant
 from tests.support import local_session, session_settings
 
 
@@ -35,8 +40,28 @@ def awkward_plant(tmp_path_factory) -> str:
     return write_awkward_plant(tmp_path_factory.mktemp("awkward-plant"))
 
 
+@pytest.fixture(scope="session")
+def learnable_plant(tmp_path_factory) -> str:
+    """A plant data folder whose faults are easy to learn."""
+    return write_learnable_plant(tmp_path_factory.mktemp("learnable-plant"))
+
+
+@pytest.fixture(scope="session")
+def model_path(spark, learnable_plant, tmp_path_factory) -> str:
+    """A small model of the learnable plant. Tests only read it."""
+    path = str(tmp_path_factory.mktemp("model"))
+    fit_standard_model(plant_table(spark, learnable_plant, "training_records"), path, Forest(trees=5))
+    return path
+
+
+@pytest.fixture
+def settings(tmp_path) -> StreamSettings:
+    """Settings under which a stream stops when it has caught up, and resumes when it is started again."""
+    return StreamSettings(str(tmp_path / "progress"), until_caught_up=True)
+
+
 @pytest.fixture
 def as_if_huge(spark) -> Iterator[None]:
-    """Make small data take the paths of large data: long series are sliced, and no table is small enough to broadcast."""
+    """Make small data take the paths of large data: long series are sliced, and no table is broadcast."""
     with session_settings(spark, {HOT_ROWS_SETTING: "12", BROADCAST_BYTES_SETTING: "1"}):
         yield

@@ -1,12 +1,15 @@
 """Helpers to build small inputs and to compare results."""
 
+import json
 import math
+import uuid
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
@@ -33,8 +36,10 @@ def local_session() -> SparkSession:
     spark = build_session(
         "gaugeloom-tests",
         {
-            "spark.master": "local[4]",
+            "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
+            # The tests run thousands of tiny jobs, which the optimising compiler would only slow down.
+            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
@@ -71,6 +76,32 @@ def frame(spark: SparkSession, layout: Layout | str, rows: Iterable[Sequence]) -
     return spark.createDataFrame(arrow_table(Layout(layout) if isinstance(layout, str) else layout, rows))
 
 
+def payload(machine: str | None, value: float, time: datetime | None, sensor: str = "temperature") -> bytes:
+    """A message as a healthy device sends it."""
+    text = time and f"{time:%Y-%m-%dT%H:%M:%SZ}"
+    return json.dumps({"machine_id": machine, "valeur": value, "timestamp": text, "type_capteur": sensor}).encode()
+
+
+def deliver(folder: Path, layout: Layout, rows: Iterable[Sequence]) -> str:
+    """Add one file to a folder that a stream follows, and return the folder's path."""
+    folder.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(layout, rows), folder / "_incoming")
+    (folder / "_incoming").rename(folder / f"{uuid.uuid4().hex}.parquet")
+    return str(folder)
+
+
+def plant_rows(data_dir: str, name: str) -> list[tuple]:
+    """The rows of a plant's table, read without Spark."""
+    return [tuple(row.values()) for row in records(pq.read_table(f"{data_dir}/{name}.parquet"))]
+
+
+def pairwise_auc(scored: Iterable[tuple[float, int]]) -> float | None:
+    """The share of the pairs of a faulty and a normal row, given as (score, label), in which the faulty one wins."""
+    scored = list(scored)
+    faulty, normal = (np.array([score for score, label in scored if label == wanted]) for wanted in (1, 0))
+    return float((np.sign(faulty[:, None] - normal).mean() + 1) / 2) if faulty.size and normal.size else None
+
+
 def write_plant(folder: Path, tables: Mapping[str, Iterable[Sequence]]) -> str:
     """Write a plant data folder; tables that are not given are empty."""
     for name, layout in PLANT_TABLES.items():
