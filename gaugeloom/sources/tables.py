@@ -136,8 +136,8 @@ class Table:
         stored = self.spark.read.option("recursiveFileLookup", True).parquet(self._current().path)
         if lost := set(stored.columns) - {*self.layout.columns, _REVISION}:
             raise ValueError(f"{self.folder.path} has another layout; compacting would lose {sorted(lost)}")
-        by_day = [utc_day(self.layout.day_of)] if self.layout.day_of else []
-        self.replace(self.read().hint("rebalance", *by_day))
+        by_day = {DAY_COLUMN: utc_day(self.layout.day_of)} if self.layout.day_of else {}
+        self.replace(self.read().withColumns(by_day).hint("rebalance", *by_day))
 
     def _current(self) -> Folder:
         return self.folder.version(self.version)

@@ -53,7 +53,7 @@ def start_alerts(
     output: Output,
     settings: StreamSettings,
 ) -> StreamingQuery:
-    """Append the scores that reach the global threshold in force at their time.
+    """Append the scores that reach the global threshold in force at their time; those without a time are left out.
 
     Rules and change log are read anew for each batch, so a new threshold needs no restart. It applies from the next
     full minute of event time, so a replay raises the same alerts as the live run.
