@@ -31,6 +31,8 @@ TABLE_KINDS = {
     "rules": schemas.ALERT_CONFIG,
 }
 
+_BANNER = "[{niveau}] {title} {machine_id}: {valeur} {unite}, score {score_anomalie:.2f}. {advice}"
+
 
 def queries() -> None:
     """List the named queries and what each returns."""
@@ -64,6 +66,12 @@ def board(
         print(json.dumps(row.asDict()))
 
 
+def banner(spark: SparkSession, *, predictions: str, threshold: float = ALERT_THRESHOLD) -> None:
+    """Print the most recent alert with its severity and the action advised."""
+    alert = alerts.newest_alert(read_parquet(spark, predictions, schemas.SCORES), threshold).first()
+    print(_BANNER.format(**alert.asDict()) if alert else "No alert")
+
+
 def label(spark: SparkSession, *, ticks: str, labelled: str) -> None:
     """Compute a labelled set from test-bench schedules; it supersedes the set in that folder."""
     write_labelled_set(inertia.bench_records(read_parquet(spark, ticks, schemas.SCENARIO_TICKS)), labelled)
@@ -141,6 +149,7 @@ def compact(spark: SparkSession, *, table: str, kind: str) -> None:
 
 COMMANDS = (
     board,
+    banner,
     label,
     train,
     retrain,

@@ -1,5 +1,7 @@
 """The fault model's inputs and labels. Training, batch scoring and the stream all build them here."""
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,9 +10,9 @@ from gaugeloom.functions import clock
 from gaugeloom.functions.draws import uniform
 from gaugeloom.functions.sensors import is_finite, is_identified, is_known_sensor, per_sensor
 from gaugeloom.operators.series import in_series
-from gaugeloom.sources.workspace import materialise
 
 SLOPE_LAGS = (1, 3)
+BATCH_LAGS = tuple(f"batch_{name}" for name in LAGS)
 RECORD_ORDER = ("ts_text", "line_no")
 TRAIN_PERCENT = 80
 
@@ -78,23 +80,32 @@ def split_by_time(rows: DataFrame) -> tuple[DataFrame, str | None]:
     return rows.withColumn("split", _split(F.col("ts_text") <= F.lit(cut))), cut
 
 
+def with_both_lags(readings: DataFrame, batch_seconds: int = TICK_SECONDS) -> DataFrame:
+    """Add the true lags to the topic's readings, and :data:`BATCH_LAGS`, which see only their own batch of arrivals."""
+    order, batch = ["ts", "msg_id"], clock.period_no("received_at", batch_seconds).alias("batch")
+    rows = readings.where(is_identified()).select(*SERIES_KEY, *order, "valeur", batch)
+
+    def within_batches(part: DataFrame, longest: int | None = None) -> DataFrame:
+        return in_series(part, [*SERIES_KEY, "batch"], order, longest=longest).lagged("valeur", BATCH_LAGS).rows
+
+    # The batches of a series that fits into one task need neither be counted nor shuffled again.
+    lagged = in_series(rows, SERIES_KEY, order, costly=True).lagged("valeur", LAGS)
+    return lagged.apply(whole=partial(within_batches, longest=0), sliced=within_batches).rows
+
+
 def batch_only_slope_loss(readings: DataFrame, batch_seconds: int = TICK_SECONDS) -> DataFrame:
     """Compare the true slopes with those of a stream whose lags see only their own batch of arrivals."""
-    batch_lags, order = [f"batch_lag{step}" for step in range(1, max(SLOPE_LAGS) + 1)], ["ts", "msg_id"]
-    batch = clock.period_no("received_at", batch_seconds).alias("batch")
-    rows = materialise(readings.where(is_identified()).select(*SERIES_KEY, *order, "valeur", batch))
-    rows = in_series(rows, SERIES_KEY, order).lagged("valeur", LAGS[: len(batch_lags)]).rows
-    rows = in_series(rows, [*SERIES_KEY, "batch"], order).lagged("valeur", batch_lags).rows
     slopes = [
         F.struct(
             F.lit(step).alias("lag_rows"),
             _slope(LAGS[step - 1], step).alias("in_full"),
-            _slope(batch_lags[step - 1], step).alias("in_batch"),
+            _slope(BATCH_LAGS[step - 1], step).alias("in_batch"),
         )
         for step in SLOPE_LAGS
     ]
     return (
-        rows.select("type_capteur", F.inline(F.array(*slopes)))
+        with_both_lags(readings, batch_seconds)
+        .select("type_capteur", F.inline(F.array(*slopes)))
         .groupBy("type_capteur", "lag_rows")
         .agg(
             F.count("*").alias("reading_count"),

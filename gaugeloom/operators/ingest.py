@@ -4,8 +4,9 @@ Decoding, validating and routing work row by row, on tables and streams alike.
 """
 
 import re
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.domain import LATENESS_SECONDS, SENSORS, SERIES_KEY, TOPIC_ROOT
@@ -19,16 +20,10 @@ from gaugeloom.sources.workspace import materialise
 
 def decode(messages: DataFrame) -> DataFrame:
     """Add ``machine_id``, ``valeur``, ``ts`` and ``type_capteur`` from the ``payload``; no row is dropped."""
-    payload, usual = F.col("payload"), F.col("_usual")
-    found = map(F.coalesce, payloads.cut_reading(usual), payloads.parsed_reading(F.col("_parsed")))
-    fields = {f"_{name}": value for name, value in zip(payloads.Reading._fields, found)}
+    usual, parsed, fields = _decoding_columns()
+    staged = messages.withColumn("_usual", usual).withColumn("_parsed", parsed).withColumns(fields)
     # Filters cannot be pushed through a generator. Through a projection they would, each decoding the payload again.
-    return (
-        messages.withColumn("_usual", F.when(payloads.has_usual_layout(payload), payload))
-        .withColumn("_parsed", F.when(usual.isNull(), payloads.parse_message(payload)))
-        .withColumns(fields)
-        .select(*messages.columns, F.inline(F.array(F.struct(*fields))).alias(*payloads.Reading._fields))
-    )
+    return staged.select(*messages.columns, F.inline(F.array(F.struct(*fields))).alias(*payloads.Reading._fields))
 
 
 def valid_readings(messages: DataFrame) -> DataFrame:
@@ -151,3 +146,15 @@ def encode(readings: DataFrame) -> DataFrame:
         payloads.reading_message().cast("binary").alias("value"),
         F.col("ts").alias("timestamp"),
     )
+
+
+@cache
+def _decoding_columns() -> tuple[Column, Column, dict[str, Column]]:
+    """The three steps of :func:`decode`. They are kept because building them takes a thousand calls into the JVM."""
+    payload, usual = F.col("payload"), F.col("_usual")
+    found = map(F.coalesce, payloads.cut_reading(usual), payloads.parsed_reading(F.col("_parsed")))
+    return (
+        F.when(payloads.has_usual_layout(payload), payload),
+        F.when(usual.isNull(), payloads.parse_message(payload)),
+        {f"_{name}": value for name, value in zip(payloads.Reading._fields, found)},
+    )

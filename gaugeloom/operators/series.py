@@ -23,19 +23,23 @@ PLACE = "_place"
 
 @dataclass(frozen=True)
 class Series:
-    """Rows arranged in series by :func:`in_series`. Each method adds columns; chained calls share one shuffle.
+    """Rows arranged in series by :func:`in_series`.
+
+    Each method adds columns, computed from those that the rows came with. Chained calls share one shuffle.
 
     Attributes:
         keys: Columns that name a series.
         order: Order of the rows in a series.
         whole: Rows of the series that fit into one task.
         sliced: Rows of the hot series, with their slice number and their place in the order.
+        stored: The sliced rows before any column was added, from which the summaries are made.
     """
 
     keys: Sequence[str]
     order: Sequence[Column]
     whole: DataFrame | None
-    sliced: DataFrame | None
+    sliced: DataFrame | None = None
+    stored: DataFrame | None = None
 
     @property
     def rows(self) -> DataFrame:
@@ -91,7 +95,7 @@ class Series:
         def sliced(rows: DataFrame) -> DataFrame:
             from_end = F.row_number().over(self.along_slice.orderBy(F.desc(PLACE)))
             tails = (
-                rows.withColumn("_from_end", from_end)
+                self.stored.withColumn("_from_end", from_end)
                 .where(F.col("_from_end") <= len(names))
                 .groupBy(SLICE, *self.keys)
                 .agg(F.sort_array(F.collect_list(F.struct(PLACE, column)))[column].alias("_tail"))
@@ -146,7 +150,7 @@ class Series:
             so_far = self.along_slice.rowsBetween(*frame)
             earlier_slices = self.across_slices.rowsBetween(Window.unboundedPreceding, -1)
             summaries = (
-                rows.groupBy(SLICE, *self.keys)
+                self.stored.groupBy(SLICE, *self.keys)
                 .agg(*(of_slice(value).alias(totals[name]) for name, value in columns.items()))
                 .withColumns({total: over_rows(F.col(total)).over(earlier_slices) for total in totals.values()})
             )
@@ -179,16 +183,17 @@ def in_series(
     spark = rows.sparkSession
     sorting = [F.desc(name) if descending else F.asc(name) for name in order]
     if longest is not None and longest <= small_group_rows(spark):
-        return Series(keys, sorting, rows, None)
+        return Series(keys, sorting, rows)
     if costly:
         rows = materialise(rows)
     if not keys:
-        return Series(keys, sorting, None, _slice(rows, sorting, shuffle_tasks(spark)))
+        sliced = _slice(rows, sorting, shuffle_tasks(spark))
+        return Series(keys, sorting, None, sliced, sliced)
     hot = find_hot_keys(rows, keys)
     if hot is None:
-        return Series(keys, sorting, rows, None)
+        return Series(keys, sorting, rows)
     sliced = _slice(rows.where(hot.condition), [*map(F.asc, keys), *sorting], hot.tasks)
-    return Series(keys, sorting, rows.where(~hot.condition), sliced)
+    return Series(keys, sorting, rows.where(~hot.condition), sliced, sliced)
 
 
 def _slice(rows: DataFrame, sorting: Sequence[Column], count: int) -> DataFrame:

@@ -7,6 +7,11 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeloom.sources.workspace import is_single_machine
+
+SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
+_ADAPTIVE_SHUFFLE_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+
 # Rows above which a key is hot. Unset, it is half of an average task's rows, and at least SMALL_GROUP_ROWS.
 HOT_ROWS_SETTING = "spark.gaugeloom.hotKeyRows"
 SMALL_GROUP_ROWS = 100_000
@@ -24,9 +29,13 @@ class HotKeys(NamedTuple):
 
 
 def shuffle_tasks(spark: SparkSession) -> int:
-    """Number of tasks over which the session spreads a shuffle."""
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return max(int(initial or spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    """Number of tasks that a shuffle needs: as many as the session is sized for, and at least one per core.
+
+    Spark's default size is meant for a cluster, so it does not count on a single machine.
+    """
+    default = "1" if is_single_machine(spark) else spark.conf.get(SHUFFLE_SETTING)
+    size = spark.conf.get(_ADAPTIVE_SHUFFLE_SETTING, None) or spark.conf.get(SHUFFLE_SETTING, default)
+    return max(int(size), spark.sparkContext.defaultParallelism)
 
 
 def small_group_rows(spark: SparkSession) -> int:

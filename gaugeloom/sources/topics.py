@@ -159,7 +159,7 @@ def _spread(messages: DataFrame, path: str) -> DataFrame:
     cores = messages.sparkSession.sparkContext.defaultParallelism
     if Folder(messages.sparkSession, path).size() >= cores * _LEAST_SPLIT_BYTES:
         return messages
-    return messages.repartition(cores, "received_at", "payload")
+    return messages.repartition(cores, "msg_id") if "msg_id" in messages.columns else messages.repartition(cores)
 
 
 def _as_messages(records: DataFrame) -> DataFrame:

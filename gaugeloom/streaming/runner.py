@@ -1,8 +1,8 @@
 """Starting a stream so that it can be stopped and resumed without losing or doubling rows."""
 
 import uuid
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
 from typing import NamedTuple, Protocol
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gaugeloom.domain import TICK_SECONDS
+from gaugeloom.operators.skew import SHUFFLE_SETTING, shuffle_tasks
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.tables import STREAM_LABEL
 from gaugeloom.sources.workspace import fresh_path
@@ -19,6 +20,8 @@ _STATE_ON_DISK = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # Counting the rows of the state for the progress report would cost a look-up with every write.
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
 
 
@@ -73,9 +76,16 @@ def for_each_batch(
     stream: DataFrame, handle: Callable[[DataFrame, Batch], None], settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
     """Start calling ``handle`` with every batch. After a stop, the last batch may be handled a second time."""
-    name = _stream_name(stream.sparkSession, settings)
-    writer = stream.writeStream.outputMode(mode)
-    return start(writer.foreachBatch(lambda rows, number: handle(rows, Batch(number, f"{name}-{number}"))), settings)
+    spark = stream.sparkSession
+    name = _stream_name(spark, settings)
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(number, f"{name}-{number}")))
+    # Spark adapts the number of partitions neither for a stream's state nor, by default, for a cached batch.
+    sizing = {
+        SHUFFLE_SETTING: str(shuffle_tasks(spark)),
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+    }
+    with _unless_set(spark, sizing):
+        return start(writer.outputMode(mode), settings)
 
 
 def write_to(stream: DataFrame, output: Output, settings: StreamSettings, mode: str = "append") -> StreamingQuery:
@@ -83,10 +93,15 @@ def write_to(stream: DataFrame, output: Output, settings: StreamSettings, mode:
     return for_each_batch(stream, lambda rows, batch: output.append(rows, batch.label), settings, mode)
 
 
-@contextmanager
-def state_on_disk(spark: SparkSession) -> Iterator[None]:
+def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Streams started inside keep their state in RocksDB instead of the heap, unless the session says otherwise."""
-    unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
+    return _unless_set(spark, _STATE_ON_DISK)
+
+
+@contextmanager
+def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings that it lacks. A stream takes a copy of them when it starts."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
     for name, value in unset.items():
         spark.conf.set(name, value)
     try:

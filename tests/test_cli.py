@@ -48,6 +48,13 @@ def test_named_queries(spark, run, awkward_plant, tmp_path):
     assert spark.read.parquet(str(tmp_path / "result")).count() == 21
 
 
+def test_the_banner_words_the_newest_alert(run, tmp_path):
+    scores = [(at(0), "pipe-1", "temperature", 149.0, 1, 0.99), (at(2), "pump-2", "vibration", 4.126, 1, 0.85)]
+    path = deliver(tmp_path / "scores", schemas.SCORES, scores)
+    assert run("banner", predictions=path).startswith("[critique] VIBRATION pump-2: 4.13 mm/s, score 0.85. Intervention")
+    assert run("banner", predictions=path, threshold=1) == "No alert\n"
+
+
 def test_from_schedules_to_a_retrained_model(run, awkward_plant, learnable_plant, tmp_path):
     run("label", ticks=f"{awkward_plant}/scenario_ticks.parquet", labelled=tmp_path / "set")
     report = json.loads(run("train", labelled=tmp_path / "set", model=tmp_path / "model", trees=3))
@@ -92,8 +99,9 @@ def test_looking_after_the_tables(run, read, learnable_plant, model_path, tmp_pa
     run("load", parquet=f"{learnable_plant}/score_history.parquet", table=readings, kind="readings")
     run("replay", topic=topic, readings=readings)
     run("compact", table=readings, kind="readings")
-    stored = read(readings, schemas.CLEAN_READINGS).count()
-    assert stored == len(run_sql(ingest_sql.STREAM_CLEAN_READINGS, learnable_plant))
+    each_once = f"SELECT DISTINCT * EXCLUDE (msg_id) FROM ({ingest_sql.STREAM_CLEAN_READINGS})"
+    assert_matches_sql(read(readings, schemas.READINGS), each_once, learnable_plant)
+    stored = read(readings, schemas.READINGS).count()
 
     added = json.loads(run("backfill", readings=readings, predictions=tmp_path / "predictions", model=model_path))
     assert added == {"added": len(run_sql(ingest_sql.STREAM_DEDUPE_READINGS, learnable_plant))}

@@ -1,5 +1,6 @@
 """Streams over several deliveries, with a stop after each and crashes at the worst moment."""
 
+import time
 from collections.abc import Callable
 from functools import partial
 from itertools import count
@@ -12,7 +13,7 @@ from gaugeloom import schemas
 from gaugeloom.plans import alerts_sql, features_sql, ingest_sql, kpi_sql, panels_sql
 from gaugeloom.sources.tables import Table, plant_table
 from gaugeloom.sources.topics import FolderTopic, read_archive, stream_parquet
-from gaugeloom.streaming import alerts, ingest, kpi, scoring
+from gaugeloom.streaming import alerts, ingest, kpi, memory, scoring
 from gaugeloom.streaming.runner import StreamSettings
 from tests.support import assert_matches_sql, at, deliver, frame, payload, plant_rows, records, run_sql, tuples
 
@@ -88,7 +89,8 @@ def test_topic_results_do_not_depend_on_batches(rig, awkward_plant, job, layout,
     ],
     ids=["notices", "alarms"],
 )
-def test_scores_are_remembered_across_restarts(rig, awkward_plant, job, layout, sql):
+def test_scores_are_remembered_across_restarts(rig, awkward_plant, monkeypatch, job, layout, sql):
+    monkeypatch.setattr(memory, "MEMORY_BATCHES", 2)
     scores = sorted(plant_rows(awkward_plant, "score_history"), key=lambda row: (row[0] or LONG_AGO, row[-1]))
     stream = rig(job, layout, schemas.SCORES)
     stream.feed_in_thirds(scores)
@@ -104,6 +106,20 @@ def test_lags_are_remembered_across_restarts(rig, awkward_plant):
     assert_matches_sql(stream.table.read(), features_sql.STREAM_LAG_FEATURES, awkward_plant)
 
 
+def test_a_batch_writes_only_the_memory_of_its_own_series(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(memory, "MEMORY_BATCHES", 2)
+    for second, machine in enumerate(["idle", None, None, None, "idle"]):
+        path = deliver(tmp_path / "topic", schemas.SENSOR_MESSAGES, [message(90 + second, second, machine)])
+        time.sleep(0.02)
+    table = Table(spark, str(tmp_path / "table"), schemas.LAG_FEATURES)
+    scoring.start_features(FolderTopic(path, max_per_batch=1).stream(spark), table, settings).awaitTermination()
+    assert tuples(table.read(), "valeur", "v_lag1") == [(90, 90), (91, 91), (92, 91), (93, 92), (94, 90)]
+    remembered = Path(settings.progress) / "series"
+    (last_batch,) = remembered.glob("version=*/batch=stream-*-4")
+    assert tuples(spark.read.parquet(str(last_batch)), "machine_id", "rows_seen") == [("idle", 2)]
+    assert sorted(folder.name for folder in remembered.iterdir()) == ["version=0", "version=3"]
+
+
 def test_lags_can_be_kept_within_their_batch(rig):
     stream = rig(partial(scoring.start_features, across_batches=False), schemas.LAG_FEATURES)
     stream.feed([message(90, 0), message(92, 2)])
