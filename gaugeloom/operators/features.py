@@ -23,7 +23,7 @@ def with_slopes(lagged: DataFrame) -> DataFrame:
     A missing lag becomes the row's own value, so that a series can be scored from its first reading on.
     """
     value = F.col("valeur").cast("double")
-    filled = lagged.withColumns({name: F.coalesce(F.col(name).cast("double"), value) for name in LAGS})
+    filled = lagged.withColumns({name: F.coalesce(name, value) for name in LAGS})
     return filled.withColumns({f"slope_{step}": _slope(LAGS[step - 1], step) for step in SLOPE_LAGS})
 
 

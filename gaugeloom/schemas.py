@@ -29,6 +29,11 @@ class Layout:
         """Column names, in table order."""
         return list(self.types)
 
+    @property
+    def casts(self) -> list[str]:
+        """SQL expressions that select the table's columns with their types."""
+        return [f"CAST({name} AS {kind}) AS {name}" for name, kind in self.types.items()]
+
 
 # Topics
 DEVICE_PUBLISHES = Layout("topic string, payload binary, received_at timestamp")

@@ -11,6 +11,8 @@ SESSION_SETTINGS = {
     # The default, INT96, has no statistics, so time filters could skip nothing in the written tables.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    # The default of 100 is too few for the service's three streams, which would compile their code in every batch.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # Recording the Python call site of every expression costs more than planning a micro-batch.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

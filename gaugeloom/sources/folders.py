@@ -19,15 +19,17 @@ _NOT_HIDDEN = "[^_.]*"
 class Folder:
     """A path on a Hadoop-compatible file system, which need not exist yet."""
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, parent: "Folder | None" = None):
         self.spark = spark
         self.path = str(path).rstrip("/")
-        self._location = spark._jvm.org.apache.hadoop.fs.Path(self.path)
-        self._files = self._location.getFileSystem(spark._jsc.hadoopConfiguration())
+        # Looking up class and file system is slow enough to show in a stream's latency, so subfolders inherit them.
+        self._path_class = parent._path_class if parent else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._location = self._path_class(self.path)
+        self._files = parent._files if parent else self._location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._published: dict[str, Folder] = {}
 
     def __truediv__(self, name: str) -> "Folder":
-        return Folder(self.spark, f"{self.path}/{name}")
+        return Folder(self.spark, f"{self.path}/{name}", parent=self)
 
     def exists(self) -> bool:
         """Whether anything is stored at this path."""

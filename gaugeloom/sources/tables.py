@@ -35,7 +35,7 @@ def plant_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
     """An empty DataFrame with the layout's columns."""
-    return spark.range(1).select(*(F.lit(None).cast(kind).alias(name) for name, kind in layout.types.items())).limit(0)
+    return spark.range(1).selectExpr(*(f"NULL AS {name}" for name in layout.columns)).selectExpr(*layout.casts).limit(0)
 
 
 class Table:
@@ -144,7 +144,7 @@ class Table:
 
     def _write(self, rows: DataFrame, path: str, revision: int) -> None:
         layout = self.layout
-        rows = rows.select(*(F.col(name).cast(kind) for name, kind in layout.types.items()))
+        rows = rows.selectExpr(*layout.casts)
         if layout.key:
             rows = rows.withColumn(_REVISION, F.lit(revision))
         if layout.day_of:
