@@ -7,13 +7,13 @@ from pyspark.sql import SparkSession
 
 from gaugeloom import schemas
 from gaugeloom.domain import ALERT_THRESHOLD
-from gaugeloom.functions.clock import MINUTE
+from gaugeloom.functions.clock import DAY, MINUTE
 from gaugeloom.jobs import configuration, maintenance, training
 from gaugeloom.operators import alerts, inertia
 from gaugeloom.operators.forest import Forest
 from gaugeloom.plans.catalogue import QUERIES
 from gaugeloom.sources.labelled_set import read_labelled_set, write_labelled_set
-from gaugeloom.sources.tables import Table, read_parquet
+from gaugeloom.sources.tables import Table, read_last_days, read_parquet
 from gaugeloom.sources.topics import read_archive
 
 # The layouts that ``load`` and ``compact`` offer.
@@ -60,7 +60,7 @@ def board(
     threshold: float = ALERT_THRESHOLD,
 ) -> None:
     """Print the operators' board as one line of JSON per sensor type."""
-    scores = read_parquet(spark, predictions, schemas.SCORES)
+    scores = read_last_days(spark, predictions, schemas.SCORES, look_back, now)
     machines = read_parquet(spark, register, schemas.MACHINE_CONFIG)
     for row in alerts.board(scores, machines, now, look_back, threshold).collect():
         print(json.dumps(row.asDict()))
@@ -94,7 +94,7 @@ def retrain(
     now: datetime | None = None,
 ) -> None:
     """Supersede the saved model by one trained on recent readings and fault reports; print its figures as JSON."""
-    stored = read_parquet(spark, readings, schemas.READINGS)
+    stored = read_last_days(spark, readings, schemas.READINGS, look_back_days * DAY, now)
     faults = read_parquet(spark, reports, schemas.FAULT_REPORTS)
     print(json.dumps(training.retrain(stored, faults, model, look_back_days, now).report))
 

@@ -99,6 +99,6 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings sent to a topic as keyed JSON messages, to replay history."""
     topic = FolderTopic(fresh_path(spark, "topic"))
-    topic.send(ingest.encode(plant_table(spark, data_dir, "reading_history")))
+    topic.send(ingest.encode(plant_messages(spark, data_dir, "reading_history")))
     message = F.col("payload").cast("string")
     return topic.read(spark).select("msg_key", format_time("received_at").alias("ts_text"), message.alias("message"))

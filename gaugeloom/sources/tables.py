@@ -1,11 +1,13 @@
 """Parquet tables: reading the plant's input tables, and writing output tables safely."""
 
+import math
 import uuid
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from gaugeloom.functions.clock import utc_day
+from gaugeloom.functions.clock import DAY, utc_day
 from gaugeloom.schemas import PLANT_TABLES, Layout
 from gaugeloom.sources.folders import ANY_VERSION, Folder
 from gaugeloom.sources.workspace import fresh_path
@@ -28,6 +30,20 @@ def read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
     return spark.read.schema(layout.ddl).parquet(path).select(*layout.columns)
 
 
+def read_last_days(
+    spark: SparkSession, path: str, layout: Layout, seconds: int, now: datetime | None = None
+) -> DataFrame:
+    """Read at least the rows of the ``seconds`` before ``now``, or before the newest row.
+
+    Of a :class:`Table` only the folders of those days are opened. Plain Parquet is left to its own statistics.
+    """
+    if not Folder(spark, path).count(ANY_VERSION):
+        return read_parquet(spark, path, layout)
+    table = Table(spark, path, layout)
+    last_day = utc_day(F.lit(now)) if now else F.lit(max(table.days(), default=None)).cast("date")
+    return table.read(F.col(DAY_COLUMN).between(F.date_sub(last_day, math.ceil(seconds / DAY)), last_day))
+
+
 def plant_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read one table of a plant data folder."""
     return read_parquet(spark, f"{data_dir}/{name}.parquet", PLANT_TABLES[name])
@@ -77,6 +93,10 @@ class Table:
         """Number of the batches that make up the content."""
         return self._current().count()
 
+    def days(self) -> set[str]:
+        """The days that have rows, as ISO dates."""
+        return {name.partition("=")[2] for name in self._current().names(f"{_BATCH}*/{DAY_COLUMN}=[0-9]*")}
+
     def has_batch(self, label_prefix: str) -> bool:
         """Whether rows have been appended under a label that starts like this."""
         return self._current().count(f"{_BATCH}{label_prefix}*") > 0

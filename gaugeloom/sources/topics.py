@@ -150,12 +150,12 @@ def plant_stream(spark: SparkSession, data_dir: str, name: str = "sensor_message
 
 
 def plant_messages(spark: SparkSession, data_dir: str, name: str = "sensor_messages") -> DataFrame:
-    """One of the two topics of a plant data folder as a table, ready to be decoded."""
+    """A table of a plant data folder, ready to be decoded from messages or encoded as messages."""
     return _spread(plant_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 
 def _spread(messages: DataFrame, path: str) -> DataFrame:
-    """Deal out a topic too small to be split over all cores, as decoding costs far more than reading."""
+    """Deal out a table too small to be split over all cores, as JSON costs far more than reading."""
     cores = messages.sparkSession.sparkContext.defaultParallelism
     if Folder(messages.sparkSession, path).size() >= cores * _LEAST_SPLIT_BYTES:
         return messages

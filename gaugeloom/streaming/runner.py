@@ -80,11 +80,14 @@ def for_each_batch(
     name = _stream_name(spark, settings)
     writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(number, f"{name}-{number}")))
     # Spark adapts the number of partitions neither for a stream's state nor, by default, for a cached batch.
-    sizing = {
+    defaults = {
         SHUFFLE_SETTING: str(shuffle_tasks(spark)),
         "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
     }
-    with _unless_set(spark, sizing):
+    if mode == "update":
+        # A batch without data could update nothing; old state can wait for the next real one.
+        defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
+    with _unless_set(spark, defaults):
         return start(writer.outputMode(mode), settings)
 
 

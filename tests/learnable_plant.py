@@ -45,13 +45,14 @@ def write_learnable_plant(folder: Path) -> str:
         for machine in (*machines, None)
         for fault in FAULT_TICKS
     ]
+    scores = [(time, machine, sensor, value, 0.0, 0.1) for machine, value, time, sensor in readings[::3]]
     tables = {"training_records": records, "sensor_messages": messages, "fault_reports": reports}
     return write_plant(
         folder,
         {
             **{name: [(number, *row) for number, row in enumerate(rows)] for name, rows in tables.items()},
             "reading_history": readings,
-            "score_history": [(time, machine, sensor, value, 0.0, 0.1) for machine, value, time, sensor in readings[::3]],
+            "score_history": scores,
             "alert_config": [(1, None, None, 0.6, at(0))],
             "machine_config": [("pipe-1", "pipe", True, 95.0, 1.2, 0.05, 0.2, at(0), at(0))],
         },

@@ -23,6 +23,7 @@ _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
     "boolean": pa.bool_(),
+    "date": pa.date32(),
     "double": pa.float64(),
     "float": pa.float32(),
     "int": pa.int32(),
@@ -120,12 +121,7 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
 
 def records(result: DataFrame | pa.Table) -> list[dict]:
     """The rows of a result as dictionaries, with all times in UTC."""
-    table = result.toArrow() if isinstance(result, DataFrame) else result
-    fields = [
-        field.with_type(_ARROW_TYPES["timestamp"]) if pa.types.is_timestamp(field.type) else field
-        for field in table.schema
-    ]
-    return table.cast(pa.schema(fields)).to_pylist()
+    return _in_utc(result.toArrow() if isinstance(result, DataFrame) else result).to_pylist()
 
 
 def tuples(result: DataFrame, *columns: str) -> list[tuple]:
@@ -143,12 +139,19 @@ def assert_same_rows(actual: Iterable[Sequence], expected: Iterable[Sequence], t
 
 
 def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
-    """A result has the columns and rows that the SQL gives."""
-    expected = run_sql(sql, data_dir)
+    """A result has the columns, types and rows that the SQL gives."""
+    expected = _in_utc(run_sql(sql, data_dir))
     assert result.columns == expected.column_names
+    assert [_ARROW_TYPES[kind] for _, kind in result.dtypes] == expected.schema.types
     assert_same_rows(tuples(result), (tuple(row.values()) for row in records(expected)))
 
 
+def _in_utc(table: pa.Table) -> pa.Table:
+    instant = _ARROW_TYPES["timestamp"]
+    fields = [field.with_type(instant) if pa.types.is_timestamp(field.type) else field for field in table.schema]
+    return table.cast(pa.schema(fields))
+
+
 def _is_close(found: object, wanted: object, tolerance: float) -> bool:
     if isinstance(found, float) and wanted is not None:
         both_nan = math.isnan(found) and math.isnan(wanted)

@@ -51,7 +51,8 @@ def test_named_queries(spark, run, awkward_plant, tmp_path):
 def test_the_banner_words_the_newest_alert(run, tmp_path):
     scores = [(at(0), "pipe-1", "temperature", 149.0, 1, 0.99), (at(2), "pump-2", "vibration", 4.126, 1, 0.85)]
     path = deliver(tmp_path / "scores", schemas.SCORES, scores)
-    assert run("banner", predictions=path).startswith("[critique] VIBRATION pump-2: 4.13 mm/s, score 0.85. Intervention")
+    advice = "Intervention urgente - Réduire la charge"
+    assert run("banner", predictions=path) == f"[critique] VIBRATION pump-2: 4.13 mm/s, score 0.85. {advice}\n"
     assert run("banner", predictions=path, threshold=1) == "No alert\n"
 
 

@@ -53,7 +53,8 @@ def test_latency_quantiles(spark, data):
 
 
 def test_active_machines(spark, data):
-    hours = groups(f"WITH {VALID} SELECT date_trunc('hour', ts), machine_id FROM timed WHERE machine_id NOTNULL", data, 1)
+    sql = f"WITH {VALID} SELECT date_trunc('hour', ts), machine_id FROM timed WHERE machine_id NOTNULL"
+    hours = groups(sql, data, 1)
     for hour, count, estimate in tuples(stream_approx_active_machines(spark, data)):
         senders = hours.pop((hour,))
         assert count == len(senders)
@@ -90,8 +91,9 @@ def test_calibration_equals_newtons_method(spark, data):
 
 
 def test_scores_that_separate_the_classes_have_no_calibration(spark):
-    rows = [("temperature", 0.1, False), ("temperature", 0.5, False), ("temperature", 0.5, True), ("vibration", 1, True)]
-    fits = calibration.score_calibration(frame(spark, "type_capteur string, score_anomalie double, faulty boolean", rows))
+    rows = [("temperature", 0.1, False), ("temperature", 0.5, False), ("temperature", 0.5, True)]
+    marked = frame(spark, "type_capteur string, score_anomalie double, faulty boolean", [*rows, ("vibration", 1, True)])
+    fits = calibration.score_calibration(marked)
     assert tuples(fits) == [("temperature", 3, 1, None, None, None), ("vibration", 1, 1, None, None, None)]
 
 

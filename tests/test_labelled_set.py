@@ -9,7 +9,7 @@ from gaugeloom import schemas
 from gaugeloom.operators.inertia import bench_records
 from gaugeloom.plans.features import build_labelled_set
 from gaugeloom.sources.labelled_set import read_labelled_set, write_labelled_set
-from tests.support import assert_same_rows, at, frame, plant_rows, session_settings, tuples
+from tests.support import at, frame, plant_rows, session_settings, tuples
 
 # Per sensor: start, alpha, normal target, fault, target in that fault, and the clamp.
 PHYSICS = {

@@ -116,10 +116,12 @@ def test_as_of_finds_the_nearest_event(spark, forward):
 
     def nearest(key, time):
         offsets = [((at - time) * (1 if forward else -1), value) for of, at, value in events if of == key]
-        return min(((offset, value) for offset, value in offsets if offset >= 0 and value is not None), default=(0, None))
+        usable = [(offset, value) for offset, value in offsets if offset >= 0 and value is not None]
+        return min(usable)[1] if usable else None
 
-    found = as_of(frame(spark, "key string, time int", rows), frame(spark, LAYOUT, events), ["key"], "time", (), forward)
-    assert_same_rows(tuples(found), [(*row, nearest(*row)[1]) for row in rows])
+    asking, telling = frame(spark, "key string, time int", rows), frame(spark, LAYOUT, events)
+    found = as_of(asking, telling, ["key"], "time", forward=forward)
+    assert_same_rows(tuples(found), [(*row, nearest(*row)) for row in rows])
 
 
 @pytest.mark.usefixtures("either_way")
@@ -127,7 +129,7 @@ def test_the_earliest_of_overlapping_reports_marks_a_row(spark, awkward_plant):
     reports = [report for report in plant_rows(awkward_plant, "fault_reports") if report[3] and report[4]]
 
     def winner(machine, time):
-        covering = [(start, number) for number, of, _, start, end, _ in reports if of == machine and start <= time < end]
+        covering = [(start, no) for no, of, _, start, end, _ in reports if of == machine and start <= time < end]
         return min(covering)[1] if covering else None
 
     readings = [(machine, time) for machine, _, time, _ in plant_rows(awkward_plant, "reading_history")]

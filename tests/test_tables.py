@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gaugeloom.schemas import OUTGOING_MESSAGES, Layout
 from gaugeloom.sources import topics
 from gaugeloom.sources.folders import Folder
-from gaugeloom.sources.tables import DAY_COLUMN, STREAM_LABEL, Table, read_parquet
+from gaugeloom.sources.tables import DAY_COLUMN, STREAM_LABEL, Table, read_last_days, read_parquet
 from gaugeloom.sources.workspace import SHARED_FOLDER_SETTING, shared_folder
 from gaugeloom.streaming.runner import write_to
 from tests.support import at, deliver, frame, tuples
@@ -48,7 +48,7 @@ def test_a_label_counts_once_even_after_compaction(spark, log):
 def test_a_failed_write_publishes_nothing(spark, log, tmp_path):
     add(log, ("kept", at(0)))
     before = sorted(tmp_path.rglob("*"))
-    failing = spark.range(4).select(F.when(F.col("id") == 3, F.raise_error("Broken")).alias("name"), F.now().alias("ts"))
+    failing = spark.range(4).selectExpr("if(id = 3, raise_error('Broken'), 'lost') AS name", "now() AS ts")
     for write in (log.append, log.replace):
         with pytest.raises(Exception, match="Broken"):
             write(failing)
@@ -83,6 +83,12 @@ def test_days_are_utc_folders(log):
     assert tuples(log.read(F.col(DAY_COLUMN) == at(0).date())) == [("after", at(0))]
 
 
+def test_a_look_back_opens_only_its_days(spark, log):
+    add(log, *((str(days), at(86_400 * days + 30)) for days in range(-3, 1)), ("undated", None))
+    for now, opened in ((None, ["-1", "0"]), (at(-86_400), ["-1", "-2"])):
+        assert [name for name, _ in tuples(read_last_days(spark, log.folder.path, LOG, 300, now))] == opened
+
+
 def test_a_follower_gets_each_appended_row_once(spark, log, tmp_path, settings):
     copy = Table(spark, str(tmp_path / "copy"), LOG)
     for number in range(3):
