@@ -26,7 +26,7 @@ _CANDIDATES = "id bigint, neighbour bigint, distance double"
 
 
 def nearest_neighbours(
-    rows: DataFrame, count: int = 5, curves: int = 3, block_rows: int = 512, seed: int = SEED
+    rows: DataFrame, count: int = 5, curves: int = 3, block_rows: int = 256, seed: int = SEED
 ) -> DataFrame:
     """``line_no`` and the approximately nearest ``neighbours`` of the same sensor type, for each feature row.
 

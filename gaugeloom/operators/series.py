@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeloom.operators.skew import find_hot_keys, shuffle_tasks, small_group_rows
+from gaugeloom.operators.skew import HotKeys, find_hot_keys, shuffle_tasks, small_group_rows
 from gaugeloom.sources.workspace import materialise
 
 SLICE = "_slice"
@@ -186,14 +186,13 @@ def in_series(
         return Series(keys, sorting, rows)
     if costly:
         rows = materialise(rows)
-    if not keys:
-        sliced = _slice(rows, sorting, shuffle_tasks(spark))
-        return Series(keys, sorting, None, sliced, sliced)
-    hot = find_hot_keys(rows, keys)
+    hot = find_hot_keys(rows, keys) if keys else HotKeys(F.lit(True), shuffle_tasks(spark))
     if hot is None:
         return Series(keys, sorting, rows)
-    sliced = _slice(rows.where(hot.condition), [*map(F.asc, keys), *sorting], hot.tasks)
-    return Series(keys, sorting, rows.where(~hot.condition), sliced, sliced)
+    stored = _slice(rows.where(hot.condition), [*map(F.asc, keys), *sorting], hot.tasks)
+    # Left to a window's own shuffle, several slices would be hashed to the same task.
+    sliced = stored.repartitionById(hot.tasks, SLICE)
+    return Series(keys, sorting, rows.where(~hot.condition) if keys else None, sliced, stored)
 
 
 def _slice(rows: DataFrame, sorting: Sequence[Column], count: int) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugeloom.operators.faults import mark_faults
-from gaugeloom.operators.series import SLICE, in_series
+from gaugeloom.operators.series import in_series
 from gaugeloom.operators.skew import BROADCAST_BYTES_SETTING, HOT_ROWS_SETTING, find_hot_keys, look_up
 from gaugeloom.operators.temporal import as_of
 from gaugeloom.sources.tables import plant_table
@@ -85,11 +85,11 @@ def test_a_flood_of_identical_rows_is_shared_out(spark):
     rows = spark.range(1_200_000, numPartitions=48).select(
         F.when(is_copy, -1).otherwise(F.shiftright("id", 8)).alias("key"), F.when(~is_copy, F.col("id")).alias("time")
     )
-    series = in_series(rows, ["key"], ["time"])
-    sizes = [size for _, size in series.sliced.groupBy(SLICE).count().collect()]
+    numbered = in_series(rows, ["key"], ["time"]).numbered("number").sliced.withColumn("task", F.spark_partition_id())
+    sizes = [size for _, size in numbered.groupBy("task").agg(F.count("number")).collect()]
     assert sum(sizes) == 400_000
     assert max(sizes) <= 100_000
-    numbers = series.numbered("number").sliced.agg(F.count_distinct("number"), F.max("number")).first()
+    numbers = numbered.agg(F.count_distinct("number"), F.max("number")).first()
     assert tuple(numbers) == (400_000, 400_000)
 
 
