@@ -100,7 +100,8 @@ DEFAULT_MACHINE_ID = "pipe-101"
 
 # The fault model's inputs, in the order of its feature vector.
 LAGS = ("v_lag1", "v_lag2", "v_lag3", "v_lag4", "v_lag5")
-NUMERIC_INPUTS = ("valeur", *LAGS, "slope_1", "slope_3")
+SLOPES = ("slope_1", "slope_3")
+NUMERIC_INPUTS = ("valeur", *LAGS, *SLOPES)
 MODEL_INPUTS = (*NUMERIC_INPUTS, "sensor_idx")
 
 # Seed of every random choice in training.

@@ -90,7 +90,7 @@ def with_both_lags(readings: DataFrame, batch_seconds: int = TICK_SECONDS) -> Da
 
     # The batches of a series that fits into one task need neither be counted nor shuffled again.
     lagged = in_series(rows, SERIES_KEY, order, costly=True).lagged("valeur", LAGS)
-    return lagged.apply(whole=partial(within_batches, longest=0), sliced=within_batches).rows
+    return lagged.adding(BATCH_LAGS, whole=partial(within_batches, longest=0), sliced=within_batches).rows
 
 
 def batch_only_slope_loss(readings: DataFrame, batch_seconds: int = TICK_SECONDS) -> DataFrame:

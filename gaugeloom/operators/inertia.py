@@ -50,7 +50,7 @@ def inertial_response(
         entries = _chained(slice_steps, series.across_slices).select(SLICE, *SERIES_KEY, entry.alias("_entry"))
         return series.join_summaries(chained, entries).withColumn("state", _step_from(F.col("_entry"))).drop("_entry")
 
-    return series.apply(whole, sliced).rows.drop(*STEP_COLUMNS)
+    return series.adding(["state"], whole, sliced).rows.drop(*STEP_COLUMNS)
 
 
 def smooth(readings: DataFrame, register: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ by itself and corrected with a one-row summary of the slices before it. Both way
     features = in_series(readings, SERIES_KEY, ["ts"]).numbered("seq_no").lagged("valeur", LAGS).rows
 """
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import reduce
 
@@ -23,16 +23,15 @@ PLACE = "_place"
 
 @dataclass(frozen=True)
 class Series:
-    """Rows arranged in series by :func:`in_series`.
-
-    Each method adds columns, computed from those that the rows came with. Chained calls share one shuffle.
+    """Rows arranged in series by :func:`in_series`. Each method adds columns; chained calls share one shuffle.
 
     Attributes:
         keys: Columns that name a series.
         order: Order of the rows in a series.
         whole: Rows of the series that fit into one task.
         sliced: Rows of the hot series, with their slice number and their place in the order.
-        stored: The sliced rows before any column was added, from which the summaries are made.
+        stored: The sliced rows as they were stored. A summary that needs no added column is made from them.
+        added: Names of the columns added so far.
     """
 
     keys: Sequence[str]
@@ -40,6 +39,7 @@ class Series:
     whole: DataFrame | None
     sliced: DataFrame | None = None
     stored: DataFrame | None = None
+    added: tuple[str, ...] = ()
 
     @property
     def rows(self) -> DataFrame:
@@ -95,7 +95,8 @@ class Series:
         def sliced(rows: DataFrame) -> DataFrame:
             from_end = F.row_number().over(self.along_slice.orderBy(F.desc(PLACE)))
             tails = (
-                self.stored.withColumn("_from_end", from_end)
+                (rows if column in self.added else self.stored)
+                .withColumn("_from_end", from_end)
                 .where(F.col("_from_end") <= len(names))
                 .groupBy(SLICE, *self.keys)
                 .agg(F.sort_array(F.collect_list(F.struct(PLACE, column)))[column].alias("_tail"))
@@ -111,14 +112,17 @@ class Series:
             }
             return self.join_summaries(rows, tails.withColumn("_tail", before)).withColumns(lags).drop("_tail")
 
-        return self.apply(whole, sliced)
+        return self.adding(names, whole, sliced)
 
-    def apply(self, whole: Callable[[DataFrame], DataFrame], sliced: Callable[[DataFrame], DataFrame]) -> "Series":
-        """Transform the unsliced and the sliced rows, each in their own way."""
+    def adding(
+        self, names: Iterable[str], whole: Callable[[DataFrame], DataFrame], sliced: Callable[[DataFrame], DataFrame]
+    ) -> "Series":
+        """Add the columns ``names`` to the unsliced and to the sliced rows, each in their own way."""
         return replace(
             self,
             whole=None if self.whole is None else whole(self.whole),
             sliced=None if self.sliced is None else sliced(self.sliced),
+            added=(*self.added, *names),
         )
 
     def join_summaries(self, rows: DataFrame, summaries: DataFrame) -> DataFrame:
@@ -150,7 +154,8 @@ class Series:
             so_far = self.along_slice.rowsBetween(*frame)
             earlier_slices = self.across_slices.rowsBetween(Window.unboundedPreceding, -1)
             summaries = (
-                self.stored.groupBy(SLICE, *self.keys)
+                (rows if self.added else self.stored)
+                .groupBy(SLICE, *self.keys)
                 .agg(*(of_slice(value).alias(totals[name]) for name, value in columns.items()))
                 .withColumns({total: over_rows(F.col(total)).over(earlier_slices) for total in totals.values()})
             )
@@ -159,7 +164,7 @@ class Series:
             }
             return self.join_summaries(rows, summaries).withColumns(results).drop(*totals.values())
 
-        return self.apply(whole, sliced)
+        return self.adding(columns, whole, sliced)
 
 
 def in_series(

@@ -8,10 +8,10 @@ import json
 import math
 import random
 from collections.abc import Iterator
-from datetime import datetime, timedelta, timezone
+from datetime import UTC, datetime, timedelta, timezone
 from pathlib import Path
 
-from tests.support import at, write_plant
+from tests.support import at, time_text, write_plant
 
 DAY = 86_400
 BUSY_MACHINE = "pump-1"
@@ -19,6 +19,7 @@ BUSY_MACHINE = "pump-1"
 # The last two sort differently by code point than by UTF-16 unit.
 MACHINES = ("pipe-2", "PIPE-2", "pipe-2 ", "", "réchauffeur", "～", "\U0001f527")
 RUN_STARTS = (-9 * DAY, -7 * DAY - 30, -2 * DAY + 500, -100, 100)
+ANCIENT_TIMES = (datetime(1, 1, 3, tzinfo=UTC), datetime(1969, 12, 31, 23, 59, 59, tzinfo=UTC))
 SCORES = (0.0, 0.05, 0.15, 0.399, 0.4, 0.5, 0.699, 0.7, 0.701, 0.849, 0.85, 0.95, 1.0)
 SCENARIOS = ("SURCHAUFFE", "USURE_MECANIQUE", "NORMAL", "normal", "FUITE", None)
 THRESHOLDS = (0.0, 0.3, 0.5, 0.7, 0.85, 1.0, -0.1, 1.5, math.nan, None)
@@ -78,6 +79,7 @@ def _readings(dice: Dice) -> Iterator[tuple]:
                     yield from [(dice.mostly(machine, None), value, time, sensor)] * dice.mostly(1, 0, 2, 3)
     yield from [(BUSY_MACHINE, 1.25, at(0), "vibration")] * 150
     yield ("lonely", 88.0, at(-DAY), "temperature")
+    yield from (("unset-clock", 88.0, time, "temperature") for time in ANCIENT_TIMES for _ in range(3))
 
 
 def _scores(dice: Dice, readings: list[tuple]) -> Iterator[tuple]:
@@ -93,7 +95,7 @@ def _payload(dice: Dice, machine: str | None, value: float, time: datetime | Non
     if time:
         elsewhere = time.astimezone(timezone(timedelta(hours=-3, minutes=-30))).isoformat()
         unreadable = ("2025-02-30T00:00:00Z", "10/03/2025 00:00:00", 1741564800, "")
-        text = dice.mostly(f"{time:%Y-%m-%dT%H:%M:%SZ}", elsewhere, f"{time:%Y-%m-%d %H:%M:%S.%f}", *unreadable)
+        text = dice.mostly(time_text(time), elsewhere, f"{time:%Y-%m-%d %H:%M:%S.%f}", *unreadable)
     fields = {
         "machine_id": dice.mostly(machine, machine, 7),
         "valeur": dice.mostly(value, None, str(value), -value, 5.0000001, 150.01, 1e40, True, [value]),
@@ -135,8 +137,9 @@ def _records(dice: Dice) -> Iterator[tuple]:
     for machine, value, time, sensor in _readings(dice):
         value = dice.mostly(value, value, value, None, math.nan, math.inf, 900.0, -4.0)
         label = dice.mostly(int(dice.random() < 0.2), None, 2, 2**40)
-        text = time and f"{time:%Y-%m-%dT%H:%M:%SZ}"
+        text = time_text(time)
         yield machine, value, dice.mostly(text, text, "no sync"), dice.mostly(sensor, None, "pressure"), label
+    yield from (("absurd", (-1) ** tick * 1.7e308, time_text(at(tick - 9 * DAY)), "vibration", 0) for tick in range(9))
 
 
 def _ticks(dice: Dice) -> Iterator[tuple]:

@@ -4,7 +4,7 @@ import math
 import random
 from pathlib import Path
 
-from tests.support import at, payload, write_plant
+from tests.support import at, payload, time_text, write_plant
 
 TICKS = 400
 FAULT_TICKS = [range(start, start + 20) for start in range(45, TICKS, 100)]
@@ -25,7 +25,7 @@ def write_learnable_plant(folder: Path) -> str:
                 level += 0.3 * ((faulty if labels[-1] else normal) - level) + dice.uniform(-noise, noise)
                 readings.append((machine, round(level, 2), at(2 * tick - TICKS), sensor))
     records = [
-        (machine, value, f"{time:%Y-%m-%dT%H:%M:%SZ}", sensor, label)
+        (machine, value, time_text(time), sensor, label)
         for (machine, value, time, sensor), label in zip(readings, labels)
     ]
     time = records[100][2]
@@ -53,7 +53,7 @@ def write_learnable_plant(folder: Path) -> str:
             **{name: [(number, *row) for number, row in enumerate(rows)] for name, rows in tables.items()},
             "reading_history": readings,
             "score_history": scores,
-            "alert_config": [(1, None, None, 0.6, at(0))],
+            "alert_config": [(1, None, None, 0.6, at(0)), (2, None, None, math.nan, at(1))],
             "machine_config": [("pipe-1", "pipe", True, 95.0, 1.2, 0.05, 0.2, at(0), at(0))],
         },
     )

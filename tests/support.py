@@ -77,10 +77,15 @@ def frame(spark: SparkSession, layout: Layout | str, rows: Iterable[Sequence]) -
     return spark.createDataFrame(arrow_table(Layout(layout) if isinstance(layout, str) else layout, rows))
 
 
+def time_text(time: datetime | None) -> str | None:
+    """A UTC time as the devices write it."""
+    return time and time.isoformat(timespec="seconds").replace("+00:00", "Z")
+
+
 def payload(machine: str | None, value: float, time: datetime | None, sensor: str = "temperature") -> bytes:
     """A message as a healthy device sends it."""
-    text = time and f"{time:%Y-%m-%dT%H:%M:%SZ}"
-    return json.dumps({"machine_id": machine, "valeur": value, "timestamp": text, "type_capteur": sensor}).encode()
+    fields = {"machine_id": machine, "valeur": value, "timestamp": time_text(time), "type_capteur": sensor}
+    return json.dumps(fields).encode()
 
 
 def deliver(folder: Path, layout: Layout, rows: Iterable[Sequence]) -> str:
@@ -115,7 +120,8 @@ def run_sql(sql: str, data_dir: str) -> pa.Table:
     with duckdb.connect() as connection:
         for name in PLANT_TABLES:
             path = Path(data_dir) / f"{name}.parquet"
-            connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.sql(f"FROM read_parquet('{files}', can_have_nan = true)").create_view(name)
         return pa.table(connection.sql(sql).arrow())
 
 

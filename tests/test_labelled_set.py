@@ -9,7 +9,7 @@ from gaugeloom import schemas
 from gaugeloom.operators.inertia import bench_records
 from gaugeloom.plans.features import build_labelled_set
 from gaugeloom.sources.labelled_set import read_labelled_set, write_labelled_set
-from tests.support import at, frame, plant_rows, session_settings, tuples
+from tests.support import at, frame, plant_rows, session_settings, time_text, tuples
 
 # Per sensor: start, alpha, normal target, fault, target in that fault, and the clamp.
 PHYSICS = {
@@ -28,7 +28,7 @@ def stepped_through(ticks: list[tuple]) -> list[tuple]:
             state += 0 if noise is None or math.isnan(noise) else noise
             states[machine, sensor] = state = min(high, max(low, state))
             label = int(scenario not in (None, "NORMAL"))
-            result.append((number, sensor, machine, state, f"{time:%Y-%m-%dT%H:%M:%SZ}", label))
+            result.append((number, sensor, machine, state, time_text(time), label))
     return result
 
 

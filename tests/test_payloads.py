@@ -14,7 +14,7 @@ from gaugeloom.functions import payloads
 from gaugeloom.operators import ingest
 from gaugeloom.plans.ingest import encode_topic_messages
 from gaugeloom.sources.tables import plant_table
-from tests.support import assert_same_rows, frame, records, tuples
+from tests.support import assert_same_rows, frame, records, time_text, tuples
 
 USUAL = b'{"machine_id": "pipe-7", "valeur": 93.41, "timestamp": "2025-03-10T08:15:02Z", "type_capteur": "temperature"}'
 ISO_TIME = re.compile(r"\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)?", re.ASCII)
@@ -138,4 +138,4 @@ def test_encoded_readings_decode_to_themselves(spark, awkward_plant):
     for row in records(decoded):
         assert row["msg_key"] == row["machine_id"]
         assert row["ts_text"] == json.loads(row["message"]).get("timestamp")
-        assert row["ts_text"] == (row["ts"] and f"{row['ts']:%Y-%m-%dT%H:%M:%SZ}")
+        assert row["ts_text"] == time_text(row["ts"])

@@ -62,6 +62,14 @@ def test_windows_equal_a_walk_through_each_series(spark, descending):
     assert_same_rows(tuples(all_windows(frame(spark, LAYOUT, rows), descending)), walked(rows, descending))
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_a_window_can_build_on_an_added_column(spark):
+    series = in_series(frame(spark, LAYOUT, [("busy", time, None) for time in range(40)]), ["key"], ["time"])
+    found = series.numbered("value").running_sum({"total": F.col("value")}).lagged("value", ["before"]).rows
+    expected = [(number, number * (number + 1) // 2, number - 1 or None) for number in range(1, 41)]
+    assert_same_rows(tuples(found, "value", "total", "before"), expected)
+
+
 def test_lags_reach_across_slices_of_one_row(spark):
     rows = [("busy", time, time * time) for time in range(9)]
     with session_settings(spark, {HOT_ROWS_SETTING: "1"}):

@@ -2,6 +2,7 @@
 
 import time
 from collections.abc import Callable
+from datetime import UTC, datetime
 from functools import partial
 from itertools import count
 from pathlib import Path
@@ -18,7 +19,8 @@ from gaugeloom.streaming.runner import StreamSettings
 from tests.support import assert_matches_sql, at, deliver, frame, payload, plant_rows, records, run_sql, tuples
 
 DAY = 86_400
-LONG_AGO = at(-99 * DAY)
+ALL_TIME = 3_000 * 365 * DAY
+LONG_AGO = datetime.min.replace(tzinfo=UTC)
 MESSAGE_IDS = count()
 
 
@@ -71,7 +73,7 @@ def message(value: float, second: int, machine: str = "pipe-1", arrival: int | N
     ("job", "layout", "sql"),
     [
         (ingest.start_cleaning, schemas.CLEAN_READINGS, ingest_sql.STREAM_CLEAN_READINGS),
-        (partial(kpi.start_machine_kpi, lateness=20 * DAY), schemas.MACHINE_KPI, kpi_sql.STREAM_MACHINE_KPI),
+        (partial(kpi.start_machine_kpi, lateness=ALL_TIME), schemas.MACHINE_KPI, kpi_sql.STREAM_MACHINE_KPI),
     ],
     ids=["clean", "machine kpi"],
 )
