@@ -92,11 +92,12 @@ def retrain(
     model: str,
     look_back_days: int = 7,
     now: datetime | None = None,
+    least_auc: float = 0.6,
 ) -> None:
     """Supersede the saved model by one trained on recent readings and fault reports; print its figures as JSON."""
     stored = read_last_days(spark, readings, schemas.READINGS, look_back_days * DAY, now)
     faults = read_parquet(spark, reports, schemas.FAULT_REPORTS)
-    print(json.dumps(training.retrain(stored, faults, model, look_back_days, now).report))
+    print(json.dumps(training.retrain(stored, faults, model, look_back_days, now, least_auc=least_auc).report))
 
 
 def tune(spark: SparkSession, *, labelled: str, model: str) -> None:

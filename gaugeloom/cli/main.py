@@ -33,6 +33,7 @@ OPTIONS = {
     "kpi": {"help": "KPI table"},
     "labelled": {"help": "folder of the labelled JSON Lines set"},
     "lateness": {"help": "seconds of event time to wait for late readings", "type": int},
+    "least_auc": {"help": "hold-out AUC below which the saved model is kept", "type": float},
     "look_back": {"help": "seconds before now that count", "type": int},
     "look_back_days": {"help": "days before now that count", "type": int},
     "m": {"help": "high scores that raise the alarm", "type": int},

@@ -10,6 +10,7 @@ from gaugeloom.cli import batch, streams
 from gaugeloom.cli.main import main
 from gaugeloom.plans import ingest_sql, kpi_sql
 from gaugeloom.plans.catalogue import QUERIES
+from gaugeloom.sources.models import load_model
 from gaugeloom.sources.tables import read_parquet
 from gaugeloom.sources.topics import FolderTopic
 from tests.support import assert_matches_sql, at, deliver, run_sql, tuples
@@ -56,7 +57,7 @@ def test_the_banner_words_the_newest_alert(run, tmp_path):
     assert run("banner", predictions=path, threshold=1) == "No alert\n"
 
 
-def test_from_schedules_to_a_retrained_model(run, awkward_plant, learnable_plant, tmp_path):
+def test_from_schedules_to_a_retrained_model(spark, run, awkward_plant, learnable_plant, tmp_path):
     run("label", ticks=f"{awkward_plant}/scenario_ticks.parquet", labelled=tmp_path / "set")
     report = json.loads(run("train", labelled=tmp_path / "set", model=tmp_path / "model", trees=3))
     assert report["label_0"] + report["label_1"] == report["records"] > report["train_rows"] > report["test_rows"] > 0
@@ -66,6 +67,10 @@ def test_from_schedules_to_a_retrained_model(run, awkward_plant, learnable_plant
     assert report["version"] == 2
     assert report["test_auc"] > 0.97
 
+    before_any_fault = json.loads(run("retrain", **paths, model=tmp_path / "model", now="2025-03-09T23:54:30"))
+    assert before_any_fault["test_auc"] is None
+    assert load_model(spark, str(tmp_path / "model")).version == 2
+
 
 def test_from_devices_to_the_control_room(spark, run, read, awkward_plant, model_path, tmp_path):
     topic, register, rules, changes = (tmp_path / name for name in ("topic", "register", "rules", "changes"))
