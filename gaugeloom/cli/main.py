@@ -28,6 +28,7 @@ OPTIONS = {
     "database": {"help": f"JDBC address; the login comes from ${streams.USER_VARIABLE}, ${streams.PASSWORD_VARIABLE}"},
     "depth": {"help": "greatest depth of a tree", "type": int},
     "interval": {"help": "time between two batches"},
+    "jdbc_class": {"help": "Java class that connects to the database"},
     "keep_days": {"help": "age up to which readings are kept in full", "type": int},
     "kind": {"help": "what the table holds", "choices": batch.TABLE_KINDS},
     "kpi": {"help": "KPI table"},

@@ -29,10 +29,19 @@ def serve(spark: SparkSession, *, source: Topic, model: str, rules: str, output:
     MonitoringService(source.stream(spark), ServiceOutputs.in_folder(spark, output), model, load_rules, settings).run()
 
 
-def serve_database(spark: SparkSession, *, source: Topic, model: str, database: str, settings: StreamSettings) -> None:
+def serve_database(
+    spark: SparkSession,
+    *,
+    source: Topic,
+    model: str,
+    database: str,
+    settings: StreamSettings,
+    jdbc_class: str = "org.postgresql.Driver",
+) -> None:
     """Run the monitoring service with its three tables and the alert rules in a SQL database."""
     variables = {"user": USER_VARIABLE, "password": PASSWORD_VARIABLE}
-    store = Database(database, {key: os.environ[name] for key, name in variables.items() if name in os.environ})
+    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
+    store = Database(database, {"driver": jdbc_class, **login})
     outputs = ServiceOutputs.in_database(spark, store)
     MonitoringService(source.stream(spark), outputs, model, partial(store.alert_rules, spark), settings).run()
 

@@ -30,7 +30,6 @@ def as_of(
     time: str = "ts",
     tie_break: Sequence[str] = (),
     forward: bool = False,
-    longest: int | None = None,
 ) -> DataFrame:
     """Give each row the values that events with the same keys had set by its time.
 
@@ -44,13 +43,12 @@ def as_of(
         time: The time column. An event at the very time of a row counts for it.
         tie_break: Columns that order events of equal time.
         forward: Take each value from the next event instead of the last one.
-        longest: An upper bound on the rows and events of one key, if the caller has one.
     """
     values = [name for name in events.columns if name not in (*keys, time, *tie_break)]
     row_turn = -1 if forward else 1
     merged = rows.withColumn("_turn", F.lit(row_turn)).unionByName(
         events.withColumn("_turn", F.lit(0)), allowMissingColumns=True
     )
-    series = in_series(merged, keys, [time, "_turn", *tie_break], descending=forward, longest=longest)
+    series = in_series(merged, keys, [time, "_turn", *tie_break], descending=forward)
     filled = series.last_known({name: F.col(name) for name in values}).rows
     return filled.where(F.col("_turn") == row_turn).select(*rows.columns, *values)

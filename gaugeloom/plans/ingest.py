@@ -13,7 +13,7 @@ from gaugeloom.jobs import maintenance
 from gaugeloom.operators import ingest
 from gaugeloom.plans.backlog import work_off
 from gaugeloom.sources.tables import Table, plant_table
-from gaugeloom.sources.topics import FolderTopic, plant_messages, plant_stream, read_archive
+from gaugeloom.sources.topics import FolderTopic, plant_messages, plant_stream, read_archive, spread_table
 from gaugeloom.sources.workspace import fresh_path
 from gaugeloom.streaming import ingest as streams
 from gaugeloom.streaming.runner import StreamSettings
@@ -83,7 +83,7 @@ def ingest_quality_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def topic_routing_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, what the bridge forwards, misses, or forwards although payload and topic disagree."""
-    return ingest.routing_audit(plant_messages(spark, data_dir, "device_publishes"))
+    return ingest.routing_audit(spread_table(spark, data_dir, "device_publishes"))
 
 
 def late_readings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -99,6 +99,6 @@ def approx_latency_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def encode_topic_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings sent to a topic as keyed JSON messages, to replay history."""
     topic = FolderTopic(fresh_path(spark, "topic"))
-    topic.send(ingest.encode(plant_messages(spark, data_dir, "reading_history")))
+    topic.send(ingest.encode(spread_table(spark, data_dir, "reading_history")))
     message = F.col("payload").cast("string")
     return topic.read(spark).select("msg_key", format_time("received_at").alias("ts_text"), message.alias("message"))

@@ -149,8 +149,13 @@ def plant_stream(spark: SparkSession, data_dir: str, name: str = "sensor_message
     return _spread(rows, path) if "payload" in layout.columns else rows
 
 
-def plant_messages(spark: SparkSession, data_dir: str, name: str = "sensor_messages") -> DataFrame:
-    """A table of a plant data folder, ready to be decoded from messages or encoded as messages."""
+def plant_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The reading topic of a plant data folder as a table, ready to be decoded."""
+    return spread_table(spark, data_dir, "sensor_messages")
+
+
+def spread_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A table of a plant data folder, with a share for every core."""
     return _spread(plant_table(spark, data_dir, name), f"{data_dir}/{name}.parquet")
 
 

@@ -14,7 +14,7 @@ from gaugeloom.operators.alerts import SCORE_ORDER, earlier_scores
 from gaugeloom.operators.thresholds import with_threshold_in_force
 from gaugeloom.sources.tables import Table
 from gaugeloom.streaming.memory import start_with_lags
-from gaugeloom.streaming.runner import Batch, Output, StreamSettings, for_each_batch, state_on_disk
+from gaugeloom.streaming.runner import Output, StreamSettings, for_each_batch, state_on_disk
 
 
 def start_notices(
@@ -59,9 +59,9 @@ def start_alerts(
     full minute of event time, so a replay raises the same alerts as the live run.
     """
 
-    def raise_alerts(rows: DataFrame, batch: Batch) -> None:
+    def raise_alerts(rows: DataFrame, label: str) -> None:
         judged = with_threshold_in_force(rows, load_rules(), load_changes())
-        output.append(judged.where(F.col(SCORE) >= F.col("seuil")), batch.label)
+        output.append(judged.where(F.col(SCORE) >= F.col("seuil")), label)
 
     timed = scores.where(F.col("ts").isNotNull()).select(*SERIES_KEY, *SCORE_ORDER)
     return for_each_batch(timed, raise_alerts, settings)
@@ -73,8 +73,8 @@ def start_gauges(scores: DataFrame, table: Table, settings: StreamSettings, most
     Nearly every row is soon superseded, so the table is compacted whenever it has more than ``most_batches``.
     """
 
-    def upsert(rows: DataFrame, batch: Batch) -> None:
-        table.upsert(rows, batch.label)
+    def upsert(rows: DataFrame, label: str) -> None:
+        table.upsert(rows, label)
         if table.batch_count() > most_batches:
             table.compact()
 

@@ -4,7 +4,7 @@ import uuid
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import AbstractContextManager, contextmanager
 from dataclasses import dataclass, replace
-from typing import NamedTuple, Protocol
+from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -59,13 +59,6 @@ class Output(Protocol):
         """The rows stored now."""
 
 
-class Batch(NamedTuple):
-    """A batch's number in its stream, and a label that is the same on a retry and unlike any other batch's."""
-
-    number: int
-    label: str
-
-
 def start(writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
     """Start a prepared writer."""
     trigger = {"availableNow": True} if settings.until_caught_up else {"processingTime": settings.interval}
@@ -73,12 +66,15 @@ def start(writer: DataStreamWriter, settings: StreamSettings) -> StreamingQuery:
 
 
 def for_each_batch(
-    stream: DataFrame, handle: Callable[[DataFrame, Batch], None], settings: StreamSettings, mode: str = "append"
+    stream: DataFrame, handle: Callable[[DataFrame, str], None], settings: StreamSettings, mode: str = "append"
 ) -> StreamingQuery:
-    """Start calling ``handle`` with every batch. After a stop, the last batch may be handled a second time."""
+    """Start calling ``handle`` with every batch and a label that no other batch has.
+
+    After a stop, the last batch may be handled a second time, under the same label.
+    """
     spark = stream.sparkSession
     name = _stream_name(spark, settings)
-    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, Batch(number, f"{name}-{number}")))
+    writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
     # Spark adapts the number of partitions neither for a stream's state nor, by default, for a cached batch.
     defaults = {
         SHUFFLE_SETTING: str(shuffle_tasks(spark)),
