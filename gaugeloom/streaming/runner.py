@@ -89,7 +89,7 @@ def for_each_batch(
 
 def write_to(stream: DataFrame, output: Output, settings: StreamSettings, mode: str = "append") -> StreamingQuery:
     """Start storing every batch in ``output``. With mode ``update``, that must be a table with a key."""
-    return for_each_batch(stream, lambda rows, batch: output.append(rows, batch.label), settings, mode)
+    return for_each_batch(stream, output.append, settings, mode)
 
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager:
