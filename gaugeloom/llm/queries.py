@@ -6,8 +6,9 @@ Each applies one operator with its production settings to a whole table, and rep
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeloom.llm import credentials, decontamination, language, packing, sharding, tokens, urls
+from gaugeloom.llm import backoff, credentials, decontamination, jaccard, language, packing, repeats, sharding, urls
 from gaugeloom.llm.documents import whole_text
+from gaugeloom.llm.tokens import cut_into_pieces, tokenizer_file
 
 SHARDS = 24
 SEQUENCE_TOKENS = 2048
@@ -35,6 +36,22 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     return language.identify_languages(docs, model).select("doc_id", "held_out", "lang_pred", "score")
 
 
+def trigram_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How well the trigrams of all other documents predict each document. Junk scores badly, and copies too well."""
+    return backoff.backoff_scores(corpus_table(spark, folder, "documents"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Per document, how much of it repeats 100 or more earlier bytes of the corpus, and a digest of the rest."""
+    return repeats.remove_repeats(corpus_table(spark, folder, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
 def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """Whether the URL of every page is allowed or blocked, and by which rule."""
     pages = corpus_table(spark, folder, "pages")
@@ -71,6 +88,11 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
     return sharding.assign_shards(stored, SHARDS).withColumn("grown_shard", grown)
 
 
+def near_copy_components(spark: SparkSession, folder: str) -> DataFrame:
+    """The group of every document, where documents link at a Jaccard similarity of 0.85 over four-word shingles."""
+    return jaccard.near_copy_groups(corpus_table(spark, folder, "documents"), words=4, threshold=0.85)
+
+
 def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     """Per document, how many of its words lie in ten-word windows of the benchmark, and of which items."""
     docs, benchmark = (corpus_table(spark, folder, name) for name in ("documents", "benchmark"))
@@ -87,8 +109,7 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
 
 def packing_plan(docs: DataFrame) -> DataFrame:
     """Where each piece of ``docs`` lies in the training sequences, with a checksum in place of its token ids."""
-    vocabulary = tokens.tokenizer_file(VOCABULARY)
-    pieces = tokens.cut_into_pieces(docs, vocabulary, END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
+    pieces = cut_into_pieces(docs, tokenizer_file(VOCABULARY), END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
     summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
     return packing.pack_pieces(summed, SEQUENCE_TOKENS)
 

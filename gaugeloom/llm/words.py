@@ -3,12 +3,10 @@
 Words and their sequences are known by 64-bit hashes from here on.
 """
 
-from collections.abc import Iterable
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from gaugeloom.llm.arrays import GOLDEN, chain, eight_bytes_at, flat_bytes, mix, offsets_of, owners_of, ranges
 
@@ -46,11 +44,20 @@ class Words(NamedTuple):
             grams = chain(grams[:-1], self.hashes[extra:])
         return grams
 
+    def grams_at(self, starts: np.ndarray, length: int) -> np.ndarray:
+        """The :meth:`grams` of some positions only."""
+        grams = self.hashes[starts]
+        for extra in range(1, length):
+            grams = chain(grams, self.hashes[extra:][starts])
+        return grams
+
 
-def split_words(texts: pa.Array | pa.ChunkedArray, separators: Iterable[int]) -> Words:
+def split_words(texts: pa.Array | pa.ChunkedArray, separators: bytes) -> Words:
     """The maximal runs of characters that are not ``separators``, with A to Z in lower case."""
-    data, offsets = flat_bytes(pc.ascii_lower(texts))
-    in_word = np.frombuffer(data.tobytes().translate(bytes(code not in separators for code in range(256))), bool)
+    data, offsets = flat_bytes(texts)
+    lowered = data.tobytes().lower()
+    data = np.frombuffer(lowered, np.uint8)
+    in_word = np.frombuffer(lowered.translate(bytes(code not in separators for code in range(256))), bool)
     joined = np.zeros(len(data) + 1, bool)
     np.logical_and(in_word[:-1], in_word[1:], out=joined[1:-1])
     joined[offsets] = False
@@ -59,7 +66,7 @@ def split_words(texts: pa.Array | pa.ChunkedArray, separators: Iterable[int]) ->
 
 
 def _hash_pieces(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
-    """Hash non-empty pieces of ``data``: the sum over their eight-byte parts, each mixed with its distance to the end."""
+    """Hash non-empty pieces of ``data``: the sum of their eight-byte parts, each mixed with its distance to the end."""
     eights = eight_bytes_at(data)
 
     def hash_parts(at: np.ndarray, left: np.ndarray) -> np.ndarray:
