@@ -13,10 +13,10 @@ from tokenizers import Tokenizer
 from gaugeloom.llm.arrays import binary_array, offsets_of, owners_of, ranges, small_batches, text_cuts
 from gaugeloom.llm.documents import id_and_text
 
-# The more text is taken at once, the fewer of its words are distinct.
-_BYTES_AT_ONCE = 2**23
-_ENCODED_BYTES_AT_ONCE = 2**16
-_REMEMBERED_WORDS = 2**20
+_BYTES_AT_ONCE = 2**21
+_ENCODED_BYTES_AT_ONCE = 2**12
+_REMEMBERED_BYTES = 2**23
+_NO_IDS = pa.array([], pa.list_(pa.uint32()))
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -28,8 +28,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, end_id: int, longest: int,
     """Tokenize every whole text, append ``end_id``, and cut the ids after every ``longest``.
 
     ``vocabulary`` is a JSON file of the ``tokenizers`` library, which only this process needs to see. With ``by_word``
-    each distinct word is encoded once, which is several times faster. That gives the same ids for vocabularies that
-    drop white space, and must not be used for others.
+    each distinct word is encoded once, which is several times faster; :class:`WordEncoder` says for which vocabularies
+    that gives the same ids.
 
     Per piece: ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens``, and ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece of ``end_id``. Repeated rows repeat theirs.
@@ -39,13 +39,15 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, end_id: int, longest: int,
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = (WordEncoder if by_word else TextEncoder)(Tokenizer.from_str(definition.value))
         for batch in small_batches(batches, _BYTES_AT_ONCE):
-            ids, offsets = encoder.encode(batch["text"])
-            ids, doc_tokens = np.insert(ids, offsets[1:], end_id), np.diff(offsets) + 1
+            encoded = encoder.encode(batch["text"])
+            offsets = encoded.offsets.to_numpy().astype(np.int64)
+            ids, doc_tokens = np.insert(encoded.values.to_numpy(), offsets[1:], end_id), np.diff(offsets) + 1
             counts = -(-doc_tokens // longest)
             rows, starts = owners_of(counts), ranges(0, counts) * longest
             lengths = np.minimum(doc_tokens[rows] - starts, longest)
-            columns = batch["doc_id"].take(rows), starts, lengths, doc_tokens[rows], binary_array(ids, offsets_of(lengths))
-            yield pa.record_batch(list(columns), ["doc_id", "start", "length", "doc_tokens", "ids"])
+            places = {"doc_id": batch["doc_id"].take(rows), "start": starts, "length": lengths}
+            content = {"doc_tokens": doc_tokens[rows], "ids": binary_array(ids, offsets_of(lengths))}
+            yield pa.record_batch(places | content)
 
     return id_and_text(docs).mapInArrow(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
@@ -54,43 +56,60 @@ class TextEncoder:
     """Encodes whole texts, without special tokens, truncation or padding."""
 
     def __init__(self, tokenizer: Tokenizer):
+        # A task has one core. More threads would only wait for each other, each with memory of its own.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer.no_truncation()
         tokenizer.no_padding()
         self._tokenizer = tokenizer
 
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The ids of all texts, one text after the other, and their offsets."""
-        lists = self._id_lists(texts)
-        return lists.flatten().to_numpy(), offsets_of(lists.value_lengths().to_numpy())
-
-    def _id_lists(self, texts: pa.Array) -> pa.ListArray:
-        lists = [pa.array([], pa.list_(pa.uint32()))]
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of every text."""
+        lists = [_NO_IDS]
         for cut in text_cuts(texts, _ENCODED_BYTES_AT_ONCE):
             encoded = self._tokenizer.encode_batch_fast(texts[cut].to_pylist(), add_special_tokens=False)
-            lists.append(pa.array([each.ids for each in encoded], lists[0].type))
+            lists.append(pa.array([each.ids for each in encoded], _NO_IDS.type))
         return pa.concat_arrays(lists)
 
 
 class WordEncoder(TextEncoder):
-    """Encodes the words between ASCII white space on their own, and remembers a bounded number of them."""
+    """Encodes each distinct word once, and remembers a bounded number of them.
+
+    It is meant for vocabularies that mark the ends of words, drop white space, and split letters from punctuation.
+    """
 
     def __init__(self, tokenizer: Tokenizer):
         super().__init__(tokenizer)
-        self._forget()
-
-    def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        if not (suffix := getattr(tokenizer.model, "end_of_word_suffix", None)):
+            raise ValueError("This vocabulary does not mark the ends of words, so its texts must be encoded whole")
+        self._ends_word = np.zeros(tokenizer.get_vocab_size(), bool)
+        self._ends_word[[number for token, number in tokenizer.get_vocab().items() if token.endswith(suffix)]] = True
+        self._words, self._ids = pa.array([], pa.string()), _NO_IDS
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        # Without their full stops and commas, a third fewer words are distinct.
+        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.cast(pa.string()), "([a-z])([.,])", r"\1 \2"))
+        if self._words.nbytes > _REMEMBERED_BYTES:
+            self._words, self._ids = self._words[:0], _NO_IDS
         known = len(self._words)
         # A dictionary lists values by first occurrence, so the remembered words keep their numbers.
         coded = pa.concat_arrays([self._words, split.flatten()]).dictionary_encode()
         self._words = coded.dictionary
-        self._ids = pa.concat_arrays([self._ids, self._id_lists(self._words[known:])])
-        lists = self._ids.take(coded.indices[known:])
-        if len(self._words) > _REMEMBERED_WORDS or self._words.nbytes > 16 * _REMEMBERED_WORDS:
-            self._forget()
-        word_offsets = offsets_of(lists.value_lengths().to_numpy())
-        return lists.flatten().to_numpy(), word_offsets[offsets_of(split.value_lengths().to_numpy())]
-
-    def _forget(self) -> None:
-        self._words = pa.array([], pa.string())
-        self._ids = self._id_lists(self._words)
+        self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
+        per_word = self._ids.take(coded.indices[known:])
+        return pa.ListArray.from_arrays(per_word.offsets.take(split.offsets), per_word.values)
+
+    def _encode_words(self, words: pa.Array) -> pa.ListArray:
+        is_plain = pc.utf8_is_alpha(words).to_numpy(zero_copy_only=False)
+        plain, others = words.filter(is_plain), super().encode(words.filter(~is_plain))
+        lists = [self._encode_together(plain[cut]) for cut in text_cuts(plain, _ENCODED_BYTES_AT_ONCE)]
+        places = np.where(is_plain, np.cumsum(is_plain), len(plain) + np.cumsum(~is_plain)) - 1
+        return pa.concat_arrays([*lists, others]).take(places)
+
+    def _encode_together(self, words: pa.Array) -> pa.ListArray:
+        """One call for many words is the cheapest. Their ids are cut at the word ends, unless a word has several."""
+        (encoded,) = self._tokenizer.encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)
+        ids = np.array(encoded.ids, np.uint32)
+        ends = np.flatnonzero(self._ends_word[ids]) + 1
+        if len(ends) != len(words):
+            return super().encode(words)
+        return pa.ListArray.from_arrays(np.append(0, ends).astype(np.int32), ids)
