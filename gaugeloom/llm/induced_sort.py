@@ -5,8 +5,8 @@ stars are in order, a rising sweep induces the order of the large suffixes from
 small ones. The stars themselves are ordered by recursion, on a text with one name for each stretch between two stars.
 
 No suffix array is ever held. A sweep pops suffixes from a disk-backed priority queue and pushes the suffixes before
-them, each with its common-prefix length, and it does so for whole runs of the queue at a time. The texts of all levels
-are mapped from disk, and read at random places.
+them, each with its common-prefix length, and it does so for thousands of them at a time. The texts of all levels are
+mapped from disk, and read at random places.
 """
 
 from collections.abc import Iterable, Iterator
@@ -14,7 +14,7 @@ from typing import NamedTuple
 
 import numpy as np
 
-from gaugeloom.llm.arrays import run_starts
+from gaugeloom.llm.arrays import ranges, run_starts
 from gaugeloom.llm.spill import PriorityQueue, Spool, zeros_on_disk
 
 # A queue item's value is a suffix's position, followed by this many bits of its common-prefix length.
@@ -31,39 +31,52 @@ class Suffixes(NamedTuple):
 
 
 def sorted_suffixes(text: np.ndarray, depth: int, memory_items: int = 2**19) -> Iterator[Suffixes]:
-    """All suffixes of up to 2 GiB of bytes, from the greatest down. Common prefixes are counted up to ``depth``.
+    """All suffixes of less than 2 GiB of bytes, from the greatest down, as far as their first ``depth`` bytes tell.
 
     Memory is a small multiple of 16 bytes times ``memory_items``, whatever the length of the text.
     """
-    if not 0 < depth < _COMMON_MASK or len(text) > 2**31:
+    if not 0 < depth < _COMMON_MASK or len(text) >= 2**31:
         raise ValueError(f"Cannot sort {len(text)} bytes with common prefixes up to {depth}")
     return _Level(text, 256, memory_items).sorted_suffixes(depth) if len(text) else iter(())
 
 
-class _Level(NamedTuple):
-    """One level of the recursion: a text of symbols below ``alphabet``."""
+class _Level:
+    """One level of the recursion: a text of symbols below ``alphabet``.
 
-    text: np.ndarray
-    alphabet: int
-    memory_items: int
+    Attributes:
+        repetitions: For every position, how many equal symbols end there.
+        most_repetitions: For every symbol, the greatest of those numbers.
+    """
 
-    def sorted_suffixes(self, depth: int) -> Iterator[Suffixes]:
-        return self._induce(self._sorted_stars(depth), depth)
+    def __init__(self, text: np.ndarray, alphabet: int, memory_items: int):
+        self.text, self.alphabet, self.memory_items = text, alphabet, memory_items
+        self.repetitions, self.most_repetitions = zeros_on_disk(len(text), np.int32), zeros_on_disk(alphabet, np.int32)
+        for start in range(0, len(text), memory_items):
+            piece = text[start : start + memory_items + 1]
+            places = np.arange(len(piece))
+            begins = np.where(run_starts(piece) & (places > 0), places, 1 - max(self.repetitions[start], 1))
+            self.repetitions[start : start + len(piece)] = places + 1 - np.maximum.accumulate(begins)
+            np.maximum.at(self.most_repetitions, piece, self.repetitions[start : start + len(piece)])
 
-    def _induce(self, falling_stars: Iterable[Suffixes], depth: int) -> Iterator[Suffixes]:
-        return self._sweep(self._sweep(falling_stars, depth, rising=True), depth, rising=False)
+    def sorted_suffixes(self, depth: int) -> Iterator[Suffixes]:
+        large = self._sweep(self._sorted_stars(depth), depth, rising=True)
+        return self._sweep(large, depth, rising=False)
 
     def _sorted_stars(self, depth: int) -> Iterator[Suffixes]:
         """The stars from the greatest down. Their common names give most of a common prefix, the text the rest."""
         bounds = self._stretch_bounds()
-        names, distinct, by_stretch = self._name_stretches(bounds)
+        names, distinct, by_stretch = self._name_stretches(bounds, depth)
         if distinct < len(names):
-            ordered = _Level(names, distinct, self.memory_items).sorted_suffixes(depth)
+            # A name stands for at least two symbols.
+            ordered = _Level(names, distinct, self.memory_items).sorted_suffixes((depth + 1) // 2)
         else:
-            ordered = self._unrelated(by_stretch)
-        for stars, previous, common_names in _with_previous(ordered, len(names)):
-            known = bounds[stars + common_names] - bounds[stars]
-            yield Suffixes(bounds[stars], self.common_prefix(bounds[stars], bounds[previous], known, depth))
+            ordered = (Suffixes(stars, 0) for stars in self._pieces(by_stretch[::-1]))
+        last = len(self.text)
+        for stars, common_names in ordered:
+            positions = bounds[stars]
+            previous, last = np.append(last, positions[:-1]), positions[-1]
+            known = bounds[stars + common_names] - positions
+            yield Suffixes(positions, self.common_prefix(positions, previous, known, depth))
 
     def _stretch_bounds(self) -> np.ndarray:
         """The stars' positions, which are the falls of the text that a rise follows, and then the text's length."""
@@ -76,36 +89,40 @@ class _Level(NamedTuple):
         bounds.append(np.array([len(self.text)]))
         return bounds.finish()
 
-    def _name_stretches(self, bounds: np.ndarray) -> tuple[np.ndarray, int, np.ndarray]:
-        """The rank of each stretch among the distinct ones, their number, and the stars by falling stretch.
+    def _name_stretches(self, bounds: np.ndarray, depth: int) -> tuple[np.ndarray, int, np.ndarray]:
+        """The rank of each stretch among the distinct ones, their number, and the stars by rising stretch.
 
-        Inducing from the stars in any order sorts them as far as the next star.
+        A stretch reaches from a star up to and including the next. They are sorted through a queue from their ends to
+        their starts: each round by as many symbols as a key holds, followed by the rank that the round before gave.
         """
-
-        def stars_among(runs: Iterable[Suffixes]) -> Iterator[Suffixes]:
-            for positions, _ in runs:
-                stars = star_at[positions].astype(np.int64) - 1
-                yield Suffixes(stars[stars >= 0], None)
-
-        star_at = zeros_on_disk(len(self.text), np.int32)
-        for start in range(0, len(bounds) - 1, self.memory_items):
-            positions = bounds[:-1][start : start + self.memory_items]
-            star_at[positions] = start + 1 + np.arange(len(positions))
-
-        names, distinct, by_stretch = zeros_on_disk(len(bounds) - 1, np.int32), 0, Spool(np.int64)
-        ordered = stars_among(self._induce(self._unrelated(bounds[:-1]), depth=0))
-        for stars, previous, _ in _with_previous(ordered, len(names)):
-            length, other_length = (bounds.take(each + 1, mode="clip") - bounds[each] + 1 for each in (stars, previous))
-            common = self.common_prefix(bounds[stars], bounds[previous], 0, length * (length == other_length))
-            ranks = distinct + np.cumsum(common < length)
-            names[stars], distinct = ranks, int(ranks[-1])
-            by_stretch.append(stars)
-        return np.subtract(distinct, names, out=names), distinct, by_stretch.finish()
+        symbol_bits, rank_bits = (self.alphabet + 1).bit_length(), len(bounds).bit_length()
+        width = (63 - rank_bits) // symbol_bits
+        names, distinct, in_order = zeros_on_disk(len(bounds) - 1, np.int32), 0, Spool(np.int64)
+        # A stretch ends on a small suffix, so it comes after those that go on from there with a large one.
+        names[:] = len(names)
+        pieces = range(0, len(names), self.memory_items)
+        longest = max((np.diff(bounds[first : first + self.memory_items + 1]).max() + 1 for first in pieces), default=0)
+        for skipped in reversed(range(0, min(longest, depth), width)):
+            queue, distinct, last_key = PriorityQueue.backed_by_disk(self.memory_items, buffers=1), 0, -1
+            for first in pieces:
+                stars = first + np.flatnonzero(np.diff(bounds[first : first + self.memory_items + 1]) >= skipped)
+                starts, ends, keys = bounds[stars] + skipped, bounds[stars + 1], 0
+                for at in (starts + step for step in range(width)):
+                    symbols = (self.text.take(at, mode="clip") + np.int32(1)) * (at < len(self.text))
+                    keys = (keys << symbol_bits) + np.where(at > ends, np.int64(self.alphabet + 1), symbols)
+                queue.push(np.column_stack([(keys << rank_bits) + names[stars], stars]))
+            while queue:
+                keys, stars = queue.pop(self.memory_items).T
+                names[stars] = ranks = distinct - 1 + np.cumsum(np.diff(keys, prepend=last_key) != 0)
+                distinct, last_key = int(ranks[-1]) + 1, keys[-1]
+                if not skipped:
+                    in_order.append(stars)
+        return names, distinct, in_order.finish()
 
     def _sweep(self, seeds: Iterable[Suffixes], depth: int, rising: bool) -> Iterator[Suffixes]:
         """Induce from ``seeds``, which come against the sweep's direction.
 
-        A rising sweep yields what it induces, a falling one the seeds too. A depth of 0 skips the common prefixes.
+        A rising sweep yields what it induces, a falling one the seeds too.
         """
         sweep = _Sweep(self, depth, rising)
         for run in seeds:
@@ -120,10 +137,8 @@ class _Level(NamedTuple):
         if done:
             yield Suffixes(*map(np.concatenate, zip(*done)))
 
-    def _unrelated(self, positions: np.ndarray) -> Iterator[Suffixes]:
-        for start in range(0, len(positions), self.memory_items):
-            run = positions[start : start + self.memory_items]
-            yield Suffixes(run, np.zeros_like(run))
+    def _pieces(self, values: np.ndarray) -> Iterator[np.ndarray]:
+        return (values[start : start + self.memory_items] for start in range(0, len(values), self.memory_items))
 
     def common_prefix(self, ones: np.ndarray, others: np.ndarray, known, limit) -> np.ndarray:
         """The common-prefix lengths of pairs of suffixes up to ``limit``, by comparing on from ``known`` symbols."""
@@ -141,29 +156,35 @@ class _Level(NamedTuple):
 class _Sweep:
     """One pass over the suffixes in rising or falling order.
 
-    Each symbol has two buckets: an even one for induced suffixes, and after it an odd one for seeds. An item's key is
-    its bucket, followed by the rank of the suffix that induced it or by its place among the seeds.
+    Each symbol has a bucket for the induced suffixes that begin with it once, one for those that begin with it twice,
+    and so on, and last a bucket for its seeds. So a whole repetition is induced at once. An item's key is its bucket,
+    followed by the rank of the suffix that induced it or by its place among the seeds.
     """
 
     def __init__(self, level: _Level, depth: int, rising: bool):
-        self._level, self._depth, self._rising = level, depth, rising
-        self._queue = PriorityQueue.backed_by_disk(level.memory_items)
+        self._level, self._text, self._depth, self._rising = level, level.text, depth, rising
+        # With many symbols, only few items can be popped at a time, and a small first buffer is cheaper to keep sorted.
+        self._queue = PriorityQueue.backed_by_disk(level.memory_items, buffers=3 if level.alphabet <= 256 else 4)
+        self._seed_bucket, direction = zeros_on_disk(level.alphabet, np.int64), 1 if rising else -1
+        np.add(level.most_repetitions, 1, out=self._seed_bucket)
+        np.cumsum(self._seed_bucket[::direction], out=self._seed_bucket[::direction])
         self._rank_bits = len(level.text).bit_length()
         self._unused_places, self._popped, self._reach = len(level.text), 0, 64
-        self._last = np.array([[-2 << self._rank_bits, 0]])
-        # The rank that last induced into each symbol, and the last rank with a common prefix of at most each length.
-        self._last_inducer = zeros_on_disk(level.alphabet if depth else 0, np.int64)
+        self._last = np.zeros((1, 2), np.int64)
+        # The rank that last induced into each bucket, and the last rank with a common prefix of at most each length.
+        self._last_inducer = zeros_on_disk(self._seed_bucket.max() + 1, np.int64)
         self._last_at_most = np.zeros(depth + 1, np.int64)
         if rising:
-            # The empty suffix, which has rank 0, induces the last one.
+            # The empty suffix, which has rank 0, induces the last ones.
             end = np.array([len(level.text) - 1])
-            self._push(self._even_bucket(end), 0, end, 0)
+            steps = np.arange(level.repetitions[-1])
+            self._push(self._first_bucket(self._text[end]) + steps, 0, end - steps, 0)
 
     def seed(self, run: Suffixes) -> None:
         """Add seeds that come before all earlier ones. So each carries its common prefix with the seed after it."""
         places = self._unused_places - np.arange(len(run.positions))
         self._unused_places -= len(places)
-        self._push(self._even_bucket(run.positions) + 1, places, run.positions, run.common)
+        self._push(self._seed_bucket.take(self._text.take(run.positions)), places, run.positions, run.common)
 
     def advance(self) -> Suffixes | None:
         """Pop the items that nothing they induce can come before, and push what they induce."""
@@ -171,50 +192,64 @@ class _Sweep:
         if not len(items):
             return None
         buckets, positions = items[:, 0] >> self._rank_bits, items[:, 1] >> _COMMON_BITS
-        targets = self._even_bucket(positions - 1)
-        targets[(targets < buckets) | (positions == 0)] = _NEVER
-        count = np.count_nonzero(np.minimum.accumulate(targets) >= buckets)
+        targets = self._first_bucket(self._text.take(positions - 1, mode="clip"))
+        induces = targets > buckets
+        count = np.count_nonzero(np.minimum.accumulate(np.where(induces, targets, _NEVER)) >= buckets)
         self._reach = max(2 * count, self._reach * 3 // 4, 64)
 
-        items, positions = self._queue.pop(count), positions[:count]
-        inducing = np.flatnonzero(targets[:count] != _NEVER)
-        by_target = (targets[inducing] << self._rank_bits) + inducing
-        by_target.sort()
-        targets, inducing = by_target >> self._rank_bits, by_target & (2**self._rank_bits - 1)
-        common = self._common_with_previous(items) if self._depth else np.zeros(count, np.int64)
-        carried = self._induced_common(common, inducing, targets >> 1) if self._depth else 0
-        self._push(targets, self._popped + 1 + inducing, positions[inducing] - 1, carried)
+        items, buckets, positions = self._queue.pop(count), buckets[:count], positions[:count]
+        is_seed = buckets == self._seed_bucket.take(self._text.take(positions))
+        common = self._common_with_previous(items, is_seed)
+        inducing = induces[:count].nonzero()[0]
+        self._induce(inducing, positions.take(inducing) - 1, targets, positions, common)
         self._popped += count
-        wanted = np.flatnonzero(~buckets[:count] & 1) if self._rising else slice(None)
-        return Suffixes(positions[wanted], common[wanted])
-
-    def _common_with_previous(self, items: np.ndarray) -> np.ndarray:
-        """Within a bucket the items carry it. Only where a symbol's two buckets meet must the text be read."""
+        if not self._rising:
+            return Suffixes(positions, common)
+        induced = (~is_seed).nonzero()[0]
+        return Suffixes(positions.take(induced), common.take(induced))
+
+    def _induce(
+        self, inducing: np.ndarray, before: np.ndarray, targets: np.ndarray, positions: np.ndarray, common: np.ndarray
+    ) -> None:
+        """Push the repetitions that end just ``before`` the ``inducing`` ones of the popped suffixes."""
+        keys = (targets.take(inducing) << self._rank_bits) + inducing
+        further = self._level.repetitions.take(before) - 1
+        if len(repeated := further.nonzero()[0]):
+            further = further[repeated]
+            keys = np.concatenate([keys, keys[repeated].repeat(further) + (ranges(1, further) << self._rank_bits)])
+        keys.sort()
+        buckets, inducing = keys >> self._rank_bits, keys & (2**self._rank_bits - 1)
+        symbols = buckets - targets.take(inducing) + 1
+        carried = np.minimum(symbols + self._least_between(common, inducing, buckets), self._depth)
+        self._push(buckets, self._popped + 1 + inducing, positions.take(inducing) - symbols, carried)
+
+    def _common_with_previous(self, items: np.ndarray, is_seed: np.ndarray) -> np.ndarray:
+        """Within a bucket the items carry it. Only where two buckets of one symbol meet must the text be read."""
         both, self._last = np.concatenate([self._last, items]), items[-1:]
-        buckets, carried = both[:, 0] >> self._rank_bits, both[:, 1] & _COMMON_MASK
-        change = buckets[1:] ^ buckets[:-1]
-        common = np.where(buckets[1:] & 1, carried[:-1], carried[1:]) * (change == 0)
-        if len(seams := np.flatnonzero(change == 1)):
-            ones, others = both[seams, 1] >> _COMMON_BITS, both[seams + 1, 1] >> _COMMON_BITS
-            common[seams] = self._level.common_prefix(ones, others, 1, self._depth)
-        return common
-
-    def _induced_common(self, common: np.ndarray, inducing: np.ndarray, symbols: np.ndarray) -> np.ndarray:
-        """Neighbours in a bucket share their symbol, and then the least common prefix between their two inducers."""
-        firsts = np.flatnonzero(run_starts(symbols))
+        buckets, positions, carried = both[:, 0] >> self._rank_bits, both[:, 1] >> _COMMON_BITS, both[:, 1] & _COMMON_MASK
+        common = np.where(is_seed, carried[:-1], carried[1:])
+        seams = (buckets[1:] != buckets[:-1]).nonzero()[0]
+        # How often the suffix before a seam begins with the symbol after it. A seed may begin with it less often.
+        common[seams] = repeated = np.maximum(buckets[seams] - self._first_bucket(self._text[positions[seams + 1]]) + 1, 0)
+        if len(seams := seams[(repeated > 1) & is_seed[seams]]):
+            common[seams] = self._level.common_prefix(positions[seams], positions[seams + 1], 1, self._depth)
+        return np.minimum(common, self._depth, out=common)
+
+    def _least_between(self, common: np.ndarray, inducing: np.ndarray, buckets: np.ndarray) -> np.ndarray:
+        """What each inducer has in common with the one before it in its bucket: the least value between the two."""
+        firsts = run_starts(buckets).nonzero()[0]
         least = np.minimum.reduceat(np.concatenate([common, [0]]), np.concatenate([[0], inducing + 1]))[:-1]
-        before_run = self._last_at_most.searchsorted(self._last_inducer[symbols[firsts]], "right")
+        before_run = self._last_at_most.searchsorted(self._last_inducer[buckets[firsts]], "right")
         least[firsts] = np.minimum(before_run, np.minimum.accumulate(common)[inducing[firsts]])
 
         ranks = np.arange(self._popped + 1, self._popped + 1 + len(common))
-        np.maximum.at(self._last_inducer, symbols, ranks[inducing])
+        np.maximum.at(self._last_inducer, buckets, ranks[inducing])
         np.maximum.at(self._last_at_most, common, ranks)
         np.maximum.accumulate(self._last_at_most, out=self._last_at_most)
-        return np.minimum(least + 1, self._depth)
+        return least
 
-    def _even_bucket(self, positions: np.ndarray) -> np.ndarray:
-        doubled = np.multiply(self._level.text.take(positions), 2, dtype=np.int64)
-        return doubled if self._rising else 2 * (self._level.alphabet - 1) - doubled
+    def _first_bucket(self, symbols: np.ndarray) -> np.ndarray:
+        return self._seed_bucket.take(symbols) - self._level.most_repetitions.take(symbols)
 
     def _push(self, buckets: np.ndarray, ranks, positions: np.ndarray, common) -> None:
         items = np.empty((len(buckets), 2), np.int64)

@@ -43,7 +43,7 @@ class Spool:
 
 
 class PriorityQueue:
-    """A queue of items that are rows of two 64-bit integers: a distinct, non-negative key and a value.
+    """A queue of items that are rows of two 64-bit integers: a non-negative key and a value.
 
     It keeps its ``size`` or so smallest items sorted in memory, and leaves the others to a larger queue behind it.
     """
@@ -58,10 +58,10 @@ class PriorityQueue:
         self._unsorted = 0
 
     @classmethod
-    def backed_by_disk(cls, memory_items: int) -> "PriorityQueue":
-        """A queue that holds a few times ``memory_items`` in memory at most, in three buffers of rising size."""
+    def backed_by_disk(cls, memory_items: int, buffers: int = 3) -> "PriorityQueue":
+        """A queue that holds a few times ``memory_items`` in memory at most, in ``buffers`` of rising size."""
         queue = _SortedRuns(max(memory_items // _PAGES_PER_BUFFER, 1))
-        for level in range(3):
+        for level in range(buffers):
             queue = cls(max(memory_items // _BUFFER_GROWTH**level, 1), queue)
         return queue
 
@@ -141,7 +141,7 @@ class _SortedRuns:
         unread = self._pages[0][0] if self._pages else np.iinfo(np.int64).max
         smallest = []
         for start, page in read:
-            taken = int(page[:, 0].searchsorted(unread))
+            taken = int(page[:, 0].searchsorted(unread, "right"))
             smallest.append(page[:taken])
             self._list(page[taken:], start + taken)
         if not self._pages:

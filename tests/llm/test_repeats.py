@@ -53,16 +53,17 @@ def test_the_queue_pops_as_a_heap_does(keys, steps, memory_items):
 @given(
     st.lists(st.sampled_from([0, 1, 2, 255]), max_size=40),
     st.integers(1, 4),
-    st.integers(1, 50),
+    st.integers(1, 200),
     st.sampled_from([1, 5, 64, 2**19]),
 )
 def test_suffixes_and_common_prefixes_match_a_plain_sort(symbols, times, depth, memory_items):
     text = bytes(symbols) * times
-    order = sorted(range(len(text)), key=lambda start: text[start:], reverse=True)
-    pairs = zip(order, [len(text), *order])
-    expected = [(one, min(depth, len(os.path.commonprefix([text[one:], text[other:]])))) for one, other in pairs]
     runs = sorted_suffixes(np.frombuffer(text, np.uint8), depth, memory_items)
-    assert [pair for run in runs for pair in zip(run.positions, run.common)] == expected
+    found = [pair for run in runs for pair in zip(run.positions, run.common)]
+    beginnings = sorted((text[start : start + depth] for start in range(len(text))), reverse=True)
+    assert sorted(start for start, _ in found) == list(range(len(text)))
+    assert [text[start : start + depth] for start, _ in found] == beginnings
+    assert [common for _, common in found] == [len(os.path.commonprefix(p)) for p in zip(beginnings, [b"", *beginnings])]
 
 
 def test_a_text_is_sorted_in_far_less_memory_than_its_suffix_array():
@@ -70,8 +71,8 @@ def test_a_text_is_sorted_in_far_less_memory_than_its_suffix_array():
     tracemalloc.start()
     count, last = 0, b"\xff"
     for positions, _ in sorted_suffixes(np.frombuffer(text, np.uint8), 100, memory_items=2**12):
-        assert text[positions[0] : positions[0] + 200] <= last
-        count, last = count + len(positions), text[positions[-1] : positions[-1] + 200]
+        assert text[positions[0] : positions[0] + 100] <= last
+        count, last = count + len(positions), text[positions[-1] : positions[-1] + 100]
     peak = tracemalloc.get_traced_memory()[1]
     tracemalloc.stop()
     assert count == len(text)
