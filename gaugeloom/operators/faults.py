@@ -1,6 +1,6 @@
 """Matching readings and scores to the periods of reported faults."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.domain import UNKNOWN_SCENARIO
@@ -9,12 +9,17 @@ from gaugeloom.functions.sensors import is_identified
 from gaugeloom.operators.series import in_series
 from gaugeloom.operators.skew import fits_broadcast, row_bytes
 from gaugeloom.operators.temporal import as_of
+from gaugeloom.sources.workspace import materialise
 
 REPORT_COLUMNS = ("report_id", "scenario", "started_at")
 
 # The broadcast way compares a row with every span of its machine and minute, so it is used only up to this many.
 _MOST_SPANS_PER_MINUTE = 64
 
+# The screen for the other way: its size in 64-bit words, and the minutes from which a report marks its whole machine.
+_SCREEN_WORDS = 2**21
+_LONG_REPORT_MINUTES = 24 * 60
+
 
 def usable_reports(reports: DataFrame) -> DataFrame:
     """The reports that name a machine and a period of some length."""
@@ -27,8 +32,8 @@ def mark_faults(rows: DataFrame, reports: DataFrame) -> DataFrame:
     """Keep the rows with a machine and a time, and add ``faulty`` and the :data:`REPORT_COLUMNS` of their report.
 
     Where reports overlap, the one that started first counts, so no row is multiplied. The reports are measured first.
-    If they are few and short, they are broadcast by machine and minute and the rows are not shuffled. Otherwise rows
-    and reports are merged in time order, which holds for any number, length and overlap of reports.
+    If they are few and short, they are broadcast by machine and minute and the rows are not shuffled. Otherwise the
+    rows near a report are merged with the reports in time order, which holds for any number, length and overlap.
     """
     rows = rows.where(is_identified())
     reports = usable_reports(reports).fillna({"scenario": UNKNOWN_SCENARIO})
@@ -45,7 +50,9 @@ def mark_faults(rows: DataFrame, reports: DataFrame) -> DataFrame:
     if crowd <= _MOST_SPANS_PER_MINUTE and fits_broadcast(rows.sparkSession, total_bytes):
         matched = _match_by_minute(rows, spans)
     else:
-        matched = as_of(rows, spans.withColumnRenamed("span_start", "ts"), ["machine_id"])
+        screened = _screened(rows, reports)
+        near = as_of(screened.where("_near"), spans.withColumnRenamed("span_start", "ts"), ["machine_id"])
+        matched = near.unionByName(screened.where("NOT _near"), allowMissingColumns=True)
     faulty = (F.col("ts") < F.col("ended_at")).eqNullSafe(True)
     report = [F.when(faulty, F.col(name)).alias(name) for name in REPORT_COLUMNS]
     return matched.select(*rows.columns, faulty.alias("faulty"), *report)
@@ -72,6 +79,31 @@ def _spans(reports: DataFrame, count: int) -> DataFrame:
     )
 
 
+def _screened(rows: DataFrame, reports: DataFrame) -> DataFrame:
+    """Add ``_near``, which holds at least for the rows whose machine has a report in their minute.
+
+    Each such minute sets a hashed bit in a bitmap of fixed size, which is broadcast. As it fills up, it spares fewer
+    rows. A long report sets one bit for its machine instead, as the minute null.
+    """
+
+    def word_and_bit(minute: Column) -> tuple[Column, Column]:
+        digest = F.xxhash64("machine_id", minute)
+        bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), digest.bitwiseAND(63).cast("int"))
+        return F.pmod(F.shiftright(digest, 6), _SCREEN_WORDS), bit
+
+    first, last = (clock.period_no(name, clock.MINUTE) for name in ("started_at", "ended_at"))
+    minutes = F.explode_outer(F.when(last - first < _LONG_REPORT_MINUTES, F.sequence(first, last)))
+    word, bit = word_and_bit(F.col("minute"))
+    marks = reports.withColumn("minute", minutes).groupBy(word.alias("_word"))
+    bitmap = F.broadcast(materialise(marks.agg(F.bit_or(bit).alias("_bits"))))
+    screened = rows.withColumn("_near", F.lit(False))
+    for word, bit in map(word_and_bit, (clock.period_no("ts", clock.MINUTE), F.lit(None))):
+        is_near = F.col("_near") | F.col("_bits").bitwiseAND(bit).eqNullSafe(bit)
+        probed = screened.withColumn("_word", word).join(bitmap, "_word", "left")
+        screened = probed.withColumn("_near", is_near).drop("_word", "_bits")
+    return screened
+
+
 def _match_by_minute(rows: DataFrame, spans: DataFrame) -> DataFrame:
     minutes = F.sequence(clock.period_no("span_start", clock.MINUTE), clock.period_no("ended_at", clock.MINUTE))
     entries = spans.withColumn("_minute", F.explode(minutes)).withColumnRenamed("machine_id", "_machine")

@@ -44,22 +44,28 @@ def small_group_rows(spark: SparkSession) -> int:
 
 
 def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
-    """Count the rows per key, reading only the key columns, and describe the hot keys if there are any.
+    """Count the rows per key, in one pass over only the key columns, and describe the hot keys if there are any.
 
     Fewer than two keys per task can each hold more than half a task's rows, so the list that is collected is
-    bounded by the size of the cluster, not of the data. A key that shares its hash with a hot one counts as hot too.
+    bounded by the size of the cluster, not of the data. The condition names the hot texts, so a scan can use it.
     """
     spark = rows.sparkSession
     most_keys, limit = 2 * shuffle_tasks(spark), small_group_rows(spark)
-    digest = F.xxhash64(*keys)
-    sizes = rows.groupBy(digest).count().where(F.col("count") > limit)
-    largest = sizes.orderBy(F.desc("count")).limit(most_keys).collect()
+    texts = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
+    digest, count = F.xxhash64(*keys), F.col("count")
+    # The keys that cannot be hot are summed under null. Only sums reach the one task that takes the total.
+    large = rows.groupBy(*keys).count().groupBy(F.when(count > limit, F.struct(digest, *texts)).alias("key"))
+    sizes = large.agg(F.sum(count).alias("count")).coalesce(1).withColumn("total", F.expr("sum(count) OVER ()"))
+    largest = sizes.where(F.col("key").isNotNull()).orderBy(F.desc("count")).limit(most_keys).collect()
     if largest and not spark.conf.get(HOT_ROWS_SETTING, None):
-        limit = max(limit, rows.count() // most_keys)
-    hot = {key: size for key, size in largest if size > limit}
+        limit = max(limit, largest[0].total // most_keys)
+    hot = {key: size for key, size, _ in largest if size > limit}
     if not hot:
         return None
-    return HotKeys(digest.isin(list(hot)), 2 * min(math.ceil(sum(hot.values()) / limit), most_keys))
+    condition = digest.isin([key[0] for key in hot])
+    for name in texts:
+        condition &= F.col(name).isNull() | F.col(name).isin(list({key[name] for key in hot} - {None}))
+    return HotKeys(condition, 2 * min(math.ceil(sum(hot.values()) / limit), most_keys))
 
 
 def row_bytes(table: DataFrame) -> Column:

@@ -1,12 +1,17 @@
 """The physical plans have the shape that large data needs."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 
+from gaugeloom.domain import SERIES_KEY
+from gaugeloom.operators import faults
 from gaugeloom.operators.forest import with_predictions
+from gaugeloom.operators.skew import find_hot_keys
 from gaugeloom.plans.catalogue import QUERIES
 from gaugeloom.sources.models import load_model
+from gaugeloom.sources.tables import plant_table
 
 
 @pytest.fixture
@@ -61,6 +66,28 @@ def test_few_reports_are_matched_by_an_equality_join(plan):
     assert "NestedLoop" not in text
 
 
+@pytest.mark.usefixtures("as_if_huge")
+def test_the_filter_for_hot_keys_reaches_the_scan(spark, small_plant, capsys):
+    readings = plant_table(spark, small_plant, "reading_history")
+    readings.where(find_hot_keys(readings, SERIES_KEY).condition).explain("formatted")
+    assert re.search(r"PushedFilters: .*In\(machine_id, .*pump-77", capsys.readouterr().out)
+
+
+@pytest.mark.usefixtures("as_if_huge")
+def test_rows_far_from_any_report_are_not_shuffled(spark, plant, monkeypatch):
+    monkeypatch.setattr(faults, "as_of", Mock(wraps=faults.as_of))
+    marked = faults.mark_faults(*(plant_table(spark, plant, name) for name in ("score_history", "fault_reports")))
+    assert faults.as_of.call_args.args[0].count() < 2 * marked.where("faulty").count() < marked.count() / 2
+
+
+@pytest.mark.usefixtures("as_if_huge")
+@pytest.mark.parametrize("name", ["inference_features", "m_of_n_alarm", "score_by_regime", "trailing_minute_mean"])
+def test_hot_series_are_windowed_in_slices(plan, name):
+    text = plan(name)
+    assert "windowspecdefinition(_slice" in text
+    assert not re.search("NestedLoop|Cartesian|EvalPython", text)
+
+
 def test_scoring_stays_in_the_jvm(spark, plan, model_path):
     model = load_model(spark, model_path).model
     assert "EvalPython" not in plan("inference_features", lambda rows: with_predictions(rows, model))
