@@ -13,8 +13,10 @@ from pyspark.sql import functions as F
 
 from gaugeloom.functions.clock import format_time, parse_time
 
+_TEXTS = "machine_id: string, timestamp: string, type_capteur: string"
+
 # ``valeur`` is read as a variant so that a number can be told from a quoted number.
-MESSAGE_SCHEMA = "struct<machine_id: string, valeur: variant, timestamp: string, type_capteur: string>"
+MESSAGE_SCHEMA = f"struct<{_TEXTS}, valeur: variant>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 
@@ -68,8 +70,19 @@ def cut_reading(payload: Column) -> Reading:
 
 
 def parse_message(payload: Column) -> Column:
-    """The payload as a struct of :data:`MESSAGE_SCHEMA`; null unless it is exactly one standard JSON object."""
-    return F.get(_sealed(payload, MESSAGE_SCHEMA, '{"machine_id":"%s"}', lambda seal: seal.machine_id), 1)
+    """The payload as a struct of :data:`MESSAGE_SCHEMA`; null unless it is exactly one standard JSON object.
+
+    A ``valeur`` that no variant can hold, such as an object with a repeated key, would fail the whole record. So a
+    payload that fails is parsed once more without that field.
+    """
+
+    def parsed(schema: str) -> Column:
+        return F.get(_sealed(payload, schema, '{"machine_id":"%s"}', lambda seal: seal.machine_id), 1)
+
+    def with_null_value(message: Column) -> Column:
+        return message.withField("valeur", F.lit(None).cast("variant"))
+
+    return F.coalesce(parsed(MESSAGE_SCHEMA), F.transform(F.array(parsed(f"struct<{_TEXTS}>")), with_null_value)[0])
 
 
 def parsed_reading(message: Column) -> Reading:

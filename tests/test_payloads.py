@@ -28,6 +28,7 @@ HAND_PICKED = [
     USUAL + b'],"list":[' + USUAL,
     USUAL.replace(b'"', b"'"),
     USUAL.replace(b" ", b""),
+    USUAL.replace(b"93.41", b'{"a": 1, "a": 2}'),
     USUAL.replace(b"machine_id", b"Machine_ID"),
     *(USUAL.replace(b"}", extra + b"}") for extra in (b",", b', "valeur": 31', b', "valeur": "x"', b', "x": NaN')),
     *(USUAL[:-1] + b', "x": ' + extra + b"}" for extra in (b'{"valeur": 1, "valeur": 2}', b"[" * 50 + b"]" * 50)),
@@ -114,7 +115,9 @@ def test_cutting_and_parsing_give_the_same_reading(messages):
 
 def test_a_filter_on_decoded_columns_does_not_decode_again(spark, small_plant):
     readings = ingest.timed_readings(plant_table(spark, small_plant, "sensor_messages"))
-    assert readings._jdf.queryExecution().optimizedPlan().toString().count("from_json") == 1
+    plan = readings._jdf.queryExecution().optimizedPlan().toString()
+    # The second parser is the one without the value, which only sees what the first has refused.
+    assert (plan.count("from_json"), plan.count("StructField(valeur,VariantType,true)),true),true)")) == (2, 1)
 
 
 @pytest.mark.parametrize(
