@@ -4,11 +4,15 @@ import json
 from datetime import datetime
 
 from pyspark.sql import SparkSession
+from pyspark.sql import functions as F
 
 from gaugeloom import schemas
+from gaugeloom.cli.login import database_or_folders, store_login
 from gaugeloom.domain import ALERT_THRESHOLD
-from gaugeloom.functions.clock import DAY, MINUTE
-from gaugeloom.jobs import configuration, maintenance, training
+from gaugeloom.functions.clock import DAY, HOUR, MINUTE
+from gaugeloom.jobs import configuration, maintenance, pages, training
+from gaugeloom.jobs.configuration import Audit, KeyedTable
+from gaugeloom.jobs.publishing import ObjectStore
 from gaugeloom.operators import alerts, inertia
 from gaugeloom.operators.forest import Forest
 from gaugeloom.plans.catalogue import QUERIES
@@ -31,6 +35,8 @@ TABLE_KINDS = {
     "rules": schemas.ALERT_CONFIG,
 }
 
+ConfigurationTables = tuple[KeyedTable, KeyedTable]
+
 _BANNER = "[{niveau}] {title} {machine_id}: {valeur} {unite}, score {score_anomalie:.2f}. {advice}"
 
 
@@ -53,35 +59,54 @@ def query(spark: SparkSession, *, name: str, data: str, output: str | None = Non
 def board(
     spark: SparkSession,
     *,
-    predictions: str,
-    register: str,
+    predictions: str | None = None,
+    register: str | None = None,
+    database: str | None = None,
+    jdbc_class: str | None = None,
     now: datetime | None = None,
     look_back: int = 5 * MINUTE,
     threshold: float = ALERT_THRESHOLD,
 ) -> None:
-    """Print the operators' board as one line of JSON per sensor type."""
-    scores = read_last_days(spark, predictions, schemas.SCORES, look_back, now)
-    machines = read_parquet(spark, register, schemas.MACHINE_CONFIG)
-    for row in alerts.board(scores, machines, now, look_back, threshold).collect():
+    """Print the operators' board as one line of JSON per sensor type, from tables or from a database."""
+    if store := database_or_folders(database, jdbc_class, predictions=predictions, register=register):
+        rows = pages.database_board(spark, store, now, look_back, threshold)
+    else:
+        scores = read_last_days(spark, predictions, schemas.SCORES, look_back, now)
+        rows = alerts.board(scores, read_parquet(spark, register, schemas.MACHINE_CONFIG), now, look_back, threshold)
+    for row in rows.collect():
         print(json.dumps(row.asDict()))
 
 
-def banner(spark: SparkSession, *, predictions: str, threshold: float = ALERT_THRESHOLD) -> None:
-    """Print the most recent alert with its severity and the action advised."""
-    alert = alerts.newest_alert(read_parquet(spark, predictions, schemas.SCORES), threshold).first()
+def banner(
+    spark: SparkSession,
+    *,
+    predictions: str | None = None,
+    database: str | None = None,
+    jdbc_class: str | None = None,
+    threshold: float = ALERT_THRESHOLD,
+) -> None:
+    """Print the most recent alert with its severity and the action advised, from a table or from a database."""
+    if store := database_or_folders(database, jdbc_class, predictions=predictions):
+        alert = pages.database_banner(spark, store, threshold).first()
+    else:
+        alert = alerts.newest_alert(read_parquet(spark, predictions, schemas.SCORES), threshold).first()
     print(_BANNER.format(**alert.asDict()) if alert else "No alert")
 
 
-def label(spark: SparkSession, *, ticks: str, labelled: str) -> None:
+def label(spark: SparkSession, *, ticks: str, labelled: str, keep_older: bool = False) -> None:
     """Compute a labelled set from test-bench schedules; it supersedes the set in that folder."""
-    write_labelled_set(inertia.bench_records(read_parquet(spark, ticks, schemas.SCENARIO_TICKS)), labelled)
+    write_labelled_set(inertia.bench_records(read_parquet(spark, ticks, schemas.SCENARIO_TICKS)), labelled, keep_older)
 
 
-def train(
-    spark: SparkSession, *, labelled: str, model: str, trees: int = Forest.trees, depth: int = Forest.depth
-) -> None:
+def publish(spark: SparkSession, *, labelled: str, readings: str, store: str, forest: Forest) -> None:
+    """Publish a labelled set, the stored readings and a model trained on that set to an object store."""
+    records, stored = read_labelled_set(spark, labelled), read_parquet(spark, readings, schemas.READINGS)
+    print(json.dumps(ObjectStore.open(spark, store, store_login()).publish(records, stored, forest)))
+
+
+def train(spark: SparkSession, *, labelled: str, model: str, forest: Forest) -> None:
     """Train and save the fault model from a labelled set; print the counts and the hold-out AUC as JSON."""
-    print(json.dumps(training.train(spark, labelled, model, Forest(trees, depth)).report))
+    print(json.dumps(training.train(spark, labelled, model, forest).report))
 
 
 def retrain(
@@ -90,6 +115,7 @@ def retrain(
     readings: str,
     reports: str,
     model: str,
+    forest: Forest,
     look_back_days: int = 7,
     now: datetime | None = None,
     least_auc: float = 0.6,
@@ -97,12 +123,12 @@ def retrain(
     """Supersede the saved model by one trained on recent readings and fault reports; print its figures as JSON."""
     stored = read_last_days(spark, readings, schemas.READINGS, look_back_days * DAY, now)
     faults = read_parquet(spark, reports, schemas.FAULT_REPORTS)
-    print(json.dumps(training.retrain(stored, faults, model, look_back_days, now, least_auc=least_auc).report))
+    print(json.dumps(training.retrain(stored, faults, model, look_back_days, now, forest, least_auc).report))
 
 
-def tune(spark: SparkSession, *, labelled: str, model: str) -> None:
+def tune(spark: SparkSession, *, labelled: str, model: str, partitions: int = Forest.partitions) -> None:
     """Compare six sizes of forest on a labelled set, and save the best."""
-    training.tune(read_labelled_set(spark, labelled), model).show()
+    training.tune(read_labelled_set(spark, labelled), model, partitions=partitions).show()
 
 
 def backfill(spark: SparkSession, *, readings: str, predictions: str, model: str) -> None:
@@ -111,29 +137,46 @@ def backfill(spark: SparkSession, *, readings: str, predictions: str, model: str
     print(json.dumps({"added": maintenance.backfill_scores(stored, table, model).count()}))
 
 
-def init_config(spark: SparkSession, *, register: str, rules: str) -> None:
+def configuration_tables(
+    spark: SparkSession,
+    register: str | None = None,
+    rules: str | None = None,
+    database: str | None = None,
+    jdbc_class: str | None = None,
+) -> ConfigurationTables:
+    """The register and the rules, in two folders or in a database."""
+    if store := database_or_folders(database, jdbc_class, register=register, rules=rules):
+        return configuration.tables_in_database(spark, store)
+    return Table(spark, register, schemas.MACHINE_CONFIG), Table(spark, rules, schemas.ALERT_CONFIG)
+
+
+def init_config(*, tables: ConfigurationTables, now: datetime | None = None) -> None:
     """Create the machine register and the alert rules with their default rows, leaving existing rows alone."""
-    configuration.initialise(Table(spark, register, schemas.MACHINE_CONFIG), Table(spark, rules, schemas.ALERT_CONFIG))
+    configuration.initialise(*tables, F.lit(now) if now else None)
+
 
+def apply_changes(spark: SparkSession, *, changes: str, tables: ConfigurationTables, audit: str) -> None:
+    """Check the logged requests, quarantine the defective ones, and merge the others into register and rules.
 
-def apply_changes(spark: SparkSession, *, changes: str, register: str, rules: str, audit: str) -> None:
-    """Check the logged requests, quarantine the defective ones, and merge the others into register and rules."""
+    A database keeps its own audit trail.
+    """
     accepted, refused = (Table(spark, f"{audit}/{name}", schemas.CHECKED_CHANGES) for name in ("accepted", "refused"))
     configuration.check_requests(read_parquet(spark, changes, schemas.CONFIG_CHANGES), accepted, refused)
-    trail = Table(spark, f"{audit}/trail", schemas.CHANGE_AUDIT)
-    configuration.apply_requests(Table(spark, register, schemas.MACHINE_CONFIG), trail, accepted.read())
-    configuration.set_threshold(Table(spark, rules, schemas.ALERT_CONFIG), accepted.read())
+    register, rules = tables
+    in_folders = isinstance(register, Table)
+    trail = Audit.in_folder(spark, audit) if in_folders else Audit.in_database(spark, register.database)
+    configuration.apply_changes(register, rules, trail, accepted.read())
 
 
 def repair_kpi(spark: SparkSession, *, archive: str, kpi: str, since: datetime | None = None) -> None:
-    """Recompute from the raw archive the KPI minutes for which readings came late."""
+    """Recompute from the raw archive the KPI minutes that lack readings."""
     maintenance.repair_kpi_from_archive(read_archive(spark, archive), Table(spark, kpi, schemas.KPI), since)
 
 
 def retention(
     spark: SparkSession, *, readings: str, minutes: str, keep_days: int = 7, now: datetime | None = None
 ) -> None:
-    """Replace old readings by one-minute means in another table. The stream that writes them must be stopped."""
+    """Replace old readings by one-minute means in another table. Only the expired days are rewritten."""
     raw, means = Table(spark, readings, schemas.CLEAN_READINGS), Table(spark, minutes, schemas.MINUTE_MEANS)
     maintenance.apply_retention(raw, means, keep_days, now)
 
@@ -143,15 +186,16 @@ def load(spark: SparkSession, *, parquet: str, table: str, kind: str) -> None:
     Table(spark, table, TABLE_KINDS[kind]).append(read_parquet(spark, parquet, TABLE_KINDS[kind]))
 
 
-def compact(spark: SparkSession, *, table: str, kind: str) -> None:
-    """Rewrite the small batches of a table as well-sized files. The stream that writes it must be stopped."""
-    Table(spark, table, TABLE_KINDS[kind]).compact()
+def compact(spark: SparkSession, *, table: str, kind: str, quiet_hours: float = 6.0) -> None:
+    """Rewrite the small batches of a table's closed days as well-sized files. Its stream may keep running."""
+    Table(spark, table, TABLE_KINDS[kind]).compact(quiet_hours * HOUR)
 
 
 COMMANDS = (
     board,
     banner,
     label,
+    publish,
     train,
     retrain,
     tune,

@@ -6,7 +6,8 @@ import logging
 from collections.abc import Callable, Sequence
 from datetime import UTC, datetime
 
-from gaugeloom.cli import batch, streams
+from gaugeloom.cli import batch, login, streams
+from gaugeloom.operators.forest import Forest
 from gaugeloom.plans.catalogue import QUERIES
 from gaugeloom.session import build_session
 from gaugeloom.sources.topics import open_topic
@@ -23,13 +24,16 @@ def instant(text: str) -> datetime:
 OPTIONS = {
     "archive": {"help": "folder of the raw archive"},
     "audit": {"help": "folder for the accepted and the refused requests and the audit trail"},
+    "bridge_progress": {"help": "durable folder for the bridge's position; by default inside --output"},
     "changes": {"help": "log of configuration requests"},
+    "console_rows": {"help": "messages of each batch to print", "type": int},
     "data": {"help": "plant data folder"},
-    "database": {"help": f"JDBC address; the login comes from ${streams.USER_VARIABLE}, ${streams.PASSWORD_VARIABLE}"},
+    "database": {"help": f"JDBC address; the login comes from ${', $'.join(login.DATABASE_VARIABLES.values())}"},
     "depth": {"help": "greatest depth of a tree", "type": int},
     "interval": {"help": "time between two batches"},
-    "jdbc_class": {"help": "Java class that connects to the database"},
+    "jdbc_class": {"help": "Java class that connects to the database, unless that is PostgreSQL"},
     "keep_days": {"help": "age up to which readings are kept in full", "type": int},
+    "keep_older": {"help": "leave older sets in place, as suits an object store", "action": "store_true"},
     "kind": {"help": "what the table holds", "choices": batch.TABLE_KINDS},
     "kpi": {"help": "KPI table"},
     "labelled": {"help": "folder of the labelled JSON Lines set"},
@@ -38,7 +42,7 @@ OPTIONS = {
     "look_back": {"help": "seconds before now that count", "type": int},
     "look_back_days": {"help": "days before now that count", "type": int},
     "m": {"help": "high scores that raise the alarm", "type": int},
-    "max_per_batch": {"help": "most messages (Kafka) or files (folder) in one batch", "type": int},
+    "max_per_batch": {"help": "most messages (Kafka) or files (folder) per batch; not for KPIs or lags", "type": int},
     "minutes": {"help": "table of the one-minute means of old readings"},
     "model": {"help": "folder of the saved model"},
     "n": {"help": "latest scores among which they are counted", "type": int},
@@ -46,17 +50,21 @@ OPTIONS = {
     "now": {"help": "the present, in ISO 8601; by default the time of the newest row", "type": instant},
     "output": {"help": "folder to write to"},
     "parquet": {"help": "Parquet file or folder to read"},
+    "partitions": {"help": "shares of the training rows; about one per million rows", "type": int},
     "predictions": {"help": "predictions table"},
     "progress": {"help": "durable folder for the stream's position and state; give it again to resume"},
     "publishes": {"help": "folder in which the device publishes arrive"},
+    "quiet_hours": {"help": "hours without an append after which a day is closed", "type": float},
     "readings": {"help": "table of clean readings"},
     "register": {"help": "machine register"},
     "remember": {"help": "how long after a reading's arrival its copies are recognised"},
     "reports": {"help": "table of fault reports"},
     "root": {"help": "first level of the device topics"},
     "rules": {"help": "table of alert rules"},
+    "seed": {"help": "seed of the forest's random draws", "type": int},
     "since": {"help": "first minute to repair, in ISO 8601; by default all are", "type": instant},
     "slide": {"help": "seconds between the starts of two windows; by default they do not overlap", "type": int},
+    "store": {"help": f"object store address; the login comes from ${', $'.join(login.STORE_VARIABLES.values())}"},
     "table": {"help": "folder of the table"},
     "threshold": {"help": "score from which a sensor is in alert", "type": float},
     "ticks": {"help": "table of test-bench schedules"},
@@ -67,7 +75,12 @@ OPTIONS = {
 }
 
 # Parameters that are built from several options.
-_BUILDERS: dict[str, Callable] = {"source": open_topic, "settings": StreamSettings}
+_BUILDERS: dict[str, Callable] = {
+    "source": open_topic,
+    "settings": StreamSettings,
+    "forest": Forest,
+    "tables": batch.configuration_tables,
+}
 
 
 def build_parser() -> argparse.ArgumentParser:
@@ -105,7 +118,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
 def _call(function: Callable, options: dict) -> object:
     def argument(name: str) -> object:
         if name == "spark":
-            return build_session(f"gaugeloom {_dashed(function.__name__)}")
+            return build_session(f"gaugeloom {_dashed(options['command'].__name__)}")
         return _call(_BUILDERS[name], options) if name in _BUILDERS else options[name]
 
     return function(**{name: argument(name) for name in inspect.signature(function).parameters})

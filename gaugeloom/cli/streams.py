@@ -1,14 +1,14 @@
 """Commands that run a stream. Each can be interrupted at any moment and resumes from its ``--progress`` folder."""
 
 import logging
-import os
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import SparkSession
 
 from gaugeloom import schemas
+from gaugeloom.cli.login import connect
 from gaugeloom.domain import ALERT_THRESHOLD, LATENESS_SECONDS, TOPIC_ROOT
-from gaugeloom.sources.database import Database
 from gaugeloom.sources.tables import Table, read_parquet
 from gaugeloom.sources.topics import Topic, open_topic, stream_parquet
 from gaugeloom.streaming import alerts as alert_streams
@@ -19,14 +19,32 @@ from gaugeloom.streaming.service import MonitoringService, ServiceOutputs
 
 log = logging.getLogger(__name__)
 
-USER_VARIABLE = "GAUGELOOM_DB_USER"
-PASSWORD_VARIABLE = "GAUGELOOM_DB_PASSWORD"
 
-
-def serve(spark: SparkSession, *, source: Topic, model: str, rules: str, output: str, settings: StreamSettings) -> None:
-    """Run the monitoring service: from one topic to the tables of clean readings, KPIs and predictions."""
+def serve(
+    spark: SparkSession,
+    *,
+    source: Topic,
+    model: str,
+    rules: str,
+    output: str,
+    settings: StreamSettings,
+    publishes: str | None = None,
+    bridge_progress: str | None = None,
+) -> None:
+    """Run the monitoring service: from one topic to the tables of clean readings, KPIs and predictions.
+
+    With --publishes it also runs the bridge that fills the topic.
+    """
+    start_bridge = None
+    if publishes:
+        stream = stream_parquet(spark, publishes, schemas.DEVICE_PUBLISHES)
+        own_settings = replace(settings, progress=bridge_progress or f"{output}/_bridge")
+        start_bridge = partial(ingest.start_bridge, stream, source, own_settings)
+        source.create(spark)
+    outputs = ServiceOutputs.in_folder(spark, output)
     load_rules = partial(read_parquet, spark, rules, schemas.ALERT_CONFIG)
-    MonitoringService(source.stream(spark), ServiceOutputs.in_folder(spark, output), model, load_rules, settings).run()
+    whole, paced = source.stream(spark), source.stream(spark, paced=True)
+    MonitoringService(whole, outputs, model, load_rules, settings, paced, start_bridge).run()
 
 
 def serve_database(
@@ -36,14 +54,13 @@ def serve_database(
     model: str,
     database: str,
     settings: StreamSettings,
-    jdbc_class: str = "org.postgresql.Driver",
+    jdbc_class: str | None = None,
 ) -> None:
     """Run the monitoring service with its three tables and the alert rules in a SQL database."""
-    variables = {"user": USER_VARIABLE, "password": PASSWORD_VARIABLE}
-    login = {key: os.environ[name] for key, name in variables.items() if name in os.environ}
-    store = Database(database, {"driver": jdbc_class, **login})
-    outputs = ServiceOutputs.in_database(spark, store)
-    MonitoringService(source.stream(spark), outputs, model, partial(store.alert_rules, spark), settings).run()
+    store = connect(database, jdbc_class)
+    outputs, load_rules = ServiceOutputs.in_database(spark, store), partial(store.alert_rules, spark)
+    whole, paced = source.stream(spark), source.stream(spark, paced=True)
+    MonitoringService(whole, outputs, model, load_rules, settings, paced).run()
 
 
 def bridge(
@@ -51,32 +68,40 @@ def bridge(
 ) -> None:
     """Forward the devices' temperature and vibration publishes to the reading topic."""
     stream = stream_parquet(spark, publishes, schemas.DEVICE_PUBLISHES)
-    query = ingest.start_bridge(stream, open_topic(topic), settings, root)
-    while not query.awaitTermination(timeout=60):
-        log.info("Payloads of the recent batches: %s", ingest.bridge_counts(query))
-    log.info("Payloads of the last batches: %s", ingest.bridge_counts(query))
+    query, ended = ingest.start_bridge(stream, open_topic(topic), settings, root), False
+    while not ended:
+        ended = query.awaitTermination(timeout=60)
+        log.info("Payloads so far: %s", ingest.bridge_counts(spark, settings))
 
 
-def debug(spark: SparkSession, *, source: Topic, settings: StreamSettings) -> None:
-    """Print what arrives on the topic, decoded and unfiltered."""
-    ingest.start_debug(source.stream(spark), None, settings).awaitTermination()
+def debug(
+    spark: SparkSession,
+    *,
+    source: Topic,
+    settings: StreamSettings,
+    output: str | None = None,
+    console_rows: int = ingest.CONSOLE_ROWS,
+) -> None:
+    """Print what arrives on the topic, decoded and unfiltered; or with --output, keep all of it in a table."""
+    table = Table(spark, output, schemas.CLEAN_READINGS) if output else None
+    ingest.start_debug(source.stream(spark, paced=True), table, settings, console_rows).awaitTermination()
 
 
 def archive(spark: SparkSession, *, source: Topic, output: str, settings: StreamSettings) -> None:
     """Keep the raw topic in one folder per day. The archive can later be given as a --topic."""
-    ingest.start_archive(source.stream(spark), output, settings).awaitTermination()
+    ingest.start_archive(source.stream(spark, paced=True), output, settings).awaitTermination()
 
 
 def clean(spark: SparkSession, *, source: Topic, output: str, settings: StreamSettings) -> None:
     """Append the topic's plausible readings to a table."""
     table = Table(spark, output, schemas.CLEAN_READINGS)
-    ingest.start_cleaning(source.stream(spark), table, settings).awaitTermination()
+    ingest.start_cleaning(source.stream(spark, paced=True), table, settings).awaitTermination()
 
 
 def replay(spark: SparkSession, *, source: Topic, readings: str, settings: StreamSettings) -> None:
-    """Read the topic again after progress was lost, adding only the readings that the table lacks."""
+    """Merge a topic into a table of readings from elsewhere, adding only the readings that it lacks."""
     table = Table(spark, readings, schemas.CLEAN_READINGS)
-    ingest.start_replay(source.stream(spark), table, settings).awaitTermination()
+    ingest.start_replay(source.stream(spark, paced=True), table, settings).awaitTermination()
 
 
 def dedupe(
@@ -91,7 +116,7 @@ def enabled_only(spark: SparkSession, *, source: Topic, register: str, output: s
     """Append the readings of the machines that are enabled at that moment to a table."""
     load_register = partial(read_parquet, spark, register, schemas.MACHINE_CONFIG)
     table = Table(spark, output, schemas.ENABLED_READINGS)
-    ingest.start_enabled_only(source.stream(spark), load_register, table, settings).awaitTermination()
+    ingest.start_enabled_only(source.stream(spark, paced=True), load_register, table, settings).awaitTermination()
 
 
 def kpi(

@@ -6,14 +6,18 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.domain import SERIES_KEY
+from gaugeloom.domain import LATENESS_SECONDS
 from gaugeloom.functions import clock
 from gaugeloom.functions.sensors import is_identified
 from gaugeloom.operators import features, forest, history, ingest, kpi
+from gaugeloom.operators.temporal import present_time
 from gaugeloom.sources.models import load_model
 from gaugeloom.sources.tables import BATCH_COLUMN, Table
 from gaugeloom.sources.workspace import materialise
 
+# Marks a table of raw readings that has taken in its initial ones.
+_LOADED = "_loaded"
+
 
 def quarantine(messages: DataFrame, table: Table) -> None:
     """Store the defective messages, with their reasons and original payloads."""
@@ -26,14 +30,19 @@ def repair_kpi(readings: DataFrame, table: Table) -> None:
 
 
 def repair_kpi_from_archive(archive: DataFrame, table: Table, since: datetime | None = None) -> None:
-    """Repair all minutes, or those from the one that holds ``since``, from the raw archive."""
-    if since is None:
-        repair_kpi(ingest.timed_readings(archive), table)
-        return
-    first_minute = clock.period_start(F.lit(since), clock.MINUTE)
-    # A clock that runs ahead can put a reading into the folder of the day before.
-    days = archive.where(F.col("archive_day") >= F.date_sub(clock.utc_day(first_minute), 1))
-    repair_kpi(ingest.timed_readings(days).where(F.col("ts") >= first_minute), table)
+    """Upsert the closed minutes, all or from that of ``since``, of which the raw archive holds more than the table.
+
+    That covers late readings, and also the minutes that the stream dropped after a clock that ran far ahead.
+    """
+    newest_arrival, stored = present_time(archive, time="received_at"), table.read()
+    wanted = clock.plus_seconds("ts", clock.MINUTE + LATENESS_SECONDS) <= newest_arrival
+    if since:
+        archive = archive.where(F.col("reading_day") >= clock.utc_day(F.lit(since)))
+        wanted &= F.col("ts") >= clock.period_start(F.lit(since), clock.MINUTE)
+    key = list(table.layout.key)
+    counted = stored.where(wanted).select(*key, F.col("reading_count").alias("stored_count"))
+    compared = kpi.mean_per_type(ingest.timed_readings(archive)).where(wanted).join(counted, key, "left")
+    table.upsert(compared.where(F.col("reading_count") > F.coalesce("stored_count", F.lit(0))))
 
 
 def compact_scores(scores: DataFrame, compacted: Table, unidentified: Table) -> None:
@@ -47,25 +56,40 @@ def apply_retention(
 ) -> None:
     """Move the readings older than ``keep_days`` out of ``raw``, as one-minute means into ``minutes``.
 
-    The means are stored before any reading is let go, under a label that names the version of ``raw`` they came from.
-    If a run stops in between, the next one finds them and stores only the difference. Readings that turn up after
-    their minute was condensed add a second row for it; ``reading_count`` weighs the two.
+    Only the expired days and the day of the cut are rewritten. A day's means are stored before any of its readings is
+    let go, under a label that names the version of the day that they came from. If a run stops in between, the next
+    one finds them and stores only the difference. Last, the parts of each minute are folded into one weighted mean,
+    which also takes in the readings that turn up after their minute was condensed.
 
     Args:
         raw: The readings kept in full.
         minutes: The means of the older ones.
         keep_days: Age up to which readings are kept in full.
         now: Time from which age is measured; by default that of the newest reading.
-        initial: Readings to start from, as long as ``raw`` has never been written.
+        initial: Readings to start from. The first run takes them in and does nothing else.
     """
-    readings = raw.read() if raw.exists() or initial is None else initial
-    kept, means = history.split_by_age(readings, keep_days, now)
-    source = f"raw-v{raw.version}-"
-    if minutes.has_batch(source):
-        means = _not_yet_counted(means, minutes.read(F.col(BATCH_COLUMN).startswith(source)))
-    minutes.append(means, f"{source}{uuid.uuid4().hex}")
-    if minutes.has_batch(source) or not raw.exists():
-        raw.replace(kept)
+    is_first = initial is not None and not (raw.folder / _LOADED).exists()
+    newest = initial if is_first else raw.read([raw.last_day()])
+    seconds = now.timestamp() if now else newest.agg(F.unix_seconds(F.max("ts"))).first()[0] or 0
+    cut = int(seconds // clock.MINUTE) * clock.MINUTE - keep_days * clock.DAY
+    if is_first:
+        kept, means = history.split_by_age(initial, cut)
+        minutes.append(means, "initial")
+        raw.append(kept, "initial")
+        (raw.folder / _LOADED).create()
+        return
+
+    expired = raw.versions(range(-(2**31), (cut - 1) // clock.DAY + 1))
+    for version in set(expired.values()):
+        days, source = {day for day in expired if expired[day] == version}, f"raw-v{version}-"
+        kept, means = history.split_by_age(raw.read(days), cut)
+        if minutes.has_batch(source, days):
+            counted = minutes.read(days, F.col(BATCH_COLUMN).startswith(source))
+            means = history.fold_means(means.unionByName(counted.withColumn("reading_count", -F.col("reading_count"))))
+        minutes.append(means, f"{source}{uuid.uuid4().hex}")
+        if minutes.has_batch(source, days):
+            raw.replace(kept, days)
+    minutes.compact(fold=history.fold_means)
 
 
 def backfill_scores(readings: DataFrame, predictions: Table, model_path: str) -> DataFrame:
@@ -76,16 +100,4 @@ def backfill_scores(readings: DataFrame, predictions: Table, model_path: str) ->
     unscored = features.reading_features(distinct).where(~F.col("scored"))
     scored, label = forest.with_predictions(unscored, model), f"backfill-{uuid.uuid4().hex}"
     predictions.append(scored.withColumns({"msg_id": F.lit(None), "model_version": F.lit(version)}), label)
-    return predictions.read(F.col(BATCH_COLUMN) == label)
-
-
-def _not_yet_counted(means: DataFrame, stored: DataFrame) -> DataFrame:
-    """What remains of each minute when the readings behind the ``stored`` means are taken out."""
-    count = F.col("reading_count")
-    mean = F.try_divide(F.sum(F.col("valeur") * count), F.sum(count))
-    return (
-        means.unionByName(stored.withColumn("reading_count", -count))
-        .groupBy(*SERIES_KEY, "ts")
-        .agg(mean.alias("valeur"), F.sum(count).alias("reading_count"))
-        .where(count > 0)
-    )
+    return predictions.read(only=F.col(BATCH_COLUMN) == label)

@@ -1,7 +1,6 @@
 """Checking and condensing the stored readings and scores."""
 
 from collections.abc import Mapping
-from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, Window
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeloom.domain import LAGS, READING_KEY, SCORE, SERIES_KEY, TICK_SECONDS
 from gaugeloom.functions import clock
 from gaugeloom.functions.sensors import is_identified
-from gaugeloom.operators.temporal import present_time
+from gaugeloom.operators.skew import look_up
 
 
 def presence(tables: Mapping[str, DataFrame]) -> DataFrame:
@@ -49,6 +48,20 @@ def reconcile(readings: DataFrame, scores: DataFrame) -> DataFrame:
     )
 
 
+def trace_readings(clean: DataFrame, kpi: DataFrame, scores: DataFrame) -> DataFrame:
+    """Per distinct reading: its copies among the clean readings and the scores, its minute's KPI, and its top score."""
+    both = clean.select(*READING_KEY).unionByName(scores.select(*READING_KEY, SCORE), allowMissingColumns=True)
+    traced = both.groupBy(*READING_KEY).agg(
+        F.count_if(F.isnull(SCORE)).alias("clean_copies"),
+        F.count(SCORE).alias("scored_copies"),
+        F.max(SCORE).alias(SCORE),
+    )
+    minute = F.concat_ws(" ", clock.period_no("ts", clock.MINUTE), "type_capteur").alias("_minute")
+    means = kpi.withColumnRenamed("type_kpi", "type_capteur").select(minute, F.col("valeur").alias("minute_mean"))
+    matched = look_up(traced.select("*", minute), means, "_minute")
+    return matched.select(*READING_KEY, "clean_copies", "scored_copies", "minute_mean", SCORE)
+
+
 def one_score_per_reading(scores: DataFrame) -> DataFrame:
     """Fold the copies of each reading into the one with the greatest score, so that no alert is lost."""
     worst = F.max(SCORE)
@@ -60,9 +73,9 @@ def one_score_per_reading(scores: DataFrame) -> DataFrame:
     )
 
 
-def split_by_age(readings: DataFrame, keep_days: int = 7, now: datetime | None = None) -> tuple[DataFrame, DataFrame]:
-    """The readings to keep as they are, and one-minute means of the older ones. No minute is cut in two."""
-    cut = clock.period_start(clock.plus_seconds(present_time(readings, now), -keep_days * clock.DAY), clock.MINUTE)
+def split_by_age(readings: DataFrame, cut_second: int) -> tuple[DataFrame, DataFrame]:
+    """The readings to keep as they are, and one-minute means of those before a full minute, given in epoch seconds."""
+    cut = F.timestamp_seconds(F.lit(cut_second))
     means = (
         readings.where(F.col("ts") < cut)
         .groupBy(*SERIES_KEY, clock.period_start("ts", clock.MINUTE).alias("ts"))
@@ -71,6 +84,14 @@ def split_by_age(readings: DataFrame, keep_days: int = 7, now: datetime | None =
     return readings.where((F.col("ts") >= cut) | F.col("ts").isNull()), means
 
 
+def fold_means(means: DataFrame) -> DataFrame:
+    """One row per sensor and minute from partial means. A part with a negative ``reading_count`` is taken out."""
+    count = F.col("reading_count")
+    mean = F.try_divide(F.sum(F.col("valeur") * count), F.sum(count))
+    folded = means.groupBy(*SERIES_KEY, "ts").agg(mean.alias("valeur"), F.sum(count).alias("reading_count"))
+    return folded.where(count > 0)
+
+
 def gaps(readings: DataFrame, longer_than: int = len(LAGS) * TICK_SECONDS) -> DataFrame:
     """Pauses of more than ``longer_than`` seconds between two readings of a sensor.
 

@@ -8,6 +8,7 @@ from gaugeloom.domain import SERIES_KEY
 from gaugeloom.jobs import configuration
 from gaugeloom.operators import register, thresholds
 from gaugeloom.sources.tables import Table, plant_table
+from gaugeloom.sources.workspace import fresh_path
 
 
 def init_config_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -30,7 +31,8 @@ def validate_config_changes(spark: SparkSession, data_dir: str) -> DataFrame:
 def apply_machine_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The register after all add, toggle and delete requests."""
     machines = _working_copy(spark, data_dir, "machine_config")
-    configuration.apply_requests(machines, Table.fresh(spark, schemas.CHANGE_AUDIT), _changes(spark, data_dir))
+    audit = configuration.Audit.in_folder(spark, fresh_path(spark, "audit"))
+    configuration.apply_requests(machines, audit, _changes(spark, data_dir))
     return machines.read()
 
 

@@ -23,11 +23,9 @@ log = logging.getLogger(__name__)
 
 def stream_bridge_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reading topic as the bridge fills it from what the devices publish."""
-    topic = FolderTopic(fresh_path(spark, "topic"))
-    publishes = plant_stream(spark, data_dir, "device_publishes")
-    bridge = streams.start_bridge(publishes, topic, StreamSettings.for_backlog(spark))
-    bridge.awaitTermination()
-    log.info("Bridge: %s", streams.bridge_counts(bridge))
+    topic, settings = FolderTopic(fresh_path(spark, "topic")), StreamSettings.for_backlog(spark)
+    streams.start_bridge(plant_stream(spark, data_dir, "device_publishes"), topic, settings).awaitTermination()
+    log.info("Bridge: %s", streams.bridge_counts(spark, settings))
     channel, message = F.col("headers")["channel"], F.col("payload").cast("string")
     return topic.read(spark).select("msg_key", channel.alias("channel"), "received_at", message.alias("message"))
 
@@ -46,7 +44,7 @@ def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic archived byte for byte in one folder per day, from which it can be replayed."""
     path = fresh_path(spark, "archive")
     streams.start_archive(plant_stream(spark, data_dir), path, StreamSettings.for_backlog(spark)).awaitTermination()
-    return read_archive(spark, path)
+    return read_archive(spark, path).drop("reading_day")
 
 
 def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """The parts of the results in :mod:`gaugeloom.plans.models` that do not depend on a model, in DuckDB SQL."""
 
-from gaugeloom.plans.ingest_sql import STREAM_CLEAN_READINGS
+from gaugeloom.plans.ingest_sql import STREAM_BRIDGE_MESSAGES, STREAM_CLEAN_READINGS
 from gaugeloom.plans.kpi_sql import STREAM_MINUTE_KPI
 from gaugeloom.plans.shared_sql import GLOBAL_THRESHOLD, READINGS, REPORTS, SCORES
 
@@ -20,6 +20,16 @@ SELECT machine_id, type_capteur, ts, valeur FROM readings WHERE machine_id IS NO
 EXCEPT SELECT machine_id, type_capteur, ts, valeur FROM scores
 """
 
+# The bridge's output takes the place of the table ``sensor_messages``.
+TRACED_READINGS = f"""
+WITH sensor_messages AS (SELECT *, 0 AS msg_id, encode(message) AS payload FROM ({STREAM_BRIDGE_MESSAGES}))
+SELECT machine_id, type_capteur, clean.ts, clean.valeur, count(*) AS clean_copies, count(*) AS scored_copies,
+       kpi.valeur AS minute_mean
+FROM ({STREAM_CLEAN_READINGS}) clean
+LEFT JOIN ({STREAM_MINUTE_KPI}) kpi ON type_kpi = type_capteur AND kpi.ts = date_trunc('minute', clean.ts)
+GROUP BY ALL
+"""
+
 SERVICE_SUMMARY = f"""
 WITH stored AS (
     SELECT unnest(['clean', 'scores']) AS sink, type_capteur, ts, valeur FROM ({STREAM_CLEAN_READINGS})

@@ -39,7 +39,9 @@ class Layout:
 DEVICE_PUBLISHES = Layout("topic string, payload binary, received_at timestamp")
 SENSOR_MESSAGES = Layout("msg_id bigint, msg_key string, payload binary, received_at timestamp")
 OUTGOING_MESSAGES = Layout("key binary, value binary, timestamp timestamp")
-ARCHIVE = Layout("msg_id bigint, archive_day date, msg_key string, payload binary, received_at timestamp")
+ARCHIVE = Layout(
+    "msg_id bigint, archive_day date, msg_key string, payload binary, received_at timestamp, reading_day date"
+)
 QUARANTINE = Layout("msg_id bigint, reason string, dropped boolean, payload binary")
 
 # Readings
@@ -122,9 +124,7 @@ CONFIG_CHANGES = Layout(
     "target_temp double, target_vib double, seuil double"
 )
 CHECKED_CHANGES = Layout(f"{CONFIG_CHANGES.ddl}, verdict string")
-CHANGE_AUDIT = Layout(
-    "change_id bigint, op string, machine_id string, outcome string, enabled_after boolean, register_version int"
-)
+CHANGE_AUDIT = Layout(f"{CONFIG_CHANGES.ddl}, outcome string, enabled_after boolean", key=("change_id",))
 
 # The tables of a plant data folder, each stored as ``<name>.parquet``.
 PLANT_TABLES = {

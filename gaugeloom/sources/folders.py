@@ -1,19 +1,22 @@
 """Folders on any file system that Spark can reach, and all-or-nothing publishing of written output.
 
-Nothing here overwrites or removes what an earlier run wrote. Output that replaces older output goes into a new
-``version=N`` folder, and readers take the newest one.
+Nothing here overwrites or removes what an earlier run wrote. Superseded output is at most given a name that Spark
+skips, and is left to the storage system's own rules for expiry.
 """
 
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
-_VERSION = "version="
-ANY_VERSION = f"{_VERSION}*"
+VERSION = "version="
+SUPERSEDED = "_superseded-"
 
-# Spark ignores names that start with an underscore or a dot.
+# Spark ignores names that start with a dot, or with an underscore unless they hold an equals sign.
 _NOT_HIDDEN = "[^_.]*"
+_COMPLETE = "_COMPLETE"
+_COUNTER = "_next-"
 
 
 class Folder:
@@ -26,7 +29,6 @@ class Folder:
         self._path_class = parent._path_class if parent else getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._location = self._path_class(self.path)
         self._files = parent._files if parent else self._location.getFileSystem(spark._jsc.hadoopConfiguration())
-        self._published: dict[str, Folder] = {}
 
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}", parent=self)
@@ -43,6 +45,10 @@ class Folder:
         """Bytes stored at or below this path."""
         return self._files.getContentSummary(self._location).getLength()
 
+    def modified_at(self) -> float:
+        """When an entry was last added to the folder, in seconds since the epoch."""
+        return self._files.getFileStatus(self._location).getModificationTime() / 1000
+
     def create(self) -> None:
         """Make the folder if it is missing."""
         self._files.mkdirs(self._location)
@@ -59,43 +65,69 @@ class Folder:
         """The numbers in the entries named ``<prefix><number>``, rising."""
         return sorted(int(name.removeprefix(prefix)) for name in self.names(f"{prefix}*"))
 
-    def publish(self, name: str, write: Callable[[str], None]) -> bool:
-        """Let ``write`` fill a hidden draft, then rename the draft to ``name``; return whether that happened.
-
-        Readers see all of the output or none of it. The draft is given up if it is empty, or if ``name`` is there
-        already, as after a stop between publishing a batch and recording its progress.
-        """
-        draft, target = self / f"_draft-{uuid.uuid4().hex}", self / name
+    def reserve(self, count: int = 1) -> int:
+        """The first of ``count`` numbers that are greater than all reserved in this folder before."""
+        if not (counters := self.numbers(_COUNTER)):
+            (self / f"{_COUNTER}{count}").create()
+            return 0
+        (self / f"{_COUNTER}{counters[-1]}").move_to(self / f"{_COUNTER}{counters[-1] + count}")
+        return counters[-1]
+
+    def move_to(self, target: "Folder") -> None:
+        """Rename this folder to ``target``, which must not exist."""
+        self._files.mkdirs(target._location.getParent())
+        if target.exists() or not self._files.rename(self._location, target._location):
+            raise OSError(f"Could not publish {target.path}: is another job writing there?")
+
+    def copy_to(self, target: "Folder") -> None:
+        """Copy a small folder, without a Spark job."""
+        copy = getattr(self.spark._jvm, "org.apache.hadoop.fs.FileUtil").copy
+        copy(self._files, self._location, target._files, target._location, False, self._files.getConf())
+
+    def hide(self, name: str) -> "Folder":
+        """Give an entry a name that Spark skips, and return it under that name."""
+        hidden = self / f"{SUPERSEDED}{name.replace('=', '-')}-{uuid.uuid4().hex[:8]}"
+        (self / name).move_to(hidden)
+        return hidden
+
+    def discard(self) -> None:
+        """Remove a folder that the caller has made itself, in this run."""
+        self._files.delete(self._location, True)
+
+    @contextmanager
+    def draft(self) -> Iterator["Folder"]:
+        """A hidden place in this folder to write to. What has not been moved out of it at the end is given up."""
+        draft = self / f"_draft-{uuid.uuid4().hex}"
         try:
-            write(draft.path)
-            if target.exists() or not draft.count():
-                return False
-            if not self._files.rename(draft._location, target._location):
-                raise OSError(f"Could not publish {target.path}")
-            self._published[name] = target
-            return True
+            yield draft
         finally:
-            self._files.delete(draft._location, True)
-
-    def withdraw_own(self, keep: int) -> None:
-        """Remove what this very object has published, except for the newest ``keep`` entries."""
-        for name in list(self._published)[:-keep]:
-            self._files.delete(self._published.pop(name)._location, True)
-
-    def newest_version(self) -> int:
-        """Number of the newest published version; 0 before the first."""
-        return max(self.numbers(_VERSION), default=0)
+            draft.discard()
 
     def version(self, number: int) -> "Folder":
         """Folder of one version."""
-        return self / f"{_VERSION}{number}"
+        return self / f"{VERSION}{number}"
+
+    def newest_version(self) -> int:
+        """Number of the newest version whose publication was completed; 0 before the first."""
+        complete = (n for n in reversed(self.numbers(VERSION)) if (self.version(n) / _COMPLETE).exists())
+        return next(complete, 0)
 
     def publish_version(self, write: Callable[[str], None]) -> int:
-        """Publish what ``write`` writes as the next version, and return its number."""
-        number = self.newest_version() + 1
-        if not self.publish(f"{_VERSION}{number}", write):
-            raise OSError(f"Version {number} of {self.path} was not published: is another job writing there?")
+        """Publish what ``write`` writes as the next version, and return its number.
+
+        A version counts from the moment that one empty file is added to it. So this is safe on an object store too,
+        where a folder is renamed file by file.
+        """
+        number = max(self.numbers(VERSION), default=0) + 1
+        with self.draft() as draft:
+            write(draft.path)
+            draft.move_to(self.version(number))
+        self._files.create((self.version(number) / _COMPLETE)._location, False).close()
         return number
 
+    def hide_versions_before(self, number: int) -> dict[int, "Folder"]:
+        """Hide older versions from readers that know nothing of versions; return where each of them is now."""
+        return {older: self.hide(f"{VERSION}{older}") for older in self.numbers(VERSION) if older < number}
+
     def _entries(self, pattern: str) -> Sequence:
         return self._files.globStatus((self / pattern)._location) or []

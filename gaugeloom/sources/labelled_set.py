@@ -4,26 +4,33 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeloom.schemas import TRAINING_RECORDS
-from gaugeloom.sources.folders import Folder
+from gaugeloom.sources.folders import VERSION, Folder
 
 # ``line_no`` is optional. It names a record and settles the order of records with equal times.
 LINE_SCHEMA = "line_no bigint, machine_id string, valeur double, timestamp string, type_capteur string, label bigint"
 
 
-def write_labelled_set(records: DataFrame, path: str) -> None:
-    """Write one JSON object per record. The new set replaces an older one at ``path`` only once it is complete."""
+def write_labelled_set(records: DataFrame, path: str, keep_older: bool = False) -> None:
+    """Write one JSON object per record. The new set replaces an older one at ``path`` only once it is complete.
+
+    Older sets are then hidden, so that any JSON reader finds just the new one there. With ``keep_older`` they stay in
+    place for the jobs still reading them, which suits an object store, where hiding them would mean copying them.
+    """
     fields = [name for name in TRAINING_RECORDS.columns if name in records.columns]
     lines = records.select(*fields).withColumnRenamed("ts_text", "timestamp")
-    Folder(records.sparkSession, path).publish_version(lines.write.json)
+    folder = Folder(records.sparkSession, path)
+    number = folder.publish_version(lines.write.json)
+    if not keep_older:
+        folder.hide_versions_before(number)
 
 
 def read_labelled_set(spark: SparkSession, path: str) -> DataFrame:
-    """Read the newest set written to ``path``, or plain JSON Lines files lying there.
+    """Read the newest complete set written to ``path``, or plain JSON Lines files lying there.
 
     Records without a ``line_no`` are numbered by their place in the files. A broken line becomes a record of nulls.
     """
     folder = Folder(spark, path)
-    newest = folder.newest_version()
-    lines = spark.read.schema(LINE_SCHEMA).json(folder.version(newest).path if newest else path)
+    newest = folder.version(folder.newest_version()) if folder.numbers(VERSION) else folder
+    lines = spark.read.schema(LINE_SCHEMA).json(newest.path)
     numbered = lines.withColumn("line_no", F.coalesce("line_no", F.monotonically_increasing_id()))
     return numbered.withColumnRenamed("timestamp", "ts_text")

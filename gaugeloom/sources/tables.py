@@ -1,33 +1,45 @@
 """Parquet tables: reading the plant's input tables, and writing output tables safely."""
 
 import math
+import time
 import uuid
+from collections.abc import Callable, Container
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from gaugeloom.functions.clock import DAY, utc_day
 from gaugeloom.schemas import PLANT_TABLES, Layout
-from gaugeloom.sources.folders import ANY_VERSION, Folder
+from gaugeloom.sources.folders import VERSION, Folder
 from gaugeloom.sources.workspace import fresh_path
 
-# Columns that stand for a table's folders.
+# The column that stands for the folder of a batch.
 BATCH_COLUMN = "batch"
-DAY_COLUMN = "day"
-
-# The labels of the batches that streams append start with this.
-STREAM_LABEL = "stream-"
 
 _BATCH = f"{BATCH_COLUMN}="
+_REWRITTEN = f"{_BATCH}_base"
+_DAY = "day"
+_NO_DAY = f"{_DAY}=__HIVE_DEFAULT_PARTITION__"
 _REVISION = "revision"
 
+# UTC days are counted from the epoch. ``None`` is the day of the rows without a time, and of tables without days.
+Days = Container[int | None]
+
 
 def read_parquet(spark: SparkSession, path: str, layout: Layout) -> DataFrame:
-    """Read a Parquet file or folder, or the current content of a :class:`Table`."""
-    if Folder(spark, path).count(ANY_VERSION):
+    """Read a Parquet file or folder, the current content of a :class:`Table`, or the newest published snapshot."""
+    folder = Folder(spark, path)
+    if _is_table(folder):
         return Table(spark, path, layout).read()
-    return spark.read.schema(layout.ddl).parquet(path).select(*layout.columns)
+    newest = folder.version(folder.newest_version()) if folder.numbers(VERSION) else folder
+    return spark.read.schema(layout.ddl).parquet(newest.path).select(*layout.columns)
+
+
+def publish_snapshot(rows: DataFrame, path: str, layout: Layout) -> None:
+    """Publish ``rows`` as a whole table that supersedes the one at ``path``, which may be in an object store."""
+    writer = _by_day(rows, layout).write.partitionBy(_DAY) if layout.day_of else rows.selectExpr(*layout.casts).write
+    Folder(rows.sparkSession, path).publish_version(writer.parquet)
 
 
 def read_last_days(
@@ -35,13 +47,13 @@ def read_last_days(
 ) -> DataFrame:
     """Read at least the rows of the ``seconds`` before ``now``, or before the newest row.
 
-    Of a :class:`Table` only the folders of those days are opened. Plain Parquet is left to its own statistics.
+    Of a :class:`Table` only the folders of those days are listed. Plain Parquet is left to its own statistics.
     """
-    if not Folder(spark, path).count(ANY_VERSION):
+    if not _is_table(Folder(spark, path)):
         return read_parquet(spark, path, layout)
     table = Table(spark, path, layout)
-    last_day = utc_day(F.lit(now)) if now else F.lit(max(table.days(), default=None)).cast("date")
-    return table.read(F.col(DAY_COLUMN).between(F.date_sub(last_day, math.ceil(seconds / DAY)), last_day))
+    last_day = int(now.timestamp() // DAY) if now else table.last_day() or 0
+    return table.read(range(last_day - math.ceil(seconds / DAY), last_day + 1))
 
 
 def plant_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -55,17 +67,18 @@ def no_rows(spark: SparkSession, layout: Layout) -> DataFrame:
 
 
 class Table:
-    """An output table: plain Parquet files in ``<path>/version=N/batch=LABEL[/day=DATE]``.
+    """An output table: plain Parquet files in ``<path>/day=DATE/version=N/batch=LABEL``.
 
-    Every write appears completely or not at all, and written files are never changed. Only one job at a time may
-    write to a table. Versions before the newest are not read any more and can be expired by the storage system.
+    Days are independent: each is appended to and rewritten by one rename, and no operation looks into other days than
+    its own. A write that was stopped between two days is completed by repeating it. Written files are never changed.
+    A rewrite hides the version before it, except that a table without days keeps one for the readers still at work.
     """
 
     def __init__(self, spark: SparkSession, path: str, layout: Layout):
         self.spark = spark
         self.layout = layout
         self.folder = Folder(spark, path)
-        if self.folder.is_file() or self.folder.count() > self.folder.count(ANY_VERSION):
+        if self.folder.is_file() or self.folder.count() > self.folder.count(f"{_DAY}=*"):
             raise ValueError(f"{path} holds files that are not a table's; load them into a table in another folder")
 
     @classmethod
@@ -80,56 +93,62 @@ class Table:
         table.replace(rows)
         return table
 
-    @property
-    def version(self) -> int:
-        """How often the content has been replaced."""
-        return self.folder.newest_version()
-
     def exists(self) -> bool:
         """Whether anything has been written."""
-        return self._current().exists()
+        return _is_table(self.folder)
+
+    def versions(self, days: Days | None = None) -> dict[int | None, int]:
+        """For each of these days that has rows, how often it has been rewritten."""
+        return {day: _version(folder) for day, folder in self._days(days).items() if _current(folder).count()}
 
-    def batch_count(self) -> int:
-        """Number of the batches that make up the content."""
-        return self._current().count()
+    def last_day(self) -> int | None:
+        """The newest day that has rows."""
+        days = self._days()
+        return next((day for day in sorted(days.keys() - {None}, reverse=True) if _current(days[day]).count()), None)
 
-    def days(self) -> set[str]:
-        """The days that have rows, as ISO dates."""
-        return {name.partition("=")[2] for name in self._current().names(f"{_BATCH}*/{DAY_COLUMN}=[0-9]*")}
+    def batch_count(self, days: Days | None = None) -> int:
+        """Number of the batch folders that make up these days."""
+        return sum(_current(folder).count() for folder in self._days(days).values())
 
-    def has_batch(self, label_prefix: str) -> bool:
-        """Whether rows have been appended under a label that starts like this."""
-        return self._current().count(f"{_BATCH}{label_prefix}*") > 0
+    def has_batch(self, label_prefix: str, days: Days | None = None) -> bool:
+        """Whether rows of these days have been appended under a label that starts like this."""
+        return any(_current(folder).count(f"{_BATCH}{label_prefix}*") for folder in self._days(days).values())
 
-    def read(self, folders: Column | None = None) -> DataFrame:
-        """The rows stored now. ``folders``, a condition on the batch and day columns, limits what is opened."""
-        current, layout = self._current(), self.layout
-        if not current.exists():
+    def read(self, days: Days | None = None, only: Column | None = None, few: bool = False) -> DataFrame:
+        """The rows stored now.
+
+        Args:
+            days: The days to open; all by default.
+            only: A condition on :data:`BATCH_COLUMN` or on the key.
+            few: Whether so few rows meet the condition that one task should take them, without a shuffle.
+        """
+        layout = self.layout
+        batches = {current.path: current.count() for current in map(_current, self._days(days).values())}
+        if not any(batches.values()):
             return no_rows(self.spark, layout)
-        schema = f"{layout.ddl}, {_REVISION} int, {BATCH_COLUMN} string, {DAY_COLUMN} date"
-        rows = self.spark.read.schema(schema).parquet(current.path)
-        if folders is not None:
-            rows = rows.where(folders)
-        if layout.key and current.count() > 1:
-            newest_first = Window.partitionBy(*layout.key).orderBy(F.desc(_REVISION))
-            rows = rows.withColumn("_age", F.row_number().over(newest_first)).where(F.col("_age") == 1)
-        return rows.select(*layout.columns)
+        schema = f"{layout.ddl}, {_REVISION} bigint, {BATCH_COLUMN} string"
+        reader = self.spark.read.schema(schema).option("basePath", self.folder.path)
+        rows = reader.parquet(*filter(batches.get, batches))
+        rows = rows if only is None else rows.where(only)
+        rows = rows.coalesce(1) if few else rows
+        if layout.key and max(batches.values()) > 1:
+            age = f"row_number() OVER (PARTITION BY {', '.join(layout.key)} ORDER BY {_REVISION} DESC) AS _age"
+            rows = rows.selectExpr("*", age).where("_age = 1")
+        return rows.selectExpr(*layout.columns)
 
     def stream(self) -> DataFrame:
-        """Follow what streams append to the table, from their first batch on. A rewrite is not delivered again."""
+        """Follow all that is appended to the table. Rewritten rows are not delivered, so keep up with compaction."""
         reader = self.spark.readStream.schema(self.layout.ddl).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder.path}/{ANY_VERSION}/{_BATCH}{STREAM_LABEL}*")
+        return reader.parquet(f"{self.folder.path}/{_DAY}=*/{VERSION}*/{_BATCH}[^_]*")
 
     def append(self, rows: DataFrame, label: str | None = None) -> None:
         """Add rows. Of several appends under one ``label`` only the first counts, so a batch can be retried."""
         batch = f"{_BATCH}{label or uuid.uuid4()}"
-        if self.folder.count(f"{ANY_VERSION}/{batch}"):
-            # A stream's state moves on only if its batch is computed.
-            rows.write.format("noop").mode("append").save()
-            return
-        current = self._current()
-        revision = current.count() if self.layout.key else 0
-        current.publish(batch, lambda draft: self._write(rows, draft, revision))
+        with self.folder.draft() as draft:
+            self._write(rows, draft, revision=1 + self.folder.reserve() if self.layout.key else 0)
+            for day in draft.names():
+                if not (self.folder / day).count(f"*/{batch}"):
+                    (draft / day).move_to(_current(self.folder / day) / batch)
 
     def upsert(self, rows: DataFrame, label: str | None = None) -> None:
         """Insert or update rows by the layout's key. Only ``rows`` are written, however large the table is."""
@@ -137,37 +156,94 @@ class Table:
             raise ValueError(f"{self.folder.path} has no key to upsert by")
         self.append(rows, label)
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows``, which may be derived from the table itself, its whole content."""
-        superseded = self._current()
-        batches = superseded.count()
-
-        def write(draft: str) -> None:
-            self._write(rows, f"{draft}/{_BATCH}base", revision=0)
-            if superseded.count() != batches:
-                raise OSError(f"Rows were appended to {self.folder.path} while it was rewritten; stop that job first")
-
-        self.folder.publish_version(write)
-
-    def compact(self) -> None:
-        """Rewrite the many small batches of a stream as one batch of well-sized files."""
-        if self.batch_count() < 2:
+    def exchange(self, keys: DataFrame, rows: DataFrame) -> None:
+        """Put ``rows`` in the place of the stored rows that have one of the ``keys``, in one step."""
+        self.replace(self.read().join(keys, list(self.layout.key), "left_anti").unionByName(rows))
+
+    def replace(self, rows: DataFrame, days: Days | None = None) -> None:
+        """Make ``rows``, which may be derived from the table itself, the whole content of these days, or of all."""
+        superseded = {folder.path.rpartition("/")[2]: _current(folder).count() for folder in self._days(days).values()}
+        with self.folder.draft() as draft:
+            self._write(rows, draft, revision=0)
+            for day in sorted({*superseded, *draft.names()}):
+                folder, version = self.folder / day, draft / f"_{day}"
+                version.create()
+                if (draft / day).exists():
+                    (draft / day).move_to(version / _REWRITTEN)
+                if _current(folder).count() != superseded.get(day, 0):
+                    raise OSError(f"Rows were appended to {folder.path} while it was rewritten; try again")
+                number = _version(folder) + 1
+                version.move_to(folder.version(number))
+                self._superseded(folder, number)
+
+    def compact(self, quiet_seconds: float = 0, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
+        """Rewrite as well-sized, sorted files each day that has several batches and none from the last seconds.
+
+        ``fold`` may merge the rows of those days on the way.
+        """
+        currents = {day: _current(folder) for day, folder in self._days().items()}
+        quiet_since = time.time() - quiet_seconds if quiet_seconds else math.inf
+        days = {day: at.path for day, at in currents.items() if at.count() > 1 and at.modified_at() < quiet_since}
+        if not days:
             return
-        stored = self.spark.read.option("recursiveFileLookup", True).parquet(self._current().path)
+        stored = self.spark.read.option("recursiveFileLookup", True).parquet(*days.values())
         if lost := set(stored.columns) - {*self.layout.columns, _REVISION}:
             raise ValueError(f"{self.folder.path} has another layout; compacting would lose {sorted(lost)}")
-        by_day = {DAY_COLUMN: utc_day(self.layout.day_of)} if self.layout.day_of else {}
-        self.replace(self.read().withColumns(by_day).hint("rebalance", *by_day))
+        by_day = {_DAY: utc_day(self.layout.day_of)} if self.layout.day_of else {}
+        rows = fold(self.read(days)).withColumns(by_day).hint("rebalance", *by_day)
+        self.replace(rows.sortWithinPartitions(*self.layout.key) if self.layout.key else rows, days)
+
+    def _days(self, days: Days | None = None) -> dict[int | None, Folder]:
+        names = {_day_number(name): name for name in self.folder.names(f"{_DAY}=*")}
+        return {day: self.folder / name for day, name in names.items() if days is None or day in days}
+
+    def _write(self, rows: DataFrame, draft: Folder, revision: int) -> None:
+        revised = [f"{revision}L AS {_REVISION}"] if self.layout.key else []
+        if self.layout.day_of:
+            _by_day(rows, self.layout, *revised).write.partitionBy(_DAY).parquet(draft.path)
+        else:
+            rows.selectExpr(*self.layout.casts, *revised).write.parquet(f"{draft.path}/{_NO_DAY}")
 
-    def _current(self) -> Folder:
-        return self.folder.version(self.version)
+    def _superseded(self, day: Folder, newest: int) -> dict[int, Folder]:
+        return day.hide_versions_before(newest if self.layout.day_of else newest - 1)
 
-    def _write(self, rows: DataFrame, path: str, revision: int) -> None:
-        layout = self.layout
-        rows = rows.selectExpr(*layout.casts)
-        if layout.key:
-            rows = rows.withColumn(_REVISION, F.lit(revision))
-        if layout.day_of:
-            rows.withColumn(DAY_COLUMN, utc_day(layout.day_of)).write.partitionBy(DAY_COLUMN).parquet(path)
-        else:
-            rows.write.parquet(path)
+
+class StreamTable(Table):
+    """A table without days that one stream keeps for itself. It stays small, because it cleans up after itself."""
+
+    def __init__(self, spark: SparkSession, path: str, layout: Layout):
+        super().__init__(spark, path, layout)
+        self._own_versions: set[int] = set()
+
+    def tidy(self, most_batches: int, label: str) -> None:
+        """Before the batch ``label``, compact a table of ``most_batches``; but not if that batch is being retried."""
+        if self.batch_count() >= most_batches and not self.has_batch(label):
+            self.compact()
+
+    def _superseded(self, day: Folder, newest: int) -> dict[int, Folder]:
+        self._own_versions.add(newest)
+        hidden = super()._superseded(day, newest)
+        for number in self._own_versions & hidden.keys():
+            self._own_versions.remove(number)
+            hidden.pop(number).discard()
+        return hidden
+
+
+def _is_table(folder: Folder) -> bool:
+    return folder.count(f"{_DAY}=*/{VERSION}*") > 0
+
+
+def _by_day(rows: DataFrame, layout: Layout, *further: str) -> DataFrame:
+    return rows.selectExpr(*layout.casts, *further).withColumn(_DAY, utc_day(layout.day_of))
+
+
+def _day_number(name: str) -> int | None:
+    return None if name == _NO_DAY else int(np.datetime64(name.partition("=")[2], "D").astype(int))
+
+
+def _version(day: Folder) -> int:
+    return max(day.numbers(VERSION), default=0)
+
+
+def _current(day: Folder) -> Folder:
+    return day.version(_version(day))

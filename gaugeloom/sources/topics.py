@@ -2,21 +2,29 @@
 
 Both are read as a stream of ``msg_id``, ``msg_key``, ``payload`` and ``received_at``, from the earliest message on.
 Both are written with records of ``key``, ``value`` and ``timestamp``; further text columns travel as headers.
+
+A limit on the size of batches holds only for the ``paced`` stream. That is for jobs that treat each message alone. A
+watermark or a memory of lags would move on between the pieces of one backlog, so such jobs take the backlog whole.
 """
 
+import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from gaugeloom.schemas import ARCHIVE, OUTGOING_MESSAGES, PLANT_TABLES, SENSOR_MESSAGES, Layout
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.tables import plant_table
+from gaugeloom.sources.workspace import cached
 
 _PARTITION_BITS = 16
 
+# The bits of a ``monotonically_increasing_id`` that count the rows within a partition.
+_ROW_MASK = 2**33 - 1
+
 # Spark does not give a task less of a file than this.
 _LEAST_SPLIT_BYTES = 4 * 2**20
 
@@ -28,7 +36,7 @@ class KafkaTopic:
     Attributes:
         servers: The bootstrap servers.
         name: The topic.
-        max_per_batch: Most messages in one batch, which limits how fast a backlog is worked off.
+        max_per_batch: Most messages in one batch of the paced stream.
         options: Further options of Spark's Kafka source and sink, such as ``kafka.security.protocol``.
     """
 
@@ -37,9 +45,9 @@ class KafkaTopic:
     max_per_batch: int | None = None
     options: Mapping[str, str] = field(default_factory=dict)
 
-    def read_options(self, tasks: int) -> dict[str, str]:
+    def read_options(self, tasks: int, paced: bool = False) -> dict[str, str]:
         """Source options. The partition of a busy machine is split by offset so that ``tasks`` tasks share the work."""
-        limit = {"maxOffsetsPerTrigger": str(self.max_per_batch)} if self.max_per_batch else {}
+        limit = {"maxOffsetsPerTrigger": str(self.max_per_batch)} if paced and self.max_per_batch else {}
         return {
             "kafka.bootstrap.servers": self.servers,
             "subscribe": self.name,
@@ -53,18 +61,17 @@ class KafkaTopic:
         """Sink options."""
         return {"kafka.bootstrap.servers": self.servers, "topic": self.name, **self.options}
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, paced: bool = False) -> DataFrame:
         """Subscribe to the topic."""
-        options = self.read_options(spark.sparkContext.defaultParallelism)
+        options = self.read_options(spark.sparkContext.defaultParallelism, paced)
         return from_kafka_records(spark.readStream.format("kafka").options(**options).load())
 
-    def send(self, records: DataFrame) -> None:
-        """Publish a table of records, each at least once."""
-        to_kafka_records(records).write.format("kafka").options(**self.write_options()).save()
+    def create(self, spark: SparkSession) -> None:
+        """Nothing to do: the broker makes its topics."""
 
-    def sender(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that publishes a stream of records, each at least once."""
-        return to_kafka_records(records).writeStream.format("kafka").options(**self.write_options())
+    def send(self, records: DataFrame, label: str | None = None) -> None:
+        """Publish a table of records, each at least once, whatever its ``label``."""
+        to_kafka_records(records).write.format("kafka").options(**self.write_options()).save()
 
 
 @dataclass(frozen=True)
@@ -73,27 +80,38 @@ class FolderTopic:
 
     Attributes:
         path: The folder. The raw archive is such a folder, so it can be replayed like the topic itself.
-        max_per_batch: Most files in one batch, which limits how fast a backlog is worked off.
+        max_per_batch: Most files in one batch of the paced stream.
     """
 
     path: str
     max_per_batch: int | None = None
 
-    def stream(self, spark: SparkSession) -> DataFrame:
+    def stream(self, spark: SparkSession, paced: bool = False) -> DataFrame:
         """Follow the folder."""
-        return stream_parquet(spark, self.path, SENSOR_MESSAGES, self.max_per_batch)
+        return stream_parquet(spark, self.path, SENSOR_MESSAGES, self.max_per_batch if paced else None)
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The messages that the folder holds now, with their ``headers``."""
-        return spark.read.schema(f"{SENSOR_MESSAGES.ddl}, headers map<string,string>").parquet(self.path)
-
-    def send(self, records: DataFrame) -> None:
-        """Add a table of records."""
-        _as_messages(records).write.mode("append").parquet(self.path)
-
-    def sender(self, records: DataFrame) -> DataStreamWriter:
-        """A writer that adds a stream of records, each exactly once."""
-        return _as_messages(records).writeStream.format("parquet").option("path", self.path)
+        reader = spark.read.schema(f"{SENSOR_MESSAGES.ddl}, headers map<string,string>")
+        return reader.parquet(self.path, recursiveFileLookup=True)
+
+    def create(self, spark: SparkSession) -> None:
+        """Make the folder, so that it can be followed before its first message."""
+        Folder(spark, self.path).create()
+
+    def send(self, records: DataFrame, label: str | None = None) -> None:
+        """Add a table of records at once, under ids that rise as offsets do. A ``label`` is accepted only once."""
+        folder = Folder(records.sparkSession, self.path)
+        stretch = folder / (label or uuid.uuid4().hex)
+        folder.create()
+        if stretch.exists():
+            return
+        with cached(records), folder.draft() as draft:
+            if sizes := dict(records.groupBy(F.spark_partition_id()).count().collect()):
+                counts = [sizes.get(partition, 0) for partition in range(max(sizes))]
+                first_ids = list(accumulate(counts, initial=folder.reserve(sum(sizes.values()))))
+                _as_messages(records, first_ids).write.parquet(draft.path)
+                draft.move_to(stretch)
 
 
 Topic = KafkaTopic | FolderTopic
@@ -132,7 +150,7 @@ def to_kafka_records(records: DataFrame) -> DataFrame:
 
 def stream_parquet(spark: SparkSession, path: str, layout: Layout, max_files: int | None = None) -> DataFrame:
     """Follow a folder of Parquet files, or read a single file as a stream that ends."""
-    reader = spark.readStream.schema(layout.ddl)
+    reader = spark.readStream.schema(layout.ddl).option("recursiveFileLookup", True)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     if Folder(spark, path).is_file():
@@ -167,10 +185,11 @@ def _spread(messages: DataFrame, path: str) -> DataFrame:
     return messages.repartition(cores, "msg_id") if "msg_id" in messages.columns else messages.repartition(cores)
 
 
-def _as_messages(records: DataFrame) -> DataFrame:
-    """A folder has no offsets, so the ``msg_id`` is a hash of the record; identical records share it."""
+def _as_messages(records: DataFrame, first_ids: list[int]) -> DataFrame:
+    """Records as messages, numbered on from the first id of their partition."""
+    first_id = F.split(F.lit(" ".join(map(str, first_ids))), " ").cast("array<bigint>")[F.spark_partition_id()]
     return records.select(
-        F.xxhash64(*OUTGOING_MESSAGES.columns).alias("msg_id"),
+        (first_id + F.monotonically_increasing_id().bitwiseAND(_ROW_MASK)).alias("msg_id"),
         F.col("key").cast("string").alias("msg_key"),
         F.col("value").alias("payload"),
         F.col("timestamp").alias("received_at"),

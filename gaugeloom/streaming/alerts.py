@@ -1,21 +1,27 @@
 """Streams that watch the scores and tell the operators."""
 
+import time
 from collections.abc import Callable
+from functools import lru_cache
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from gaugeloom.domain import ALERT_THRESHOLD, SCORE, SERIES_KEY
+from gaugeloom.domain import ALERT_THRESHOLD, CONFIG_REFRESH_SECONDS, SCORE, SERIES_KEY
 from gaugeloom.functions.scores import count_above, is_rising_edge, severity
 from gaugeloom.functions.sensors import is_identified
 from gaugeloom.operators import panels
 from gaugeloom.operators.alerts import SCORE_ORDER, earlier_scores
-from gaugeloom.operators.thresholds import with_threshold_in_force
+from gaugeloom.operators.thresholds import threshold_in_force
 from gaugeloom.sources.tables import Table
 from gaugeloom.streaming.memory import start_with_lags
+from gaugeloom.streaming.recovery import recovering
 from gaugeloom.streaming.runner import Output, StreamSettings, for_each_batch, state_on_disk
 
+# What a stored alert is recognised by after progress was lost.
+_MOMENT = ("ts", *SERIES_KEY)
+
 
 def start_notices(
     scores: DataFrame, output: Output, settings: StreamSettings, threshold: float = ALERT_THRESHOLD
@@ -25,6 +31,7 @@ def start_notices(
     def edges(rows: DataFrame) -> DataFrame:
         return rows.where(is_rising_edge(SCORE, "prev_score", threshold)).withColumn("niveau", severity(SCORE))
 
+    output = recovering(output, settings, (*_MOMENT, SCORE))
     return start_with_lags(_series_rows(scores), SCORE_ORDER, SCORE, ["prev_score"], edges, output, settings)
 
 
@@ -43,6 +50,7 @@ def start_alarms(
         is_on, was_on = (count_above(window, threshold) >= m for window in ([SCORE, *earlier[:-1]], earlier))
         return rows.where(is_on != was_on).withColumn("transition", F.when(is_on, "raised").otherwise("cleared"))
 
+    output = recovering(output, settings, (*_MOMENT, "transition"))
     return start_with_lags(_series_rows(scores), SCORE_ORDER, SCORE, earlier, transitions, output, settings)
 
 
@@ -55,13 +63,19 @@ def start_alerts(
 ) -> StreamingQuery:
     """Append the scores that reach the global threshold in force at their time; those without a time are left out.
 
-    Rules and change log are read anew for each batch, so a new threshold needs no restart. It applies from the next
-    full minute of event time, so a replay raises the same alerts as the live run.
+    Rules and change log are read again as soon as they have new files, and else once a minute, so a new threshold needs
+    no restart. It applies from the next full minute of event time, so a replay raises the same alerts as the live run.
     """
+    output = recovering(output, settings, (*_MOMENT, SCORE))
+
+    @lru_cache(maxsize=1)
+    def thresholds_for(files: frozenset[str], minute: float) -> Callable[[DataFrame], DataFrame]:
+        return threshold_in_force(load_rules(), load_changes())
 
     def raise_alerts(rows: DataFrame, label: str) -> None:
-        judged = with_threshold_in_force(rows, load_rules(), load_changes())
-        output.append(judged.where(F.col(SCORE) >= F.col("seuil")), label)
+        files = frozenset(load_rules().inputFiles() + load_changes().inputFiles())
+        with_threshold = thresholds_for(files, time.monotonic() // CONFIG_REFRESH_SECONDS)
+        output.append(with_threshold(rows).where(F.col(SCORE) >= F.col("seuil")), label)
 
     timed = scores.where(F.col("ts").isNotNull()).select(*SERIES_KEY, *SCORE_ORDER)
     return for_each_batch(timed, raise_alerts, settings)

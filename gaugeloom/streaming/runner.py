@@ -12,7 +12,6 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gaugeloom.domain import TICK_SECONDS
 from gaugeloom.operators.skew import SHUFFLE_SETTING, shuffle_tasks
 from gaugeloom.sources.folders import Folder
-from gaugeloom.sources.tables import STREAM_LABEL
 from gaugeloom.sources.workspace import fresh_path
 
 _STATE_ON_DISK = {
@@ -73,7 +72,7 @@ def for_each_batch(
     After a stop, the last batch may be handled a second time, under the same label.
     """
     spark = stream.sparkSession
-    name = _stream_name(spark, settings)
+    name = stream_name(spark, settings)
     writer = stream.writeStream.foreachBatch(lambda rows, number: handle(rows, f"{name}-{number}"))
     # Spark adapts the number of partitions neither for a stream's state nor, by default, for a cached batch.
     defaults = {
@@ -110,12 +109,12 @@ def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[No
             spark.conf.unset(name)
 
 
-def _stream_name(spark: SparkSession, settings: StreamSettings) -> str:
+def stream_name(spark: SparkSession, settings: StreamSettings) -> str:
     """A name that lives as long as the progress does.
 
     Batch numbers begin again when progress is lost. Without a new name, the new batches would pass for written.
     """
     names = Folder(spark, settings.progress) / "name"
     if not names.count():
-        (names / f"{STREAM_LABEL}{uuid.uuid4().hex[:12]}").create()
+        (names / f"stream-{uuid.uuid4().hex[:12]}").create()
     return names.names()[0]

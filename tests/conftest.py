@@ -17,6 +17,13 @@ from tests.learnable_plant import write_learnable_plant
 from tests.support import local_session, session_settings
 
 
+def data_folder(name: str) -> str:
+    """One of the data folders in ``TEST_DATA_DIR``."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
     return local_session()
@@ -25,13 +32,13 @@ def spark() -> SparkSession:
 @pytest.fixture(scope="session")
 def plant() -> str:
     """A plant data folder with some tens of thousands of readings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return data_folder("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def small_plant() -> str:
     """A plant data folder with a few thousand readings."""
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return data_folder("sf0.001")
 
 
 @pytest.fixture(scope="session")

@@ -13,7 +13,7 @@ from gaugeloom.plans.catalogue import QUERIES
 from gaugeloom.sources.models import load_model
 from gaugeloom.sources.tables import read_parquet
 from gaugeloom.sources.topics import FolderTopic
-from tests.support import assert_matches_sql, at, deliver, run_sql, tuples
+from tests.support import assert_matches_sql, at, deliver, payload, run_sql, tuples
 
 
 @pytest.fixture
@@ -61,6 +61,11 @@ def test_from_schedules_to_a_retrained_model(spark, run, awkward_plant, learnabl
     run("label", ticks=f"{awkward_plant}/scenario_ticks.parquet", labelled=tmp_path / "set")
     report = json.loads(run("train", labelled=tmp_path / "set", model=tmp_path / "model", trees=3))
     assert report["label_0"] + report["label_1"] == report["records"] > report["train_rows"] > report["test_rows"] > 0
+    assert (report["trees"], report["partitions"]) == (3, 8)
+    history = f"{awkward_plant}/reading_history.parquet"
+    published = run("publish", labelled=tmp_path / "set", readings=history, store=tmp_path / "store", trees=3)
+    assert json.loads(published) == report
+    assert load_model(spark, str(tmp_path / "store" / "model")).version == 1
     inputs = {"readings": "reading_history", "reports": "fault_reports"}
     paths = {option: f"{learnable_plant}/{name}.parquet" for option, name in inputs.items()}
     report = json.loads(run("retrain", **paths, model=tmp_path / "model", look_back_days=1, now="2025-03-10T00:05"))
@@ -100,6 +105,31 @@ def test_from_devices_to_the_control_room(spark, run, read, awkward_plant, model
     assert json.loads(run("board", predictions=predictions, register=register, look_back=600))["active_machines"] == 2
 
 
+def test_bridge_and_service_double_nothing_when_progress_is_lost(read, model_path, tmp_path):
+    layouts = {"clean_readings": schemas.CLEAN_READINGS, "minute_kpi": schemas.KPI, "predictions": schemas.PREDICTIONS}
+    paths = [f"--{name}={tmp_path / name}" for name in ("publishes", "topic", "rules", "output")]
+    deliver(tmp_path / "rules", schemas.ALERT_CONFIG, [])
+
+    def serve(progress: str, *seconds: int) -> list[list]:
+        publishes = [("plant/a/temp", payload("a", 90, at(second)), at(second)) for second in seconds]
+        deliver(tmp_path / "publishes", schemas.DEVICE_PUBLISHES, publishes)
+        options = [f"--model={model_path}", f"--progress={tmp_path / progress}", "--max-per-batch=1"]
+        main(["serve", *paths, *options, "--until-caught-up"])
+        return [tuples(read(tmp_path / "output" / name, layout)) for name, layout in layouts.items()]
+
+    serve("first", 0, 0, 100)
+    stored = serve("first", 1)
+    assert list(map(len, stored)) == [4, 1, 4]
+    assert serve("second") == stored
+    assert list(map(len, serve("second", 100))) == [5, 1, 5]
+    assert list(map(len, serve("third", 200))) == [6, 2, 6]
+
+
+def test_a_command_wants_either_folders_or_a_database(run):
+    with pytest.raises(SystemExit, match="either --database or --predictions and --register"):
+        run("board", predictions="somewhere")
+
+
 def test_looking_after_the_tables(run, read, learnable_plant, model_path, tmp_path):
     topic, readings, kpi = Path(learnable_plant) / "sensor_messages.parquet", tmp_path / "readings", tmp_path / "kpi"
     run("load", parquet=f"{learnable_plant}/score_history.parquet", table=readings, kind="readings")
@@ -123,16 +153,17 @@ def test_looking_after_the_tables(run, read, learnable_plant, model_path, tmp_pa
 def test_repairing_recent_minutes_from_the_archive(run, read, awkward_plant, tmp_path):
     run("archive", topic=f"{awkward_plant}/sensor_messages.parquet", output=tmp_path / "archive")
     run("repair-kpi", archive=tmp_path / "archive", kpi=tmp_path / "kpi", since="2025-03-10T01:00:30+01:00")
-    late_minutes = f"""
+    closed_minutes = f"""
         SELECT ts, type_kpi, valeur, reading_count FROM ({kpi_sql.KPI_LATE_REPAIR})
-        WHERE outcome <> 'kept' AND ts >= '2025-03-10'"""
-    assert_matches_sql(read(tmp_path / "kpi", schemas.KPI).drop("unite"), late_minutes, awkward_plant)
+        WHERE ts >= '2025-03-10' AND ts + INTERVAL 90 SECOND <= (SELECT max(received_at) FROM sensor_messages)"""
+    assert_matches_sql(read(tmp_path / "kpi", schemas.KPI).drop("unite"), closed_minutes, awkward_plant)
 
 
 @pytest.mark.parametrize(
     ("command", "layout"),
     [
         ("clean", schemas.CLEAN_READINGS),
+        ("debug", schemas.CLEAN_READINGS),
         ("dedupe", schemas.READINGS),
         ("enabled-only", schemas.ENABLED_READINGS),
         ("machine-kpi", schemas.MACHINE_KPI),

@@ -6,9 +6,13 @@ from pyspark.sql import functions as F
 from gaugeloom import schemas
 from gaugeloom.jobs import configuration, maintenance
 from gaugeloom.operators import alerts, ingest, kpi
+from gaugeloom.operators.thresholds import global_threshold
 from gaugeloom.plans import configuration_sql
 from gaugeloom.sources.tables import Table, plant_table
-from tests.support import assert_matches_sql, assert_same_rows, at, frame, tuples
+from gaugeloom.sources.topics import FolderTopic, read_archive
+from gaugeloom.streaming.ingest import start_archive
+from gaugeloom.streaming.kpi import start_kpi
+from tests.support import assert_matches_sql, assert_same_rows, at, deliver, frame, payload, tuples
 
 DAY = 86_400
 
@@ -41,19 +45,31 @@ def test_missing_configuration_tables_are_created_once(spark):
     assert (tuples(register.read()), tuples(rules.read())) == ([machine], [rule])
 
 
-@pytest.mark.parametrize(("stopped_at", "write"), [("trail", "append"), ("register", "replace")])
-def test_no_request_is_applied_twice(spark, awkward_plant, copy, changes, monkeypatch, stopped_at, write):
-    tables = {"register": copy("machine_config"), "trail": Table.fresh(spark, schemas.CHANGE_AUDIT)}
+@pytest.mark.parametrize(("stopped_at", "write"), [("origins", "append"), ("register", "replace"), ("trail", "upsert")])
+def test_requests_apply_once_and_in_their_order_however_they_are_logged(
+    spark, awkward_plant, copy, changes, tmp_path, monkeypatch, stopped_at, write
+):
+    register, audit = copy("machine_config"), configuration.Audit.in_folder(spark, str(tmp_path))
+    configuration.apply_requests(register, audit, changes.where("change_id % 3 = 0"))
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(tables[stopped_at], write, stop)
-        configuration.apply_requests(*tables.values(), changes.where(F.col("changed_at") < at(-DAY)))
-    assert configuration.apply_requests(*tables.values(), changes) > 0
-    assert configuration.apply_requests(*tables.values(), changes) == 0
-    assert_matches_sql(tables["register"].read(), configuration_sql.APPLY_MACHINE_CHANGES, awkward_plant)
-    trail = tables["trail"].read().drop("op", "register_version")
+        patch.setattr(getattr(audit, stopped_at, register), write, stop)
+        configuration.apply_requests(register, audit, changes.where(F.col("changed_at") < at(-DAY)))
+    assert configuration.apply_requests(register, audit, changes.where("change_id % 3 != 0")) > 0
+    assert configuration.apply_requests(register, audit, changes) == 0
+    assert_matches_sql(register.read(), configuration_sql.APPLY_MACHINE_CHANGES, awkward_plant)
+    trail = audit.trail.read().select("change_id", "machine_id", "outcome", "enabled_after")
     assert_matches_sql(trail, configuration_sql.CONFIG_CHANGE_OUTCOMES, awkward_plant)
 
 
+def test_a_threshold_request_that_is_logged_late_does_not_win(spark, copy, tmp_path):
+    register, rules = copy("machine_config"), copy("alert_config")
+    audit = configuration.Audit.in_folder(spark, str(tmp_path))
+    for second, seuil in ((10, 0.25), (5, 0.75)):
+        request = (second, at(second), "threshold", None, None, None, None, seuil)
+        configuration.apply_changes(register, rules, audit, frame(spark, schemas.CONFIG_CHANGES, [request]))
+    assert global_threshold(rules.read()) == 0.25
+
+
 @pytest.mark.parametrize(
     ("job", "name"), [(configuration.import_machines, "machine_config"), (configuration.set_threshold, "alert_config")]
 )
@@ -87,7 +103,34 @@ def test_retention_counts_every_reading_once_despite_a_stop(spark, monkeypatch):
     for _ in range(2):
         maintenance.apply_retention(raw, minutes)
         assert tuples(raw.read(), "valeur") == [(91,), (92,), (93,)]
-        assert tuples(minutes.read(), "ts", "valeur", "reading_count") == [(at(-60), 90, 1), (at(-60), 100, 1)]
+        assert tuples(minutes.read(), "ts", "valeur", "reading_count") == [(at(-60), 95, 2)]
+
+    raw.append(readings((110, at(-3))))
+    maintenance.apply_retention(raw, minutes)
+    assert tuples(spark.read.parquet(minutes.folder.path), "ts", "valeur", "reading_count") == [(at(-60), 100, 3)]
+
+
+def test_retention_leaves_the_files_of_kept_days_alone(spark):
+    rows = [("pipe-1", 90, at(hours * 3600), "temperature") for hours in range(0, 240, 12)]
+    raw = Table.copy_of(frame(spark, schemas.READINGS, rows), schemas.READINGS)
+    whole_days = sorted(raw.versions())[-7:]
+    files = raw.read(whole_days).inputFiles()
+    maintenance.apply_retention(raw, Table.fresh(spark, schemas.MINUTE_MEANS))
+    assert raw.read(whole_days).inputFiles() == files
+    assert spark.read.parquet(raw.folder.path).count() == raw.read().count() == 15
+
+
+def test_repair_restores_what_a_fast_clock_cost(spark, tmp_path, settings):
+    table, archive = Table.fresh(spark, schemas.KPI), str(tmp_path / "archive")
+    # Pairs of arrival and reading time. The first clock is three days ahead, the second a year.
+    for times in ([(-3 * DAY, 5), (-1, 365 * DAY)], [(0, 0), (60, 60), (200, 200)]):
+        messages = [(arrival, "pipe-1", payload("pipe-1", 90, at(second)), at(arrival)) for arrival, second in times]
+        topic = FolderTopic(deliver(tmp_path / "topic", schemas.SENSOR_MESSAGES, messages))
+        start_kpi(topic.stream(spark), table, settings.of("kpi")).awaitTermination()
+    start_archive(topic.stream(spark), archive, settings.of("archive")).awaitTermination()
+    assert tuples(table.read(), "ts", "reading_count") == [(at(0), 1)]
+    maintenance.repair_kpi_from_archive(read_archive(spark, archive), table, since=at(0))
+    assert tuples(table.read(), "ts", "reading_count") == [(at(0), 2), (at(60), 1)]
 
 
 def test_repair_writes_only_the_late_minutes_and_is_repeatable(spark, awkward_plant):

@@ -53,10 +53,20 @@ def test_a_new_set_supersedes_the_old_one_and_reads_back(spark, tmp_path):
         built = bench_records(frame(spark, schemas.SCENARIO_TICKS, ticks))
         write_labelled_set(built, path)
     assert tuples(read_labelled_set(spark, path), *FIELDS) == tuples(built, *FIELDS)
+    assert spark.read.json(path).count() == 10
     lines = [line for file in tmp_path.rglob("version=2/*.json") for line in file.read_text().splitlines()]
     assert [set(json.loads(line)) for line in lines] == [{*FIELDS, "timestamp"} - {"ts_text"}] * 10
 
 
+def test_a_half_published_set_is_ignored(spark, tmp_path):
+    write_labelled_set(frame(spark, "valeur double", [(1.0,)]), str(tmp_path), keep_older=True)
+    (tmp_path / "version=2").mkdir()
+    (tmp_path / "version=2" / "part.json").write_text('{"valeur": 2.0}\n')
+    reader = read_labelled_set(spark, str(tmp_path))
+    write_labelled_set(frame(spark, "valeur double", [(3.0,)]), str(tmp_path), keep_older=True)
+    assert (tuples(reader, "valeur"), tuples(read_labelled_set(spark, str(tmp_path)), "valeur")) == ([(1,)], [(3,)])
+
+
 def test_plain_files_are_read_in_line_order(spark, tmp_path):
     # The broken line is made up for the test.
     (tmp_path / "set.json").write_text('{"valeur": 1.5}\n{"valeur": \n{"valeur": 0.5}\n')

@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from functools import partial
 from itertools import count
 from pathlib import Path
+from unittest.mock import Mock
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -114,12 +115,13 @@ def test_a_batch_writes_only_the_memory_of_its_own_series(spark, tmp_path, setti
         path = deliver(tmp_path / "topic", schemas.SENSOR_MESSAGES, [message(90 + second, second, machine)])
         time.sleep(0.02)
     table = Table(spark, str(tmp_path / "table"), schemas.LAG_FEATURES)
-    scoring.start_features(FolderTopic(path, max_per_batch=1).stream(spark), table, settings).awaitTermination()
+    scoring.start_features(stream_parquet(spark, path, schemas.SENSOR_MESSAGES, 1), table, settings).awaitTermination()
     assert tuples(table.read(), "valeur", "v_lag1") == [(90, 90), (91, 91), (92, 91), (93, 92), (94, 90)]
-    remembered = Path(settings.progress) / "series"
+    (remembered,) = Path(settings.progress).glob("series/day=*")
     (last_batch,) = remembered.glob("version=*/batch=stream-*-4")
     assert tuples(spark.read.parquet(str(last_batch)), "machine_id", "rows_seen") == [("idle", 2)]
-    assert sorted(folder.name for folder in remembered.iterdir()) == ["version=0", "version=3"]
+    versions = sorted(path.name[:21] for path in remembered.iterdir())
+    assert versions == ["_superseded-version-0", "version=2", "version=3"]
 
 
 def test_lags_can_be_kept_within_their_batch(rig):
@@ -187,7 +189,9 @@ def test_a_running_stream_follows_the_register(spark, tmp_path):
     assert tuples(table.read(), "valeur", "target") == [(90, 100), (92, 102)]
 
 
-def test_a_running_stream_follows_the_threshold(spark, tmp_path):
+def test_a_running_stream_follows_the_threshold(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(alerts, "CONFIG_REFRESH_SECONDS", ALL_TIME)
+    monkeypatch.setattr(alerts, "threshold_in_force", Mock(wraps=alerts.threshold_in_force))
     rules, changes, table = (
         Table(spark, str(tmp_path / name), layout)
         for name, layout in (("rules", schemas.ALERT_CONFIG), ("log", schemas.CONFIG_CHANGES), ("out", schemas.ALERTS))
@@ -202,31 +206,71 @@ def test_a_running_stream_follows_the_threshold(spark, tmp_path):
     try:
         query.processAllAvailable()
         changes.append(frame(spark, schemas.CONFIG_CHANGES, [(1, at(10), "threshold", None, None, None, None, 0.5)]))
-        send(59, 60)
-        query.processAllAvailable()
+        for second in (59, 60):
+            send(second)
+            query.processAllAvailable()
     finally:
         query.stop()
     assert tuples(table.read(), "ts", "seuil") == [(at(60), 0.5)]
+    assert alerts.threshold_in_force.call_count == 2
 
 
 def test_a_backlog_is_worked_off_at_the_limited_rate(spark, tmp_path, settings):
     for second in range(5):
         path = deliver(tmp_path / "topic", schemas.SENSOR_MESSAGES, [message(90, second)])
     table = Table(spark, str(tmp_path / "table"), schemas.CLEAN_READINGS)
-    query = ingest.start_cleaning(FolderTopic(path, max_per_batch=2).stream(spark), table, settings)
+    query = ingest.start_cleaning(FolderTopic(path, max_per_batch=2).stream(spark, paced=True), table, settings)
     query.awaitTermination()
     assert [progress.numInputRows for progress in query.recentProgress] == [2, 2, 1]
 
 
+@pytest.mark.parametrize(
+    ("job", "layout"), [(kpi.start_kpi, schemas.KPI), (scoring.start_features, schemas.LAG_FEATURES)]
+)
+def test_a_limit_on_batches_changes_neither_kpis_nor_lags(spark, tmp_path, settings, job, layout):
+    for second in (0, 300, 600, 900, 2, 1):
+        path = deliver(tmp_path / "topic", schemas.SENSOR_MESSAGES, [message(90 + second % 7, second)])
+        time.sleep(0.02)
+    results = []
+    for limit in (None, 1):
+        table = Table(spark, str(tmp_path / f"limit-{limit}"), layout)
+        job(FolderTopic(path, limit).stream(spark), table, settings.of(str(limit))).awaitTermination()
+        results.append(tuples(table.read()))
+    assert results[0] == results[1]
+
+
+def test_odd_machine_ids_are_remembered(rig):
+    stream, machines = rig(scoring.start_features, schemas.LAG_FEATURES), ["", "it's \\ é", "a ", "a", None]
+    for value in (90, 100):
+        stream.feed([message(value + number, value, machine) for number, machine in enumerate(machines)])
+    assert tuples(stream.table.read().where("valeur >= 100"), "slope_1") == [(10,)] * len(machines)
+
+
+def test_a_backfilled_score_reaches_its_gauge(spark, settings):
+    scores, gauges = Table.fresh(spark, schemas.SCORES), Table.fresh(spark, schemas.GAUGES)
+    for second, score, label in ((0, 0.1, "stream-a-0"), (2, 0.99, "backfill-a")):
+        scores.append(frame(spark, schemas.SCORES, [(at(second), "pipe-1", "vibration", 1.0, 1.0, score)]), label)
+        alerts.start_gauges(scores.stream(), gauges, settings).awaitTermination()
+    assert tuples(gauges.read(), "band") == [("red",)]
+
+
+def test_notices_are_not_doubled_when_progress_is_lost(spark, tmp_path, settings, awkward_plant):
+    table = Table(spark, str(tmp_path / "table"), schemas.ALERT_NOTICES)
+    scores = stream_parquet(spark, f"{awkward_plant}/score_history.parquet", schemas.SCORES)
+    for name in ("first", "lost"):
+        alerts.start_notices(scores, table, settings.of(name)).awaitTermination()
+    assert_matches_sql(table.read(), alerts_sql.STREAM_ALERT_EDGES, awkward_plant)
+
+
 def test_the_bridge_resumes_and_counts_bad_payloads(spark, tmp_path, settings):
     # The broken payloads are made up for the test.
     publishes = [("plant/a/temp", b"{}"), ("plant/a/vib", b"{'a': 1}"), ("plant/a/vib", b"\xff"), ("plant/vib", b"{")]
     topic = FolderTopic(str(tmp_path / "topic"))
-    for _ in range(2):
+    for runs in (1, 2):
         source = deliver(tmp_path / "source", schemas.DEVICE_PUBLISHES, [(*publish, at(0)) for publish in publishes])
         bridge = ingest.start_bridge(stream_parquet(spark, source, schemas.DEVICE_PUBLISHES), topic, settings)
         bridge.awaitTermination()
-        assert ingest.bridge_counts(bridge) == {"forwarded": 1, "skipped": 2}
+        assert ingest.bridge_counts(spark, settings) == {"forwarded": runs, "skipped": 2 * runs}
     assert tuples(topic.read(spark), "msg_key", "payload") == [("a", b"{}")] * 2
 
 
@@ -236,7 +280,7 @@ def test_the_archive_resumes_and_can_be_replayed(spark, tmp_path, settings, awkw
         topic = FolderTopic(deliver(tmp_path / "topic", schemas.SENSOR_MESSAGES, part))
         ingest.start_archive(topic.stream(spark), archive, settings).awaitTermination()
     assert (tmp_path / "archive" / "archive_day=2025-03-10").is_dir()
-    assert_matches_sql(read_archive(spark, archive), ingest_sql.STREAM_RAW_ARCHIVE, awkward_plant)
+    assert_matches_sql(read_archive(spark, archive).drop("reading_day"), ingest_sql.STREAM_RAW_ARCHIVE, awkward_plant)
 
     table = Table(spark, str(tmp_path / "table"), schemas.CLEAN_READINGS)
     ingest.start_cleaning(FolderTopic(archive).stream(spark), table, settings.of("replay")).awaitTermination()

@@ -1,19 +1,20 @@
 """Output tables, topics and the shared folder."""
 
+from dataclasses import replace
 from types import SimpleNamespace
 
 import pytest
-from pyspark.sql import functions as F
 
 from gaugeloom.schemas import OUTGOING_MESSAGES, Layout
 from gaugeloom.sources import topics
 from gaugeloom.sources.folders import Folder
-from gaugeloom.sources.tables import DAY_COLUMN, STREAM_LABEL, Table, read_last_days, read_parquet
+from gaugeloom.sources.tables import StreamTable, Table, publish_snapshot, read_last_days, read_parquet
 from gaugeloom.sources.workspace import SHARED_FOLDER_SETTING, shared_folder
 from gaugeloom.streaming.runner import write_to
 from tests.support import at, deliver, frame, tuples
 
 LOG = Layout("name string, ts timestamp", day_of="ts")
+TODAY = int(at(0).timestamp()) // 86_400
 KEYED = Layout("name string, level int", key=("name",))
 
 
@@ -80,7 +81,7 @@ def test_the_last_upsert_of_a_key_wins(spark, tmp_path):
 
 def test_days_are_utc_folders(log):
     add(log, ("before", at(-1)), ("after", at(0)), ("undated", None))
-    assert tuples(log.read(F.col(DAY_COLUMN) == at(0).date())) == [("after", at(0))]
+    assert tuples(log.read([TODAY])) == [("after", at(0))]
 
 
 def test_a_look_back_opens_only_its_days(spark, log):
@@ -93,9 +94,11 @@ def test_a_follower_gets_each_appended_row_once(spark, log, tmp_path, settings):
     copy = Table(spark, str(tmp_path / "copy"), LOG)
     for number in range(3):
         write_to(log.stream(), copy, settings).awaitTermination()
-        add(log, (str(number), at(86_400 * number)), label=f"{STREAM_LABEL}{number}")
+        add(log, (str(number), at(86_400 * (number // 2))), label=["stream-1", "backfill-1", None][number])
+        log.compact(quiet_seconds=3600)
+    for _ in range(2):
+        write_to(log.stream(), copy, settings).awaitTermination()
         log.compact()
-    write_to(log.stream(), copy, settings).awaitTermination()
     assert tuples(copy.read(), "name") == [("0",), ("1",), ("2",)]
 
 
@@ -111,13 +114,59 @@ def test_compacting_under_the_wrong_layout_is_refused(spark, log):
         Table(spark, log.folder.path, KEYED).compact()
 
 
-def test_only_own_output_is_withdrawn(spark, tmp_path):
-    write = spark.range(1).write.parquet
-    Folder(spark, str(tmp_path)).publish("earlier", write)
-    folder = Folder(spark, str(tmp_path))
-    assert [folder.publish(name, write) for name in ("earlier", "first", "second")] == [False, True, True]
-    folder.withdraw_own(keep=1)
-    assert folder.names() == ["earlier", "second"]
+def test_a_stream_discards_only_the_versions_that_it_made(spark, tmp_path):
+    for _ in range(2):
+        table = StreamTable(spark, str(tmp_path), KEYED)
+        for level in range(4):
+            table.replace(frame(spark, KEYED, [("a", level)]))
+    names = [folder.name[:21] for folder in tmp_path.glob("day=*/*")]
+    assert sorted(names) == ["_superseded-version-3", "_superseded-version-4", "version=7", "version=8"]
+
+
+def test_appends_and_look_backs_list_no_batches_of_other_days(spark, tmp_path, monkeypatch):
+    table, listed, entries = Table(spark, str(tmp_path), replace(LOG, key=("name", "ts"))), [], Folder._entries
+    monkeypatch.setattr(Folder, "_entries", lambda *call: listed.append(len(found := entries(*call))) or found)
+    costs = []
+    for _ in range(4):
+        add(table, ("old", at(-86_400 * 3)))
+        table.replace(frame(spark, LOG, [("new", at(0))]), [TODAY])
+        listed.clear()
+        add(table, ("new", at(1)))
+        assert len(read_last_days(spark, table.folder.path, LOG, 300).inputFiles()) == 2
+        costs.append(sum(listed))
+    assert len(set(costs)) == 1
+
+
+def test_an_append_that_stopped_between_two_days_is_completed(log, monkeypatch):
+    rows, move = [("a", at(-1)), ("b", at(0))], Folder.move_to
+    with monkeypatch.context() as patch, pytest.raises(ZeroDivisionError):
+        patch.setattr(Folder, "move_to", lambda *call: move(*call) or 1 / 0)
+        add(log, *rows, label="b-1")
+    add(log, *rows, label="b-1")
+    assert tuples(log.read()) == rows
+
+
+def test_a_plain_reader_sees_a_compacted_table_once(spark, log):
+    for name in "ab":
+        add(log, (name, at(0)))
+    log.compact()
+    assert tuples(spark.read.parquet(log.folder.path), "name") == [("a",), ("b",)]
+
+
+def test_a_half_published_snapshot_is_ignored(spark, tmp_path):
+    publish_snapshot(frame(spark, LOG, [("first", None)]), str(tmp_path), LOG)
+    deliver(tmp_path / "version=2", LOG, [("half", None)])
+    reader = read_parquet(spark, str(tmp_path), LOG)
+    publish_snapshot(frame(spark, LOG, [("second", at(0))]), str(tmp_path), LOG)
+    assert tuples(reader) == [("first", None)]
+    assert tuples(read_parquet(spark, str(tmp_path), LOG)) == [("second", at(0))]
+
+
+def test_a_folder_topic_numbers_equal_records_apart_and_in_order(spark, tmp_path):
+    topic = topics.FolderTopic(str(tmp_path / "topic"))
+    for label in ("a", "b", "a"):
+        topic.send(frame(spark, OUTGOING_MESSAGES, [(label.encode(), b"{}", at(0))] * 5).repartition(7), label)
+    assert tuples(topic.read(spark), "msg_id", "msg_key") == list(enumerate("aaaaabbbbb"))
 
 
 def test_a_cluster_must_name_its_shared_folder():
@@ -129,7 +178,7 @@ def test_a_cluster_must_name_its_shared_folder():
 
 
 def test_a_kafka_topic_is_read_from_its_start_at_a_limited_rate():
-    assert topics.open_topic("kafka://one:9092,two:9092/readings", 500).read_options(tasks=64) == {
+    assert topics.open_topic("kafka://one:9092,two:9092/readings", 500).read_options(tasks=64, paced=True) == {
         "kafka.bootstrap.servers": "one:9092,two:9092",
         "subscribe": "readings",
         "startingOffsets": "earliest",
