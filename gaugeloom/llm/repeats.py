@@ -133,20 +133,19 @@ def _segments_with_partners(segments: _Segments, counts: np.ndarray, length: int
     anchors, contents = np.append(anchors[plain], own_hashes), np.append(contents[plain], own_hashes)
     varied = np.append(varied[plain], np.zeros(len(windows), bool))
 
-    def rows(starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray, contents: pa.Array, sizes) -> pa.Table:
+    def rows(starts: np.ndarray, ends: np.ndarray, anchors: np.ndarray, contents: pa.Array, with_bytes) -> pa.Table:
         owners = block.select(["doc_id", "variant", "block"]).take(offsets.searchsorted(starts, "right") - 1)
-        payload = [data[start : start + size].data if size else b"" for start, size in zip(starts.tolist(), sizes)]
-        columns = {name: owners[name] for name in owners.column_names}
-        columns |= {"start": starts, "end": ends, "bytes": pa.array(payload, pa.binary())}
-        return pa.table({"anchor": anchors.view(np.int64), "content": contents} | columns)
+        sizes = (ends - starts) * with_bytes
+        payload = arrays.binary_array(data[arrays.ranges(starts, sizes)], arrays.offsets_of(sizes))
+        hashes = {"anchor": anchors.view(np.int64), "content": contents}
+        return pa.table(hashes | dict(zip(owners.column_names, owners.columns), start=starts, end=ends, bytes=payload))
 
     first = np.zeros(len(starts), bool)
     first[np.unique(contents, return_index=True)[1]] = True
-    sizes = ((ends - starts) * varied)[first].tolist()
-    firsts = rows(starts[first], ends[first], anchors[first], pa.array(contents[first].view(np.int64)), sizes)
+    firsts = rows(starts[first], ends[first], anchors[first], pa.array(contents[first].view(np.int64)), varied[first])
     starts, ends, _ = _merged_within_documents(starts[~first], ends[~first], offsets)
     anywhere = arrays.chain(starts.view(np.uint64), np.uint64(block["block"][0].as_py()))
-    return pa.concat_tables([firsts, rows(starts, ends, anywhere, pa.nulls(len(starts), pa.int64()), [0] * len(starts))])
+    return pa.concat_tables([firsts, rows(starts, ends, anywhere, pa.nulls(len(starts), pa.int64()), False)])
 
 
 def _repeats_in_shard(batches: Iterator[pa.RecordBatch], length: int, memory_items: int) -> Iterator[pa.RecordBatch]:
