@@ -81,7 +81,7 @@ def redact_credentials(
 
 
 def _spans_per_document(docs: DataFrame, reach: int, kinds: Sequence[Kind]) -> DataFrame:
-    """One row per distinct ``document``, with its ``copies`` and ``spans``. The texts are read once and not shuffled."""
+    """One row per distinct ``document``, with its ``copies`` and ``spans``. Texts are read once, never shuffled."""
     kinds = [*kinds, _SCOPE_BREAK]
     scanned = docs.select(document_key().alias("document"), _scan(whole_text(), kinds).alias("steps"))
     distinct = materialise(scanned.groupBy("document", "steps").agg(F.count("*").alias("copies")))

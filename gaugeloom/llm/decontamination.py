@@ -51,8 +51,8 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -
     return boxed(docs, document=document_key()).join(contaminated, "document", "left_anti").select("row.*")
 
 
-def gram_length(window):
-    """Words per k-gram for a window length, which is a number or a column: half of it, rounded up."""
+def gram_length(window: int | Column) -> float | Column:
+    """Words per k-gram for a window length: half of it, rounded up."""
     return (window + window % 2) / 2
 
 
@@ -127,7 +127,8 @@ def _document_fingerprints(docs: DataFrame, windows: Sequence[int], bitmap: np.n
                 positions, hashes = winnow(words, window)
                 known = np.flatnonzero(bits[(hashes >> 6) & (len(bits) - 1)] >> (hashes & 63) & 1)
                 rows, columns = _with_context(words, window, positions[known], hashes[known], _OUTSIDE_DOCUMENT)
-                yield pa.record_batch({"document": documents.take(rows), "n_words": pa.nulls(len(rows), "int64"), **columns})
+                owners = {"document": documents.take(rows), "n_words": pa.nulls(len(rows), pa.int64())}
+                yield pa.record_batch(owners | columns)
 
     keyed = docs.select(document_key().alias("document"), F.col("text").alias("text"))
     return keyed.mapInArrow(fingerprints, f"document struct<doc_id: long, variant: long>, n_words long, {_FINGERPRINT}")
@@ -172,7 +173,7 @@ def _common_words(own: str, others: str) -> Column:
 
 
 def _merged(spans: Column) -> Column:
-    """The maximal runs that spans cover. With starts and ends sorted apart, a gap follows an end before the next start."""
+    """The maximal runs that spans cover. Sorted apart, an end before the next start marks a gap."""
 
     def runs(bounds: Column) -> Column:
         starts, ends = bounds[0], bounds[1]

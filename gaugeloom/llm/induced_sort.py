@@ -13,6 +13,7 @@ from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
+from numpy.typing import ArrayLike
 
 from gaugeloom.llm.arrays import ranges, run_starts
 from gaugeloom.llm.spill import PriorityQueue, Spool, zeros_on_disk
@@ -70,7 +71,8 @@ class _Level:
             # A name stands for at least two symbols.
             ordered = _Level(names, distinct, self.memory_items).sorted_suffixes((depth + 1) // 2)
         else:
-            ordered = (Suffixes(stars, 0) for stars in self._pieces(by_stretch[::-1]))
+            pieces = range(0, len(names), self.memory_items)
+            ordered = ((by_stretch[::-1][first : first + self.memory_items], 0) for first in pieces)
         last = len(self.text)
         for stars, common_names in ordered:
             positions = bounds[stars]
@@ -137,10 +139,7 @@ class _Level:
         if done:
             yield Suffixes(*map(np.concatenate, zip(*done)))
 
-    def _pieces(self, values: np.ndarray) -> Iterator[np.ndarray]:
-        return (values[start : start + self.memory_items] for start in range(0, len(values), self.memory_items))
-
-    def common_prefix(self, ones: np.ndarray, others: np.ndarray, known, limit) -> np.ndarray:
+    def common_prefix(self, ones: np.ndarray, others: np.ndarray, known: np.ndarray | int, limit: int) -> np.ndarray:
         """The common-prefix lengths of pairs of suffixes up to ``limit``, by comparing on from ``known`` symbols."""
         limit = np.minimum(limit, len(self.text) - np.maximum(ones, others))
         common = np.minimum(known, limit)
@@ -224,13 +223,15 @@ class _Sweep:
         self._push(buckets, self._popped + 1 + inducing, positions.take(inducing) - symbols, carried)
 
     def _common_with_previous(self, items: np.ndarray, is_seed: np.ndarray) -> np.ndarray:
-        """Within a bucket the items carry it. Only where two buckets of one symbol meet must the text be read."""
+        """Within a bucket the items carry it. Only where a symbol's seeds follow its repetitions is the text read."""
         both, self._last = np.concatenate([self._last, items]), items[-1:]
-        buckets, positions, carried = both[:, 0] >> self._rank_bits, both[:, 1] >> _COMMON_BITS, both[:, 1] & _COMMON_MASK
+        buckets = both[:, 0] >> self._rank_bits
+        positions, carried = both[:, 1] >> _COMMON_BITS, both[:, 1] & _COMMON_MASK
         common = np.where(is_seed, carried[:-1], carried[1:])
         seams = (buckets[1:] != buckets[:-1]).nonzero()[0]
         # How often the suffix before a seam begins with the symbol after it. A seed may begin with it less often.
-        common[seams] = repeated = np.maximum(buckets[seams] - self._first_bucket(self._text[positions[seams + 1]]) + 1, 0)
+        repeated = buckets[seams] - self._first_bucket(self._text[positions[seams + 1]]) + 1
+        common[seams] = np.maximum(repeated, 0)
         if len(seams := seams[(repeated > 1) & is_seed[seams]]):
             common[seams] = self._level.common_prefix(positions[seams], positions[seams + 1], 1, self._depth)
         return np.minimum(common, self._depth, out=common)
@@ -251,15 +252,7 @@ class _Sweep:
     def _first_bucket(self, symbols: np.ndarray) -> np.ndarray:
         return self._seed_bucket.take(symbols) - self._level.most_repetitions.take(symbols)
 
-    def _push(self, buckets: np.ndarray, ranks, positions: np.ndarray, common) -> None:
+    def _push(self, buckets: np.ndarray, ranks: ArrayLike, positions: np.ndarray, common: ArrayLike) -> None:
         items = np.empty((len(buckets), 2), np.int64)
         items[:, 0], items[:, 1] = (buckets << self._rank_bits) + ranks, (positions << _COMMON_BITS) + common
         self._queue.push(items)
-
-
-def _with_previous(runs: Iterable[Suffixes], first: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Per non-empty run: its positions, the position before each (``first`` at the very start), and ``common``."""
-    for positions, common in runs:
-        if len(positions):
-            yield positions, np.append(first, positions[:-1]), common
-            first = positions[-1]

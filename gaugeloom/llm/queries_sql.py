@@ -16,7 +16,8 @@ counted AS (SELECT *, count(*) OVER (PARTITION BY gram) - count(*) OVER (PARTITI
 sizes AS (SELECT doc_id, len(words) AS n_words, sum(len(words)) OVER () - len(words) AS other_words FROM texts),
 scored AS (
     SELECT g.doc_id, coalesce(max(g.n) FILTER (g.seen > 0), 0) AS matched, max(g.n) - matched AS steps_back,
-           coalesce(max_by(g.seen / coalesce(c.seen, other_words), g.n) FILTER (g.seen > 0), 1 / (other_words + 1)) AS ratio
+           coalesce(max_by(g.seen / coalesce(c.seen, other_words), g.n) FILTER (g.seen > 0),
+                    1 / (other_words + 1)) AS ratio
     FROM counted g JOIN sizes USING (doc_id)
     LEFT JOIN counted c ON c.doc_id = g.doc_id AND c.place = g.place - 1 AND c.n = g.n - 1
     GROUP BY g.doc_id, g.place, other_words)
@@ -52,7 +53,8 @@ links AS MATERIALIZED (
     SELECT a.doc_id AS one, b.doc_id AS other FROM sized a JOIN sized b USING (shingle)
     GROUP BY one, other, a.n_shingles, b.n_shingles
     HAVING 100 * count(*) >= 85 * (a.n_shingles + b.n_shingles - count(*))),
-reached(doc_id, one) AS (SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reached JOIN links USING (one))
+reached(doc_id, one) AS (
+    SELECT doc_id, doc_id FROM texts UNION SELECT doc_id, other FROM reached JOIN links USING (one))
 SELECT doc_id, n_shingles, min(one) AS component_id FROM sizes JOIN reached USING (doc_id) GROUP BY ALL
 """
 

@@ -204,7 +204,7 @@ def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
 
 
 def _merged_within_documents(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
-    """The maximal runs of a block's spans and their documents. Shifting each document by its number keeps them apart."""
+    """The maximal runs of a block's spans and their documents. A shift by their numbers keeps those apart."""
     owners = offsets.searchsorted(starts, "right") - 1
     starts, ends = arrays.merge_spans(starts + owners, ends + owners)
     owners = (offsets + np.arange(len(offsets))).searchsorted(starts, "right") - 1

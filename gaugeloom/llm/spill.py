@@ -155,7 +155,7 @@ class _SortedRuns:
 
 
 def _merged(pieces: list[np.ndarray]) -> np.ndarray:
-    """The items of all pieces by key. The stable sort finds the pieces that are sorted already, and only merges them."""
+    """The items of all pieces by key. The stable sort only merges those that are sorted already."""
     items = np.concatenate(pieces)
     return items.take(items[:, 0].argsort(kind="stable"), axis=0)
 

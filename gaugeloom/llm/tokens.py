@@ -87,7 +87,8 @@ class WordEncoder(TextEncoder):
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         # Without their full stops and commas, a third fewer words are distinct.
-        split = pc.ascii_split_whitespace(pc.replace_substring_regex(texts.cast(pa.string()), "([a-z])([.,])", r"\1 \2"))
+        spaced = pc.replace_substring_regex(texts.cast(pa.string()), "([a-z])([.,])", r"\1 \2")
+        split = pc.ascii_split_whitespace(spaced)
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._words, self._ids = self._words[:0], _NO_IDS
         known = len(self._words)

@@ -8,7 +8,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 
-from gaugeloom.llm.arrays import GOLDEN, chain, eight_bytes_at, flat_bytes, mix, offsets_of, owners_of, ranges
+from gaugeloom.llm.arrays import GOLDEN, chain, eight_bytes_at, flat_bytes, mix, owners_of, ranges
 
 # Sets of ASCII characters that separate words.
 WHITE_SPACE = b" \t\n\v\f\r"

@@ -60,14 +60,15 @@ def odd_documents() -> Documents:
 
 def documents(spark: SparkSession, rows: Documents, id_column: str = "doc_id") -> DataFrame:
     """The rows in several partitions, with further columns whose names clash with the operators' own."""
-    columns = {id_column: pa.array([row[0] for row in rows], "int64"), "text": pa.array([row[1] for row in rows], "string")}
-    frame = spark.createDataFrame(pa.table(columns)).repartition(3)
+    ids, texts = pa.array([row[0] for row in rows], pa.int64()), pa.array([row[1] for row in rows], pa.string())
+    frame = spark.createDataFrame(pa.table({id_column: ids, "text": texts})).repartition(3)
     return frame.withColumns(dict.fromkeys(CLASHING, F.lit("extra")))
 
 
 def stored(folder: str, table: str = "documents", columns: Sequence[str] = ("doc_id", "text")) -> list[tuple]:
     """Rows of a table of a corpus folder, read without Spark."""
-    return [tuple(row.values()) for row in pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()]
+    rows = pq.read_table(f"{folder}/{table}.parquet", columns=list(columns)).to_pylist()
+    return [tuple(row.values()) for row in rows]
 
 
 def bag(rows: DataFrame | Iterable[Sequence], *columns: str) -> Counter:

@@ -45,7 +45,7 @@ def test_chains_crowds_and_ties_on_the_threshold(spark, length, threshold):
 
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
-    rows = [(3, text), (2, edited(text, 1, 1)), (2, edited(text, 1, 1)), (None, text), (None, "alone"), (5, ""), (6, None)]
+    rows = [(3, text), *[(2, edited(text, 1, 1))] * 2, (None, text), (None, "alone"), (5, ""), (6, None)]
     docs = documents(spark, rows)
     kept = drop_near_copies(docs)
     assert kept.columns == docs.columns

@@ -70,7 +70,7 @@ def test_empty_tables(spark, model):
 def test_the_sample_is_bounded_and_ignores_copies_and_order(spark, plant):
     docs = spark.read.parquet(f"{plant}/documents.parquet")
     one, other = (train_languages(rows, 10, 50) for rows in (docs, docs.union(docs).repartition(5)))
-    assert [automaton.target.tolist() for automaton in one.automata] == [each.target.tolist() for each in other.automata]
+    assert [each.target.tolist() for each in one.automata] == [each.target.tolist() for each in other.automata]
     # An excerpt gains two spaces, and an accented letter takes two bytes.
     assert max(2**one.phrase_bits) <= 10 * (2 * 50 + 2)
 

@@ -66,9 +66,10 @@ def test_sequences_read_back_to_the_documents(spark, as_if_huge, name):
     pieces = cut_into_pieces(documents(spark, rows), vocabulary, 1, 100, by_word=name == VOCABULARY)
     read_back = []
     for sequence in assemble_sequences(pack_pieces(pieces, 100, group_pieces=300), 100, pad_id=7).collect():
-        ids, ends = np.frombuffer(sequence.ids, "<u4").tolist(), [piece.offset for piece in sequence.pieces[1:]]
+        ids, ends = np.frombuffer(sequence.ids, "<u4").tolist(), [p.offset for p in sequence.pieces[1:]]
         assert ids[sequence.length :] == ([] if sequence.length.bit_count() == 1 else [7] * (100 - sequence.length))
-        read_back += [(p.doc_id, p.start, ids[p.offset : end]) for p, end in zip(sequence.pieces, [*ends, sequence.length])]
+        for piece, end in zip(sequence.pieces, [*ends, sequence.length]):
+            read_back.append((piece.doc_id, piece.start, ids[piece.offset : end]))
     assert bag(read_back) == bag(piece[:3] for piece in pieces_of(rows, Tokenizer.from_file(vocabulary), 100))
 
 

@@ -63,7 +63,8 @@ def test_suffixes_and_common_prefixes_match_a_plain_sort(symbols, times, depth,
     beginnings = sorted((text[start : start + depth] for start in range(len(text))), reverse=True)
     assert sorted(start for start, _ in found) == list(range(len(text)))
     assert [text[start : start + depth] for start, _ in found] == beginnings
-    assert [common for _, common in found] == [len(os.path.commonprefix(p)) for p in zip(beginnings, [b"", *beginnings])]
+    neighbours = zip(beginnings, [b"", *beginnings])
+    assert [common for _, common in found] == [len(os.path.commonprefix(pair)) for pair in neighbours]
 
 
 def test_a_text_is_sorted_in_far_less_memory_than_its_suffix_array():
@@ -90,7 +91,7 @@ def test_odd_rows_match_brute_force(spark, length):
 def test_near_copies_and_shared_passages_match_brute_force(spark, options):
     base, passage = prose(7, 150), prose(8, 40)
     rows = [(number, edited(base, number, number % 6)) for number in range(30)]
-    rows += [(100 + size, f"{prose(size, 9)}<{size}{passage[:size]}{size}>{prose(-size, 9)}") for size in range(90, 130)]
+    rows += [(100 + n, f"{prose(n, 9)}<{n}{passage[:n]}{n}>{prose(n + 50, 9)}") for n in range(90, 130)]
     rows += [(300, "ab" * 51), (301, "c" * 100), (302, "d" * 101), (303, passage[150:210]), (304, passage[210:])]
     with session_settings(spark, {BLOCK_BYTES_SETTING: "3000"}):
         assert bag(remove_repeats(documents(spark, rows), **options)) == bag(without_repeats(rows, 100))
