@@ -1,70 +1,78 @@
 """Document fingerprints as Merkle trees, in Spark's own functions and without a shuffle.
 
-Empty lines cut a text into sections, and line breaks cut those into paragraphs. Paragraphs are the leaves, a section
-hashes its leaves and the root its sections, all with SHA-256. The cuts lose nothing, so equal roots mean equal texts.
+Empty lines cut a text into sections, and line breaks cut those into paragraphs. The root hashes the sections, a section
+its paragraphs, and a paragraph its sentences, all with SHA-256. The cuts lose nothing, so equal roots mean equal texts.
 Where roots differ, only the sections that differ need to be opened to find the edits.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.llm.documents import bind, boxed, unboxed
 
-_SECTION_BREAK, _PARAGRAPH_BREAK = "\n\n", "\n"
+_SECTION_BREAK, _PARAGRAPH_BREAK, _SENTENCE_BREAK = "\n\n", "\n", r"\. "
 
 
 def merkle_tree(text: Column) -> Column:
-    """The tree of a text: its ``root``, and ``sections`` of ``hash`` and ``leaves``, each of ``hash`` and ``chars``.
+    """The tree of a text: its ``root`` and ``sections``, which hold ``paragraphs``, which hold ``sentences``.
 
-    A null text has the tree of the empty text: one section with one empty paragraph.
+    Every node below the root has its ``hash`` and the ``chars`` of its text. A null text has the tree of the empty one.
     """
 
-    def leaf(paragraph: Column) -> Column:
-        return F.struct(_hash("paragraph", paragraph).alias("hash"), F.length(paragraph).alias("chars"))
+    def sentence(part: Column) -> Column:
+        return F.struct(_hash("sentence", part).alias("hash"), F.length(part).alias("chars"))
 
-    def section(leaves: Column) -> Column:
-        return F.struct(_hash("section", F.concat_ws("", leaves["hash"])).alias("hash"), leaves.alias("leaves"))
+    def inner(level: str, cut: str, children: str, child: Callable[[Column], Column]) -> Callable[[Column], Column]:
+        def node(part: Column, nodes: Column) -> Column:
+            digest = _hash(level, F.concat_ws("", nodes["hash"])).alias("root" if level == "root" else "hash")
+            return F.struct(digest, F.length(part).alias("chars"), nodes.alias(children))
 
-    def tree(sections: Column) -> Column:
-        return F.struct(_hash("root", F.concat_ws("", sections["hash"])).alias("root"), sections.alias("sections"))
+        return lambda part: bind(F.transform(F.split(part, cut), child), lambda nodes: node(part, nodes))
 
-    parts = F.split(F.coalesce(text, F.lit("")), _SECTION_BREAK)
-    leaves = F.transform(parts, lambda part: F.transform(F.split(part, _PARAGRAPH_BREAK), leaf))
-    return bind(F.transform(leaves, section), tree)
+    paragraph = inner("paragraph", _SENTENCE_BREAK, "sentences", sentence)
+    section = inner("section", _PARAGRAPH_BREAK, "paragraphs", paragraph)
+    return inner("root", _SECTION_BREAK, "sections", section)(F.coalesce(text, F.lit("")))
 
 
 def new_paragraphs(tree: Column, earlier: Column) -> Column:
-    """The paragraphs of ``tree`` that ``earlier`` lacks, in order, as ``section``, ``paragraph`` (from 0) and ``chars``.
+    """The paragraphs of ``tree`` that ``earlier`` lacks, in order: ``section``, ``paragraph`` (from 0) and ``chars``.
 
     Sections whose hash ``earlier`` has are not opened. Moved text is not new, and what is new is listed only once.
     """
     sections = tree["sections"]
 
     def opened(number: Column) -> Column:
-        leaves = sections[number]["leaves"]
-        return F.transform(leaves, lambda leaf, place: leaf.withField("section", number).withField("paragraph", place))
+        def placed(node: Column, place: Column) -> Column:
+            where = F.struct(number.alias("section"), place.alias("paragraph"), node["chars"].alias("chars"))
+            return F.struct(node["hash"].alias("hash"), where.alias("where"))
+
+        return F.transform(sections[number]["paragraphs"], placed)
 
-    def located(leaves: Column) -> Column:
-        fields = ("section", "paragraph", "chars")
-        places = _places_of_new(leaves["hash"], _leaves(earlier)["hash"])
-        return F.transform(places, lambda place: F.struct(*(leaves[place][name].alias(name) for name in fields)))
+    def located(suspects: Column) -> Column:
+        places = _places_of_new(suspects["hash"], _paragraphs(earlier)["hash"])
+        return F.transform(places, lambda place: suspects[place]["where"])
 
     return bind(F.flatten(F.transform(_places_of_new(sections["hash"], earlier["sections"]["hash"]), opened)), located)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """The share of both texts' distinct paragraphs that they have in common, by length. Equal texts have 1."""
+    """The share of both trees' distinct leaves that they have in common, by length plus one. Equal texts have 1."""
 
     def labels(of: Column) -> Column:
         # Spark intersects arrays of strings by hashing, but arrays of structs by comparing all pairs.
-        return F.array_distinct(F.transform(_leaves(of), lambda leaf: F.concat_ws(" ", leaf["chars"], leaf["hash"])))
+        leaves = F.flatten(_paragraphs(of)["sentences"])
+        return F.array_distinct(F.transform(leaves, lambda leaf: F.concat_ws(" ", leaf["chars"] + 1, leaf["hash"])))
 
     def weight(of: Column) -> Column:
-        line_breaks = F.size(of).cast("long")
-        return F.aggregate(of, line_breaks, lambda total, label: total + F.substring_index(label, " ", 1).cast("long"))
+        lengths = F.transform(of, lambda label: F.substring_index(label, " ", 1).cast("long"))
+        return F.aggregate(lengths, F.lit(0).cast("long"), lambda total, length: total + length)
+
+    def share(both: Column) -> Column:
+        return 2 * weight(F.array_intersect(both[0], both[1])) / weight(F.flatten(both))
 
-    own, others = labels(tree), labels(other)
-    return 2 * weight(F.array_intersect(own, others)) / (weight(own) + weight(others))
+    return F.when(tree["root"] == other["root"], 1.0).otherwise(bind(F.array(labels(tree), labels(other)), share))
 
 
 def fingerprint_documents(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -90,12 +98,12 @@ def compare_versions(rows: DataFrame, text: str, *versions: str) -> DataFrame:
 
 
 def _hash(level: str, content: Column) -> Column:
-    """The level is hashed too, so that no paragraph can pose as an inner node."""
+    """The level is hashed too, so that no sentence can pose as an inner node."""
     return F.sha2(F.concat(F.lit(f"{level}:"), content), 256)
 
 
-def _leaves(tree: Column) -> Column:
-    return F.flatten(tree["sections"]["leaves"])
+def _paragraphs(tree: Column) -> Column:
+    return F.flatten(tree["sections"]["paragraphs"])
 
 
 def _places_of_new(hashes: Column, known: Column) -> Column:
