@@ -10,9 +10,14 @@ the three relations of the join travel as packed columns instead:
 
 A key reaches its partition at most once per block, so frequent keys cause no skew. A hash of the content decides the
 block of a row, so a task that runs again sees the same rows.
+
+Partitions grow in number with the blocks, so cells would shrink to single keys in a very large corpus. Beyond some
+thousand partitions, cells therefore travel by *relays*: each merges the coarse cells of a group of blocks, and asks for
+their keys as if it were a block itself.
 """
 
-from collections.abc import Callable, Iterator
+import math
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple, Protocol, TypeVar
 
 import numpy as np
@@ -20,6 +25,8 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from gaugeloom.llm.arrays import offsets_of, run_starts, small_batches
 from gaugeloom.operators.skew import shuffle_tasks
@@ -28,8 +35,15 @@ from gaugeloom.operators.skew import shuffle_tasks
 BLOCK_BYTES_SETTING = "spark.gaugeloom.textBlockBytes"
 DEFAULT_BLOCK_BYTES = 2**22
 
+# A block or a relay cuts its keys into at most two to this power cells. It changes no result either.
+FAN_OUT_BITS_SETTING = "spark.gaugeloom.fanOutBits"
+DEFAULT_FAN_OUT_BITS = 13
+
 _ROW_BYTES = 64
-_CELLS = pa.schema({"part": "int64", "block": "int64", "size": "int64", "keys": "binary", "counts": "binary"})
+
+# A cell is answered to its ``block``, if it names one. Cells of neighbouring ``group`` share a relay.
+_ANSWERS = pa.schema({"part": "int64", "block": "int64", "size": "int64", "counts": "binary"})
+_CELLS = _ANSWERS.append(pa.field("keys", "binary")).append(pa.field("group", "int64"))
 
 
 class Exploded(Protocol):
@@ -49,7 +63,9 @@ class Blocks(NamedTuple):
     count: int
     text_bytes: int
 
-    def meet(self, others: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: str) -> DataFrame:
+    def meet(
+        self, others: DataFrame, use: Callable[[pa.Table, pa.Table], pa.Table], schema: StructType | str
+    ) -> DataFrame:
         """Apply ``use`` to every block and the rows of ``others`` that name it in their column ``block``.
 
         A block comes sorted, with the columns that it was made of, ``text`` as bytes, ``block`` and ``copies``.
@@ -82,7 +98,7 @@ def join_counts(
     blocks: Blocks,
     explode: Callable[[pa.Table], Keys],
     use: Callable[[Keys, np.ndarray], pa.Table],
-    schema: str,
+    schema: StructType | str,
     key_bits: int = 64,
     corpus: Blocks | None = None,
 ) -> DataFrame:
@@ -91,30 +107,51 @@ def join_counts(
     Keys that agree in their first ``key_bits`` bits are counted together, so a count is never too low.
     """
     part_bits = min((blocks.count + (corpus.count if corpus else 0)).bit_length(), key_bits - 1)
-
-    def distinct(exploded: Exploded) -> tuple[np.ndarray, np.ndarray]:
-        return np.unique(exploded.keys >> (64 - key_bits), return_inverse=True)
+    fan_out_bits = int(blocks.rows.sparkSession.conf.get(FAN_OUT_BITS_SETTING, None) or DEFAULT_FAN_OUT_BITS)
+    hops = math.ceil(part_bits / fan_out_bits)
+    leading_bits = [part_bits * hop // hops for hop in range(1, hops + 1)]
 
     def cells(source: Blocks, counted: bool, answered: bool) -> DataFrame:
         def cut(block: pa.Table) -> pa.Table:
-            exploded = explode(_opened(block))
-            keys, places = distinct(exploded)
-            counts = np.bincount(places, exploded.weights, len(keys)) * counted
-            return _cells(keys, counts, key_bits - part_bits, block["block"][0].as_py() if answered else None)
+            exploded, number = explode(_opened(block)), block["block"][0].as_py()
+            keys, counts, _ = _tally(exploded.keys >> (64 - key_bits), exploded.weights)
+            return _cells(keys, counts * counted, key_bits - leading_bits[0], number if answered else None, number)
 
-        layout = "part long, block long, size long, keys binary, counts binary"
-        return source.rows.groupBy("block").applyInArrow(cut, layout)
+        return source.rows.groupBy("block").applyInArrow(cut, from_arrow_schema(_CELLS))
 
     def use_counts(block: pa.Table, answers: pa.Table) -> pa.Table:
         exploded = explode(block)
-        counts = _unpacked(answers.sort_by("part"), "counts").view(np.int64)
-        return use(exploded, counts[distinct(exploded)[1]])
+        return use(exploded, _looked_up(exploded.keys >> (64 - key_bits), answers))
 
     asked = cells(blocks, counted=corpus is None, answered=True)
     if corpus:
         asked = asked.union(cells(corpus, counted=True, answered=False))
-    answers = asked.groupBy("part").applyInArrow(_answer, "part long, block long, size long, counts binary")
-    return blocks.meet(answers, use_counts, schema)
+    return blocks.meet(_answered(asked, key_bits, leading_bits), use_counts, schema)
+
+
+def _answered(cells: DataFrame, key_bits: int, leading_bits: Sequence[int]) -> DataFrame:
+    """The answers to cells that were cut by ``leading_bits[0]`` bits; by way of a relay for each further number."""
+    if len(leading_bits) == 1:
+        return cells.groupBy("part").applyInArrow(_count_partition, from_arrow_schema(_ANSWERS))
+    coarse, fine, *_ = leading_bits
+
+    def ask(merged: pa.Table) -> pa.Table:
+        keys, counts, _ = _tally(_keys_of(merged), _unpacked(merged, "counts"))
+        return _cells(keys, counts, key_bits - fine, merged["relay"][0].as_py(), merged["group"][0].as_py())
+
+    def pass_back(merged: pa.Table, answers: pa.Table) -> pa.Table:
+        return _answers(merged, _looked_up(_keys_of(merged), answers))
+
+    grouped = cells.withColumn("group", F.shiftright("group", fine - coarse))
+    relays = grouped.withColumn("relay", F.shiftleft("group", coarse) + F.col("part")).groupBy("relay")
+    answers = _answered(relays.applyInArrow(ask, from_arrow_schema(_CELLS)), key_bits, leading_bits[1:])
+    return relays.cogroup(answers.groupBy("block")).applyInArrow(pass_back, from_arrow_schema(_ANSWERS))
+
+
+def _count_partition(cells: pa.Table) -> pa.Table:
+    """Build one partition of the count table, and join its cells to it."""
+    _, count_table, places = _tally(_keys_of(cells), _unpacked(cells, "counts"))
+    return _answers(cells, count_table[places])
 
 
 def _opened(block: pa.Table) -> pa.Table:
@@ -126,25 +163,32 @@ def _opened(block: pa.Table) -> pa.Table:
     return pa.table({name: merged[name] for name in columns} | {"text": texts, "copies": merged["copies_sum"]})
 
 
-def _cells(keys: np.ndarray, counts: np.ndarray, low_bits: int, block: int | None) -> pa.Table:
-    """One row per partition that sorted ``keys`` reach. Their low bits are stored as differences, which are small."""
-    parts, lows = keys >> low_bits, keys & (2**low_bits - 1)
-    opens = run_starts(parts)
-    gaps, starts = np.where(opens, lows, lows - np.roll(lows, 1)), np.flatnonzero(opens)
-    offsets = np.append(starts, len(keys))
-    columns = parts[starts], [block] * len(starts), np.diff(offsets), _packed(gaps, offsets), _packed(counts, offsets)
-    return pa.table(list(columns), schema=_CELLS)
-
-
-def _answer(cells: pa.Table) -> pa.Table:
-    """Build one partition of the count table, and look up the keys of every cell that came from a block."""
-    sizes = cells["size"].to_numpy()
-    offsets, running = offsets_of(sizes), np.cumsum(_unpacked(cells, "keys"))
-    keys = running - np.repeat(np.append(np.uint64(0), running[offsets[1:-1] - 1]), sizes)
-    places = np.unique(keys, return_inverse=True)[1]
-    count_table = np.bincount(places, _unpacked(cells, "counts"))
-    answers = cells.select(["part", "block", "size"]).append_column("counts", _packed(count_table[places], offsets))
-    return answers.drop_null()
+def _tally(keys: np.ndarray, weights: np.ndarray | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct keys in order, their counts, and the place among them of each given key."""
+    distinct, places = np.unique(keys, return_inverse=True)
+    return distinct, np.bincount(places, weights, len(distinct)), places
+
+
+def _looked_up(keys: np.ndarray, answers: pa.Table) -> np.ndarray:
+    return _unpacked(answers.sort_by("part"), "counts").view(np.int64)[np.unique(keys, return_inverse=True)[1]]
+
+
+def _cells(keys: np.ndarray, counts: np.ndarray, low_bits: int, block: int | None, group: int) -> pa.Table:
+    """One row per partition that sorted ``keys`` reach. After its first key it holds differences, which are small."""
+    opens = run_starts(keys >> low_bits)
+    gaps, offsets = np.where(opens, keys, keys - np.roll(keys, 1)), np.append(np.flatnonzero(opens), len(keys))
+    parts, packed = keys[opens] >> low_bits, (_packed(numbers, offsets) for numbers in (counts, gaps))
+    return pa.table([parts, [block] * len(parts), np.diff(offsets), *packed, [group] * len(parts)], schema=_CELLS)
+
+
+def _keys_of(cells: pa.Table) -> np.ndarray:
+    sizes, running = cells["size"].to_numpy(), np.cumsum(_unpacked(cells, "keys"))
+    return running - np.repeat(np.append(np.uint64(0), running[np.cumsum(sizes[:-1]) - 1]), sizes)
+
+
+def _answers(cells: pa.Table, counts: np.ndarray) -> pa.Table:
+    packed = _packed(counts, offsets_of(cells["size"].to_numpy()))
+    return cells.select(["part", "block", "size"]).append_column("counts", packed).drop_null()
 
 
 def _packed(numbers: np.ndarray, offsets: np.ndarray) -> pa.Array:

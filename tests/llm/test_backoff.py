@@ -6,7 +6,7 @@ from collections import Counter
 import pytest
 
 from gaugeloom.llm.backoff import backoff_scores
-from gaugeloom.llm.blocks import BLOCK_BYTES_SETTING
+from gaugeloom.llm.blocks import BLOCK_BYTES_SETTING, FAN_OUT_BITS_SETTING
 from tests.llm.support import documents, odd_documents, prose, words_of
 from tests.support import assert_same_rows, session_settings, tuples
 
@@ -27,14 +27,14 @@ def scored(doc_id, text, counts, order):
     return doc_id, len(words), backed_off, unknown, total, 10 ** (-total / len(words)) if words else None
 
 
-@pytest.mark.parametrize("order", [1, 3, 5])
-def test_each_document_is_scored_by_all_others(spark, order):
+@pytest.mark.parametrize(("order", "fan_out_bits"), [(1, "13"), (3, "13"), (3, "3"), (5, "2")])
+def test_each_document_is_scored_by_all_others(spark, order, fan_out_bits):
     rows = odd_documents() + [(100 + seed, prose(seed, 5 * seed, vocabulary=8)) for seed in range(12)]
     counts = Counter()
     for _, text in set(rows):
         counts.update(gram_counts(text, order))
     expected = [scored(doc_id, text, counts - gram_counts(text, order), order) for doc_id, text in rows]
-    with session_settings(spark, {BLOCK_BYTES_SETTING: "20000"}):
+    with session_settings(spark, {BLOCK_BYTES_SETTING: "10000", FAN_OUT_BITS_SETTING: fan_out_bits}):
         assert_same_rows(tuples(backoff_scores(documents(spark, rows), order=order)), expected)
 
 
@@ -42,7 +42,8 @@ def test_each_document_is_scored_by_all_others(spark, order):
 def test_documents_are_scored_by_another_corpus(spark, corpus):
     rows = [(seed, prose(seed, 30, vocabulary=12)) for seed in range(8)]
     counts = sum((gram_counts(text, 3) for _, text in corpus), Counter())
-    scores = backoff_scores(documents(spark, rows), documents(spark, corpus))
+    with session_settings(spark, {FAN_OUT_BITS_SETTING: "2"}):
+        scores = backoff_scores(documents(spark, rows), documents(spark, corpus))
     assert_same_rows(tuples(scores), [scored(*row, counts, 3) for row in rows])
 
 
