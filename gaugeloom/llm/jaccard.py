@@ -7,7 +7,7 @@
    a bit count bounds their overlap from above (Sandes, Teodoro and Melo, 2020).
 4. The pairs that the bound lets through intersect their sorted arrays of shingles.
 
-A group of near copies is never expanded into its pairs. The members of a tile are first compared with its most typical
+To find the groups, none is expanded into its pairs. The members of a tile are first compared with its most typical
 one only. Then just the pairs that are not connected yet are compared, which loses no link that could join two groups.
 """
 
@@ -74,6 +74,20 @@ def near_copy_groups(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     return grouped.toDF("doc_id", "n_shingles", "component_id")
 
 
+def jaccard_join(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> tuple[DataFrame, DataFrame]:
+    """Every link of the :func:`near_copy_groups`, for callers that need more than the groups.
+
+    Equal texts form a class, named by the SHA-256 ``digest`` of the text. The first table gives each row's ``doc_id``
+    and ``digest``. The second has each link between two classes once, as ``digest``, ``other_digest`` and ``jaccard``;
+    unlike the groups, it grows with the square of a crowd of different but similar texts.
+    """
+    least = _exact(threshold, words)
+    sets = materialise(_sets(docs, words, least).where(F.col("rarest").isNotNull()))
+    members = materialise(_tile_members(sets, least)).withColumn("root", F.col("node"))
+    links = _linked(_unconnected_pairs(members, least), sets, least).drop("high", "low")
+    return docs.select("doc_id", _digest().alias("digest")), links
+
+
 def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> DataFrame:
     """One row, unchanged, of each of the :func:`near_copy_groups`: that with the smallest id.
 
@@ -87,24 +101,34 @@ def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
 
 def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     """Per row, its ``document``, the ``size`` of its set, and the ``first`` document of its group."""
-    if words < 1 or not 0 < threshold <= 1:
-        raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
-    least = Fraction(threshold).limit_denominator(10**6)
+    least = _exact(threshold, words)
     sets = materialise(_sets(docs, words, least))
     linkable = sets.where(F.col("rarest").isNotNull())
 
     members = materialise(_tile_members(linkable, least))
-    stars = smallest_reachable(_linked(_leader_pairs(members, least), linkable, least))
-    further = materialise(_unconnected_pairs(_with_root(members, stars), least))
-    roots = stars if further.isEmpty() else smallest_reachable(stars.union(_linked(further, linkable, least)))
+    roots = smallest_reachable(_linked(_leader_pairs(members, least), linkable, least))
+    further = materialise(_unconnected_pairs(_with_root(members, roots), least))
+    if not further.isEmpty():
+        roots = smallest_reachable(roots.union(_linked(further, linkable, least).select("high", "low")))
 
-    rows = docs.select(document_key().alias("document"), F.unhex(F.sha2(whole_text(), 256)).alias("digest"))
+    rows = docs.select(document_key().alias("document"), _digest().alias("digest"))
     rows = materialise(rows.join(_with_root(sets, roots), "digest").select("document", "size", "root"))
     order = F.struct(F.col("document.doc_id").isNull(), "document")
     firsts = materialise(rows.where(F.col("size") > 0).groupBy("root").agg(F.min(order)["document"].alias("first")))
     return rows.join(firsts, "root", "left").withColumn("first", F.coalesce("first", "document"))
 
 
+def _exact(threshold: float, words: int) -> Fraction:
+    """The threshold as a fraction, so that ties are decided in whole numbers."""
+    if words < 1 or not 0 < threshold <= 1:
+        raise ValueError("A shingle needs at least one word, and the threshold must be above 0 and at most 1")
+    return Fraction(threshold).limit_denominator(10**6)
+
+
+def _digest() -> Column:
+    return F.unhex(F.sha2(whole_text(), 256))
+
+
 def _sets(docs: DataFrame, words: int, least: Fraction) -> DataFrame:
     blocks = into_blocks(docs.select(whole_text().alias("text")))
     # Counts that are too high cost only time, so short keys do: about one shingle in 200 shares its count.
@@ -212,7 +236,7 @@ def _bounded_pairs(ones: DataFrame, others: DataFrame, keys: list[str], wanted:
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
-    """The pairs whose exact overlap is enough."""
+    """The pairs whose exact overlap is enough, with the digests of both texts and their similarity."""
 
     @F.arrow_udf("long")
     def overlap(ones: pa.Array, others: pa.Array) -> pa.Array:
@@ -222,7 +246,12 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
 
     both = pairs.join(sets.alias("one"), F.col("high") == F.col("one.node"))
     both = both.join(sets.alias("other"), F.col("low") == F.col("other.node"))
-    return both.where(_is_enough(overlap("one.shingles", "other.shingles"), least)).select("high", "low")
+    # Otherwise Spark would intersect once for the filter, and once more for the result.
+    both = both.withColumn("common", overlap.asNondeterministic()("one.shingles", "other.shingles"))
+    common = F.col("common")
+    jaccard = (common / (F.col("one.size") + F.col("other.size") - common)).alias("jaccard")
+    links = both.where(_is_enough(common, least))
+    return links.select("high", "low", "one.digest", F.col("other.digest").alias("other_digest"), jaccard)
 
 
 def _is_enough(overlap: Column, least: Fraction) -> Column:

@@ -7,7 +7,7 @@ from itertools import combinations
 import pytest
 
 from gaugeloom.llm.components import smallest_reachable
-from gaugeloom.llm.jaccard import TILE_SIDE_SETTING, drop_near_copies, near_copy_groups
+from gaugeloom.llm.jaccard import TILE_SIDE_SETTING, drop_near_copies, jaccard_join, near_copy_groups
 from tests.llm.support import bag, documents, edited, odd_documents, prose, words_of
 from tests.support import session_settings
 
@@ -43,6 +43,17 @@ def test_chains_crowds_and_ties_on_the_threshold(spark, length, threshold):
     assert bag(found) == bag(all_pairs_groups(rows, length, threshold))
 
 
+def test_the_join_lists_every_link_between_different_texts_once(spark):
+    texts = [edited(prose(3, 60, vocabulary=10**6), seed, seed % 5) for seed in range(40)]
+    with session_settings(spark, {TILE_SIDE_SETTING: "7"}):
+        classes, links = jaccard_join(documents(spark, [*enumerate(texts), (None, None)]), words=1, threshold=0.85)
+    text_of = {bytes(digest): texts[doc_id] for doc_id, digest in classes.dropna().collect()}
+    found = [(*sorted([text_of[bytes(one)], text_of[bytes(other)]]), score) for one, other, score in links.collect()]
+    sets = {text: set(text.split()) for text in sorted(texts)}
+    pairs = [(a, b, len(sets[a] & sets[b]) / len(sets[a] | sets[b])) for a, b in combinations(sets, 2)]
+    assert bag(found) == bag(pair for pair in pairs if pair[2] >= 0.85)
+
+
 def test_one_row_of_each_group_stays(spark):
     text = prose(1, 200)
     rows = [(3, text), *[(2, edited(text, 1, 1))] * 2, (None, text), (None, "alone"), (5, ""), (6, None)]
