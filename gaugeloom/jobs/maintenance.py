@@ -79,7 +79,7 @@ def apply_retention(
         (raw.folder / _LOADED).create()
         return
 
-    expired = raw.versions(range(-(2**31), (cut - 1) // clock.DAY + 1))
+    expired = {day: version for day, version in raw.versions().items() if day is not None and day * clock.DAY < cut}
     for version in set(expired.values()):
         days, source = {day for day in expired if expired[day] == version}, f"raw-v{version}-"
         kept, means = history.split_by_age(raw.read(days), cut)

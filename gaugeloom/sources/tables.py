@@ -97,9 +97,9 @@ class Table:
         """Whether anything has been written."""
         return _is_table(self.folder)
 
-    def versions(self, days: Days | None = None) -> dict[int | None, int]:
-        """For each of these days that has rows, how often it has been rewritten."""
-        return {day: _version(folder) for day, folder in self._days(days).items() if _current(folder).count()}
+    def versions(self) -> dict[int | None, int]:
+        """For each day that has rows, how often it has been rewritten."""
+        return {day: _version(folder) for day, folder in self._days().items() if _current(folder).count()}
 
     def last_day(self) -> int | None:
         """The newest day that has rows."""
