@@ -7,8 +7,9 @@
    a bit count bounds their overlap from above (Sandes, Teodoro and Melo, 2020).
 4. The pairs that the bound lets through intersect their sorted arrays of shingles.
 
-To find the groups, none is expanded into its pairs. The members of a tile are first compared with its most typical
-one only. Then just the pairs that are not connected yet are compared, which loses no link that could join two groups.
+To find the groups, none is expanded into its pairs. The members of a tile are first compared with its most typical one
+only, and then each with its most promising partner among those it is not connected to. Last come all the pairs that
+are still not connected, so no link that could join two groups is lost.
 """
 
 import hashlib
@@ -84,7 +85,7 @@ def jaccard_join(docs: DataFrame, words: int = 5, threshold: float = 0.8) -> tup
     least = _exact(threshold, words)
     sets = materialise(_sets(docs, words, least).where(F.col("rarest").isNotNull()))
     members = materialise(_tile_members(sets, least)).withColumn("root", F.col("node"))
-    links = _linked(_unconnected_pairs(members, least), sets, least).drop("high", "low")
+    links = _linked(_all_distinct(_unconnected_pairs(members, least)), sets, least).drop("high", "low")
     return docs.select("doc_id", _digest().alias("digest")), links
 
 
@@ -106,10 +107,12 @@ def _grouped(docs: DataFrame, words: int, threshold: float) -> DataFrame:
     linkable = sets.where(F.col("rarest").isNotNull())
 
     members = materialise(_tile_members(linkable, least))
-    roots = smallest_reachable(_linked(_leader_pairs(members, least), linkable, least))
-    further = materialise(_unconnected_pairs(_with_root(members, roots), least))
-    if not further.isEmpty():
-        roots = smallest_reachable(roots.union(_linked(further, linkable, least).select("high", "low")))
+    roots = smallest_reachable(_linked(_all_distinct(_leader_pairs(members, least)), linkable, least))
+    for choose in (_best_per_member, _all_distinct):
+        pairs = materialise(choose(_unconnected_pairs(_with_root(members, roots), least)))
+        if pairs.isEmpty():
+            break
+        roots = smallest_reachable(roots.union(_linked(pairs, linkable, least).select("high", "low")))
 
     rows = docs.select(document_key().alias("document"), _digest().alias("digest"))
     rows = materialise(rows.join(_with_root(sets, roots), "digest").select("document", "size", "root"))
@@ -178,24 +181,28 @@ def _tile_members(sets: DataFrame, least: Fraction) -> DataFrame:
     """Each set in the tiles of its rarest shingles: at ``home`` in its own band, and as a guest in the band below.
 
     A pair needs to meet only at the first shingle that it shares, where the ``previous`` shingles differ. Tiles without
-    such a pair, or without anyone at home, are left out.
+    such a pair, or without anyone at home, are left out. So are members with too few shingles ``remaining`` from this
+    one on to link even with the tile's smallest set.
     """
     own_band = F.floor(F.log("size") / (math.log(1 / least) + 1e-6))
     listed = sets.select("node", "size", "shared", "rarest", F.posexplode("rarest").alias("place", "shingle")).select(
         "node",
+        "size",
         "shingle",
         F.inline(F.array(*(F.struct((own_band - n).alias("band"), F.lit(n == 0).alias("home")) for n in (0, 1)))),
         F.coalesce(F.get("rarest", F.col("place") - 1), "node").alias("previous"),
         (F.col("shared") - F.col("place")).alias("remaining"),
     )
     needed = (F.min("previous") != F.max("previous")) & F.max("home")
-    tiles = listed.groupBy(_TILE).agg(F.min("node").alias("leader"), needed.alias("needed"))
+    tiles = listed.groupBy(_TILE).agg(F.min("size").alias("smallest"), needed.alias("needed"))
     tiles = materialise(tiles.where("needed").drop("needed"))
-    return listed.join(tiles, _TILE).join(sets.select("node", "size", "shared", "signature"), "node")
+    hopeful = listed.join(tiles, _TILE).where(_is_enough(F.col("remaining"), least, "size", "smallest"))
+    return hopeful.join(sets.select("node", "shared", "signature"), "node")
 
 
 def _leader_pairs(members: DataFrame, least: Fraction) -> DataFrame:
-    leaders = members.where(F.col("node") == F.col("leader"))
+    described = (F.min_by(name, "node").alias(name) for name in ("node", "size", "shared", "remaining", "signature"))
+    leaders = materialise(members.groupBy(_TILE).agg(*described))
     return _bounded_pairs(leaders, members, _TILE, F.col("one.node") != F.col("other.node"), least)
 
 
@@ -231,8 +238,16 @@ def _bounded_pairs(ones: DataFrame, others: DataFrame, keys: list[str], wanted:
     conditions = [F.col(f"one.{key}") == F.col(f"other.{key}") for key in keys]
     conditions += [wanted, *(_is_enough(bound, least) for bound in bounds)]
     pairs = ones.alias("one").join(others.alias("other"), conditions)
-    nodes = ("one.node", "other.node")
-    return pairs.select(F.greatest(*nodes).alias("high"), F.least(*nodes).alias("low")).distinct()
+    promise = bounds[1] / (F.col("one.size") + F.col("other.size"))
+    return pairs.select("one.node", F.col("other.node").alias("partner"), promise.alias("promise"))
+
+
+def _best_per_member(pairs: DataFrame) -> DataFrame:
+    return _all_distinct(pairs.groupBy("node").agg(F.max_by("partner", "promise").alias("partner")))
+
+
+def _all_distinct(pairs: DataFrame) -> DataFrame:
+    return pairs.select(F.greatest("node", "partner").alias("high"), F.least("node", "partner").alias("low")).distinct()
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
@@ -254,8 +269,8 @@ def _linked(pairs: DataFrame, sets: DataFrame, least: Fraction) -> DataFrame:
     return links.select("high", "low", "one.digest", F.col("other.digest").alias("other_digest"), jaccard)
 
 
-def _is_enough(overlap: Column, least: Fraction) -> Column:
-    return overlap * least.denominator >= (F.col("one.size") + F.col("other.size") - overlap) * least.numerator
+def _is_enough(overlap: Column, least: Fraction, size: str = "one.size", other_size: str = "other.size") -> Column:
+    return overlap * least.denominator >= (F.col(size) + F.col(other_size) - overlap) * least.numerator
 
 
 def _with_root(rows: DataFrame, links: DataFrame) -> DataFrame:
