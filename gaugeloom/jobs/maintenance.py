@@ -2,6 +2,7 @@
 
 import uuid
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -79,16 +80,18 @@ def apply_retention(
         (raw.folder / _LOADED).create()
         return
 
-    expired = {day: version for day, version in raw.versions().items() if day is not None and day * clock.DAY < cut}
-    for version in set(expired.values()):
-        days, source = {day for day in expired if expired[day] == version}, f"raw-v{version}-"
-        kept, means = history.split_by_age(raw.read(days), cut)
+    def condense(readings: DataFrame, days: set[int], source: str) -> DataFrame | None:
+        kept, means = history.split_by_age(readings, cut)
         if minutes.has_batch(source, days):
             counted = minutes.read(days, F.col(BATCH_COLUMN).startswith(source))
             means = history.fold_means(means.unionByName(counted.withColumn("reading_count", -F.col("reading_count"))))
         minutes.append(means, f"{source}{uuid.uuid4().hex}")
-        if minutes.has_batch(source, days):
-            raw.replace(kept, days)
+        return kept if minutes.has_batch(source, days) else None
+
+    expired = {day: version for day, version in raw.versions().items() if day is not None and day * clock.DAY < cut}
+    for version in set(expired.values()):
+        days = {day for day in expired if expired[day] == version}
+        raw.rewrite(partial(condense, days=days, source=f"raw-v{version}-"), days)
     minutes.compact(fold=history.fold_means)
 
 

@@ -158,23 +158,20 @@ class Table:
 
     def exchange(self, keys: DataFrame, rows: DataFrame) -> None:
         """Put ``rows`` in the place of the stored rows that have one of the ``keys``, in one step."""
-        self.replace(self.read().join(keys, list(self.layout.key), "left_anti").unionByName(rows))
+        self.rewrite(lambda stored: stored.join(keys, list(self.layout.key), "left_anti").unionByName(rows))
 
     def replace(self, rows: DataFrame, days: Days | None = None) -> None:
-        """Make ``rows``, which may be derived from the table itself, the whole content of these days, or of all."""
-        superseded = {folder.path.rpartition("/")[2]: _current(folder).count() for folder in self._days(days).values()}
-        with self.folder.draft() as draft:
-            self._write(rows, draft, revision=0)
-            for day in sorted({*superseded, *draft.names()}):
-                folder, version = self.folder / day, draft / f"_{day}"
-                version.create()
-                if (draft / day).exists():
-                    (draft / day).move_to(version / _REWRITTEN)
-                if _current(folder).count() != superseded.get(day, 0):
-                    raise OSError(f"Rows were appended to {folder.path} while it was rewritten; try again")
-                number = _version(folder) + 1
-                version.move_to(folder.version(number))
-                self._superseded(folder, number)
+        """Make ``rows`` the whole content of these days, or of all."""
+        self._supersede(rows, self._batches_per_day(days))
+
+    def rewrite(self, change: Callable[[DataFrame], DataFrame | None], days: Days | None = None) -> None:
+        """Replace the rows of these days by what ``change`` makes of them, unless that is ``None``.
+
+        A day that is appended to meanwhile is left as it is, and the rewrite fails.
+        """
+        seen = self._batches_per_day(days)
+        if (rows := change(self.read(days))) is not None:
+            self._supersede(rows, seen)
 
     def compact(self, quiet_seconds: float = 0, fold: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> None:
         """Rewrite as well-sized, sorted files each day that has several batches and none from the last seconds.
@@ -189,9 +186,30 @@ class Table:
         stored = self.spark.read.option("recursiveFileLookup", True).parquet(*days.values())
         if lost := set(stored.columns) - {*self.layout.columns, _REVISION}:
             raise ValueError(f"{self.folder.path} has another layout; compacting would lose {sorted(lost)}")
-        by_day = {_DAY: utc_day(self.layout.day_of)} if self.layout.day_of else {}
-        rows = fold(self.read(days)).withColumns(by_day).hint("rebalance", *by_day)
-        self.replace(rows.sortWithinPartitions(*self.layout.key) if self.layout.key else rows, days)
+
+        def well_sized(rows: DataFrame) -> DataFrame:
+            by_day = {_DAY: utc_day(self.layout.day_of)} if self.layout.day_of else {}
+            rows = fold(rows).withColumns(by_day).hint("rebalance", *by_day)
+            return rows.sortWithinPartitions(*self.layout.key) if self.layout.key else rows
+
+        self.rewrite(well_sized, days)
+
+    def _batches_per_day(self, days: Days | None) -> dict[str, int]:
+        return {folder.path.rpartition("/")[2]: _current(folder).count() for folder in self._days(days).values()}
+
+    def _supersede(self, rows: DataFrame, seen: dict[str, int]) -> None:
+        with self.folder.draft() as draft:
+            self._write(rows, draft, revision=0)
+            for day in sorted({*seen, *draft.names()}):
+                folder, version = self.folder / day, draft / f"_{day}"
+                number = _version(folder) + 1
+                version.create()
+                if (draft / day).exists():
+                    (draft / day).move_to(version / _REWRITTEN)
+                if folder.version(number - 1).count() != seen.get(day, 0):
+                    raise OSError(f"Rows were appended to {folder.path} while it was rewritten; try again")
+                version.move_to(folder.version(number))
+                self._retire(folder, number)
 
     def _days(self, days: Days | None = None) -> dict[int | None, Folder]:
         names = {_day_number(name): name for name in self.folder.names(f"{_DAY}=*")}
@@ -204,7 +222,7 @@ class Table:
         else:
             rows.selectExpr(*self.layout.casts, *revised).write.parquet(f"{draft.path}/{_NO_DAY}")
 
-    def _superseded(self, day: Folder, newest: int) -> dict[int, Folder]:
+    def _retire(self, day: Folder, newest: int) -> dict[int, Folder]:
         return day.hide_versions_before(newest if self.layout.day_of else newest - 1)
 
 
@@ -220,9 +238,9 @@ class StreamTable(Table):
         if self.batch_count() >= most_batches and not self.has_batch(label):
             self.compact()
 
-    def _superseded(self, day: Folder, newest: int) -> dict[int, Folder]:
+    def _retire(self, day: Folder, newest: int) -> dict[int, Folder]:
         self._own_versions.add(newest)
-        hidden = super()._superseded(day, newest)
+        hidden = super()._retire(day, newest)
         for number in self._own_versions & hidden.keys():
             self._own_versions.remove(number)
             hidden.pop(number).discard()

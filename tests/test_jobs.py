@@ -21,7 +21,7 @@ class Stop(Exception):
     """Stands for a job being killed."""
 
 
-def stop(*_):
+def stop(*_, **__):
     raise Stop
 
 
@@ -45,7 +45,9 @@ def test_missing_configuration_tables_are_created_once(spark):
     assert (tuples(register.read()), tuples(rules.read())) == ([machine], [rule])
 
 
-@pytest.mark.parametrize(("stopped_at", "write"), [("origins", "append"), ("register", "replace"), ("trail", "upsert")])
+@pytest.mark.parametrize(
+    ("stopped_at", "write"), [("origins", "append"), ("register", "exchange"), ("trail", "upsert")]
+)
 def test_requests_apply_once_and_in_their_order_however_they_are_logged(
     spark, awkward_plant, copy, changes, tmp_path, monkeypatch, stopped_at, write
 ):
@@ -95,7 +97,7 @@ def test_retention_counts_every_reading_once_despite_a_stop(spark, monkeypatch):
     raw = Table.copy_of(readings((90, at(-1)), (91, at(0)), (92, at(7 * DAY + 59)), (93, None)), schemas.READINGS)
     minutes = Table.fresh(spark, schemas.MINUTE_MEANS)
     with monkeypatch.context() as patch, pytest.raises(Stop):
-        patch.setattr(raw, "replace", stop)
+        patch.setattr(raw, "_write", stop)
         maintenance.apply_retention(raw, minutes)
     assert raw.read().count() == 4
 

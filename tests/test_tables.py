@@ -70,6 +70,13 @@ def test_a_rewrite_does_not_lose_what_is_appended_meanwhile(spark, log, monkeypa
     assert log.read().count() == 2
 
 
+def test_a_rewrite_does_not_lose_what_is_appended_after_it_has_read(log):
+    add(log, ("first", at(0)))
+    with pytest.raises(OSError, match="while it was rewritten"):
+        log.rewrite(lambda rows: add(log, ("second", at(1))) or rows)
+    assert log.read().count() == 2
+
+
 def test_the_last_upsert_of_a_key_wins(spark, tmp_path):
     table = Table(spark, str(tmp_path), KEYED)
     for rows in ([("a", 3), (None, 3), ("b", 3)], [("a", 1), (None, None)]):
