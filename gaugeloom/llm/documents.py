@@ -5,6 +5,9 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+# A row that is repeated very often is multiplied in two steps, so that no array grows with its copies.
+_COPIES_AT_ONCE = 2**16
+
 
 def whole_text(column: str = "text") -> Column:
     """The text, with null as empty."""
@@ -23,7 +26,9 @@ def document_key() -> Column:
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Every row as often as its column ``copies`` says, without that column."""
-    return rows.withColumn(copies, F.explode(F.array_repeat(F.lit(True), F.col(copies).cast("int")))).drop(copies)
+    left = F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-_COPIES_AT_ONCE)))
+    some = F.explode(F.sequence(F.lit(1), F.least(copies, F.lit(_COPIES_AT_ONCE))))
+    return rows.withColumn(copies, left).withColumn(copies, some).drop(copies)
 
 
 def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
