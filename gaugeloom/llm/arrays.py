@@ -106,8 +106,14 @@ def text_cuts(texts: pa.Array, limit: int) -> list[slice]:
     return size_cuts(pc.fill_null(pc.binary_length(texts), 0).to_numpy(), limit)
 
 
+def release_idle_memory() -> None:
+    """Give back what Arrow has kept from earlier tasks of this worker. NumPy could not draw on it."""
+    pa.default_memory_pool().release_unused()
+
+
 def small_batches(batches: Iterable[pa.RecordBatch], limit: int) -> Iterator[pa.RecordBatch]:
     """The same rows in batches of about ``limit`` bytes of ``text``, so that memory does not follow Spark's batches."""
     for batch in batches:
+        release_idle_memory()
         for cut in text_cuts(batch["text"], limit):
             yield batch[cut]

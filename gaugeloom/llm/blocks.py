@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 from pyspark.sql.types import StructType
 
-from gaugeloom.llm.arrays import offsets_of, run_starts, small_batches
+from gaugeloom.llm.arrays import offsets_of, release_idle_memory, run_starts, small_batches
 from gaugeloom.operators.skew import shuffle_tasks
 
 # Bytes of text per block. A task needs about 40 times as much memory. It changes no result.
@@ -155,6 +155,7 @@ def _count_partition(cells: pa.Table) -> pa.Table:
 
 
 def _opened(block: pa.Table) -> pa.Table:
+    release_idle_memory()
     columns = [name for name in block.column_names if name != "copies"]
     merged = block.group_by(columns, use_threads=False).aggregate([("copies", "sum")])
     merged, codec = merged.sort_by([(name, "ascending") for name in columns]), pa.Codec("zstd")

@@ -5,6 +5,7 @@ logarithm of the sample's length, as a pointer into it would. The language that
 """
 
 from collections.abc import Sequence
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -12,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeloom.llm.arrays import flat_bytes, offsets_of, owners_of, text_cuts
+from gaugeloom.llm.arrays import flat_bytes, offsets_of, owners_of, release_idle_memory, text_cuts
 from gaugeloom.llm.suffix_automaton import Transitions, count_phrases, parsing_table, suffix_automaton
 
 UNDETERMINED = "und"
@@ -81,6 +82,7 @@ def language_of(text: Column, model: LanguageModel) -> Column:
 
     @F.arrow_udf("lang_pred string, score double")
     def predict(texts: pa.Array) -> pa.Array:
+        release_idle_memory()
         return pa.concat_arrays([_predict(model, texts[cut]) for cut in text_cuts(texts, _BYTES_AT_ONCE)])
 
     return predict(F.when(text.rlike(_LETTER), _letters(text)))
@@ -117,8 +119,9 @@ def _predict(model: LanguageModel, texts: pa.Array) -> pa.StructArray:
             return np.bincount(owners, per_lane, len(texts))
 
         # One table at a time, so that memory does not grow with the number of languages.
-        tables = (parsing_table(automaton, max(model.symbols) + 1, _FOREIGN) for automaton in model.automata)
-        bits = np.column_stack([per_text(count_phrases(table, lanes)) for table in tables]) * model.phrase_bits
+        table_of = partial(parsing_table, symbols=max(model.symbols) + 1, skipped=_FOREIGN)
+        phrases = [per_text(count_phrases(table_of(automaton), lanes)) for automaton in model.automata]
+        bits = np.column_stack(phrases) * model.phrase_bits
         certainty = 1 / np.exp2(bits.min(axis=1, keepdims=True) - bits).sum(axis=1)
         spaces = per_text((lanes == model.symbols[ord(" ")]).sum(axis=0))
         known, letters = per_text((lanes != _FOREIGN).sum(axis=0)) - spaces, np.diff(offsets) - spaces
