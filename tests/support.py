@@ -19,6 +19,15 @@ from gaugeloom.session import build_session
 
 MIDNIGHT = datetime(2025, 3, 10, tzinfo=UTC)
 
+# The tests run thousands of tiny jobs, which the optimising compiler would only slow down. And without its native
+# library, Hadoop starts a process for every local file that it creates.
+_JAVA_OPTIONS = (
+    "-XX:TieredStopAtLevel=1",
+    "-XX:ReservedCodeCacheSize=512m",
+    "-XX:+UseParallelGC",
+    "-Djdk.lang.Process.launchMechanism=vfork",
+)
+
 _ARROW_TYPES = {
     "bigint": pa.int64(),
     "binary": pa.binary(),
@@ -39,8 +48,7 @@ def local_session() -> SparkSession:
         {
             "spark.master": "local[4,2]",
             "spark.driver.memory": "4g",
-            # The tests run thousands of tiny jobs, which the optimising compiler would only slow down.
-            "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m",
+            "spark.driver.extraJavaOptions": " ".join(_JAVA_OPTIONS),
             "spark.sql.shuffle.partitions": "4",
             "spark.sql.session.timeZone": "Asia/Kathmandu",
         },
