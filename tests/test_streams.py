@@ -262,16 +262,35 @@ def test_notices_are_not_doubled_when_progress_is_lost(spark, tmp_path, settings
     assert_matches_sql(table.read(), alerts_sql.STREAM_ALERT_EDGES, awkward_plant)
 
 
-def test_the_bridge_resumes_and_counts_bad_payloads(spark, tmp_path, settings):
+def test_the_bridge_resumes_and_counts_bad_payloads(spark, tmp_path, settings, monkeypatch):
+    monkeypatch.setattr(ingest, "_MOST_COUNT_BATCHES", 2)
     # The broken payloads are made up for the test.
     publishes = [("plant/a/temp", b"{}"), ("plant/a/vib", b"{'a': 1}"), ("plant/a/vib", b"\xff"), ("plant/vib", b"{")]
     topic = FolderTopic(str(tmp_path / "topic"))
-    for runs in (1, 2):
+    for runs in (1, 2, 3):
         source = deliver(tmp_path / "source", schemas.DEVICE_PUBLISHES, [(*publish, at(0)) for publish in publishes])
         bridge = ingest.start_bridge(stream_parquet(spark, source, schemas.DEVICE_PUBLISHES), topic, settings)
         bridge.awaitTermination()
         assert ingest.bridge_counts(spark, settings) == {"forwarded": runs, "skipped": 2 * runs}
-    assert tuples(topic.read(spark), "msg_key", "payload") == [("a", b"{}")] * 2
+    assert tuples(topic.read(spark), "msg_key", "payload") == [("a", b"{}")] * 3
+
+
+def test_a_running_stream_follows_a_running_bridge(spark, tmp_path):
+    publish = partial(deliver, tmp_path / "source", schemas.DEVICE_PUBLISHES)
+    topic, table = FolderTopic(str(tmp_path / "topic")), Table.fresh(spark, schemas.CLEAN_READINGS)
+    live = StreamSettings(str(tmp_path / "progress"), "100 milliseconds")
+    publishes = stream_parquet(spark, publish([]), schemas.DEVICE_PUBLISHES)
+    bridge = ingest.start_bridge(publishes, topic, live.of("bridge"))
+    cleaning = ingest.start_cleaning(topic.stream(spark), table, live.of("clean"))
+    try:
+        for value in (90, 91):
+            publish([("plant/a/temp", payload("a", value, at(0)), at(0))] * 2)
+            bridge.processAllAvailable()
+            cleaning.processAllAvailable()
+    finally:
+        bridge.stop()
+        cleaning.stop()
+    assert tuples(table.read(), "msg_id", "valeur") == list(enumerate([90, 90, 91, 91]))
 
 
 def test_the_archive_resumes_and_can_be_replayed(spark, tmp_path, settings, awkward_plant):
