@@ -71,13 +71,18 @@ def redact_credentials(
 ) -> DataFrame:
     """The same rows and columns, with ``mask`` in place of each stretch of ``text`` that holds reported spans.
 
-    Texts without any, also null ones, stay as they are.
+    A column ``n_chars`` follows the masked text. Rows without any span, also those with a null text, stay as they are.
     """
     found = _spans_per_document(docs, reach, kinds).where(F.size("spans") > 0).select("document", "spans")
     joined = boxed(docs, document=document_key()).join(found, "document", "left")
-    text = F.col("row")["text"]
-    redacted = F.when(F.col("spans").isNull(), text).otherwise(_masked(text, F.col("spans"), mask))
-    return joined.select(F.col("row").withField("text", redacted).alias("row")).select("row.*")
+
+    def with_text(masked: Column) -> Column:
+        row = F.col("row").withField("text", masked)
+        length_type = dict(docs.dtypes).get("n_chars")
+        return row.withField("n_chars", F.length(masked).cast(length_type)) if length_type else row
+
+    redacted = bind(_masked(F.col("row")["text"], F.col("spans"), mask), with_text)
+    return joined.select(F.when(F.isnull("spans"), F.col("row")).otherwise(redacted).alias("row")).select("row.*")
 
 
 def _spans_per_document(docs: DataFrame, reach: int, kinds: Sequence[Kind]) -> DataFrame:

@@ -69,6 +69,11 @@ def test_redaction_masks_overlapping_spans_once_and_leaves_the_rest(spark):
     assert not any(row.spans for row in find_credentials(redacted).collect())
 
 
+def test_only_masked_rows_get_a_new_length(spark):
+    docs = documents(spark, [(1, HEX), (2, "clean"), (3, None)]).selectExpr("*", "99L AS n_chars")
+    assert bag(redact_credentials(docs, mask="***"), "doc_id", "n_chars") == bag([(1, 3), (2, 99), (3, 99)])
+
+
 @pytest.mark.parametrize("operator", [find_credentials, redact_credentials])
 def test_an_empty_table_and_no_python(spark, operator):
     assert operator(documents(spark, [])).collect() == []
