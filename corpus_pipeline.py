@@ -6,7 +6,6 @@ operator describes; other columns are carried along unread.
 """
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from gaugeloom.llm import credentials, decontamination, jaccard, language
 from gaugeloom.llm.queries import corpus_table, packing_plan
@@ -32,8 +31,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask the credentials in the texts and bring ``n_chars`` up to date. Every document stays."""
-    return credentials.redact_credentials(docs).withColumn("n_chars", F.length("text").cast("long"))
+    """Mask the credentials in the texts. Every document stays, and those without any are left as they are."""
+    return credentials.redact_credentials(docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
