@@ -13,7 +13,7 @@ from tokenizers import Tokenizer
 from gaugeloom.llm.arrays import binary_array, offsets_of, owners_of, ranges, small_batches, text_cuts
 from gaugeloom.llm.documents import id_and_text
 
-_BYTES_AT_ONCE = 2**21
+_BYTES_AT_ONCE = 2**22
 _ENCODED_BYTES_AT_ONCE = 2**12
 _REMEMBERED_BYTES = 2**23
 _NO_IDS = pa.array([], pa.list_(pa.uint32()))
@@ -86,8 +86,8 @@ class WordEncoder(TextEncoder):
         self._words, self._ids = pa.array([], pa.string()), _NO_IDS
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        # Without their full stops and commas, a third fewer words are distinct.
-        spaced = pc.replace_substring_regex(texts.cast(pa.string()), "([a-z])([.,])", r"\1 \2")
+        # Without their punctuation, far fewer words are distinct.
+        spaced = pc.replace_substring_regex(texts.cast(pa.string()), "([A-Za-z])([!#$%&*,.:;?])", r"\1 \2")
         split = pc.ascii_split_whitespace(spaced)
         if self._words.nbytes > _REMEMBERED_BYTES:
             self._words, self._ids = self._words[:0], _NO_IDS
@@ -108,7 +108,8 @@ class WordEncoder(TextEncoder):
 
     def _encode_together(self, words: pa.Array) -> pa.ListArray:
         """One call for many words is the cheapest. Their ids are cut at the word ends, unless a word has several."""
-        (encoded,) = self._tokenizer.encode_batch_fast([" ".join(words.to_pylist())], add_special_tokens=False)
+        joined = pc.binary_join(pa.ListArray.from_arrays([0, len(words)], words), " ")
+        (encoded,) = self._tokenizer.encode_batch_fast(joined.to_pylist(), add_special_tokens=False)
         ids = np.array(encoded.ids, np.uint32)
         ends = np.flatnonzero(self._ends_word[ids]) + 1
         if len(ends) != len(words):

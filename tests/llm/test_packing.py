@@ -50,7 +50,7 @@ def test_the_window_count_rises_and_an_overlong_piece_is_refused():
         fill_windows([11], 10)
 
 
-_AWKWARD = [*"aZ9.,' \n\t\x1c\xa0́İΣ中", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
+_AWKWARD = [*"aZ9.,!#?' \n\t\x1c\xa0́İΣ中", "'s", "<|endoftext|>", "<|ENDOFTEXT|>", "word"]
 
 
 @settings(deadline=None, max_examples=300)
