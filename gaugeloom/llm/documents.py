@@ -36,6 +36,11 @@ def boxed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(F.struct("*").alias("row"), *(column.alias(name) for name, column in columns.items()))
 
 
+def row_hash() -> Column:
+    """A hash of the struct ``row``. It goes by the row's JSON, since Spark hashes neither maps nor variants."""
+    return F.xxhash64(F.to_json("row"))
+
+
 def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
     """The columns in the struct ``row``, followed by the given ``columns``, which replace those of the same name."""
     kept = [name for name in rows.schema["row"].dataType.names if name.lower() not in map(str.lower, columns)]

@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import from_arrow_schema
 from gaugeloom.llm.arrays import offsets_of, owners_of, ranges, run_starts
 from gaugeloom.llm.blocks import into_blocks, join_counts
 from gaugeloom.llm.components import smallest_reachable
-from gaugeloom.llm.documents import boxed, document_key, whole_text
+from gaugeloom.llm.documents import boxed, document_key, row_hash, whole_text
 from gaugeloom.llm.words import WHITE_SPACE, split_words
 from gaugeloom.sources.workspace import materialise
 
@@ -96,7 +96,7 @@ def drop_near_copies(docs: DataFrame, words: int = 5, threshold: float = 0.8) ->
     """
     firsts = _grouped(docs, words, threshold).where(F.col("document") == F.col("first")).select("document")
     kept = boxed(docs, document=document_key()).join(firsts, "document", "left_semi")
-    copy = F.row_number().over(Window.partitionBy("document").orderBy(F.xxhash64(F.to_json("row"))))
+    copy = F.row_number().over(Window.partitionBy("document").orderBy(row_hash()))
     return kept.withColumn("copy", copy).where(F.col("copy") == 1).select("row.*")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeloom.llm.arrays import offsets_of, owners_of
-from gaugeloom.llm.documents import boxed, unboxed
+from gaugeloom.llm.documents import boxed, row_hash, unboxed
 from gaugeloom.operators.skew import find_hot_keys
 from gaugeloom.sources.workspace import materialise
 
@@ -70,7 +70,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 2048) -> D
     or partitions. Repeated rows are each placed. Sequence ids are unique but not consecutive.
     """
     drawn = boxed(pieces, length=F.coalesce("length", F.lit(0)).cast("long"))
-    drawn = materialise(drawn.withColumn("draw", F.xxhash64("row")))
+    drawn = materialise(drawn.withColumn("draw", row_hash()))
     draw = F.col("draw")
     if hot := find_hot_keys(drawn, ["draw"]):
         # Only their place in the stored table tells the copies of a very frequent row apart.

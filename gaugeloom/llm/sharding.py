@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeloom.llm.documents import boxed, unboxed
+from gaugeloom.llm.documents import boxed, row_hash, unboxed
 from gaugeloom.operators.skew import shuffle_tasks
 from gaugeloom.sources.workspace import materialise
 
@@ -54,7 +54,7 @@ def assign_shards(rows: DataFrame, shards: int, key: str = "doc_id") -> DataFram
     on their own and shifted by the sizes of the cells before them. That also spreads the rows of a frequent key.
     """
     cells = math.ceil(_CELLS_PER_TASK * shuffle_tasks(rows.sparkSession) / shards)
-    placed = boxed(rows, shard=shard_of(F.col(key), shards)).withColumn("draw", F.xxhash64(F.to_json("row")))
+    placed = boxed(rows, shard=shard_of(F.col(key), shards)).withColumn("draw", row_hash())
     upper_half = F.shiftright("draw", 32) + 2**31
     placed = materialise(placed.withColumn("cell", F.shiftright(upper_half * cells, 32)))
 

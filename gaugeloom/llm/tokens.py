@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeloom.llm.arrays import binary_array, offsets_of, owners_of, ranges, small_batches, text_cuts
@@ -33,6 +34,7 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, end_id: int, longest: int,
 
     Per piece: ``doc_id``, ``start`` (its document's ids before it), ``length``, ``doc_tokens``, and ``ids`` as
     little-endian unsigned 32-bit numbers. A null or empty text is one piece of ``end_id``. Repeated rows repeat theirs.
+    Bytes that are not UTF-8 are read as the replacement character.
     """
     definition = docs.sparkSession.sparkContext.broadcast(Path(vocabulary).read_text(encoding="utf-8"))
 
@@ -49,7 +51,8 @@ def cut_into_pieces(docs: DataFrame, vocabulary: str, end_id: int, longest: int,
             content = {"doc_tokens": doc_tokens[rows], "ids": binary_array(ids, offsets_of(lengths))}
             yield pa.record_batch(places | content)
 
-    return id_and_text(docs).mapInArrow(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
+    readable = id_and_text(docs).withColumn("text", F.make_valid_utf8("text"))
+    return readable.mapInArrow(pieces, "doc_id long, start long, length long, doc_tokens long, ids binary")
 
 
 class TextEncoder:

@@ -80,6 +80,23 @@ def test_packing_ignores_partitions_and_carries_other_columns(spark):
     assert one.total() == 201
 
 
+def test_pieces_may_carry_maps_and_variants(spark):
+    pieces = spark.range(4).selectExpr("8 AS length", "map('number', id) AS tags", "parse_json('[1]') AS notes")
+    packed = pack_pieces(pieces, 16)
+    assert bag(packed, "tags.number") == bag(zip(range(4)))
+    assert bag(packed, "offset") == bag(zip([0, 0, 8, 8]))
+
+
+@pytest.mark.parametrize("by_word", [False, True])
+def test_bytes_that_are_no_utf8_count_as_replacement_characters(spark, tokenizer, by_word):
+    # The broken text is made up for the test.
+    broken = b"caf\xe9 au lait \xff\xc3"
+    docs = spark.range(1).selectExpr("id AS doc_id", f"CAST(X'{broken.hex()}' AS string) AS text")
+    (piece,) = cut_into_pieces(docs, tokenizer_file(VOCABULARY), 1, 100, by_word).collect()
+    ((_, _, expected, _),) = pieces_of([(0, broken.decode(errors="replace"))], tokenizer, 100)
+    assert np.frombuffer(piece.ids, "<u4").tolist() == expected
+
+
 def test_an_empty_table(spark):
     assert pack_pieces(cut_into_pieces(documents(spark, []), tokenizer_file(VOCABULARY), 1, 8), 8).collect() == []
 
