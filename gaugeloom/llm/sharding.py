@@ -4,11 +4,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gaugeloom.llm.documents import boxed, row_hash, unboxed
 from gaugeloom.operators.skew import shuffle_tasks
+from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.workspace import materialise
 
 # Multiplier of the paper's linear congruential generator.
@@ -69,3 +70,39 @@ def moves_after_growth(rows: DataFrame, shards: int, added: int = 1, key: str =
     """The rows that must move when ``added`` shards are appended, with their ``shard`` and their ``grown_shard``."""
     both = {"shard": shard_of(F.col(key), shards), "grown_shard": shard_of(F.col(key), shards + added)}
     return rows.withColumns(both).where(F.col("grown_shard") >= shards)
+
+
+def write_shards(rows: DataFrame, path: str, shards: int, key: str = "doc_id") -> None:
+    """Store all rows as Parquet in ``<path>/shard=N``; the path must be new. A column ``shard`` is replaced.
+
+    Spark cuts a large shard into several files, so no task writes a whole one. An empty table reads back as empty.
+    """
+    _write_by_shard(rows.withColumn("shard", shard_of(F.col(key), shards)), path)
+    rows.drop("shard").limit(0).write.mode("ignore").parquet(f"{path}/shard=0")
+
+
+def read_shards(spark: SparkSession, path: str, shards: int, key: str = "doc_id") -> DataFrame:
+    """The stored rows with their ``shard``, as they lie in the number of shards that was written or grown to.
+
+    A row that has moved on is passed over in its old shard. A filter on ``shard`` opens only that folder.
+    """
+    stored = spark.read.parquet(path).where(F.col("shard") < shards)
+    return stored.where(F.col("shard") == shard_of(F.col(key), shards))
+
+
+def append_shards(spark: SparkSession, path: str, shards: int, added: int = 1, key: str = "doc_id") -> None:
+    """Grow stored shards by ``added``, and write only the rows that move.
+
+    No file changes, so readers may go on with the old number until this returns. Each new shard appears by one rename,
+    and a run that was stopped is completed by repeating it.
+    """
+    moving = read_shards(spark, path, shards, key).withColumn("shard", shard_of(F.col(key), shards + added))
+    folder = Folder(spark, path)
+    with folder.draft() as draft:
+        _write_by_shard(moving.where(F.col("shard") >= shards), draft.path)
+        for name in {*draft.names()} - {*folder.names()}:
+            (draft / name).move_to(folder / name)
+
+
+def _write_by_shard(rows: DataFrame, path: str) -> None:
+    rows.hint("rebalance", "shard").write.partitionBy("shard").parquet(path)

@@ -1,14 +1,23 @@
-"""Jump consistent hashing, and the slots within shards."""
+"""Jump consistent hashing, the slots within shards, and shards as files."""
 
 import zlib
 from collections import Counter
 
 import numpy as np
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.errors import AnalysisException
 
 from gaugeloom.llm.queries import document_shards
-from gaugeloom.llm.sharding import assign_shards, jump_hash, moves_after_growth
+from gaugeloom.llm.sharding import (
+    append_shards,
+    assign_shards,
+    jump_hash,
+    moves_after_growth,
+    read_shards,
+    write_shards,
+)
 from tests.llm.support import bag, documents, odd_documents, stored
 
 
@@ -45,8 +54,35 @@ def test_odd_rows_get_gapless_slots_whatever_their_order(spark):
     assert bag(assign_shards(documents(spark, rows[::-1]).repartition(7), 3)) == bag(placed)
 
 
-def test_an_empty_table(spark):
+def test_an_empty_table(spark, tmp_path):
+    path = str(tmp_path / "shards")
     assert assign_shards(documents(spark, []), 24).collect() == []
+    write_shards(documents(spark, []), path, 24)
+    append_shards(spark, path, 24)
+    assert bag(read_shards(spark, path, 25), "doc_id", "text", "shard") == bag([])
+
+
+def test_stored_shards_grow_by_writing_only_the_rows_that_move(spark, tmp_path):
+    docs = documents(spark, odd_documents() + [(number, str(number)) for number in range(100, 300)])
+    path, columns = str(tmp_path / "shards"), ("doc_id", "text", "slot")
+
+    def files():
+        return {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*.parquet")}
+
+    write_shards(docs, path, 3)
+    written = files()
+    append_shards(spark, path, 3)
+    assert written.items() <= files().items()
+    assert spark.read.parquet(path).count() == docs.count() + moves_after_growth(docs, 3).count()
+
+    for _ in range(2):
+        append_shards(spark, path, 4, added=2)
+    for shards in (3, 4, 6):
+        read = read_shards(spark, path, shards)
+        assert bag(read, *columns) == bag(docs, *columns)
+        assert bag(read, "doc_id", "shard") == bag(assign_shards(docs, shards), "doc_id", "shard")
+    with pytest.raises(AnalysisException, match="already exists"):
+        write_shards(docs, path, 3)
 
 
 def test_the_query_and_the_moves_agree(spark, plant):
