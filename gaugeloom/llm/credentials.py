@@ -11,7 +11,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeloom.llm.documents import bind, boxed, document_key, repeat_rows, whole_text
+from gaugeloom.llm.documents import bind, document_key, repeat_rows, revise_texts, whole_text
 from gaugeloom.sources.workspace import materialise
 
 IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
@@ -74,15 +74,7 @@ def redact_credentials(
     A column ``n_chars`` follows the masked text. Rows without any span, also those with a null text, stay as they are.
     """
     found = _spans_per_document(docs, reach, kinds).where(F.size("spans") > 0).select("document", "spans")
-    joined = boxed(docs, document=document_key()).join(found, "document", "left")
-
-    def with_text(masked: Column) -> Column:
-        row = F.col("row").withField("text", masked)
-        length_type = dict(docs.dtypes).get("n_chars")
-        return row.withField("n_chars", F.length(masked).cast(length_type)) if length_type else row
-
-    redacted = bind(_masked(F.col("row")["text"], F.col("spans"), mask), with_text)
-    return joined.select(F.when(F.isnull("spans"), F.col("row")).otherwise(redacted).alias("row")).select("row.*")
+    return revise_texts(docs, found, lambda text: _masked(text, F.col("spans"), mask))
 
 
 def _spans_per_document(docs: DataFrame, reach: int, kinds: Sequence[Kind]) -> DataFrame:

@@ -48,6 +48,23 @@ def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in named.items()))
 
 
+def revise_texts(docs: DataFrame, findings: DataFrame, revised: Callable[[Column], Column]) -> DataFrame:
+    """The same rows and columns, with ``revised(text)`` in the documents that ``findings`` has one row for.
+
+    ``findings`` names each by its :func:`document_key` in ``document``, and ``revised`` may read its other columns.
+    A column ``n_chars`` follows the new text.
+    """
+    joined = boxed(docs, document=document_key()).join(findings.withColumn("found", F.lit(True)), "document", "left")
+    length_type = dict(docs.dtypes).get("n_chars")
+
+    def with_text(text: Column) -> Column:
+        row = F.col("row").withField("text", text)
+        return row.withField("n_chars", F.length(text).cast(length_type)) if length_type else row
+
+    row = F.when(F.col("found"), bind(revised(F.col("row")["text"]), with_text)).otherwise(F.col("row"))
+    return joined.select(row.alias("row")).select("row.*")
+
+
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
     """``use(value)`` with ``value`` computed once. Inside a lambda, Spark would compute it for every element."""
     return F.transform(F.array(value), use)[0]

@@ -22,14 +22,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeloom.llm import arrays
-from gaugeloom.llm.blocks import into_blocks, join_counts
-from gaugeloom.llm.documents import id_and_text, repeat_rows
+from gaugeloom.llm.blocks import Blocks, into_blocks, join_counts
+from gaugeloom.llm.documents import id_and_text, repeat_rows, revise_texts
 from gaugeloom.llm.induced_sort import sorted_suffixes
 from gaugeloom.llm.spill import Spool
 from gaugeloom.operators.skew import shuffle_tasks
 
+HOT_ANCHOR = 2**14
+MEMORY_ITEMS = 2**19
+
 _BLOCKS_PER_SHARD = 16
 _WINDOWS_AT_ONCE = 2**15
+_LONGEST_CHARACTER = 4
 
 # What begins at a position of a shard's text.
 _NO_WINDOW, _WINDOW, _REPEAT = range(3)
@@ -38,6 +42,7 @@ _NO_WINDOW, _WINDOW, _REPEAT = range(3)
 _SEGMENTS = "anchor long, content long, doc_id long, variant long, block long, start long, end long, bytes binary"
 _SPANS = "block long, start long, end long"
 _RESULT = "doc_id long, copies long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
+_TRIMMED = "doc_id long, variant long, kept binary"
 
 
 class _Segments(NamedTuple):
@@ -50,7 +55,9 @@ class _Segments(NamedTuple):
     weights: None = None
 
 
-def remove_repeats(docs: DataFrame, length: int = 100, hot_anchor: int = 2**14, memory_items: int = 2**19) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, length: int = 100, hot_anchor: int = HOT_ANCHOR, memory_items: int = MEMORY_ITEMS
+) -> DataFrame:
     """Remove every UTF-8 byte that is covered by a string of ``length`` bytes which also starts earlier in the corpus.
 
     Earlier is a smaller ``doc_id``, or an earlier start in the same document. Matches may overlap but never cross
@@ -61,6 +68,25 @@ def remove_repeats(docs: DataFrame, length: int = 100, hot_anchor: int = 2**14,
     and each gets its result. Anchors in more than ``hot_anchor`` segments are given up, and the sort's queues move to
     disk beyond ``memory_items``; neither changes the result.
     """
+    blocks, spans = _repeated_spans(docs, length, hot_anchor, memory_items)
+    return repeat_rows(blocks.meet(spans, _cut_out, _RESULT), "copies")
+
+
+def trim_repeats(
+    docs: DataFrame, length: int = 100, hot_anchor: int = HOT_ANCHOR, memory_items: int = MEMORY_ITEMS
+) -> DataFrame:
+    """The same rows and columns, with what :func:`remove_repeats` finds cut out of ``text``.
+
+    A character stays unless all its bytes are removed, so the text remains valid UTF-8. A column ``n_chars`` follows
+    it. A text that is all repeats becomes empty, and rows without any, also those with a null text, stay as they are.
+    """
+    blocks, spans = _repeated_spans(docs, length, hot_anchor, memory_items)
+    trimmed = blocks.meet(spans, _trim, _TRIMMED).select(F.struct("doc_id", "variant").alias("document"), "kept")
+    return revise_texts(docs, trimmed, lambda _: F.col("kept").cast("string"))
+
+
+def _repeated_spans(docs: DataFrame, length: int, hot_anchor: int, memory_items: int) -> tuple[Blocks, DataFrame]:
+    """The documents in blocks, and the spans to remove from each block, which may overlap."""
     if length < 8:
         raise ValueError("Repeats must be at least 8 bytes long")
     blocks = into_blocks(id_and_text(docs).select("doc_id", F.xxhash64("text").alias("variant"), "text"))
@@ -73,8 +99,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, hot_anchor: int = 2**14,
     shards = shards.withColumn("removed", F.col("content").isNull() | later_copy)
     shards = shards.where(F.col("removed") | (F.length("bytes") > 0)).sortWithinPartitions(*corpus_order)
     find = partial(_repeats_in_shard, length=length, memory_items=memory_items)
-    spans = shards.select("block", "start", "end", "bytes", "removed").mapInArrow(find, _SPANS)
-    return repeat_rows(blocks.meet(spans, _cut_out, _RESULT), "copies")
+    return blocks, shards.select("block", "start", "end", "bytes", "removed").mapInArrow(find, _SPANS)
 
 
 def _segments(block: pa.Table, length: int) -> _Segments:
@@ -188,8 +213,6 @@ def _mark_repeats(text: np.ndarray, kinds: np.ndarray, length: int, memory_items
 def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
     data, offsets = arrays.flat_bytes(block["text"])
     starts, ends, owners = _merged_within_documents(spans["start"].to_numpy(), spans["end"].to_numpy(), offsets)
-    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
-    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
     span_offsets = arrays.offsets_of(np.bincount(owners, minlength=len(block)))
     within = pa.StructArray.from_arrays([starts - offsets[owners], ends - offsets[owners]], ["start", "end"])
     return pa.table(
@@ -198,11 +221,30 @@ def _cut_out(block: pa.Table, spans: pa.Table) -> pa.Table:
             "copies": block["copies"],
             "n_bytes": np.diff(offsets),
             "spans": pa.ListArray.from_arrays(span_offsets.astype(np.int32), within),
-            "kept": arrays.binary_array(kept, offsets - arrays.offsets_of(ends - starts)[span_offsets]),
+            "kept": _without_spans(data, offsets, starts, ends),
         }
     )
 
 
+def _trim(block: pa.Table, spans: pa.Table) -> pa.Table:
+    """The documents of a block that have spans, without the whole characters in those."""
+    data, offsets = arrays.flat_bytes(block["text"])
+    starts, ends, owners = _merged_within_documents(spans["start"].to_numpy(), spans["end"].to_numpy(), offsets)
+    inside_character = np.append(data >> 6 == 0b10, False)
+    inside_character[offsets] = False
+    for _ in range(_LONGEST_CHARACTER - 1):
+        starts, ends = starts + inside_character[starts], ends - inside_character[ends]
+    trimmed = block.select(["doc_id", "variant"]).append_column("kept", _without_spans(data, offsets, starts, ends))
+    return trimmed.take(np.unique(owners))
+
+
+def _without_spans(data: np.ndarray, offsets: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """What sorted, disjoint spans leave of each text."""
+    stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(data))
+    kept = data[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)]
+    return arrays.binary_array(kept, offsets - arrays.offsets_of(ends - starts)[starts.searchsorted(offsets)])
+
+
 def _merged_within_documents(starts: np.ndarray, ends: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     """The maximal runs of a block's spans and their documents. A shift by their numbers keeps those apart."""
     owners = offsets.searchsorted(starts, "right") - 1

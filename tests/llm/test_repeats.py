@@ -14,7 +14,7 @@ from hypothesis import strategies as st
 from gaugeloom.llm.blocks import BLOCK_BYTES_SETTING
 from gaugeloom.llm.induced_sort import sorted_suffixes
 from gaugeloom.llm.queries import repeated_passages
-from gaugeloom.llm.repeats import remove_repeats
+from gaugeloom.llm.repeats import remove_repeats, trim_repeats
 from gaugeloom.llm.spill import PriorityQueue
 from tests.llm.support import bag, documents, edited, odd_documents, prose, runs_of, stored
 from tests.support import session_settings
@@ -103,8 +103,22 @@ def test_of_two_texts_under_one_id_one_keeps_the_passage(spark):
     assert sorted(len(row.kept) for row in kept) == [1, len(passage) + 1]
 
 
+def test_trimmed_texts_lose_whole_characters_only(spark):
+    passage, long_text = prose(1, 30), prose(2, 30_000)
+    # The characters before the passage share their last byte, and those after it their first three.
+    changed = [(2, f"ĩ{passage}𝄢", "ĩ𝄢"), *[(3, passage, "")] * 2, (None, f"<{passage}|{passage}>", "<|>")]
+    unchanged = [(1, f"é{passage}𝄞"), (3, long_text), (4, None), (5, "")]
+    cases = changed + [(doc_id, text, text) for doc_id, text in unchanged]
+    docs = documents(spark, [case[:2] for case in cases]).selectExpr("*", "length(text) AS n_chars")
+    trimmed = trim_repeats(docs)
+    assert trimmed.dtypes == docs.dtypes
+    expected = [(doc_id, kept, None if kept is None else len(kept), "extra") for doc_id, _, kept in cases]
+    assert bag(trimmed, "doc_id", "text", "n_chars", "variant") == bag(expected)
+
+
 def test_an_empty_table(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
+    assert trim_repeats(documents(spark, [])).collect() == []
 
 
 def test_the_query_matches_brute_force(spark, small_plant):
