@@ -24,6 +24,10 @@ _DIVIDER = "#"
 _STATE_WORDS_AT_ONCE = 2**18
 _UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
+_LOGIN_OR_PORT = r"(?s)^.*@|\.?(?::\d*+)?\z"
+
+# A percent sign that does not escape a letter, a digit or one of ``-._~``, the unreserved characters of RFC 3986.
+_LASTING_ESCAPE = r"(?i)%(?!2[DE]|3\d|[46][1-9A-F]|[57][\dA]|5F|7E)"
 
 
 class Rule(NamedTuple):
@@ -124,6 +128,24 @@ def path_of(url: Column) -> Column:
     return F.regexp_extract(F.coalesce(url, F.lit("")), _HOST_AND_PATH, 2)
 
 
+def canonical_host(url: Column) -> Column:
+    """The :func:`host_of` a URL without login, port and final dot."""
+    return F.regexp_replace(host_of(url), _LOGIN_OR_PORT, "")
+
+
+def canonical_path(url: Column) -> Column:
+    """The :func:`path_of` a URL without needless escapes, doubled slashes, ``.`` and ``..``; at least ``/``."""
+    protected = F.replace(F.regexp_replace(path_of(url), _LASTING_ESCAPE, "%25"), F.lit("+"), F.lit("%2B"))
+    path = F.url_decode(protected)
+
+    def follow(reached: Column, segment: Column) -> Column:
+        folder = F.when(reached.endswith("/"), reached).otherwise(F.concat(reached, F.lit("/")))
+        parent = F.regexp_replace(folder, r"/[^/]++/\z", "/")
+        return F.when(segment == "..", parent).when(segment == ".", folder).otherwise(F.concat(folder, segment))
+
+    return F.when(path.rlike(r"/[./]|^\z"), F.aggregate(F.split(path, "/"), F.lit("/"), follow)).otherwise(path)
+
+
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, url: str = "url") -> DataFrame:
     """Add ``host``, ``path``, the name of the deciding ``rule`` and the ``verdict`` to every row, without a shuffle.
 
@@ -131,6 +153,22 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, ur
     ``rule`` is null and the verdict is ``default``. A URL that is null or lacks ``://`` has an empty host and path.
     URLs of any length are read whole, and repeated rows are judged alike.
     """
+    decision = _decision(F.col("host"), F.col("path"), rules, default)
+    split = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
+    return split.withColumns({"rule": decision["rule"], "verdict": decision["verdict"]})
+
+
+def keep_allowed(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, url: str = "url") -> DataFrame:
+    """The rows, unchanged, that :func:`judge_urls` would allow by their canonical host and path.
+
+    So no other spelling of an address escapes its rule.
+    """
+    decision = _decision(canonical_host(F.col(url)), canonical_path(F.col(url)), rules, default)
+    return pages.where(decision["verdict"] == ALLOW)
+
+
+def _decision(host: Column, path: Column, rules: Sequence[Rule], default: str) -> Column:
+    """A struct of ``rule`` and ``verdict``."""
     if unknown := {default, *(rule.verdict for rule in rules)} - {ALLOW, BLOCK}:
         raise ValueError(f"Unknown verdicts: {sorted(unknown)}")
     ranked = sorted(rules, key=lambda rule: (-len(rule.name), rule.verdict != BLOCK))
@@ -142,6 +180,4 @@ def judge_urls(pages: DataFrame, rules: Sequence[Rule], default: str = ALLOW, ur
         outcomes = pa.StructArray.from_arrays([pa.array(names, pa.string()), pa.array(verdicts)], ["rule", "verdict"])
         return outcomes.take(automaton.first_match(canonical) % len(outcomes))
 
-    split = pages.withColumns({"host": host_of(F.col(url)), "path": path_of(F.col(url))})
-    decision = decide(F.concat(F.lit("."), "host", F.lit(_DIVIDER), "path"))
-    return split.withColumns({"rule": decision["rule"], "verdict": decision["verdict"]})
+    return decide(F.concat(F.lit("."), host, F.lit(_DIVIDER), path))

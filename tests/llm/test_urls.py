@@ -1,14 +1,18 @@
 """The wildcard automaton against ``fnmatch``, and the verdicts on URLs. All addresses are made up."""
 
+import posixpath
 from fnmatch import fnmatchcase
+from itertools import product
+from urllib.parse import quote
 
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from gaugeloom.llm.queries import URL_RULES
-from gaugeloom.llm.urls import ALLOW, BLOCK, Rule, WildcardAutomaton, judge_urls
+from gaugeloom.llm.urls import ALLOW, BLOCK, Rule, WildcardAutomaton, canonical_path, judge_urls, keep_allowed
 from tests.llm.support import bag, documents, plan_of
 
 
@@ -51,6 +55,25 @@ def test_wildcards_ties_and_thousands_of_rules(spark):
     assert bag(judge_urls(pages, rules, default=BLOCK, url="text"), "text", "rule", "verdict") == bag(cases)
 
 
+def test_canonical_paths_match_those_of_the_standard_library(spark):
+    expected = {f"/x%{code:02X}+%": f"/x{quote(bytes([code]), safe='')}+%" for code in range(256)}
+    for segments in product(["é", "a.", "", ".", ".."], repeat=4):
+        resolved = posixpath.normpath("/".join(["/.", *segments]))
+        expected["/" + "/".join(segments)] = resolved if segments[-1].strip(".") else f"{resolved.rstrip('/')}/"
+    pages = documents(spark, [(1, path) for path in expected])
+    found = pages.select("text", canonical_path(F.concat(F.lit("http://a.test"), "text")))
+    assert dict(found.collect()) == expected
+
+
+def test_no_spelling_of_an_address_escapes_its_rule(spark):
+    blocked = ["a.net", "a.net.:8080/", "me:p@ss@A.NET/", "example.com@a.net", "example.com/%64%65/"]
+    blocked += ["example.com//de/", "example.net/en/%2E%2e/fr/", "example.net/en/" + "x/" * 2000 + "../" * 2001]
+    allowed = ["example.net:443/fr/../en/.", "a.net@example.com/", "example.com/de%2F", "example.com/de%2F"]
+    kept = [(1, None), (None, ""), *((2, f"https://{address}") for address in allowed)]
+    pages = documents(spark, kept + [(3, f"https://{address}") for address in blocked])
+    assert bag(keep_allowed(pages, URL_RULES, url="text")) == bag(documents(spark, kept))
+
+
 def test_no_rows_no_rules_and_a_wrong_verdict(spark):
     assert judge_urls(documents(spark, []), URL_RULES, url="text").collect() == []
     assert bag(judge_urls(documents(spark, [(1, "http://a.net/")]), [], url="text"), "verdict") == bag([(ALLOW,)])
