@@ -20,6 +20,13 @@ MESSAGE_SCHEMA = f"struct<{_TEXTS}, valeur: variant>"
 
 _STANDARD_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "bad"}
 
+# By default the parser gives up beyond this many digits or levels, also in a field that it only skips.
+_PARSER_LIMIT = 1000
+_JSON_OF_ANY_SIZE = _STANDARD_JSON | dict.fromkeys(("maxNumLen", "maxNestingDepth"), str(2**31 - 1))
+
+# A number in a field of text. Unless it is quoted first, the parser respells it: ``1.50`` would become ``1.5``.
+_NUMBER_FOR_TEXT = r'("(?:machine_id|type_capteur)"\s*+:\s*+)(-?(?:0|[1-9]\d*+)(?:\.\d++)?(?:[eE][+-]?\d++)?)'
+
 # The usual layout: the fixed text around the four values, and what the values may look like.
 _BEFORE_ID = '{"machine_id": "'
 _BEFORE_VALUE = '", "valeur": '
@@ -72,17 +79,21 @@ def cut_reading(payload: Column) -> Reading:
 def parse_message(payload: Column) -> Column:
     """The payload as a struct of :data:`MESSAGE_SCHEMA`; null unless it is exactly one standard JSON object.
 
-    A ``valeur`` that no variant can hold, such as an object with a repeated key, would fail the whole record. So a
-    payload that fails is parsed once more without that field.
+    Variants are built by recursion, which only the parser's limits keep safe. So a long payload that fails is parsed
+    again without the limits, with ``valeur`` as a plain number. A ``valeur`` that fits neither, such as an object with
+    a repeated key, would fail the whole record; the last attempt leaves that field out.
     """
 
-    def parsed(schema: str) -> Column:
-        return F.get(_sealed(payload, schema, '{"machine_id":"%s"}', lambda seal: seal.machine_id), 1)
-
-    def with_null_value(message: Column) -> Column:
-        return message.withField("valeur", F.lit(None).cast("variant"))
+    def parsed_again(fields: str, value: Callable[[Column], Column]) -> Column:
+        message = F.array(_parse_object(payload, f"struct<{fields}>", _JSON_OF_ANY_SIZE))
+        return F.transform(message, lambda found: found.withField("valeur", value(found).cast("variant")))[0]
 
-    return F.coalesce(parsed(MESSAGE_SCHEMA), F.transform(F.array(parsed(f"struct<{_TEXTS}>")), with_null_value)[0])
+    with_number = parsed_again(f"{_TEXTS}, valeur: double", lambda found: found.valeur)
+    return F.coalesce(
+        _parse_object(payload, MESSAGE_SCHEMA, _STANDARD_JSON),
+        F.when(F.length(payload) > _PARSER_LIMIT, with_number),
+        parsed_again(_TEXTS, lambda _: F.lit(None)),
+    )
 
 
 def parsed_reading(message: Column) -> Reading:
@@ -95,8 +106,11 @@ def parsed_reading(message: Column) -> Reading:
 
 def is_json(payload: Column) -> Column:
     """Whether the payload is exactly one standard JSON value, of any kind, in UTF-8; never null."""
-    is_one_value = _sealed(payload, "string", '"%s"', lambda seal: seal).isNotNull()
-    return F.coalesce(has_usual_layout(payload) | is_one_value, F.lit(False))
+    is_one_value = _sealed(payload, "string", '"%s"', lambda seal: seal, _JSON_OF_ANY_SIZE).isNotNull()
+    # Spark copies a value to read it as text, and copies no deeper than the limit. The fields of an object it skips.
+    skipped = _parse_object(payload, "struct<machine_id: string>", _JSON_OF_ANY_SIZE)
+    is_long_object = (F.length(payload) > _PARSER_LIMIT) & skipped.isNotNull()
+    return F.coalesce(has_usual_layout(payload) | is_one_value | is_long_object, F.lit(False))
 
 
 def has_text_id(payload: Column) -> Column:
@@ -110,13 +124,20 @@ def reading_message() -> Column:
     return F.to_json(F.struct("machine_id", "valeur", format_time("ts").alias("timestamp"), "type_capteur"))
 
 
-def _sealed(payload: Column, value_type: str, seal: str, hash_in: Callable[[Column], Column]) -> Column:
+def _parse_object(payload: Column, schema: str, options: dict[str, str]) -> Column:
+    return F.get(_sealed(payload, schema, '{"machine_id":"%s"}', lambda seal: seal.machine_id, options), 1)
+
+
+def _sealed(
+    payload: Column, value_type: str, seal: str, hash_in: Callable[[Column], Column], options: dict[str, str]
+) -> Column:
     """The list ``[seal, payload, seal]``, parsed; null unless the payload is exactly one complete value.
 
     ``from_json`` ignores whatever follows the first value. A seal holds the payload's own hash, which the payload
     cannot imitate, so only a lone value leaves the seals in first and third place.
     """
-    digest, text = F.xxhash64(payload).cast("string"), F.try_validate_utf8(payload.cast("string"))
+    digest = F.xxhash64(payload).cast("string")
+    text = F.regexp_replace(F.try_validate_utf8(payload.cast("string")), _NUMBER_FOR_TEXT, '$1"$2"')
     stamp = F.replace(F.lit(seal), F.lit("%s"), digest)
     document = F.concat(F.lit('{"list":['), stamp, F.lit(","), text, F.lit(","), stamp, F.lit("]}"))
 
@@ -124,5 +145,5 @@ def _sealed(payload: Column, value_type: str, seal: str, hash_in: Callable[[Colu
         first, third = (hash_in(F.get(parsed.list, index)) for index in (0, 2))
         return parsed.bad.isNull() & (first == digest) & (third == digest)
 
-    parsed = F.from_json(document, f"list array<{value_type}>, bad string", _STANDARD_JSON)
+    parsed = F.from_json(document, f"list array<{value_type}>, bad string", options)
     return F.get(F.filter(F.array(parsed), is_intact), 0).list

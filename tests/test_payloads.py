@@ -100,6 +100,25 @@ def test_decoding_agrees_with_python(messages):
     assert_same_rows(decoded, [(row[0], *python_reading(row[0])) for row in decoded], tolerance=2e-7)
 
 
+def test_a_huge_field_spoils_no_other(spark):
+    huge = [b"1" * 1100, b"[" * 1100 + b"]" * 1100, b'{"a":' * 100_000 + b"1" + b"}" * 100_000]
+    machine_id, valeur, ts, sensor = python_reading(USUAL)
+    values = {USUAL[:-1] + b', "x": ' + field + b"}": valeur for field in huge}
+    values |= {payload.replace(b"93.41", b'"93.41"'): None for payload in values}
+    values |= {USUAL.replace(b"93.41", field): None for field in huge[1:]}
+    messages = frame(spark, "payload binary", [(payload,) for payload in values])
+    expected = [(payload, machine_id, value, ts, sensor) for payload, value in values.items()]
+    assert_same_rows(tuples(ingest.decode(messages)), expected)
+    assert messages.where(~payloads.is_json(F.col("payload"))).count() == 0
+
+
+def test_numbers_in_fields_of_text_keep_their_spelling(spark):
+    numbers = {text: text for text in ("1.50", "1e3", "-0", "2E+01", "9" * 1100)} | dict.fromkeys(("01", "1.", "1e"))
+    spelt = [(re.sub(b'"pipe-7"|"temperature"', text.encode(), USUAL),) for text in numbers]
+    decoded = ingest.decode(frame(spark, "payload binary", spelt)).select("machine_id", "type_capteur")
+    assert_same_rows(tuples(decoded), [(text, text) for text in numbers.values()])
+
+
 def test_json_check_agrees_with_python(messages):
     verdicts = tuples(messages.withColumn("readable", payloads.is_json(F.col("payload"))))
     assert [payload for payload, readable in verdicts if readable == (python_value(payload) is NOT_JSON)] == []
@@ -117,7 +136,7 @@ def test_a_filter_on_decoded_columns_does_not_decode_again(spark, small_plant):
     readings = ingest.timed_readings(plant_table(spark, small_plant, "sensor_messages"))
     plan = readings._jdf.queryExecution().optimizedPlan().toString()
     # The second parser is the one without the value, which only sees what the first has refused.
-    assert (plan.count("from_json"), plan.count("StructField(valeur,VariantType,true)),true),true)")) == (2, 1)
+    assert (plan.count("from_json"), plan.count("StructField(valeur,VariantType,true)),true),true)")) == (3, 1)
 
 
 @pytest.mark.parametrize(
