@@ -7,8 +7,8 @@ operator describes; other columns are carried along unread.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gaugeloom.llm import credentials, decontamination, jaccard, language
-from gaugeloom.llm.queries import corpus_table, packing_plan
+from gaugeloom.llm import credentials, decontamination, jaccard, language, packing
+from gaugeloom.llm.queries import SEQUENCE_TOKENS, corpus_table, training_pieces
 from gaugeloom.sources.workspace import fresh_path
 
 
@@ -36,8 +36,11 @@ def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and place their pieces in sequences of 2,048 tokens; one row per piece."""
-    return packing_plan(docs)
+    """Tokenize the documents and place their pieces in sequences of 2,048 tokens.
+
+    There is one row per piece, with its token ``ids``; ``packing.assemble_sequences`` joins and pads them.
+    """
+    return packing.pack_documents(docs, training_pieces, SEQUENCE_TOKENS)
 
 
 STAGES = [

@@ -2,7 +2,7 @@
 
 import heapq
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -11,10 +11,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeloom.llm.arrays import offsets_of, owners_of
-from gaugeloom.llm.documents import boxed, row_hash, unboxed
+from gaugeloom.llm.documents import boxed, row_hash, unboxed, whole_text
 from gaugeloom.operators.skew import find_hot_keys
 from gaugeloom.sources.workspace import materialise
 
+GROUP_PIECES = 2048
+
+# A rough figure, which only decides how many groups there are.
+_BYTES_PER_TOKEN = 4
+
 
 def difference(lengths: Sequence[int], windows: int) -> list[tuple[int, list[int]]]:
     """Split pieces into at most ``windows`` windows of near-equal load; return each one's load and piece numbers.
@@ -62,21 +67,40 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return filled
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 2048) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of at most ``capacity``; null counts as 0.
 
     The pieces of a sequence follow each other without gaps from offset 0. A hash of the whole row deals the pieces into
     groups of about ``group_pieces``, which are packed side by side, so the result does not depend on the input's order
     or partitions. Repeated rows are each placed. Sequence ids are unique but not consecutive.
     """
-    drawn = boxed(pieces, length=F.coalesce("length", F.lit(0)).cast("long"))
-    drawn = materialise(drawn.withColumn("draw", row_hash()))
-    draw = F.col("draw")
+    drawn, draw = materialise(_drawn(pieces)), F.col("draw")
     if hot := find_hot_keys(drawn, ["draw"]):
         # Only their place in the stored table tells the copies of a very frequent row apart.
         draw = F.when(hot.condition, F.xxhash64(F.monotonically_increasing_id())).otherwise(draw)
-    grouped = drawn.withColumn("group", F.pmod(draw, drawn.count() // group_pieces + 1))
+    return _pack_groups(drawn.withColumn("group", F.pmod(draw, drawn.count() // group_pieces + 1)), capacity)
+
+
+def pack_documents(
+    docs: DataFrame, cut: Callable[[DataFrame], DataFrame], capacity: int, group_pieces: int = GROUP_PIECES
+) -> DataFrame:
+    """As :func:`pack_pieces`, for the pieces that ``cut`` makes of ``docs``. Their token ids are shuffled, not stored.
+
+    The number of groups follows from the bytes of the texts, with null as empty. Only if a ``doc_id`` is very frequent,
+    so that its rows may be a flood of copies, are the pieces stored to tell those apart.
+    """
+    if find_hot_keys(docs, ["doc_id"]):
+        return pack_pieces(cut(docs), capacity, group_pieces)
+    expected = docs.agg(F.sum(F.floor(F.octet_length(whole_text()) / (_BYTES_PER_TOKEN * capacity)) + 1)).first()[0]
+    groups = (expected or 0) // group_pieces + 1
+    return _pack_groups(_drawn(cut(docs)).withColumn("group", F.pmod("draw", groups)), capacity)
+
+
+def _drawn(pieces: DataFrame) -> DataFrame:
+    return boxed(pieces, length=F.coalesce("length", F.lit(0)).cast("long")).withColumn("draw", row_hash())
+
 
+def _pack_groups(grouped: DataFrame, capacity: int) -> DataFrame:
     def pack_group(group: pa.Table) -> pa.Table:
         group = group.sort_by("draw")
         windows = fill_windows(group["length"].to_pylist(), capacity)
@@ -86,7 +110,7 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 2048) -> D
         offsets = before - before[offsets_of(sizes)[window]]
         return pa.table({"row": placed["row"], "sequence_id": ids, "offset": offsets})
 
-    schema = StructType([drawn.schema["row"]]).add("sequence_id", "long").add("offset", "long")
+    schema = StructType([grouped.schema["row"]]).add("sequence_id", "long").add("offset", "long")
     packed = grouped.groupBy("group").applyInArrow(pack_group, schema)
     return unboxed(packed, sequence_id=F.col("sequence_id"), offset=F.col("offset"))
 

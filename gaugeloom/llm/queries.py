@@ -107,13 +107,12 @@ def benchmark_overlap(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def packing_plan(docs: DataFrame) -> DataFrame:
-    """Where each piece of ``docs`` lies in the training sequences, with a checksum in place of its token ids."""
+def training_pieces(docs: DataFrame) -> DataFrame:
+    """``docs`` as pieces that fit a training sequence, with their token ``ids`` and a checksum of those."""
     pieces = cut_into_pieces(docs, tokenizer_file(VOCABULARY), END_OF_DOCUMENT, SEQUENCE_TOKENS, by_word=True)
-    summed = pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens")
-    return packing.pack_pieces(summed, SEQUENCE_TOKENS)
+    return pieces.select("doc_id", "start", "length", F.crc32("ids").alias("ids_crc32"), "doc_tokens", "ids")
 
 
 def packed_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The :func:`packing_plan` of all documents."""
-    return packing_plan(corpus_table(spark, folder, "documents"))
+    """Where each piece of every document lies in the training sequences, with a checksum in place of its token ids."""
+    return packing.pack_pieces(training_pieces(corpus_table(spark, folder, "documents")).drop("ids"), SEQUENCE_TOKENS)

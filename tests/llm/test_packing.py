@@ -9,10 +9,10 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from gaugeloom.llm.packing import assemble_sequences, difference, fill_windows, pack_pieces
-from gaugeloom.llm.queries import VOCABULARY, packed_documents
+from gaugeloom.llm.packing import assemble_sequences, difference, fill_windows, pack_documents, pack_pieces
+from gaugeloom.llm.queries import VOCABULARY, packed_documents, training_pieces
 from gaugeloom.llm.tokens import WordEncoder, cut_into_pieces, tokenizer_file
-from tests.llm.support import bag, documents, odd_documents, stored
+from tests.llm.support import bag, documents, odd_documents, plan_of, stored
 
 
 @pytest.fixture(scope="module")
@@ -31,6 +31,14 @@ def pieces_of(rows, tokenizer, longest):
         yield from ((doc_id, start, ids[start : start + longest], len(ids)) for start in range(0, len(ids), longest))
 
 
+def gapless_lengths(packed):
+    filled = {}
+    for row in sorted(packed, key=lambda row: row.offset):
+        assert row.offset == filled.get(row.sequence_id, 0)
+        filled[row.sequence_id] = row.offset + row.length
+    return list(filled.values())
+
+
 def test_differencing_merges_opposing_imbalances():
     # Filling the lighter window with the longest piece would give 17 and 13.
     assert sorted(load for load, _ in difference([8, 7, 6, 5, 4], 2)) == [14, 16]
@@ -80,6 +88,18 @@ def test_packing_ignores_partitions_and_carries_other_columns(spark):
     assert one.total() == 201
 
 
+@pytest.mark.parametrize("copies", [2, 60])
+def test_documents_are_stored_before_packing_only_in_a_flood_of_copies(spark, as_if_huge, tokenizer, copies):
+    rows = odd_documents() + [(1, "again")] * copies
+    packed = pack_documents(documents(spark, rows), training_pieces, 2048, group_pieces=8)
+    assert ("MapInArrow" in plan_of(packed)) == (copies == 2)
+    placed = packed.collect()
+    read_back = ((row.doc_id, row.start, np.frombuffer(row.ids, "<u4").tolist(), row.doc_tokens) for row in placed)
+    assert bag(read_back) == bag(pieces_of(rows, tokenizer, 2048))
+    assert max(gapless_lengths(placed)) <= 2048
+    assert len({row.sequence_id for row in placed if row.doc_id == 1}) > copies / 8
+
+
 def test_pieces_may_carry_maps_and_variants(spark):
     pieces = spark.range(4).selectExpr("8 AS length", "map('number', id) AS tags", "parse_json('[1]') AS notes")
     packed = pack_pieces(pieces, 16)
@@ -107,9 +127,5 @@ def test_the_query_places_every_id_with_little_padding(spark, plant, tokenizer):
         (doc_id, start, len(ids), zlib.crc32(np.array(ids, "<u4")), total)
         for doc_id, start, ids, total in pieces_of(stored(plant), tokenizer, 2048)
     )
-    filled = {}
-    for row in sorted(packed, key=lambda row: row.offset):
-        assert row.offset == filled.get(row.sequence_id, 0)
-        filled[row.sequence_id] = row.offset + row.length
-    assert max(filled.values()) <= 2048
-    assert np.mean(list(filled.values())) > 0.98 * 2048
+    assert max(gapless_lengths(packed)) <= 2048
+    assert np.mean(gapless_lengths(packed)) > 0.98 * 2048

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from gaugeloom.llm.packing import assemble_sequences
 from tests.llm.support import bag, documents, edited, odd_documents, prose
 
 LEAK = prose(50, 12)
@@ -39,6 +40,8 @@ def test_each_stage_acts_on_its_own_cases_only(spark, tmp_path):
     pieces = corpus_pipeline.pack_sequences(spark, docs, str(tmp_path))
     assert bag(pieces.where("start = 0"), "doc_id") == bag(docs, "doc_id")
     assert bag(corpus_pipeline.run(spark, str(tmp_path))) == bag(pieces)
+    sequences = dict(assemble_sequences(pieces, 2048).select("sequence_id", "ids").collect())
+    assert all(sequences[piece.sequence_id].startswith(piece.ids, 4 * piece.offset) for piece in pieces.collect())
 
 
 @pytest.mark.parametrize("rows", [[], [(None, None)]])
