@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeloom.llm.arrays import run_starts, small_batches, window_minima
-from gaugeloom.llm.documents import bind, boxed, document_key, repeat_rows
+from gaugeloom.llm.documents import bind, document_key, join_findings, repeat_rows
 from gaugeloom.llm.words import NOT_ALPHANUMERIC, Words, split_words
 from gaugeloom.sources.workspace import materialise
 
@@ -48,7 +48,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """The rows, unchanged, in which :func:`find_contamination` finds nothing."""
     contaminated = _hits_per_document(docs, benchmark, window).where(F.size("spans") > 0).select("document")
-    return boxed(docs, document=document_key()).join(contaminated, "document", "left_anti").select("row.*")
+    return join_findings(docs, contaminated, "left_anti").select("row.*")
 
 
 def gram_length(window: int | Column) -> float | Column:

@@ -1,10 +1,13 @@
-"""Column expressions that the operators on documents share."""
+"""Column expressions and joins that the operators on documents share."""
 
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeloom.operators.skew import fits_broadcast
+from gaugeloom.sources.workspace import materialise
+
 # A row that is repeated very often is multiplied in two steps, so that no array grows with its copies.
 _COPIES_AT_ONCE = 2**16
 
@@ -48,13 +51,24 @@ def unboxed(rows: DataFrame, **columns: Column) -> DataFrame:
     return rows.select(*(column.alias(name) for name, column in named.items()))
 
 
+def join_findings(docs: DataFrame, findings: DataFrame, how: str) -> DataFrame:
+    """The :func:`boxed` ``docs``, joined to ``findings`` that name them by their :func:`document_key` in ``document``.
+
+    The findings are measured, at twice the length of their JSON. If that is little they are broadcast, and no text is
+    shuffled.
+    """
+    findings = materialise(findings)
+    size = findings.agg(2 * F.sum(F.octet_length(F.to_json(F.struct("*"))))).first()[0]
+    strategy = "broadcast" if fits_broadcast(docs.sparkSession, size) else "merge"
+    return boxed(docs, document=document_key()).join(findings.hint(strategy), "document", how)
+
+
 def revise_texts(docs: DataFrame, findings: DataFrame, revised: Callable[[Column], Column]) -> DataFrame:
     """The same rows and columns, with ``revised(text)`` in the documents that ``findings`` has one row for.
 
-    ``findings`` names each by its :func:`document_key` in ``document``, and ``revised`` may read its other columns.
-    A column ``n_chars`` follows the new text.
+    They meet in :func:`join_findings`, so ``revised`` may read the findings. A column ``n_chars`` follows the new text.
     """
-    joined = boxed(docs, document=document_key()).join(findings.withColumn("found", F.lit(True)), "document", "left")
+    joined = join_findings(docs, findings.withColumn("found", F.lit(True)), "left")
     length_type = dict(docs.dtypes).get("n_chars")
 
     def with_text(text: Column) -> Column:

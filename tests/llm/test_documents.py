@@ -1,13 +1,17 @@
-"""What the operators share: repeating rows, and running where the package is not installed."""
+"""What the operators share: repeating rows, joining findings, and running where the package is not installed."""
 
 import subprocess
 import sys
 
+import pytest
 from pyspark import cloudpickle
+from pyspark.sql import functions as F
 
-from gaugeloom.llm.documents import repeat_rows
+from gaugeloom.llm.documents import document_key, join_findings, repeat_rows, revise_texts
 from gaugeloom.llm.induced_sort import sorted_suffixes
-from tests.llm.support import bag
+from gaugeloom.operators.skew import BROADCAST_BYTES_SETTING
+from tests.llm.support import bag, documents, odd_documents, plan_of
+from tests.support import session_settings
 
 
 def test_rows_are_repeated_exactly(spark):
@@ -23,3 +27,16 @@ def test_the_code_of_tasks_runs_without_the_package():
     )
     output = subprocess.check_output([sys.executable, "-c", script], input=cloudpickle.dumps(sorted_suffixes))
     assert output.split() == b"2 4 0 1 3 5".split()
+
+
+@pytest.mark.parametrize(("limit", "strategy"), [("100000", "BroadcastHashJoin"), ("100", "SortMergeJoin")])
+def test_findings_are_broadcast_only_if_they_are_small(spark, limit, strategy):
+    rows = odd_documents()
+    docs = documents(spark, rows)
+    findings = docs.where("doc_id IS NULL OR doc_id = 8").select(document_key().alias("document")).distinct()
+    with session_settings(spark, {BROADCAST_BYTES_SETTING: limit}):
+        revised = revise_texts(docs, findings.selectExpr("*", "'new' AS better"), lambda _: F.col("better"))
+        rest = join_findings(docs, findings, "left_anti")
+    assert strategy in plan_of(revised)
+    assert bag(revised, "doc_id", "text") == bag((n, "new" if n in (None, 8) else text) for n, text in rows)
+    assert bag(rest, "row.doc_id", "row.text") == bag(row for row in rows if row[0] not in (None, 8))
