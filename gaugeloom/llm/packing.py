@@ -15,8 +15,6 @@ from gaugeloom.llm.documents import boxed, row_hash, unboxed, whole_text
 from gaugeloom.operators.skew import find_hot_keys
 from gaugeloom.sources.workspace import materialise
 
-GROUP_PIECES = 2048
-
 # A rough figure, which only decides how many groups there are.
 _BYTES_PER_TOKEN = 4
 
@@ -67,7 +65,7 @@ def fill_windows(lengths: Sequence[int], capacity: int) -> list[list[int]]:
     return filled
 
 
-def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIECES) -> DataFrame:
+def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = 2048) -> DataFrame:
     """Add ``sequence_id`` and ``offset`` to pieces that have a ``length`` of at most ``capacity``; null counts as 0.
 
     The pieces of a sequence follow each other without gaps from offset 0. A hash of the whole row deals the pieces into
@@ -82,12 +80,13 @@ def pack_pieces(pieces: DataFrame, capacity: int, group_pieces: int = GROUP_PIEC
 
 
 def pack_documents(
-    docs: DataFrame, cut: Callable[[DataFrame], DataFrame], capacity: int, group_pieces: int = GROUP_PIECES
+    docs: DataFrame, cut: Callable[[DataFrame], DataFrame], capacity: int, group_pieces: int = 512
 ) -> DataFrame:
     """As :func:`pack_pieces`, for the pieces that ``cut`` makes of ``docs``. Their token ids are shuffled, not stored.
 
-    The number of groups follows from the bytes of the texts, with null as empty. Only if a ``doc_id`` is very frequent,
-    so that its rows may be a flood of copies, are the pieces stored to tell those apart.
+    A task holds the ids of a whole group, so the groups are small. Their number follows from the bytes of the texts,
+    with null as empty. Only if a ``doc_id`` is very frequent, so that its rows may be a flood of copies, are the pieces
+    stored to tell those apart.
     """
     if find_hot_keys(docs, ["doc_id"]):
         return pack_pieces(cut(docs), capacity, group_pieces)
