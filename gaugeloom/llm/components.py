@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeloom.sources.workspace import materialise
+from gaugeloom.sources.workspace import materialise, materialise_unsized
 
 
 def smallest_reachable(links: DataFrame) -> DataFrame:
@@ -14,7 +14,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     ends (Liu and Tarjan, 2019). Links never multiply, and even a long chain takes few rounds. Parents are a partial
     aggregate, and joined as a stored table so that Spark can split the joins at a node with very many links.
     """
-    links = materialise(links.select("high", "low"))
+    links = materialise_unsized(links.select("high", "low"))
     while True:
         parents = materialise(links.groupBy("high").agg(F.min("low").alias("parent")))
         ends = links.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
@@ -26,7 +26,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
             (~to_parent | F.col("low_parent").isNotNull()).alias("moved"),
         )
         moved = moved.where(F.col("high") != F.col("low")).groupBy("high", "low").agg(F.max("moved").alias("moved"))
-        moved = materialise(moved)
+        moved = materialise_unsized(moved)
         links = moved.drop("moved")
         if moved.where("moved").isEmpty():
             return links

@@ -95,3 +95,10 @@ def runs_of(places: Iterable[int]) -> list[tuple[int, int]]:
 def plan_of(result: DataFrame) -> str:
     """The physical plan as text."""
     return result._jdf.queryExecution().executedPlan().toString()
+
+
+def estimate_digits(result: DataFrame) -> int:
+    """The length of the number of bytes that Spark expects a result to have."""
+    estimate = result._jdf.queryExecution().optimizedPlan().stats()
+    exponent = re.search(r"E\+(\d+)", estimate.toString())
+    return int(exponent[1]) + 1 if exponent else len(str(estimate.sizeInBytes()))

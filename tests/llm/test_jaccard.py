@@ -8,7 +8,7 @@ import pytest
 
 from gaugeloom.llm.components import smallest_reachable
 from gaugeloom.llm.jaccard import TILE_SIDE_SETTING, drop_near_copies, jaccard_join, near_copy_groups
-from tests.llm.support import bag, documents, edited, odd_documents, prose, words_of
+from tests.llm.support import bag, documents, edited, estimate_digits, odd_documents, prose, words_of
 from tests.support import session_settings
 
 
@@ -72,3 +72,9 @@ def test_a_long_shuffled_chain_is_one_component(spark):
     links = [(max(pair), min(pair)) for pair in zip(nodes, nodes[1:])] + [(3, 2), (3, 1), (3, 2)]
     found = smallest_reachable(spark.createDataFrame(links, "high long, low long"))
     assert bag(found) == bag([(2, 1), (3, 1), *((node, 10) for node in range(11, 110))])
+
+
+def test_the_size_estimate_does_not_grow_with_the_length_of_a_chain(spark):
+    chains = (spark.range(length).selectExpr("id + 1 AS high", "id AS low") for length in (4, 32))
+    short, long = (estimate_digits(smallest_reachable(chain)) for chain in chains)
+    assert short == long < 20
