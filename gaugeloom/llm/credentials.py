@@ -20,7 +20,8 @@ IDENTIFIER, SECRET, ENDPOINT = "identifier", "secret", "endpoint"
 class Kind(NamedTuple):
     """Candidates are the ``value`` parts of the leftmost, non-overlapping matches of ``lead`` and then ``value``.
 
-    Both are Java regular expressions without capturing groups. Values shorter than ``shortest`` are dropped.
+    Both are Java regular expressions without capturing groups. Values shorter than ``shortest`` are dropped. With
+    ``whole_match``, the reported span starts at the lead; lengths and distances are still those of the value.
     """
 
     name: str
@@ -29,6 +30,7 @@ class Kind(NamedTuple):
     lead: str
     value: str
     shortest: int = 1
+    whole_match: bool = False
 
 
 def _assigned_to(names: str) -> str:
@@ -84,6 +86,7 @@ def _spans_per_document(docs: DataFrame, reach: int, kinds: Sequence[Kind]) -> D
     distinct = materialise(scanned.groupBy("document", "steps").agg(F.count("*").alias("copies")))
     parts = _parts(distinct, kinds)
     reported = parts.where("strong").unionByName(_complemented(parts.where(~F.col("strong")), parts, reach))
+    reported = reported.withColumn("start", F.col("end") - F.col("width"))
 
     def named(span: Column) -> Column:
         kind = F.lit([kind.name for kind in kinds])[span["kind"]]
@@ -105,7 +108,7 @@ def _scan(text: Column, kinds: Sequence[Kind]) -> Column:
 
 
 def _steps(text: Column, number: int, kind: Kind) -> Column:
-    """Per match, its ``kind``, how far it ends after the match before, and the ``length`` of its value.
+    """Per match, its ``kind``, how far it ends after the match before, its value's ``length`` and its span's ``width``.
 
     Spark cannot list the positions of all matches, but it can list the matches and the gaps between them.
     """
@@ -113,7 +116,9 @@ def _steps(text: Column, number: int, kind: Kind) -> Column:
 
     def step(piece: Column) -> Column:
         advance = F.length(piece["gap"]) + F.length(piece["match"])
-        return F.struct(F.lit(number).alias("kind"), advance.alias("advance"), F.length(piece["value"]).alias("length"))
+        length = F.length(piece["value"]).alias("length")
+        width = F.length(piece["match" if kind.whole_match else "value"]).alias("width")
+        return F.struct(F.lit(number).alias("kind"), advance.alias("advance"), length, width)
 
     def measured(matches: Column) -> Column:
         gaps = F.slice(F.split(text, pattern), 1, F.size(matches))
@@ -125,7 +130,7 @@ def _steps(text: Column, number: int, kind: Kind) -> Column:
 
 
 def _parts(scanned: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
-    """One row per candidate: ``document``, ``scope``, ``kind``, ``start``, ``end``, ``strong`` and ``secret``."""
+    """Per candidate: ``document``, ``scope``, ``kind``, ``start``, ``end``, ``width``, ``strong`` and ``secret``."""
 
     def of_kind(values: list) -> Column:
         return F.lit(values)[F.col("kind")]
@@ -140,6 +145,7 @@ def _parts(scanned: DataFrame, kinds: Sequence[Kind]) -> DataFrame:
         "kind",
         (F.col("end") - F.col("length")).alias("start"),
         "end",
+        "width",
         of_kind([kind.strong for kind in kinds]).alias("strong"),
         of_kind([kind.role == SECRET for kind in kinds]).alias("secret"),
     )

@@ -59,8 +59,12 @@ def url_verdicts(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def credential_report(spark: SparkSession, folder: str) -> DataFrame:
-    """Per document, the number and a digest of the strong findings, and all findings as ``kind:start:end``."""
-    strong = [kind.name for kind in credentials.KINDS if kind.strong]
+    """Per document, the number and a digest of the strong findings, and all findings as ``kind:start:end``.
+
+    A strong finding spans its whole match, so that of an assignment includes the name.
+    """
+    kinds = [kind._replace(whole_match=kind.strong) for kind in credentials.KINDS]
+    strong = [kind.name for kind in kinds if kind.strong]
 
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span["kind"].isin(*names))
@@ -68,7 +72,7 @@ def credential_report(spark: SparkSession, folder: str) -> DataFrame:
     def listed(spans: Column) -> Column:
         return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
 
-    return credentials.find_credentials(corpus_table(spark, folder, "documents")).select(
+    return credentials.find_credentials(corpus_table(spark, folder, "documents"), kinds=kinds).select(
         "doc_id",
         *(F.size(of_kinds(name)).cast("long").alias(f"n_{name}") for name in strong),
         F.sha2(listed(of_kinds(*strong)), 256).alias("base_sha256"),

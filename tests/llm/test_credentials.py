@@ -21,9 +21,9 @@ STRONG = {
 }
 
 
-def strong_spans(text):
+def strong_spans(text, group=1):
     found = [
-        (kind, *match.span(1))
+        (kind, *match.span(group))
         for kind, (pattern, shortest) in STRONG.items()
         for match in re.finditer(pattern, text or "")
         if len(match[1]) >= shortest
@@ -82,8 +82,15 @@ def test_an_empty_table_and_no_python(spark, operator):
 
 def test_the_query_matches_python(spark, plant):
     def report(doc_id, text):
-        spans = strong_spans(text)
+        spans = strong_spans(text, group=0)
         digest = hashlib.sha256(",".join("{}:{}:{}".format(*span) for span in spans).encode()).hexdigest()
         return doc_id, *(sum(span[0] == kind for span in spans) for kind in STRONG), digest
 
     assert bag(credential_report(spark, plant).drop("spans")) == bag(report(*row) for row in stored(plant))
+
+
+def test_the_report_spans_an_assignment_from_its_name(spark, tmp_path):
+    cases = {f'𝄞 Token = "{HEX}"': "assign:2:43,hex:11:43", "password=short": "", f"é {ACCESS}": "access:2:22"}
+    documents(spark, list(enumerate(cases))).write.parquet(str(tmp_path / "documents.parquet"))
+    expected = [(n, spans, hashlib.sha256(spans.encode()).hexdigest()) for n, spans in enumerate(cases.values())]
+    assert bag(credential_report(spark, str(tmp_path)), "doc_id", "spans", "base_sha256") == bag(expected)
