@@ -78,3 +78,11 @@ def test_the_size_estimate_does_not_grow_with_the_length_of_a_chain(spark):
     chains = (spark.range(length).selectExpr("id + 1 AS high", "id AS low") for length in (4, 32))
     short, long = (estimate_digits(smallest_reachable(chain)) for chain in chains)
     assert short == long < 20
+
+
+def test_a_chain_of_near_copies_leaves_a_short_size_estimate(spark):
+    words = prose(1, 300, vocabulary=10**6).split()
+    rows = [(start, " ".join(words[start : start + 100])) for start in range(0, 60, 6)]
+    groups = near_copy_groups(documents(spark, rows), words=4, threshold=0.85)
+    assert bag(groups) == bag((start, 97, 0) for start, _ in rows)
+    assert estimate_digits(groups) < 200
