@@ -126,7 +126,7 @@ def retrain(
     print(json.dumps(training.retrain(stored, faults, model, look_back_days, now, forest, least_auc).report))
 
 
-def tune(spark: SparkSession, *, labelled: str, model: str, partitions: int = Forest.partitions) -> None:
+def tune(spark: SparkSession, *, labelled: str, model: str, partitions: int | None = None) -> None:
     """Compare six sizes of forest on a labelled set, and save the best."""
     training.tune(read_labelled_set(spark, labelled), model, partitions=partitions).show()
 

@@ -50,7 +50,7 @@ OPTIONS = {
     "now": {"help": "the present, in ISO 8601; by default the time of the newest row", "type": instant},
     "output": {"help": "folder to write to"},
     "parquet": {"help": "Parquet file or folder to read"},
-    "partitions": {"help": "shares of the training rows; about one per million rows", "type": int},
+    "partitions": {"help": "shares of the training rows; by default one per 500,000 rows, at least 8", "type": int},
     "predictions": {"help": "predictions table"},
     "progress": {"help": "durable folder for the stream's position and state; give it again to resume"},
     "publishes": {"help": "folder in which the device publishes arrive"},
