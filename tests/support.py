@@ -3,10 +3,11 @@
 import json
 import math
 import uuid
-from collections.abc import Iterable, Iterator, Mapping, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager, suppress
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -14,6 +15,7 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
+from gaugeloom.operators import forest
 from gaugeloom.schemas import PLANT_TABLES, Layout
 from gaugeloom.session import build_session
 
@@ -160,6 +162,15 @@ def assert_matches_sql(result: DataFrame, sql: str, data_dir: str) -> None:
     assert_same_rows(tuples(result), (tuple(row.values()) for row in records(expected)))
 
 
+def training_partitions(query: Callable[[SparkSession, str], DataFrame], spark: SparkSession, data_dir: str) -> int:
+    """The partitions that a query fits its first forest on, at 100 rows each. The query is stopped there."""
+    with patch.object(forest, "PARTITION_ROWS", 100), patch.object(forest.Forest, "fit") as fit:
+        fit.side_effect = InterruptedError
+        with suppress(InterruptedError):
+            query(spark, data_dir)
+    return fit.call_args.args[0].rdd.getNumPartitions()
+
+
 def _in_utc(table: pa.Table) -> pa.Table:
     instant = _ARROW_TYPES["timestamp"]
     fields = [field.with_type(instant) if pa.types.is_timestamp(field.type) else field for field in table.schema]
