@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from gaugeloom.schemas import ARCHIVE, OUTGOING_MESSAGES, PLANT_TABLES, SENSOR_MESSAGES, Layout
 from gaugeloom.sources.folders import Folder
 from gaugeloom.sources.tables import plant_table
-from gaugeloom.sources.workspace import cached
+from gaugeloom.sources.workspace import cached, small_splits
 
 _PARTITION_BITS = 16
 
@@ -106,7 +106,7 @@ class FolderTopic:
         folder.create()
         if stretch.exists():
             return
-        with cached(records), folder.draft() as draft:
+        with small_splits(records.sparkSession), cached(records), folder.draft() as draft:
             if sizes := dict(records.groupBy(F.spark_partition_id()).count().collect()):
                 counts = [sizes.get(partition, 0) for partition in range(max(sizes))]
                 first_ids = list(accumulate(counts, initial=folder.reserve(sum(sizes.values()))))

@@ -2,13 +2,16 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
+from collections.abc import Iterator, Mapping
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# In memory, messages take some twenty times their size in Parquet, so Spark's 128 MB per task would be gigabytes.
+_SMALL_SPLITS = {"spark.sql.files.maxPartitionBytes": "16m"}
+
 
 def is_single_machine(spark: SparkSession) -> bool:
     """Whether all tasks of the session run on this machine."""
@@ -57,3 +60,24 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         yield rows.persist()
     finally:
         rows.unpersist()
+
+
+def small_splits(spark: SparkSession) -> AbstractContextManager:
+    """Tasks that run inside read no more of the files than they can sort or cache, unless the session says otherwise.
+
+    A stream must also end inside: its files are split by the session's own setting, not by the stream's copy.
+    """
+    return unless_set(spark, _SMALL_SPLITS)
+
+
+@contextmanager
+def unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
+    """Lend the session the settings that it lacks. A stream takes a copy of them when it starts."""
+    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
+    for name, value in unset.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name in unset:
+            spark.conf.unset(name)

@@ -1,8 +1,8 @@
 """Starting a stream so that it can be stopped and resumed without losing or doubling rows."""
 
 import uuid
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import AbstractContextManager, contextmanager
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 from dataclasses import dataclass, replace
 from typing import Protocol
 
@@ -12,7 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from gaugeloom.domain import TICK_SECONDS
 from gaugeloom.operators.skew import SHUFFLE_SETTING, shuffle_tasks
 from gaugeloom.sources.folders import Folder
-from gaugeloom.sources.workspace import fresh_path
+from gaugeloom.sources.workspace import fresh_path, unless_set
 
 _STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -82,7 +82,7 @@ def for_each_batch(
     if mode == "update":
         # A batch without data could update nothing; old state can wait for the next real one.
         defaults["spark.sql.streaming.noDataMicroBatches.enabled"] = "false"
-    with _unless_set(spark, defaults):
+    with unless_set(spark, defaults):
         return start(writer.outputMode(mode), settings)
 
 
@@ -93,20 +93,7 @@ def write_to(stream: DataFrame, output: Output, settings: StreamSettings, mode:
 
 def state_on_disk(spark: SparkSession) -> AbstractContextManager:
     """Streams started inside keep their state in RocksDB instead of the heap, unless the session says otherwise."""
-    return _unless_set(spark, _STATE_ON_DISK)
-
-
-@contextmanager
-def _unless_set(spark: SparkSession, defaults: Mapping[str, str]) -> Iterator[None]:
-    """Lend the session the settings that it lacks. A stream takes a copy of them when it starts."""
-    unset = {name: value for name, value in defaults.items() if spark.conf.get(name, None) is None}
-    for name, value in unset.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name in unset:
-            spark.conf.unset(name)
+    return unless_set(spark, _STATE_ON_DISK)
 
 
 def stream_name(spark: SparkSession, settings: StreamSettings) -> str:
