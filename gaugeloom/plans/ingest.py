@@ -14,7 +14,7 @@ from gaugeloom.operators import ingest
 from gaugeloom.plans.backlog import work_off
 from gaugeloom.sources.tables import Table, plant_table
 from gaugeloom.sources.topics import FolderTopic, plant_messages, plant_stream, read_archive, spread_table
-from gaugeloom.sources.workspace import fresh_path
+from gaugeloom.sources.workspace import fresh_path, small_splits
 from gaugeloom.streaming import ingest as streams
 from gaugeloom.streaming.runner import StreamSettings
 
@@ -42,8 +42,9 @@ def stream_clean_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_raw_archive(spark: SparkSession, data_dir: str) -> DataFrame:
     """The topic archived byte for byte in one folder per day, from which it can be replayed."""
-    path = fresh_path(spark, "archive")
-    streams.start_archive(plant_stream(spark, data_dir), path, StreamSettings.for_backlog(spark)).awaitTermination()
+    path, messages = fresh_path(spark, "archive"), plant_stream(spark, data_dir)
+    with small_splits(spark):
+        streams.start_archive(messages, path, StreamSettings.for_backlog(spark)).awaitTermination()
     return read_archive(spark, path).drop("reading_day")
 
 

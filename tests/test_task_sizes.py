@@ -1,11 +1,14 @@
 """More input makes more tasks, not larger ones. All readings in here are made up for the test."""
 
+import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark.sql import functions as F
 
 from gaugeloom import schemas
 from gaugeloom.operators import ingest
+from gaugeloom.plans.ingest import stream_raw_archive
 from gaugeloom.sources.topics import FolderTopic
 from tests.support import at, deliver, frame, payload
 
@@ -26,3 +29,13 @@ def test_a_topic_is_filled_from_few_files_per_task(spark, tmp_path):
     assert topic.read(spark).select("msg_id").distinct().count() == 40
     assert max(rows_per_file(tmp_path / "topic")) <= 4
     assert spark.conf.get("spark.sql.files.maxPartitionBytes", None) is None
+
+
+def test_the_archive_sorts_few_files_per_task(spark, tmp_path):
+    noise = random.Random(1).randbytes(500_000)
+    for number in range(40):
+        deliver(tmp_path / "sensor_messages.parquet", schemas.SENSOR_MESSAGES, [(number, "m", noise, at(number))])
+    archived = stream_raw_archive(spark, str(tmp_path))
+    sizes = [size for _, size in archived.groupBy(F.input_file_name()).count().collect()]
+    assert sum(sizes) == 40
+    assert max(sizes) <= 4
