@@ -14,7 +14,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from gaugeloom.operators.skew import HotKeys, find_hot_keys, shuffle_tasks, small_group_rows
+from gaugeloom.operators.skew import HotKeys, find_hot_keys, shuffle_tasks, small_group_rows, tasks_for
 from gaugeloom.sources.workspace import materialise
 
 SLICE = "_slice"
@@ -184,20 +184,27 @@ def in_series(
         descending: Walk each series from its end to its start.
         longest: An upper bound on the rows of a series, if the caller has one. A low one saves counting them.
         costly: The rows take more than a scan to compute; materialise them if they must be read more than once.
+            They are then counted too, and get more tasks than the session has if they need them.
     """
     spark = rows.sparkSession
     sorting = [F.desc(name) if descending else F.asc(name) for name in order]
     if longest is not None and longest <= small_group_rows(spark):
         return Series(keys, sorting, rows)
+    tasks = None
     if costly:
         rows = materialise(rows)
-    hot = find_hot_keys(rows, keys) if keys else HotKeys(F.lit(True), shuffle_tasks(spark))
+        tasks = tasks_for(spark, rows.count())
+
+    def dealt(whole: DataFrame) -> DataFrame:
+        return whole.repartition(tasks, *keys) if tasks else whole
+
+    hot = find_hot_keys(rows, keys, tasks) if keys else HotKeys(F.lit(True), tasks or shuffle_tasks(spark))
     if hot is None:
-        return Series(keys, sorting, rows)
+        return Series(keys, sorting, dealt(rows))
     stored = _slice(rows.where(hot.condition), [*map(F.asc, keys), *sorting], hot.tasks)
     # Left to a window's own shuffle, several slices would be hashed to the same task.
     sliced = stored.repartitionById(hot.tasks, SLICE)
-    return Series(keys, sorting, rows.where(~hot.condition) if keys else None, sliced, stored)
+    return Series(keys, sorting, dealt(rows.where(~hot.condition)) if keys else None, sliced, stored)
 
 
 def _slice(rows: DataFrame, sorting: Sequence[Column], count: int) -> DataFrame:

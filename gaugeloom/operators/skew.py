@@ -12,6 +12,10 @@ from gaugeloom.sources.workspace import is_single_machine
 SHUFFLE_SETTING = "spark.sql.shuffle.partitions"
 _ADAPTIVE_SHUFFLE_SETTING = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
 
+# Rows that one task gets to sort or group where a job has counted them.
+TASK_ROWS_SETTING = "spark.gaugeloom.taskRows"
+DEFAULT_TASK_ROWS = 500_000
+
 # Rows above which a key is hot. Unset, it is half of an average task's rows, and at least SMALL_GROUP_ROWS.
 HOT_ROWS_SETTING = "spark.gaugeloom.hotKeyRows"
 SMALL_GROUP_ROWS = 100_000
@@ -38,19 +42,25 @@ def shuffle_tasks(spark: SparkSession) -> int:
     return max(int(size), spark.sparkContext.defaultParallelism)
 
 
+def tasks_for(spark: SparkSession, rows: int) -> int | None:
+    """Number of tasks that a shuffle of so many rows needs; ``None`` if the session is sized for them."""
+    tasks = math.ceil(rows / int(spark.conf.get(TASK_ROWS_SETTING, None) or DEFAULT_TASK_ROWS))
+    return tasks if tasks > shuffle_tasks(spark) else None
+
+
 def small_group_rows(spark: SparkSession) -> int:
     """Number of rows up to which a key is never hot."""
     return int(spark.conf.get(HOT_ROWS_SETTING, None) or SMALL_GROUP_ROWS)
 
 
-def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+def find_hot_keys(rows: DataFrame, keys: Sequence[str], tasks: int | None = None) -> HotKeys | None:
     """Count the rows per key, in one pass over only the key columns, and describe the hot keys if there are any.
 
     Fewer than two keys per task can each hold more than half a task's rows, so the list that is collected is
-    bounded by the size of the cluster, not of the data. The condition names the hot texts, so a scan can use it.
+    bounded by the ``tasks``, by default the session's. The condition names the hot texts, so a scan can use it.
     """
     spark = rows.sparkSession
-    most_keys, limit = 2 * shuffle_tasks(spark), small_group_rows(spark)
+    most_keys, limit = 2 * (tasks or shuffle_tasks(spark)), small_group_rows(spark)
     texts = [name for name, kind in rows.dtypes if name in keys and kind == "string"]
     digest, count = F.xxhash64(*keys), F.col("count")
     # The keys that cannot be hot are summed under null. Only sums reach the one task that takes the total.

@@ -8,9 +8,11 @@ from pyspark.sql import functions as F
 
 from gaugeloom import schemas
 from gaugeloom.operators import ingest
+from gaugeloom.operators.features import with_both_lags
+from gaugeloom.operators.skew import TASK_ROWS_SETTING
 from gaugeloom.plans.ingest import stream_raw_archive
 from gaugeloom.sources.topics import FolderTopic
-from tests.support import at, deliver, frame, payload
+from tests.support import at, deliver, frame, payload, session_settings, tuples
 
 
 def rows_per_file(folder: Path) -> list[int]:
@@ -39,3 +41,11 @@ def test_the_archive_sorts_few_files_per_task(spark, tmp_path):
     sizes = [size for _, size in archived.groupBy(F.input_file_name()).count().collect()]
     assert sum(sizes) == 40
     assert max(sizes) <= 4
+
+
+def test_both_lags_get_tasks_by_their_rows(spark):
+    readings = ingest.valid_readings(frame(spark, schemas.SENSOR_MESSAGES, messages(100)))
+    with session_settings(spark, {TASK_ROWS_SETTING: "10"}):
+        lagged = with_both_lags(readings, batch_seconds=60)
+    assert lagged.rdd.getNumPartitions() == 10
+    assert tuples(lagged) == tuples(with_both_lags(readings, batch_seconds=60))
