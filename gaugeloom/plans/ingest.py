@@ -56,9 +56,10 @@ def stream_dedupe_readings(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_replay_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored readings after the topic was replayed into them twice, each time without saved progress."""
     stored = plant_table(spark, data_dir, "reading_history").withColumn("origin", F.lit("stored"))
-    table, messages = Table.copy_of(stored, schemas.MERGED_READINGS), plant_stream(spark, data_dir)
-    for _ in range(2):
-        streams.start_replay(messages, table, StreamSettings.for_backlog(spark)).awaitTermination()
+    with small_splits(spark):
+        table, messages = Table.copy_of(stored, schemas.MERGED_READINGS), plant_stream(spark, data_dir)
+        for _ in range(2):
+            streams.start_replay(messages, table, StreamSettings.for_backlog(spark)).awaitTermination()
     return table.read()
 
 

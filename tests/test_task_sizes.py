@@ -11,7 +11,9 @@ from gaugeloom.operators import ingest
 from gaugeloom.operators.features import with_both_lags
 from gaugeloom.operators.skew import TASK_ROWS_SETTING
 from gaugeloom.plans.ingest import stream_raw_archive
+from gaugeloom.sources.tables import Table
 from gaugeloom.sources.topics import FolderTopic
+from gaugeloom.streaming import ingest as streams
 from tests.support import at, deliver, frame, payload, session_settings, tuples
 
 
@@ -49,3 +51,20 @@ def test_both_lags_get_tasks_by_their_rows(spark):
         lagged = with_both_lags(readings, batch_seconds=60)
     assert lagged.rdd.getNumPartitions() == 10
     assert tuples(lagged) == tuples(with_both_lags(readings, batch_seconds=60))
+
+
+def test_a_replay_gets_tasks_by_its_rows(spark, tmp_path, settings, monkeypatch):
+    stored = ingest.valid_readings(frame(spark, schemas.SENSOR_MESSAGES, messages(20)))
+    table = Table.copy_of(stored.selectExpr("*", "'stored' AS origin"), schemas.MERGED_READINGS)
+    tasks, append = [], table.append
+
+    def counting_tasks(rows, label):
+        tasks.append(rows.select("*").rdd.getNumPartitions())
+        append(rows, label)
+
+    monkeypatch.setattr(table, "append", counting_tasks)
+    topic = FolderTopic(deliver(tmp_path / "topic", schemas.SENSOR_MESSAGES, messages(50) * 2))
+    with session_settings(spark, {TASK_ROWS_SETTING: "10"}):
+        streams.start_replay(topic.stream(spark), table, settings).awaitTermination()
+    assert tasks == [12]
+    assert tuples(table.read().groupBy("origin").count()) == [("added", 30), ("stored", 20)]
