@@ -4,6 +4,7 @@ import random
 from pathlib import Path
 
 import pyarrow.parquet as pq
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from gaugeloom import schemas
@@ -14,6 +15,7 @@ from gaugeloom.plans.ingest import stream_raw_archive
 from gaugeloom.sources.tables import Table
 from gaugeloom.sources.topics import FolderTopic
 from gaugeloom.streaming import ingest as streams
+from gaugeloom.streaming.memory import start_with_lags
 from tests.support import at, deliver, frame, payload, session_settings, tuples
 
 
@@ -68,3 +70,14 @@ def test_a_replay_gets_tasks_by_its_rows(spark, tmp_path, settings, monkeypatch)
         streams.start_replay(topic.stream(spark), table, settings).awaitTermination()
     assert tasks == [12]
     assert tuples(table.read().groupBy("origin").count()) == [("added", 30), ("stored", 20)]
+
+
+def test_a_large_batch_with_lags_is_decoded_by_all_tasks_at_once(spark, tmp_path, settings, as_if_huge):
+    for start in range(0, 80, 20):
+        topic = FolderTopic(deliver(tmp_path / "topic", schemas.SENSOR_MESSAGES, messages(80)[start : start + 20]))
+    stage = F.udf(lambda _: TaskContext.get().stageId(), "int")
+    readings = ingest.valid_readings(topic.stream(spark)).withColumn("decoded_in", stage("msg_id"))
+    table = Table(spark, str(tmp_path / "table"), schemas.Layout("msg_id bigint, earlier float, decoded_in int"))
+    start_with_lags(readings, ["ts"], "valeur", ["earlier"], lambda rows: rows, table, settings).awaitTermination()
+    assert dict(tuples(table.read(), "msg_id", "earlier")) == {n: 20 + n if n >= 20 else None for n in range(80)}
+    assert table.read().select("decoded_in").distinct().count() == 1
