@@ -12,11 +12,12 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     The smallest node of a component is left with no link of its own. Each round, a node takes its smallest neighbour
     as parent, the link to the parent moves up to the grandparent, and all other links move to the parents of their
     ends (Liu and Tarjan, 2019). Links never multiply, and even a long chain takes few rounds. Parents are a partial
-    aggregate, and joined as a stored table so that Spark can split the joins at a node with very many links.
+    aggregate, and joined as a stored table so that Spark can split the joins at a node with very many links. They are
+    never broadcast, or every round would leave two more copies of them in the process that plans the work.
     """
     links = materialise_unsized(links.select("high", "low"))
     while True:
-        parents = materialise(links.groupBy("high").agg(F.min("low").alias("parent")))
+        parents = materialise(links.groupBy("high").agg(F.min("low").alias("parent"))).hint("merge")
         ends = links.join(parents, "high").join(parents.toDF("low", "low_parent"), "low", "left")
         to_parent = F.col("low") == F.col("parent")
         one, other = F.when(to_parent, F.col("high")).otherwise(F.col("parent")), F.coalesce("low_parent", "low")

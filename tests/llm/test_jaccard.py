@@ -3,12 +3,13 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pytest
 
 from gaugeloom.llm.components import smallest_reachable
 from gaugeloom.llm.jaccard import TILE_SIDE_SETTING, drop_near_copies, jaccard_join, near_copy_groups
-from tests.llm.support import bag, documents, edited, estimate_digits, odd_documents, prose, words_of
+from tests.llm.support import bag, documents, edited, estimate_digits, odd_documents, plan_of, prose, words_of
 from tests.support import session_settings
 
 
@@ -86,3 +87,15 @@ def test_a_chain_of_near_copies_leaves_a_short_size_estimate(spark):
     groups = near_copy_groups(documents(spark, rows), words=4, threshold=0.85)
     assert bag(groups) == bag((start, 97, 0) for start, _ in rows)
     assert estimate_digits(groups) < 200
+
+
+@pytest.mark.parametrize(("operator", "result_rows"), [(near_copy_groups, 10), (drop_near_copies, 1)])
+def test_no_step_broadcasts_a_table_that_grows_with_the_corpus(spark, operator, result_rows):
+    words = prose(1, 300, vocabulary=10**6).split()
+    docs = documents(spark, [(start, " ".join(words[start : start + 100])) for start in range(0, 60, 6)])
+    with patch.object(type(docs), "checkpoint", autospec=True, side_effect=type(docs).checkpoint) as stored:
+        result = operator(docs, words=4, threshold=0.85)
+    assert len(result.collect()) == result_rows
+    steps = [call.args[0] for call in stored.call_args_list]
+    assert steps
+    assert sum("BroadcastExchange" in plan_of(step) for step in [*steps, result]) == 0
